@@ -1,12 +1,23 @@
 """How rows are spread over the cluster: size-checked broadcasts and joins that survive hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.sources.filesystem import Location
+
 BROADCAST_BYTES = 8 * 2**20
-SPREAD_BYTES_PER_CORE = 32 * 2**20
+# By default, Spark cuts a file into splits no smaller than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+CONCURRENT_CALLS = 4
+
+Argument = TypeVar("Argument")
+Result = TypeVar("Result")
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -26,14 +37,17 @@ def full_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of a table whose few files would leave most cores idle.
+    """Give every core a share of a Parquet table whose scan would leave most of them idle.
 
-    Rows with equal ``keys`` stay together. A table that is large enough is returned unshuffled.
+    Rows with equal ``keys`` stay together. Any other table is returned as it is, unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if planned_bytes(rows) >= cores * SPREAD_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not files or 2 * len(files) > cores:
         return rows
-    return rows.repartition(cores, F.xxhash64(*keys))
+    row_groups = len(files) * Location(spark, unquote(files[0])).row_groups()
+    tasks = min(row_groups, planned_bytes(rows) / MIN_SPLIT_BYTES)
+    return rows if 2 * tasks > cores else rows.repartition(cores, F.xxhash64(*keys))
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,3 +64,12 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     aliases = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
+
+
+def side_by_side(
+    spark: SparkSession, function: Callable[[Argument], Result], arguments: Iterable[Argument]
+) -> list[Result]:
+    """Make independent calls that run Spark jobs at once, so each fills the others' idle time."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(function), arg) for arg in arguments]
+        return [call.result() for call in calls]

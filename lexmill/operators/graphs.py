@@ -1,22 +1,17 @@
-"""Word graphs as edge and vertex tables, with their clusters and central words.
+"""Word graphs as edge and vertex tables, and their clusters.
 
 An edge table has the columns ``src`` and ``dst``; a vertex is known by its ``name``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
 from lexmill.sources.workspace import staged, write_table
 
-STEPS_PER_CYCLE = 6
-MAX_CYCLES = 100
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -89,63 +84,3 @@ def _is_star_forest(links: DataFrame) -> bool:
     degrees = vertices(links.select(F.col("high").alias("src"), F.col("low").alias("dst")))
     leaves = degrees.filter(F.col("out_degree") > 0)
     return leaves.filter(F.col("in_degree") + F.col("out_degree") > 1).isEmpty()
-
-
-def page_rank(
-    edges: DataFrame, weight: str = "n", damping: float = 0.85, tolerance: float = 0.01
-) -> DataFrame:
-    """Each vertex's PageRank as ``centrality``, within a relative ``tolerance`` of the true value.
-
-    Edges are followed in proportion to their positive weight. Restarts, and the mass of vertices
-    without an outgoing edge, are spread evenly, which makes the ranks proportional to the solution
-    of x = 1 + Ax, where A follows the edges once, with damping. If the residual 1 + Ax - x lies
-    between lo and hi at every vertex, then x lies between 1 - hi and 1 - lo times that solution;
-    the loop ends when this proves the tolerance for every vertex.
-    """
-    edges = staged(edges.select("src", "dst", F.col(weight).alias("weight")), "edges")
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    share = damping * F.col("weight") / F.col("outflow")
-    names = vertices(edges).select("name")
-    moves = attach(edges, outflow, ["src"]).select("src", "dst", share.alias("share"))
-    stays = names.select(F.col("name").alias("src"), F.col("name").alias("dst"))
-    links = staged(moves.unionByName(stays, allowMissingColumns=True), "links")
-
-    state = names.withColumns({"x": F.lit(0.0), "r0": F.lit(1.0)})
-    for _ in range(MAX_CYCLES):
-        for step in range(STEPS_PER_CYCLE):
-            state = _push_residual(links, state, step)
-        state = _extrapolate(staged(state, "ranks"))
-        lo, hi, total = state.agg(F.min("r0"), F.max("r0"), F.sum("x")).first()
-        if total is None or 0 < 1 - lo <= (1 - hi) * (1 + tolerance):
-            return state.select("name", (F.col("x") / F.lit(total)).alias("centrality"))
-    raise RuntimeError(f"PageRank did not converge in {MAX_CYCLES * STEPS_PER_CYCLE} steps")
-
-
-def _push_residual(links: DataFrame, state: DataFrame, step: int) -> DataFrame:
-    """Send the newest residual along the edges; links without a share keep a vertex's own values."""
-    own = F.col("share").isNull()
-    kept = [F.sum(F.when(own, F.col(column))).alias(column) for column in state.columns[1:]]
-    received = F.zeroifnull(F.sum(F.col("share") * F.col(f"r{step}"))).alias(f"r{step + 1}")
-    sent = attach(links, state.withColumnRenamed("name", "src"), ["src"])
-    return sent.groupBy(F.col("dst").alias("name")).agg(*kept, received)
-
-
-def _extrapolate(state: DataFrame) -> DataFrame:
-    """Jump to the blend of a cycle's steps with the least residual, which halves the steps needed.
-
-    This is reduced rank extrapolation. Only the residuals' inner products leave the cluster.
-    """
-    residuals = [F.col(f"r{step}") for step in range(STEPS_PER_CYCLE + 1)]
-    changes = [residual - residuals[-1] for residual in residuals[:-1]] + [residuals[-1]]
-    sums = [F.zeroifnull(F.sum(a * b)) for a, b in combinations_with_replacement(changes, 2)]
-    products = np.zeros((len(changes), len(changes)))
-    products[np.triu_indices(len(changes))] = state.agg(*sums).first()
-    products += np.triu(products, 1).T
-    early = np.linalg.lstsq(products[:-1, :-1], -products[:-1, -1], rcond=None)[0]
-    blend = np.append(early, 1 - early.sum())
-    taken = 1 - np.cumsum(blend)
-    return state.select(
-        "name",
-        sum((float(part) * r for part, r in zip(taken, residuals)), F.col("x")).alias("x"),
-        sum(float(part) * r for part, r in zip(blend, residuals)).alias("r0"),
-    )

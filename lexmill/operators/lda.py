@@ -1,41 +1,50 @@
 """Latent Dirichlet allocation over a vocabulary of any size.
 
 MLlib's online optimizer holds a dense topics-by-terms matrix in one process and broadcasts it, so
-it is given at most ``MAX_DENSE_WEIGHTS`` of them: all terms if they fit, else the most frequent.
-Its mixtures then start expectation-maximization passes, written as joins, over every cell of every
-document. Those passes estimate the word probabilities, so no term and no document is left out, and
-nothing that grows with the corpus is gathered in one place.
+it is given a bounded set of terms: the most widespread, which are the ones that shape topics. Its
+result starts an expectation-maximization pass, written as joins, over every cell of every document.
+That pass gives the final probabilities, so no term and no document is left out, and nothing that
+grows with the corpus is gathered in one place.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, broadcast_if_small, side_by_side
 from lexmill.operators.frequency import frequency_ranks
 from lexmill.operators.matrix import count_vectors
+from lexmill.operators.tokens import count_by
 from lexmill.sources.filesystem import Location
-from lexmill.sources.workspace import checkpointed, write_table
+from lexmill.sources.workspace import checkpointed, staged, write_table
 
 SEED = 1234
-MAX_DENSE_WEIGHTS = 1_000_000
+ITERATIONS = 10
+STARTS = 3
 CELLS_PER_PARTITION = 2_000_000
 
+# MLlib gets as many terms as occur in this many documents, within these bounds. Rarer terms say
+# little about topics, but they tie a document to the topic that it was first given by chance.
+WIDESPREAD_DOCUMENTS = 3
+MIN_DENSE_TERMS = 500
+MAX_DENSE_TERMS = 65_536
+
 # Mini-batches are sized to hold this many documents at least, and to add up to this many readings
 # of the corpus. A corpus smaller than one batch is read whole at every iteration.
 MIN_BATCH_DOCUMENTS = 500
-CORPUS_READINGS = 5
+CORPUS_READINGS = 2
 
-# Pseudo-counts added to each word of a topic and to each topic of a document in the joined passes.
-WORD_PRIOR = 0.01
-TOPIC_PRIOR = 0.1
-PASSES_WITH_RARE_TERMS = 3
+# The pseudo-count of each word in each topic. That of each topic in a document is 1 / topics.
+WORD_PRIOR = 0.1
 
 
 class TopicTables(NamedTuple):
@@ -49,40 +58,47 @@ class TopicTables(NamedTuple):
 class TopicModel:
     """Fitted topics.
 
-    ``terms`` has one row per ``word``: its count ``corpus_n``, its ``term_id`` by descending count
-    and ``beta``, the array of its probabilities in the topics. ``dense`` is MLlib's model of the
-    leading term ids, or None if there was nothing to fit.
+    ``terms`` has one row per ``word``, with its count ``corpus_n`` and ``beta``, the array of its
+    probabilities in the topics. ``dense`` is MLlib's model, or None if there was nothing to fit,
+    and ``dense_ids`` gives the ``term_id`` of each word in it.
     """
 
     topics: int
     terms: DataFrame
     dense: LocalLDAModel | None
+    dense_ids: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Read a model that ``save`` wrote."""
-        dense = Location(spark, folder) / "dense"
-        terms = spark.read.parquet(f"{folder}/terms")
-        topics = terms.schema["beta"].metadata["topics"]
-        return cls(topics, terms, LocalLDAModel.load(dense.path) if dense.exists() else None)
+        terms, dense = spark.read.parquet(f"{folder}/terms"), Location(spark, folder) / "dense"
+        return cls(
+            terms.schema["beta"].metadata["topics"],
+            terms.drop("term_id"),
+            LocalLDAModel.load(dense.path) if dense.exists() else None,
+            terms.select("word", "term_id").dropna(),
+        )
 
     def save(self, folder: str) -> None:
         """Store the model, with its vocabulary, in a folder."""
         if self.dense is not None:
             self.dense.save(f"{folder}/dense")
-        self.terms.withMetadata("beta", {"topics": self.topics}).write.parquet(f"{folder}/terms")
+        terms = attach(self.terms, self.dense_ids, ["word"])
+        terms.withMetadata("beta", {"topics": self.topics}).write.parquet(f"{folder}/terms")
 
     def beta(self) -> DataFrame:
         """One row per ``topic``, from 1, and ``word``, with ``beta`` and ``corpus_n``."""
-        return _by_topic(self.terms.select("word", "corpus_n", "beta"), "beta")
+        return _by_topic(self.terms, "beta")
 
     def infer(self, counts: DataFrame, document: Sequence[str]) -> "DocumentTopics":
         """The mixtures of new documents under these topics. Unknown words are ignored."""
-        known = attach(counts.select(*document, "word", "n"), self.terms, ["word"])
-        cells = checkpointed(known.filter(F.col("term_id").isNotNull()))
-        first = _dense_mixtures(self.dense, cells, document)
-        mixtures = _mixtures(attach(cells, first, document), document, self.topics)
-        return DocumentTopics(self, cells.select(*document, "word", "n"), mixtures, tuple(document))
+        described = attach(counts.select(*document, "word", "n"), self.terms, ["word"])
+        known = checkpointed(described.dropna(subset="corpus_n"))
+        width = self.dense.vocabSize() if self.dense else 0
+        vectors = _vectors(known, document, self.dense_ids, width, known.count())
+        started = attach(known, _dense_gamma(self.dense, vectors), document)
+        cells = known.select(*document, "word", "n")
+        return DocumentTopics(self, document, cells, _mixtures(started, document, self.topics))
 
 
 @dataclass(frozen=True)
@@ -94,9 +110,9 @@ class DocumentTopics:
     """
 
     model: TopicModel
+    document: Sequence[str]
     cells: DataFrame
     mixtures: DataFrame
-    document: tuple[str, ...]
 
     def gamma(self) -> DataFrame:
         """One row per document and ``topic``, from 1, with ``words`` and ``gamma``."""
@@ -110,8 +126,6 @@ class DocumentTopics:
     def perplexity(self) -> DataFrame:
         """One row: the ``words``, their ``perplexity``, and that under the overall word shares."""
         corpus_words = self.model.terms.agg(F.sum("corpus_n")).scalar()
-        products = F.zip_with("gamma", "beta", lambda gamma, beta: gamma * beta)
-        mixed = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
         def perplexity(probability: Column) -> Column:
             return F.exp(-F.sum(F.col("n") * F.log(probability)) / F.sum("n"))
@@ -120,99 +134,119 @@ class DocumentTopics:
         return cells.agg(
             F.zeroifnull(F.sum("n")).alias("words"),
             perplexity(F.col("corpus_n") / corpus_words).alias("baseline_perplexity"),
-            perplexity(mixed).alias("perplexity"),
+            perplexity(sum(_topic_weights(self.model.topics))).alias("perplexity"),
         )
 
 
-def fit_topics(
-    counts: DataFrame,
-    document: Sequence[str],
-    topics: int,
-    seed: int = SEED,
-    iterations: int = 20,
-    max_dense_weights: int = MAX_DENSE_WEIGHTS,
-) -> DocumentTopics:
-    """Fit topics to a table with one row per document and ``word`` and a positive count ``n``.
+class TrainingSet:
+    """Word counts made ready for fitting; several models can be fitted to one preparation.
 
-    The same seed repeats a fit on the same data and number of cores.
+    ``counts`` has one row per document and ``word``, with a positive count ``n``.
     """
-    cells = checkpointed(counts.select(*document, "word", "n"))
-    totals = cells.groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = checkpointed(
-        frequency_ranks(totals, "_place").select(
-            "word", F.col("n").alias("corpus_n"), (F.col("_place") - 1).alias("term_id")
-        )
-    )
-    size = vocabulary.count()
-    width = min(size, max_dense_weights // topics)
-    numbered = attach(cells, vocabulary, ["word"])
-    if size == 0:
-        dense, mixtures = None, _dense_mixtures(None, numbered, document)
-    else:
-        vectors = _vectors(numbered, document, width)
-        dense = _fit_dense(vectors, topics, seed, iterations)
-        mixtures = _transform(dense, vectors, document)
-
-    # Before the first pass no word prefers a topic, so its count is shared out by gamma alone.
-    weighted = cells.withColumn("beta", F.lit(None).cast("array<double>"))
-    for _ in range(1 if width == size else PASSES_WITH_RARE_TERMS):
-        previous = checkpointed(mixtures.select(*document, "gamma"))
-        betas = _word_probabilities(attach(weighted, previous, document), topics)
-        weighted = attach(cells, betas, ["word"])
-        mixtures = _mixtures(attach(weighted, previous, document), document, topics)
-    model = TopicModel(topics, attach(vocabulary, betas, ["word"]), dense)
-    return DocumentTopics(model, cells, mixtures, tuple(document))
-
-
-def _vectors(cells: DataFrame, document: Sequence[str], width: int) -> DataFrame:
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, math.ceil(cells.count() / CELLS_PER_PARTITION))
-    return count_vectors(cells.filter(F.col("term_id") < width), document, width, partitions)
-
 
-def _fit_dense(vectors: DataFrame, topics: int, seed: int, iterations: int) -> LocalLDAModel:
-    batch = max(MIN_BATCH_DOCUMENTS / vectors.count(), CORPUS_READINGS / iterations)
-    # MLlib's default offset of 1024 damps the first steps so much that a short fit learns nothing.
-    estimator = LDA(
-        k=topics, seed=seed, maxIter=iterations, subsamplingRate=min(batch, 1.0), learningOffset=1.0
-    )
-    return estimator.fit(vectors)
+    def __init__(self, counts: DataFrame, document: Sequence[str]):
+        self._document = document
+        self._cells = checkpointed(counts.select(*document, "word", "n"))
+        spread = checkpointed(count_by(self._cells, ["word"]))
+        terms, widespread, cells = spread.agg(
+            F.count("*"), F.count_if(F.col("n") >= WIDESPREAD_DOCUMENTS), F.zeroifnull(F.sum("n"))
+        ).first()
+        width = min(max(widespread, MIN_DENSE_TERMS), MAX_DENSE_TERMS, terms)
+        leading = frequency_ranks(spread, "place").filter(F.col("place") <= width)
+        ids = leading.select("word", (F.col("place") - 1).alias("term_id"))
+        self._dense_ids = broadcast_if_small(staged(ids, "term-ids"))
+        self._vectors = _vectors(self._cells, document, self._dense_ids, width, cells)
+        self._documents = self._vectors.count()
+
+    def fit(
+        self, topics: int, seed: int = SEED, iterations: int = ITERATIONS, starts: int = STARTS
+    ) -> DocumentTopics:
+        """Fit topics, going on from the likeliest of some random ``starts``.
+
+        The same seed repeats a fit on the same data and number of cores.
+        """
+        cells, document = self._cells, self._document
+        dense = self._fit_dense(topics, seed, iterations, starts) if self._documents else None
+        started = attach(cells, checkpointed(_dense_gamma(dense, self._vectors)), document)
+        dense_beta = _dense_beta(dense, self._dense_ids)
+        terms = _word_probabilities(attach(started, dense_beta, ["word"]), topics)
+        mixtures = _mixtures(attach(started, terms, ["word"]), document, topics)
+        model = TopicModel(topics, terms, dense, self._dense_ids)
+        return DocumentTopics(model, document, cells, mixtures)
+
+    def _fit_dense(self, topics: int, seed: int, iterations: int, starts: int) -> LocalLDAModel:
+        batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, CORPUS_READINGS / iterations))
+
+        def attempt(start: int) -> tuple[float, LocalLDAModel]:
+            # The default learning offset, 1024, damps the first steps until a short fit stalls, and
+            # a learned document prior lets the topics that start well starve the others.
+            model = LDA(
+                k=topics,
+                seed=seed + start,
+                maxIter=iterations,
+                subsamplingRate=batch,
+                learningOffset=1.0,
+                optimizeDocConcentration=False,
+            ).fit(self._vectors)
+            return model.logLikelihood(self._vectors) if starts > 1 else 0.0, model
+
+        attempts = side_by_side(self._vectors.sparkSession, attempt, range(starts))
+        return max(attempts, key=itemgetter(0))[1]
+
+
+def _vectors(
+    cells: DataFrame, document: Sequence[str], ids: DataFrame, width: int, cell_count: int
+) -> DataFrame:
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(cell_count / CELLS_PER_PARTITION))
+    return count_vectors(cells.join(ids, "word"), document, width, partitions)
 
 
-def _transform(dense: LocalLDAModel, vectors: DataFrame, document: Sequence[str]) -> DataFrame:
+def _dense_gamma(dense: LocalLDAModel | None, vectors: DataFrame) -> DataFrame:
+    """Replace each document's vector by ``gamma``, its mixture according to MLlib."""
+    document = vectors.drop("features").columns
+    if dense is None:
+        return vectors.select(*document, F.lit(None).cast("array<double>").alias("gamma"))
     gamma = vector_to_array(F.col(dense.getTopicDistributionCol())).alias("gamma")
     return dense.transform(vectors).select(*document, gamma)
 
 
-def _dense_mixtures(
-    dense: LocalLDAModel | None, cells: DataFrame, document: Sequence[str]
-) -> DataFrame:
-    if dense is None:
-        return cells.select(*document, F.lit(None).cast("array<double>").alias("gamma")).limit(0)
-    return _transform(dense, _vectors(cells, document, dense.vocabSize()), document)
+def _dense_beta(dense: LocalLDAModel | None, ids: DataFrame) -> DataFrame:
+    """Each ``word`` that MLlib has seen with ``beta``, its probabilities according to MLlib."""
+    weights = dense.topicsMatrix().toArray() if dense else np.empty((0, 1))
+    beta = pa.array(list(weights / weights.sum(axis=0)), pa.list_(pa.float64()))
+    table = pa.table({"term_id": np.arange(len(weights)), "beta": beta})
+    return ids.sparkSession.createDataFrame(table).join(ids, "term_id").select("word", "beta")
 
 
-def _expected_counts(topics: int) -> list[Column]:
-    """Aggregates: how much of the counts each topic explains. A missing array prefers no topic."""
-    weights = [
-        F.coalesce(F.get("gamma", topic), F.lit(1.0)) * F.coalesce(F.get("beta", topic), F.lit(1.0))
+def _topic_weights(topics: int) -> list[Column]:
+    """A cell's gamma times beta for each topic. A missing array prefers no topic."""
+    return [
+        F.expr(f"coalesce(gamma[{topic}], 1D) * coalesce(beta[{topic}], 1D)")
         for topic in range(topics)
     ]
-    return [F.sum(F.col("n") * weight / sum(weights)) for weight in weights]
+
+
+def _expected_counts(cells: DataFrame, keys: Sequence[str], topics: int) -> DataFrame:
+    """Per key, the sum ``n`` of the counts and the array of the parts that the topics explain."""
+    weights = _topic_weights(topics)
+    scaled = cells.withColumn("_scale", F.col("n") / sum(weights))
+    explained = F.array(*[F.sum(F.col("_scale") * weight) for weight in weights])
+    return scaled.groupBy(*keys).agg(F.sum("n").alias("n"), explained.alias("explained"))
 
 
 def _word_probabilities(cells: DataFrame, topics: int) -> DataFrame:
-    smoothed = F.array(*[count + WORD_PRIOR for count in _expected_counts(topics)])
-    masses = checkpointed(cells.groupBy("word").agg(smoothed.alias("mass")))
-    totals = masses.agg(F.array(*[F.sum(F.get("mass", topic)) for topic in range(topics)]))
-    beta = F.zip_with("mass", "_totals", lambda mass, total: mass / total)
-    return masses.withColumn("_totals", totals.scalar()).select("word", beta.alias("beta"))
+    words = checkpointed(_expected_counts(cells, ["word"], topics))
+    masses = [F.col("explained")[topic] + WORD_PRIOR for topic in range(topics)]
+    totals = words.agg(*map(F.sum, masses)).first()
+    beta = F.array(*[mass / F.lit(total) for mass, total in zip(masses, totals)])
+    return words.select("word", F.col("n").alias("corpus_n"), beta.alias("beta"))
 
 
 def _mixtures(cells: DataFrame, document: Sequence[str], topics: int) -> DataFrame:
-    whole = F.sum("n") + topics * TOPIC_PRIOR
-    gamma = F.array(*[(count + TOPIC_PRIOR) / whole for count in _expected_counts(topics)])
-    return cells.groupBy(*document).agg(F.sum("n").alias("words"), gamma.alias("gamma"))
+    gamma = F.transform("explained", lambda part: (part + 1 / topics) / (F.col("n") + 1))
+    documents = _expected_counts(cells, document, topics)
+    return documents.select(*document, F.col("n").alias("words"), gamma.alias("gamma"))
 
 
 def _by_topic(rows: DataFrame, array: str) -> DataFrame:

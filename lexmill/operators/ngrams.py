@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import may_hold, ngram_columns, ngrams, words
-from lexmill.operators.ordering import BLOCK_LEVELS, block_of
+from lexmill.operators.ordering import block_levels, block_of
 from lexmill.operators.structure import BOOK, OFFSET
 from lexmill.operators.tokens import count_by, without_words
 
@@ -54,7 +54,7 @@ def running_ngrams(
     """
     pieces = lines.select(*by, F.col(position).alias("_index"), words("text").alias("_words"))
     found = [pieces.select(*by, F.inline(ngrams("_words", size)), F.lit(False).alias("spanning"))]
-    for block in [block_of("_index")] * BLOCK_LEVELS + [F.lit(0)]:
+    for block in [block_of("_index")] * block_levels(lines) + [F.lit(0)]:
         ends = F.struct("_index", _ends(F.col("_words"), size - 1).alias("ends"))
         pieces = (
             pieces.select(*by, block.alias("_index"), ends.alias("_piece"))

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, planned_bytes
 from lexmill.sources.workspace import checkpointed
 
 BLOCK_BITS = 16
-BLOCK_LEVELS = 2
+SINGLE_LEVEL_BYTES = 2**30
 
 
 def block_of(position: Column | str) -> Column:
@@ -21,6 +21,11 @@ def block_of(position: Column | str) -> Column:
     return F.shiftright(position, BLOCK_BITS)
 
 
+def block_levels(rows: DataFrame) -> int:
+    """How often to gather positions into blocks; a small table has too few blocks to need two."""
+    return 1 if planned_bytes(rows) < SINGLE_LEVEL_BYTES else 2
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], position: str, amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -30,7 +35,7 @@ def running_totals(
     are summed in blocks, and blocks in blocks of blocks, so for positions below 2^48 no window
     holds more than 65,536 rows. The rows themselves are shuffled once.
     """
-    summed = _totals_before(rows, by, position, amounts, BLOCK_LEVELS)
+    summed = _totals_before(rows, by, position, amounts, block_levels(rows))
     return summed.withColumns({name: F.col(name) + amount for name, amount in amounts.items()})
 
 

@@ -1,7 +1,8 @@
-"""Items that occur together: pair counts, phi correlations and cosine similarities.
+"""Words that occur together: pair counts, phi correlations and cosine similarities.
 
-``tokens`` has one row per occurrence of a ``word``. ``unit`` names the columns of the stretch of
-text in which words count as together, and ``by`` those of the works that are analysed apart.
+``tokens`` has one row per occurrence of a ``word``. ``unit`` names the columns of the short stretch
+of text, such as a few lines, in which words count as together, and ``by`` those of the works that
+are analysed apart. Results list a pair in both directions, and no word with itself.
 """
 
 from collections.abc import Sequence
@@ -10,97 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import comparable, phi
-from lexmill.operators.distribution import attach, full_width
+from lexmill.operators.distribution import attach
+from lexmill.operators.ordering import number_rows
+from lexmill.operators.pairing import count_pairs_locally, frequent_partners, tiled_pairs
 from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed
 
-TILE_ITEMS = 256
-
-
-def _meeting_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each two items of a group once, always the same way round, with their further columns.
-
-    ``members`` has one row per group and ``item``. Its other columns come back twice, suffixed 1
-    and 2. A group is cut into tiles of about ``TILE_ITEMS`` items, and each two tiles meet in a
-    row of their own, so the pairs of a large group are made all over the cluster.
-    """
-    carried = [column for column in members.columns if column not in (*group, "item")]
-    sizes = members.groupBy(*group).agg(F.ceil(F.count("item") / TILE_ITEMS).alias("_tiles"))
-    # Tiles are ranges of the items' hashes, so every group puts any two items in the same order.
-    order = F.shiftrightunsigned(F.xxhash64("item"), 33)
-    tiles = (
-        attach(members, sizes.filter(F.col("_tiles") > 1), group)
-        .fillna({"_tiles": 1})
-        .groupBy(*group, "_tiles", F.shiftright(order * F.col("_tiles"), 31).alias("_tile"))
-        .agg(F.sort_array(F.collect_list(F.struct(order, "item", *carried))).alias("_items"))
-    )
-    meetings = (
-        tiles.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-        .withColumn("_meeting", F.sort_array(F.array("_tile", "_other")))
-        .repartition(full_width(members.sparkSession), *group, "_meeting")
-        .groupBy(*group, "_meeting")
-        .agg(F.sort_array(F.collect_list("_items")).alias("_sides"))
-    )
-    own = F.get("_sides", 0)
-    later = F.coalesce(F.get("_sides", 1), F.slice(own, F.col("_place") + 2, F.array_size(own)))
-    sides = [
-        F.col(f"_member{side}")[name].alias(f"{name}{side}")
-        for side in (1, 2)
-        for name in ("item", *carried)
-    ]
-    return (
-        meetings.select(*group, "_sides", F.posexplode(own).alias("_place", "_member1"))
-        .select(*group, "_member1", F.explode(later).alias("_member2"))
-        .select(*group, *sides)
-    )
-
-
-def _both_ways(pairs: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    forth = F.struct("item1", "item2")
-    back = F.struct(F.col("item2").alias("item1"), F.col("item1").alias("item2"))
-    return pairs.select(*by, F.inline(F.array(forth, back)), value)
+LOCAL_PAIRS = 4_000_000
 
 
 def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """For every two words that meet, in both directions, the number ``n`` of units they share."""
-    members = tokens.select(*by, *unit, F.col("word").alias("item")).distinct()
-    counts = count_by(_meeting_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
-    return _both_ways(counts, by, "n")
-
+    """For every two words that meet, ``item1`` and ``item2``, the number ``n`` of units they share.
 
-def partner_count(tokens: DataFrame, anchors: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Like ``pairwise_count``, with ``item1`` confined to the occurrences in ``anchors``."""
-    chosen = anchors.select(*unit, F.col("word").alias("item1")).distinct()
-    nearby = tokens.join(chosen, list(unit), "left_semi")
-    partners = nearby.select(*unit, F.col("word").alias("item2")).distinct()
-    pairs = partners.join(chosen, list(unit)).filter(F.col("item1") != F.col("item2"))
-    return count_by(pairs, ["item1", "item2"])
-
-
-def _common_words(
-    tokens: DataFrame, unit: Sequence[str], by: Sequence[str], min_count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Where the words with at least ``min_count`` occurrences are found.
-
-    Returns one row per unit and such ``item``, with the number of ``units`` that hold the item,
-    and one row per work with ``all_units``, the number that hold any such item.
+    A work with at most ``LOCAL_PAIRS`` meetings, as a long novel has, is counted within one task.
+    Only the pairs of larger works are shuffled.
     """
-    found = count_by(tokens, [*by, *unit, "word"]).withColumnRenamed("word", "item")
-    found = checkpointed(found)
-    common = (
-        found.groupBy(*by, "item")
-        .agg(F.count("*").alias("units"), F.sum("n").alias("_occurrences"))
-        .filter(F.col("_occurrences") >= min_count)
-        .drop("_occurrences")
-    )
-    members = attach(found.drop("n"), common, [*by, "item"]).filter(F.col("units").isNotNull())
-    members = checkpointed(members)
-    works = members.select(*by, *unit).distinct().groupBy(*by).agg(F.count("*").alias("all_units"))
-    return members, works
+    units = tokens.groupBy(*by, *unit).agg(F.collect_set("word").alias("items"))
+    loads = units.groupBy(*by).agg(F.sum(F.array_size("items") ** 2 / 2).alias("_load"))
+    sized = attach(units, loads.filter(F.col("_load") > LOCAL_PAIRS), by)
+    small = count_pairs_locally(sized.filter(F.isnull("_load")), by)
+    members = sized.dropna(subset="_load").select(*by, *unit, F.explode_outer("items").alias("item"))
+    large = count_by(tiled_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
+    return _both_ways(small.unionByName(large), by, "n")
 
 
-def _phi(shared: Column) -> Column:
-    return phi(shared, F.col("units1"), F.col("units2"), F.col("all_units"))
+def partner_count(tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str]) -> DataFrame:
+    """The rows of ``pairwise_count`` whose ``item1`` is one of a few chosen words."""
+    units = tokens.groupBy(*unit).agg(F.collect_set("word").alias("items"))
+    held = F.explode(F.array_intersect("items", F.lit(list(chosen))))
+    pairs = units.withColumn("item1", held).withColumn("item2", F.explode("items"))
+    return count_by(pairs.filter(F.col("item1") != F.col("item2")), ["item1", "item2"])
 
 
 def pairwise_correlation(
@@ -108,66 +48,133 @@ def pairwise_correlation(
 ) -> DataFrame:
     """The phi ``correlation`` of every two common words of a work, also of those that never meet.
 
+    A word is common if it occurs ``min_count`` times, and only units with a common word are cases.
     The result is quadratic in a work's common words; ``strong_correlations`` and
     ``partner_correlations`` answer narrower questions for far less.
     """
-    members, works = _common_words(tokens, unit, by, min_count)
-    # One extra unit with a work's whole vocabulary lets every pair meet, once more than it does.
-    vocabulary = members.drop(*unit).distinct().withColumn("_extra", F.lit(True))
-    padded = members.unionByName(vocabulary, allowMissingColumns=True)
-    pairs = _meeting_pairs(padded, [*by, *unit, "_extra"])
+    units = _unit_words(tokens, [*by, *unit])
+    common = checkpointed(_common_words(units, by, min_count))
+    members = checkpointed(_members(units, common, unit, by))
+    # One extra unit with all of a work's common words lets every pair meet, once more than it does.
+    padded = members.unionByName(common.withColumn("_extra", F.lit(True)), allowMissingColumns=True)
+    pairs = tiled_pairs(padded, [*by, *unit, "_extra"])
     counts = count_by(pairs, [*by, "item1", "item2", "units1", "units2"])
-    scored = attach(counts, works, by).withColumn("correlation", _phi(F.col("n") - 1))
-    return _both_ways(scored, by, "correlation")
+    scored = attach(counts, _count_units(members, unit, by), by)
+    return _both_ways(scored.withColumn("correlation", _phi(F.col("n") - 1)), by, "correlation")
 
 
 def strong_correlations(
     tokens: DataFrame, unit: Sequence[str], above: float, min_count: int = 20
 ) -> DataFrame:
-    """The pairs of common words whose phi ``correlation`` exceeds a threshold of 0 or more.
+    """The rows of ``pairwise_correlation`` above a threshold of 0 or more, over all units.
 
-    Words that never meet correlate negatively and are not looked at. Nor is a pair counted whose
-    words differ so much in frequency that it would fail even if the rarer one never came alone.
+    Phi never exceeds the share of the rarer word's units that also hold the other word. Each word
+    has few partners with such a share, so the candidates grow only as the vocabulary does.
     """
     if above < 0:
         raise ValueError("a negative threshold needs all pairs: use pairwise_correlation")
-    members, works = _common_words(tokens, unit, (), min_count)
-    pairs = attach(_meeting_pairs(members, unit), works)
-    hopeful = pairs.filter(_phi(F.least("units1", "units2")) > above)
-    counts = count_by(hopeful, ["item1", "item2", "units1", "units2"])
-    scored = attach(counts, works).withColumn("correlation", _phi(F.col("n")))
+    units = _unit_words(tokens, unit)
+    common = number_rows(_common_words(units, (), min_count), ["units", "item"], "id")
+    # Ids are never null; saying so lets Spark sort them as primitive values.
+    held = F.sort_array(F.collect_list(F.struct(F.zeroifnull("id").alias("id"), "units")))
+    groups = checkpointed(
+        _members(units, common, unit, ())
+        .groupBy(*unit)
+        .agg(held["id"].alias("ids"), held["units"].alias("frequencies"))
+    )
+    pairs = attach(frequent_partners(groups, above), groups.agg(F.count("*").alias("all_units")))
+    for side in (1, 2):
+        described = common.toDF(*[f"{column}{side}" for column in common.columns])
+        pairs = attach(pairs, described, [f"id{side}"])
+    scored = pairs.withColumn("correlation", _phi(F.col("n")))
     return _both_ways(scored.filter(comparable(F.col("correlation")) > above), (), "correlation")
 
 
 def partner_correlations(
     tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str], min_count: int = 20
 ) -> DataFrame:
-    """The phi ``correlation`` of each chosen common word with every other common word."""
+    """The rows of ``pairwise_correlation``, over all units, whose ``item1`` is a chosen word.
+
+    Every word keeps one counter per chosen word, so no pairs are formed until the end.
+    """
     chosen = list(dict.fromkeys(chosen))
-    members, works = _common_words(tokens, unit, (), min_count)
-    anchors = members.filter(F.col("item").isin(chosen))
-    held = anchors.groupBy(*unit).agg(F.collect_list("item").alias("_held"))
-    sizes = anchors.agg(F.array(*[F.count_if(F.col("item") == word) for word in chosen]))
-    shared = F.array(*[F.count_if(F.array_contains("_held", word)) for word in chosen])
-    partners = (
-        attach(members, held, unit)
-        .groupBy(F.col("item").alias("item2"), F.col("units").alias("units2"))
-        .agg(shared.alias("n"))
-        .withColumns({"item1": F.lit(chosen), "units1": sizes.scalar()})
-        .select("item2", "units2", F.inline(F.arrays_zip("item1", "units1", "n")))
-        .filter((F.col("units1") > 0) & (F.col("item1") != F.col("item2")))
+    units = _unit_words(tokens, unit)
+    traits = [F.array_contains("words", word) for word in chosen]
+    common = checkpointed(_common_words(units, (), min_count, traits))
+    sizes = [F.max(F.when(F.col("item") == word, F.col("units"))) for word in chosen]
+    pairs = (
+        attach(common, common.agg(F.array(*sizes).alias("units1")))
+        .withColumn("item1", F.lit(chosen))
+        .select("item", "units", F.inline(F.arrays_zip("item1", "units1", "shared")))
+        .withColumnsRenamed({"item": "item2", "units": "units2"})
+        .filter(F.isnotnull("units1") & (F.col("item1") != F.col("item2")))
     )
-    return attach(partners, works).select("item1", "item2", _phi(F.col("n")).alias("correlation"))
+    scored = attach(pairs, _count_units(_members(units, common, unit, ()), unit, ()))
+    return scored.select("item1", "item2", _phi(F.col("shared")).alias("correlation"))
 
 
 def cosine_similarity(weights: DataFrame, item: str, feature: str, weight: str) -> DataFrame:
-    """The cosine ``similarity`` of every two items that share a feature of non-zero weight."""
+    """The cosine ``similarity`` of every two items that share a feature of non-zero weight.
+
+    It suits a limited set of items, such as companies: tasks add up their products per pair of
+    items before anything is shuffled.
+    """
     cells = weights.select(feature, F.col(item).alias("item"), F.col(weight).alias("weight"))
     cells = checkpointed(cells).filter(F.col("weight") != 0)
     norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_norm"))
     members = attach(cells, norms, ["item"]).select(
         feature, "item", (F.col("weight") / F.col("_norm")).alias("weight")
     )
-    products = _meeting_pairs(members, [feature]).groupBy("item1", "item2")
+    products = tiled_pairs(members, [feature]).groupBy("item1", "item2")
     summed = products.agg(F.sum(F.col("weight1") * F.col("weight2")).alias("similarity"))
     return _both_ways(summed, (), "similarity")
+
+
+def _unit_words(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return checkpointed(tokens.groupBy(*keys).agg(F.collect_list("word").alias("words")))
+
+
+def _common_words(
+    units: DataFrame, by: Sequence[str], min_count: int, traits: Sequence[Column] = ()
+) -> DataFrame:
+    """Each common ``item``, the ``units`` that hold it and, as ``shared``, how many have each trait."""
+    described = units.withColumns({"_once": F.array_distinct("words"), "_traits": F.array(*traits)})
+    # A unit's distinct words are followed by all its words, so one pass counts both.
+    listed = described.select(
+        *by,
+        "_traits",
+        F.array_size("_once").alias("_distinct"),
+        F.posexplode(F.concat("_once", "words")).alias("_place", "item"),
+    )
+    first = F.col("_place") < F.col("_distinct")
+    shared = [F.count_if(first & F.get("_traits", index)) for index in range(len(traits))]
+    words = listed.groupBy(*by, "item").agg(
+        F.count_if(~first).alias("_occurrences"),
+        F.count_if(first).alias("units"),
+        *([F.array(*shared).alias("shared")] if traits else []),
+    )
+    return words.filter(F.col("_occurrences") >= min_count).drop("_occurrences")
+
+
+def _members(
+    units: DataFrame, common: DataFrame, unit: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """One row per unit and common ``item`` in it, with the columns of ``common``."""
+    items = units.select(*by, *unit, F.explode(F.array_distinct("words")).alias("item"))
+    return attach(items, common, [*by, "item"]).dropna(subset="units")
+
+
+def _count_units(members: DataFrame, unit: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return members.select(*by, *unit).distinct().groupBy(*by).agg(F.count("*").alias("all_units"))
+
+
+def _phi(shared: Column) -> Column:
+    return phi(shared, F.col("units1"), F.col("units2"), F.col("all_units"))
+
+
+def _both_ways(pairs: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    def side(own: str, other: str) -> Column:
+        return F.when(F.col("_mirrored"), F.col(other)).otherwise(F.col(own)).alias(own)
+
+    twice = pairs.withColumn("_mirrored", F.explode(F.lit([False, True])))
+    return twice.select(*by, side("item1", "item2"), side("item2", "item1"), value)

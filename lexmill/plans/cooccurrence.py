@@ -40,9 +40,9 @@ def cooccurring_words(spark: SparkSession, folder: str, *, word: str = "elizabet
     """Count the sections that one word shares with each other content word across the library."""
     corpus = Corpus(spark, folder)
     lines = in_sections(corpus.table("book_lines"))
-    mentions = tokenize(lines.filter(may_hold("text", [word]))).filter(F.col("word") == word)
-    anchors = without_words(mentions, corpus.stop_words())
-    return partner_count(without_words(tokenize(lines), corpus.stop_words()), anchors, SECTION)
+    mentions = lines.filter(may_hold("text", [word])).select(*SECTION)
+    tokens = tokenize(lines.join(mentions, list(SECTION), "left_semi"))
+    return partner_count(without_words(tokens, corpus.stop_words()), SECTION, [word])
 
 
 def word_correlations(

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach
-from lexmill.operators.lda import SEED, DocumentTopics, TopicModel, fit_topics
+from lexmill.operators.distribution import attach, side_by_side
+from lexmill.operators.lda import SEED, DocumentTopics, TopicModel, TrainingSet
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.tokens import count_words
 from lexmill.operators.topics import contrast_topics
@@ -19,7 +19,7 @@ HOLD_OUT_EVERY = 5
 
 
 def _fit_archive(spark: SparkSession, folder: str, topics: int, seed: int) -> DocumentTopics:
-    return fit_topics(Corpus(spark, folder).archive_counts(), ITEM, topics, seed)
+    return TrainingSet(Corpus(spark, folder).archive_counts(), ITEM).fit(topics, seed)
 
 
 def news_topic_model(
@@ -74,12 +74,13 @@ def compare_topic_counts(
     counts = checkpointed(Corpus(spark, folder).archive_counts())
     held_out = F.col("doc_id") % HOLD_OUT_EVERY == 0
     train, test = counts.filter(~held_out), counts.filter(held_out)
+    training = TrainingSet(train, ITEM)
 
     def evaluate(k: int) -> DataFrame:
-        inferred = fit_topics(train, ITEM, k, seed).model.infer(test, ITEM)
+        inferred = training.fit(k, seed).model.infer(test, ITEM)
         return inferred.perplexity().withColumn("k", F.lit(k))
 
-    scores = reduce(DataFrame.unionByName, map(evaluate, sizes))
+    scores = reduce(DataFrame.unionByName, side_by_side(spark, evaluate, sizes))
     train_documents = train.agg(F.count_distinct("doc_id")).scalar().alias("train_documents")
     test_words = F.col("words").alias("test_words")
     return scores.select("k", train_documents, test_words, "baseline_perplexity", "perplexity")

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import has_digit
+from lexmill.operators.centrality import page_rank
 from lexmill.operators.frequency import tf_idf
-from lexmill.operators.graphs import (
-    bigram_edges,
-    connected_components,
-    page_rank,
-    vertices,
-    write_graph,
-)
+from lexmill.operators.graphs import bigram_edges, connected_components, vertices, write_graph
 from lexmill.operators.ngrams import bigrams_with, count_ngrams, running_ngrams
 from lexmill.operators.reshape import unite
 from lexmill.operators.structure import BOOK

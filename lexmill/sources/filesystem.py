@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark reads a path from."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,13 @@ class Location:
         modified = self._system.getFileStatus(self._path).getModificationTime()
         return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file, which is the most tasks that can share it."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path, False).close()
