@@ -39,7 +39,8 @@ def page_rank(
                 state = _push_residual(links, state, step)
             state, error = _advance(checkpointed(state))
             if error <= tolerance:
-                ranks = attach(state.join(vertices.select("id", "name"), "id"), state.agg(F.sum("x").alias("total")))
+                named = state.join(vertices.select("id", "name"), "id")
+                ranks = attach(named, state.agg(F.sum("x").alias("total")))
                 return ranks.select("name", (F.col("x") / F.col("total")).alias("centrality"))
     finally:
         links.unpersist()
@@ -47,7 +48,7 @@ def page_rank(
 
 
 def _describe_vertices(edges: DataFrame) -> DataFrame:
-    """Each vertex with a numeric ``id``, its ``outflow`` and the ``shards`` its edges are cut into."""
+    """Each vertex with a numeric ``id``, its ``outflow`` and the ``shards`` that hold its edges."""
     sources = edges.select(F.col("src").alias("name"), "weight")
     ends = sources.unionByName(edges.select(F.col("dst").alias("name")), allowMissingColumns=True)
     described = ends.groupBy("name").agg(

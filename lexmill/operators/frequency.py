@@ -49,7 +49,7 @@ def tf_idf(counts: DataFrame, document: Sequence[str], term: str = "word") -> Da
 
 
 def distinctive_terms(scored: DataFrame, document: Sequence[str], k: int) -> DataFrame:
-    """Each document's ``k`` best words by tf-idf, ties kept, with ``n``, ``tf_idf`` and ``rank``."""
+    """Each document's ``k`` best words, ties kept, with ``n``, ``tf_idf`` and ``rank``."""
     best = top_per_group(scored, comparable(F.col("tf_idf")), k, document)
     return best.select(*document, "word", "n", "tf_idf", "rank")
 
@@ -96,10 +96,11 @@ def compare_proportions(counts: DataFrame, corpus: str, baseline: str) -> DataFr
 
     A proportion is null, not 0, where the corpus lacks the word, and so is ``abs_diff``.
     """
-    shares = group_share(checkpointed(counts), [corpus], "proportion")
-    grid = complete(shares, ["word"], corpus, "proportion")
+    shares = checkpointed(group_share(counts, [corpus], "proportion").drop("n", "total"))
+    grid = complete(shares, ["word"], corpus)
     compared = _beside_baseline(grid, shares, corpus, baseline, "proportion")
-    return compared.withColumn("abs_diff", F.abs(F.col("proportion") - F.col("baseline_proportion")))
+    difference = F.col("proportion") - F.col("baseline_proportion")
+    return compared.withColumn("abs_diff", F.abs(difference))
 
 
 def correlate_proportions(counts: DataFrame, corpus: str, baseline: str) -> DataFrame:

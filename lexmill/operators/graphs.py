@@ -36,7 +36,7 @@ def vertices(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def write_graph(edges: DataFrame, folder: str, by: Sequence[str] = ()) -> Graph:
-    """Store the tables ``edges`` and ``vertices`` in a folder; ``by`` tells several graphs apart."""
+    """Store the tables ``edges`` and ``vertices`` in a folder; ``by`` tells graphs apart."""
     stored = write_table(edges, f"{folder}/edges")
     return Graph(stored, write_table(vertices(stored, by), f"{folder}/vertices"))
 

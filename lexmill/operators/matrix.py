@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lexmill.operators.distribution import attach
 from lexmill.operators.ordering import number_rows
+from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed, new_folder, write_table
 
 MAX_ROW_CELLS = 1_000_000
@@ -30,7 +31,7 @@ def build_vocabulary(counts: DataFrame, term: str = "word") -> DataFrame:
 class TermMatrix:
     """A sparse document-term matrix.
 
-    ``rows`` has the document's columns and ``cells``, an array of ``term_id`` and ``n`` in id order.
+    ``rows`` has the document's columns and ``cells``, a sorted array of ``term_id`` and ``n``.
     There is one row per document, unless it has too many terms for one and continues on others.
     """
 
@@ -63,7 +64,7 @@ class TermMatrix:
         return cls(spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/vocabulary"))
 
     def save(self, folder: str) -> "TermMatrix":
-        """Store the tables ``rows`` and ``vocabulary`` in a folder, and return the stored matrix."""
+        """Store the tables ``rows`` and ``vocabulary`` in a folder; return the stored matrix."""
         return TermMatrix(
             write_table(self.rows, f"{folder}/rows"),
             write_table(self.vocabulary, f"{folder}/vocabulary"),
@@ -105,14 +106,14 @@ def count_vectors(
 def summarize_matrix(counts: DataFrame, document: Sequence[str], term: str = "word") -> DataFrame:
     """One row: ``documents``, ``terms``, non-zero ``cells``, ``sparsity`` and ``longest_term``."""
     present = F.count_if(F.col("n") > 0)
-    documents = counts.groupBy(*document).agg(F.sum("n").alias("n")).agg(present).scalar()
-    terms, cells = F.count("*"), F.zeroifnull(F.sum("_cells"))
-    sizes = (
-        counts.groupBy(term)
-        .agg(present.alias("_cells"))
-        .filter(F.col("_cells") > 0)
-        .agg(terms.alias("terms"), cells.alias("cells"), F.max(F.length(term)).alias("longest_term"))
-        .withColumn("documents", documents)
+    documents = count_by(counts, document, "n").agg(present.alias("documents"))
+    terms = counts.groupBy(term).agg(present.alias("n")).filter(F.col("n") > 0)
+    sizes = terms.agg(
+        F.count("*").alias("terms"),
+        F.zeroifnull(F.sum("n")).alias("cells"),
+        F.max(F.length(term)).alias("longest_term"),
+    )
+    sparsity = 1 - F.try_divide("cells", F.col("documents").cast("double") * F.col("terms"))
+    return attach(sizes, documents).select(
+        "documents", "terms", "cells", sparsity.alias("sparsity"), "longest_term"
     )
-    filled = F.try_divide("cells", F.col("documents").cast("double") * F.col("terms"))
-    return sizes.select("documents", "terms", "cells", (1 - filled).alias("sparsity"), "longest_term")

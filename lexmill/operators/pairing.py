@@ -19,7 +19,7 @@ SHARD_PARTNERS = 4_000_000
 
 
 def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each two items of a group once, always the same way round, with their further columns.
+    """Each two items of a group once, always in the same order, with their further columns.
 
     ``members`` has one row per group and ``item``. Its other columns come back twice, suffixed 1
     and 2. A group is cut into tiles of about ``TILE_ITEMS`` items, and each two tiles meet in a
@@ -42,15 +42,16 @@ def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
         .groupBy(*group, "_meeting")
         .agg(F.sort_array(F.collect_list("_items")).alias("_sides"))
     )
-    own = F.get("_sides", 0)
-    later = F.coalesce(F.get("_sides", 1), F.slice(own, F.col("_place") + 2, F.array_size(own)))
+    own, other = F.get("_sides", 0), F.get("_sides", 1)
+    with_itself = F.get("_meeting", 0) == F.get("_meeting", 1)
+    later = F.when(with_itself, F.slice(own, F.col("_place") + 2, F.size(own))).otherwise(other)
     sides = [
         F.col(f"_member{side}")[name].alias(f"{name}{side}")
         for side in (1, 2)
         for name in ("item", *carried)
     ]
     return (
-        meetings.select(*group, "_sides", F.posexplode(own).alias("_place", "_member1"))
+        meetings.select("*", F.posexplode(own).alias("_place", "_member1"))
         .select(*group, "_member1", F.explode(later).alias("_member2"))
         .select(*group, *sides)
     )

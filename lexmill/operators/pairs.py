@@ -30,7 +30,8 @@ def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = (
     loads = units.groupBy(*by).agg(F.sum(F.array_size("items") ** 2 / 2).alias("_load"))
     sized = attach(units, loads.filter(F.col("_load") > LOCAL_PAIRS), by)
     small = count_pairs_locally(sized.filter(F.isnull("_load")), by)
-    members = sized.dropna(subset="_load").select(*by, *unit, F.explode_outer("items").alias("item"))
+    units_of_large = sized.dropna(subset="_load")
+    members = units_of_large.select(*by, *unit, F.explode_outer("items").alias("item"))
     large = count_by(tiled_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
     return _both_ways(small.unionByName(large), by, "n")
 
@@ -137,7 +138,7 @@ def _unit_words(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _common_words(
     units: DataFrame, by: Sequence[str], min_count: int, traits: Sequence[Column] = ()
 ) -> DataFrame:
-    """Each common ``item``, the ``units`` that hold it and, as ``shared``, how many have each trait."""
+    """Each common ``item``, its ``units`` and, as ``shared``, how many of those have each trait."""
     described = units.withColumns({"_once": F.array_distinct("words"), "_traits": F.array(*traits)})
     # A unit's distinct words are followed by all its words, so one pass counts both.
     listed = described.select(

@@ -1,14 +1,15 @@
 """Moving between long, wide and nested tables."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import bucket
+from lexmill.operators.distribution import attach
 from lexmill.operators.ordering import number_rows
 
-MAX_LABELS = 100_000
 PAGE_ROWS = 1_000
 
 
@@ -53,24 +54,22 @@ def widen(
     return rows.groupBy(*keys).agg(*sums)
 
 
-def complete(rows: DataFrame, keys: Sequence[str], label: str, value: str) -> DataFrame:
-    """Give every key a row for every non-null label in the table; missing values become null.
+def complete(
+    rows: DataFrame, keys: Sequence[str], label: str, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Give every key a row for every label in the table; the added rows' other columns are null.
 
-    ``rows`` has one row per key and label. Labels are a short axis, such as the shelves of a
-    library, and every task gets the list of them; more than ``MAX_LABELS`` is an error.
+    ``rows`` has one row per key and label. The labels reach the keys in pages of bounded size.
     """
-    labelled = rows.filter(F.col(label).isNotNull())
-    found = labelled.select(label).distinct().limit(MAX_LABELS + 1)
-    too_many = F.raise_error(f"{label} has more than {MAX_LABELS} values to complete")
-    labels = found.agg(F.when(F.count("*") > MAX_LABELS, too_many).otherwise(F.collect_list(label)))
-    values = F.map_from_entries(F.collect_list(F.struct(label, value)))
-    return (
-        labelled.groupBy(*keys)
-        .agg(values.alias("_values"))
-        .withColumn("_labels", labels.scalar())
-        .select(*keys, "_values", F.explode("_labels").alias(label))
-        .select(*keys, label, F.try_element_at("_values", F.col(label)).alias(value))
+    labels = rows.select(label).distinct()
+    pages = max(math.ceil(labels.count() / page_rows), 1)
+    paged = labels.groupBy(F.pmod(F.hash(label), F.lit(pages)).alias("_page")).agg(
+        F.collect_list(F.struct(label)).alias("_labels")
     )
+    every_page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
+    wanted = rows.select(*keys).distinct().withColumn("_page", every_page)
+    grid = attach(wanted, paged, ["_page"]).select(*keys, F.inline("_labels"))
+    return attach(grid, rows, [*keys, label])
 
 
 def nest(
@@ -80,7 +79,7 @@ def nest(
     name: str,
     page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
-    """Gather each group's rows into an ordered array of structs, which number themselves as ``pos``.
+    """Gather each group's rows into an ordered array of structs, numbered from 1 as ``pos``.
 
     A group with more than ``page_rows`` rows continues on further rows, counted by ``page``.
     """

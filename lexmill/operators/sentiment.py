@@ -67,7 +67,7 @@ def sentiment_by_lexicon(tokens: DataFrame, lexicons: DataFrame, by: Sequence[st
 def arc_agreement(
     arcs: DataFrame, by: Sequence[str], step: str, lexicons: Sequence[str]
 ) -> DataFrame:
-    """Per group and two of the named lexicons, the correlation ``r`` over the ``n`` shared steps."""
+    """Per group and two of the lexicons, the correlation ``r`` over the ``n`` steps both value."""
     pairs = [
         F.struct(
             F.lit(first).alias("lexicon1"),
@@ -87,7 +87,7 @@ def arc_agreement(
 
 
 def listed_share(tokens: DataFrame, word_list: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, its ``words``, how many are ``listed``, each once, and the ``ratio`` of the two."""
+    """Per group, its ``words``, how many are ``listed``, each once, and their ``ratio``."""
     groups = flag_words(tokens, word_list, "_is_listed").groupBy(*by)
     counted = groups.agg(F.count_if("_is_listed").alias("listed"), F.count("*").alias("words"))
     return counted.withColumn("ratio", F.col("listed") / F.col("words"))

@@ -40,7 +40,8 @@ def company_corpora(spark: SparkSession, folder: str, *, output: str | None = No
 def company_article_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Turn company news into one word per row, with company, time and heading carried along."""
     tokens = tokenize(Corpus(spark, folder).articles(), position="pos")
-    return tokens.select("symbol", "article_id", "pos", "company", "published_at", "heading", "word")
+    key = ["symbol", "article_id", "pos"]
+    return tokens.select(*key, "company", "published_at", "heading", "word")
 
 
 def _company_scores(corpus: Corpus) -> DataFrame:

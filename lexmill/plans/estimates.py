@@ -24,7 +24,7 @@ def approx_vocabulary_sizes(spark: SparkSession, folder: str, *, longest: int =
 def approx_frequent_trigrams(
     spark: SparkSession, folder: str, *, error: float = 0.0001
 ) -> DataFrame:
-    """Find the library's most frequent trigrams, with counts off by under ``error`` of the total."""
+    """Find the most frequent trigrams, with counts off by less than ``error`` of the total."""
     grams = tokenize_ngrams(Corpus(spark, folder).lines(), 3)
     return frequent_items(unite(grams, "trigram", ngram_columns(3), " "), "trigram", error)
 

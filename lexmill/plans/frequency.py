@@ -47,7 +47,8 @@ def compare_shelf_frequencies(
     spark: SparkSession, folder: str, *, baseline: str = "Manners"
 ) -> DataFrame:
     """Set each shelf's word proportions beside those of a baseline shelf."""
-    compared = compare_proportions(_letter_counts(Corpus(spark, folder), "shelf"), "shelf", baseline)
+    counts = _letter_counts(Corpus(spark, folder), "shelf")
+    compared = compare_proportions(counts, "shelf", baseline)
     return compared.select("shelf", "word", "proportion", "baseline_proportion", "abs_diff")
 
 

@@ -59,7 +59,8 @@ def following_words(spark: SparkSession, folder: str, *, target: str = "not") ->
 def bigram_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Score each book's two-word phrases without stop words by tf-idf."""
     corpus = Corpus(spark, folder)
-    counts = unite(count_ngrams(corpus.lines(), 2, corpus.stop_words(), BOOK), "bigram", BIGRAM, " ")
+    pairs = count_ngrams(corpus.lines(), 2, corpus.stop_words(), BOOK)
+    counts = unite(pairs, "bigram", BIGRAM, " ")
     return tf_idf(counts, BOOK, "bigram").select("book_id", "bigram", "n", "tf", "idf", "tf_idf")
 
 

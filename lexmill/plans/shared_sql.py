@@ -11,7 +11,8 @@ lines AS (
         row_number() OVER reading AS linenumber,
         linenumber // 10 AS section,
         linenumber // 80 AS chunk,
-        count(*) FILTER (regexp_matches(text, '(?i)^chapter [\p{Nd}ivxlc]')) OVER reading AS chapter,
+        count(*) FILTER (regexp_matches(text, '(?i)^chapter [\p{Nd}ivxlc]')) OVER reading
+            AS chapter,
         count(*) FILTER (regexp_matches(text, '(?i)^chapter ')) OVER reading AS any_chapter
     FROM book_lines
     WINDOW reading AS (PARTITION BY book_id ORDER BY byte_offset)

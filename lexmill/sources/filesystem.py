@@ -34,7 +34,7 @@ class Location:
         return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
     def row_groups(self) -> int:
-        """The number of row groups in this Parquet file, which is the most tasks that can share it."""
+        """The number of row groups in this Parquet file; no more tasks than that can share it."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop
         file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
         with closing(parquet.ParquetFileReader.open(file)) as reader:

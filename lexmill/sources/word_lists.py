@@ -30,4 +30,5 @@ def labelled_lexicon(
 
 def scored_lexicon(lexicons: DataFrame, name: str) -> DataFrame:
     """One lexicon's ``word`` and ``score``, for the rows that have a score."""
-    return lexicons.filter((F.col("lexicon") == name) & F.isnotnull("score")).select("word", "score")
+    scored = lexicons.filter((F.col("lexicon") == name) & F.isnotnull("score"))
+    return scored.select("word", "score")

@@ -18,7 +18,7 @@ class MergeTable:
     """A table stored as parts, which ``merge`` folds into one row per key.
 
     A load writes a part under a fresh name and then commits it by creating an empty marker file.
-    A load that stops halfway is thus never seen, and one that is repeated is recognised by its name.
+    A load that stops halfway is thus never seen, and a repeated one is recognised by its name.
     Every 4th load folds the last 4 into its part, every 16th the last 16, and so on: a row is
     rewritten only a logarithmic number of times, and a reader opens as few parts. Nothing is ever
     overwritten or removed. One writer at a time may use a folder.
@@ -86,7 +86,7 @@ def _loads_in_part(number: int) -> int:
 
 
 def summed_by(*keys: str) -> Merge:
-    """A merge that adds up all other columns per key and drops keys whose sums have returned to 0."""
+    """A merge that adds up all other columns per key, and drops keys whose sums are back at 0."""
 
     def merge(rows: DataFrame) -> DataFrame:
         counts = [column for column in rows.columns if column not in keys]

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import local_session
+from tests.awkward import awkward_tables, write_tables
+from tests.support import configured, local_session
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +22,26 @@ def small_folder():
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep even a tiny shuffle in several partitions, as a large one would be."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def small_arrow_batches(spark):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        yield

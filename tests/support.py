@@ -2,11 +2,15 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lexmill.session import build_session
 from lexmill.sources.tables import SCHEMAS, table_path
@@ -39,6 +43,38 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_call(owner, method, after=0):
+    """Make a method raise, as a lost connection would, once it has worked ``after`` times."""
+    original, calls = getattr(owner, method), count()
+
+    def unreliable(*arguments):
+        if next(calls) >= after:
+            raise OSError("simulated failure")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, unreliable)
+        yield
+
+
+def arrow_table(columns, rows):
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def table(spark, columns, rows):
+    """A DataFrame from a column list and tuples."""
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def box_of(values):
+    """The size, lower whisker, quartiles, upper whisker and outlier count of some numbers."""
+    q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+    inside = [x for x in values if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
+    return len(values), min(inside), q1, median, q3, max(inside), len(values) - len(inside)
+
+
 def run_sql(sql, folder):
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
