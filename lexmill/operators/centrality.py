@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, full_width
+from lexmill.operators.distribution import attach, partitions_for
 from lexmill.sources.workspace import checkpointed, staged
 
 SHARD_EDGES = 10_000
@@ -70,7 +70,7 @@ def _links(edges: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
     )
     stays = vertices.select("id", F.lit(0).alias("shard"), F.col("id").alias("target"))
     links = moves.unionByName(stays, allowMissingColumns=True)
-    return links.repartition(full_width(edges.sparkSession), "id", "shard")
+    return links.repartition(partitions_for(edges.sparkSession, edges.count()), "id", "shard")
 
 
 def _push_residual(links: DataFrame, state: DataFrame, step: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """How rows are spread over the cluster: size-checked broadcasts and joins that survive hot keys."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,6 +15,7 @@ from lexmill.sources.filesystem import Location
 BROADCAST_BYTES = 8 * 2**20
 # By default, Spark cuts a file into splits no smaller than this.
 MIN_SPLIT_BYTES = 4 * 2**20
+ROWS_PER_PARTITION = 2_000_000
 CONCURRENT_CALLS = 4
 
 Argument = TypeVar("Argument")
@@ -36,6 +38,11 @@ def full_width(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The partition count for narrow rows that a loop reads again and again."""
+    return max(math.ceil(rows / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of a Parquet table whose scan would leave most of them idle.
 

@@ -7,10 +7,8 @@ That pass gives the final probabilities, so no term and no document is left out,
 grows with the corpus is gathered in one place.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, broadcast_if_small, side_by_side
+from lexmill.operators.distribution import attach, broadcast_if_small, partitions_for, side_by_side
 from lexmill.operators.frequency import frequency_ranks
 from lexmill.operators.matrix import count_vectors
 from lexmill.operators.tokens import count_by
@@ -30,7 +28,6 @@ from lexmill.sources.workspace import checkpointed, staged, write_table
 SEED = 1234
 ITERATIONS = 10
 STARTS = 3
-CELLS_PER_PARTITION = 2_000_000
 
 # MLlib gets as many terms as occur in this many documents, within these bounds. Rarer terms say
 # little about topics, but they tie a document to the topic that it was first given by chance.
@@ -38,8 +35,8 @@ WIDESPREAD_DOCUMENTS = 3
 MIN_DENSE_TERMS = 500
 MAX_DENSE_TERMS = 65_536
 
-# Mini-batches are sized to hold this many documents at least, and to add up to this many readings
-# of the corpus. A corpus smaller than one batch is read whole at every iteration.
+# MLlib's mini-batches hold this many documents at least, if the corpus has them, and add up to this
+# many readings of the corpus at least.
 MIN_BATCH_DOCUMENTS = 500
 CORPUS_READINGS = 2
 
@@ -161,7 +158,7 @@ class TrainingSet:
     def fit(
         self, topics: int, seed: int = SEED, iterations: int = ITERATIONS, starts: int = STARTS
     ) -> DocumentTopics:
-        """Fit topics, going on from the likeliest of some random ``starts``.
+        """Fit topics, going on from the best of some random ``starts``.
 
         The same seed repeats a fit on the same data and number of cores.
         """
@@ -177,10 +174,10 @@ class TrainingSet:
     def _fit_dense(self, topics: int, seed: int, iterations: int, starts: int) -> LocalLDAModel:
         batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, CORPUS_READINGS / iterations))
 
-        def attempt(start: int) -> tuple[float, LocalLDAModel]:
+        def attempt(start: int) -> LocalLDAModel:
             # The default learning offset, 1024, damps the first steps until a short fit stalls, and
             # a learned document prior lets the topics that start well starve the others.
-            model = LDA(
+            return LDA(
                 k=topics,
                 seed=seed + start,
                 maxIter=iterations,
@@ -188,17 +185,25 @@ class TrainingSet:
                 learningOffset=1.0,
                 optimizeDocConcentration=False,
             ).fit(self._vectors)
-            return model.logLikelihood(self._vectors) if starts > 1 else 0.0, model
 
         attempts = side_by_side(self._vectors.sparkSession, attempt, range(starts))
-        return max(attempts, key=itemgetter(0))[1]
+        return max(attempts, key=_separation)
+
+
+def _separation(dense: LocalLDAModel) -> float:
+    """The mutual information of words and topics, which takes no pass over the corpus.
+
+    It is low for a fit that got stuck with two themes in one topic and one theme in two.
+    """
+    joint = dense.topicsMatrix().toArray()
+    joint = joint / joint.sum()
+    return float((joint * np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))).sum())
 
 
 def _vectors(
     cells: DataFrame, document: Sequence[str], ids: DataFrame, width: int, cell_count: int
 ) -> DataFrame:
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, math.ceil(cell_count / CELLS_PER_PARTITION))
+    partitions = partitions_for(cells.sparkSession, cell_count)
     return count_vectors(cells.join(ids, "word"), document, width, partitions)
 
 

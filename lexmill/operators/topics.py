@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, broadcast_if_small
 from lexmill.operators.frequency import group_share
 from lexmill.operators.ranking import bottom_overall, top_overall, top_per_group
 from lexmill.operators.reshape import widen
@@ -48,7 +48,8 @@ def consensus_topics(classified: DataFrame, label: str) -> DataFrame:
 def mark_misclassified(classified: DataFrame, consensus: DataFrame, label: str) -> DataFrame:
     """Add each claimant of the document's topic, and whether it is another label than its own."""
     differs = F.coalesce(F.col("consensus") != F.col(label), F.lit(False))
-    return classified.join(consensus, "topic", "left").withColumn("misclassified", differs)
+    claimed = classified.join(broadcast_if_small(consensus), "topic", "left")
+    return claimed.withColumn("misclassified", differs)
 
 
 def assign_words(
@@ -92,4 +93,5 @@ def misassigned(assignments: DataFrame, consensus: DataFrame, label: str) -> Dat
 
 def _claimed(assignments: DataFrame, consensus: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_topic = count_by(assignments, [*keys, "topic"], "n")
-    return count_by(by_topic.join(consensus, "topic"), [*keys, "consensus"], "n")
+    claimed = by_topic.join(broadcast_if_small(consensus), "topic")
+    return count_by(claimed, [*keys, "consensus"], "n")
