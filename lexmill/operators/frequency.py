@@ -38,14 +38,17 @@ def tf_idf(counts: DataFrame, document: Sequence[str], term: str = "word") -> Da
     """
     # Every branch reads ``n``, so that all share one shuffle and the text is tokenized once.
     present = F.count_if(F.col("n") > 0)
-    documents = count_by(counts, document, "n").agg(present).scalar()
+    totals = count_by(counts, document, "n")
+    documents = totals.agg(present).scalar()
     terms = (
         counts.groupBy(term)
         .agg(F.sum("n").alias("corpus_n"), present.alias("_documents"))
         .select(term, "corpus_n", F.log(F.try_divide(documents, "_documents")).alias("idf"))
     )
-    scored = attach(term_frequency(counts, document), terms, [term])
-    return scored.withColumn("tf_idf", F.col("tf") * F.col("idf"))
+    # The join by document comes last: it leaves each document's rows together for a top-k after it.
+    joined = attach(attach(counts, terms, [term]), totals.withColumnRenamed("n", "total"), document)
+    tf = F.try_divide("n", "total")
+    return joined.withColumns({"tf": tf, "tf_idf": tf * F.col("idf")})
 
 
 def distinctive_terms(scored: DataFrame, document: Sequence[str], k: int) -> DataFrame:

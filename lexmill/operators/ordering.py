@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, planned_bytes
-from lexmill.sources.workspace import checkpointed
+from lexmill.operators.distribution import attach, broadcast_if_small, planned_bytes
+from lexmill.sources.workspace import checkpointed, staged
 
 BLOCK_BITS = 16
 SINGLE_LEVEL_BYTES = 2**30
@@ -32,8 +32,8 @@ def running_totals(
     """Add, for each named amount, its sum over the group's rows up to and including this one.
 
     ``position`` is an integer column that is unique within a group, such as a byte offset. Rows
-    are summed in blocks, and blocks in blocks of blocks, so for positions below 2^48 no window
-    holds more than 65,536 rows. The rows themselves are shuffled once.
+    are summed in blocks, and in a large table the blocks in blocks of blocks, so that for positions
+    below 2^48 no window holds more than 65,536 rows. The rows themselves are shuffled once.
     """
     summed = _totals_before(rows, by, position, amounts, block_levels(rows))
     return summed.withColumns({name: F.col(name) + amount for name, amount in amounts.items()})
@@ -84,11 +84,13 @@ def number_rows(
 def number_runs(rows: DataFrame, by: Sequence[str], run: str, serial: str, name: str) -> DataFrame:
     """Replace ``run`` and ``serial`` by one number that counts from 1 through each group.
 
-    Within a run of a group, ``serial`` must count up without gaps, from any start.
+    A run is the work of one task. Within a group's run, ``serial`` counts up without gaps.
     """
     runs = rows.groupBy(*by, run).agg(F.max(serial).alias("_last"), F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
     shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
+    # Without groups there is one shift per task. With them, the shifts are stored to be measured.
+    shifts = broadcast_if_small(staged(shifts, "shifts")) if by else F.broadcast(shifts)
     return (
         attach(rows, shifts, [*by, run])
         .withColumn(name, F.col(serial) + F.col("_shift"))

@@ -70,6 +70,7 @@ def count_pairs_locally(groups: DataFrame, by: Sequence[str]) -> DataFrame:
         encoded = lists.flatten().dictionary_encode()
         names, ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         lengths = lists.value_lengths().to_numpy()
+        # The groups lie end to end in ``ids``. A place pairs with the later ones of its group.
         places = np.arange(len(ids))
         later = np.repeat(np.cumsum(lengths), lengths) - places - 1
         partners = np.arange(later.sum()) + np.repeat(places + 1 + later - np.cumsum(later), later)

@@ -1,8 +1,11 @@
 """How often words occur in the library, and how that differs between books, shelves and authors."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.operators.distribution import broadcast_if_small
 from lexmill.operators.frequency import (
     compare_proportions,
     correlate_proportions,
@@ -14,7 +17,12 @@ from lexmill.operators.frequency import (
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.statistics import histogram
 from lexmill.operators.structure import BOOK
+from lexmill.operators.tokens import count_words
 from lexmill.sources.corpus import Corpus
+from lexmill.sources.word_lists import standard_stop_words
+
+# Language codes, and the names of the stop lists that Spark ships for them.
+STOP_LISTS = {"en": "english", "fr": "french", "de": "german", "es": "spanish"}
 
 
 def word_frequencies(spark: SparkSession, folder: str, *, frequent_above: int = 600) -> DataFrame:
@@ -76,3 +84,14 @@ def zipf_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def zipf_fit(spark: SparkSession, folder: str, *, above: int = 10, below: int = 500) -> DataFrame:
     """Fit Zipf's law to the middle ranks of all books together."""
     return fit_zipf(Corpus(spark, folder).book_counts(), BOOK, above, below)
+
+
+def language_top_words(
+    spark: SparkSession, folder: str, *, k: int = 20, stop_lists: Mapping[str, str] = STOP_LISTS
+) -> DataFrame:
+    """Find the documents' most frequent words per language, without its standard stop words."""
+    counts = count_words(Corpus(spark, folder).documents(), ["lang"])
+    for code, language in stop_lists.items():
+        listed = standard_stop_words(spark, language).withColumn("lang", F.lit(code))
+        counts = counts.join(broadcast_if_small(listed), ["lang", "word"], "left_anti")
+    return top_per_group(counts, F.col("n"), k, ["lang"])

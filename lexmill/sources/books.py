@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.operators.distribution import broadcast_if_small
 from lexmill.operators.ordering import number_rows, number_runs
 from lexmill.sources.workspace import checkpointed
 
@@ -14,7 +15,7 @@ ID_IN_FILE_NAME = r"([0-9]+)[^/0-9]*$"
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, *fields: str) -> DataFrame:
     """Add catalogue fields to rows with a ``book_id``; they are null for an uncatalogued book."""
-    return rows.join(catalog.select("book_id", *fields), "book_id", "left")
+    return rows.join(broadcast_if_small(catalog.select("book_id", *fields)), "book_id", "left")
 
 
 def fetch_works(
@@ -25,7 +26,8 @@ def fetch_works(
     ``works`` is a condition on the catalogue, or a list of ids, which need not be catalogued.
     """
     if isinstance(works, Column):
-        return rows.join(catalog.filter(works).select("book_id", *fields), "book_id")
+        chosen = catalog.filter(works).select("book_id", *fields)
+        return rows.join(broadcast_if_small(chosen), "book_id")
     return with_catalog(rows.filter(F.col("book_id").isin(list(works))), catalog, *fields)
 
 

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whichever file system Spark reads a path from."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,16 @@ class Location:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path, False).close()
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator["Location"]:
+        """Make a uniquely named folder in this one, and remove that folder after the block."""
+        child = self / f"{purpose}-{uuid4().hex}"
+        self._system.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
     def rename(self, target: "Location") -> None:
         """Move this file or folder to a name that is still free."""
         if target.exists():

@@ -31,6 +31,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class InputError(ValueError):
     """An input table is missing or does not have the expected columns."""
@@ -52,7 +55,9 @@ def stream_table(
     """Read a table as a stream of its files, with its declared schema."""
     # The file source takes a folder or a glob but no single file; a glob matches either form.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
     return reader.parquet(table_path(literal_folder, "{" + name + "}"))
 
 

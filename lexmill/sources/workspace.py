@@ -8,10 +8,14 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmill.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,3 +59,11 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     A checkpoint inherits its size estimate, which in a loop of joins soon loses all meaning.
     """
     return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``staged``, but removed after the block, for processes that run for a long time."""
+    spark = rows.sparkSession
+    with Location(spark, shared_folder(spark)).temporary_child(purpose) as folder:
+        yield write_table(rows, f"{folder.path}/rows")

@@ -4,6 +4,7 @@ There is no watermark: the version fetched last counts, however late it comes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,29 @@ from lexmill.operators.sentiment import POLARITIES, match_lexicon
 from lexmill.operators.tokens import count_by, tokenize
 from lexmill.sources.news import ARTICLE_KEY, company_feeds, latest_versions
 from lexmill.sources.tables import SCHEMAS
-from lexmill.sources.workspace import staged
+from lexmill.sources.workspace import staged_briefly
 from lexmill.streaming.merge_table import MergeTable, summed_by
 
 DELIVERY = SCHEMAS["company_articles"]
 
 
 class ArticleStore:
-    """The current version of each feed's articles. Deliveries of unknown feeds are kept aside."""
-
-    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
+    """The current version of each feed's articles. Deliveries of unknown feeds are kept aside.
+
+    ``on_change`` is told each load's name and what the load changes: the versions that become
+    current, with ``sign`` 1, and those that they replace, with -1. It is told before the store
+    commits the load, so after a stop it may be told the same again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        companies: DataFrame,
+        on_change: Callable[[str, DataFrame], None] | None = None,
+    ):
         self.folder = folder
+        self._on_change = on_change
         self._feeds = broadcast_if_small(company_feeds(companies).select("feed_key", "company"))
         self._articles = MergeTable(
             spark, f"{folder}/articles", f"{DELIVERY}, company string", latest_versions
@@ -36,10 +49,22 @@ class ArticleStore:
             spark, f"{folder}/unmatched", DELIVERY, lambda deliveries: deliveries.distinct()
         )
 
+    def has(self, load: str) -> bool:
+        """Whether a load of this name has been applied in full."""
+        return self._articles.has(load)
+
     def apply(self, load: str, rows: DataFrame) -> None:
         """Upsert a load of deliveries."""
+        if self.has(load):
+            return
         self._unmatched.apply(load, rows.join(self._feeds, "feed_key", "left_anti"))
-        self._articles.apply(load, self._newest(rows))
+        newest = latest_versions(rows.join(self._feeds, "feed_key"))
+        if self._on_change is None:
+            self._articles.apply(load, newest)
+            return
+        with staged_briefly(newest, "deliveries") as arriving:
+            self._on_change(load, self._revisions(arriving))
+            self._articles.apply(load, arriving)
 
     def read(self) -> DataFrame:
         """The current articles, with their ``company``."""
@@ -49,21 +74,13 @@ class ArticleStore:
         """The distinct deliveries whose feed belonged to no company when they came."""
         return self._unmatched.read()
 
-    def revisions(self, rows: DataFrame) -> DataFrame:
-        """What upserting these deliveries would change.
-
-        Versions that would become current have ``sign`` 1, and those they would replace -1.
-        """
+    def _revisions(self, arriving: DataFrame) -> DataFrame:
         key = list(ARTICLE_KEY)
-        arriving = staged(self._newest(rows), "deliveries")
         stored = self._articles.look_up(arriving.select(key))
         pairs = _signed(arriving, "new", 1).join(_signed(stored, "old", -1), key, "left")
         newer = pairs.filter(F.isnull("old") | (F.col("new.fetched_at") > F.col("old.fetched_at")))
         return newer.select(F.inline(F.array("new", "old"))).dropna(subset="sign")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows.join(self._feeds, "feed_key"))
-
 
 def _signed(versions: DataFrame, name: str, sign: int) -> DataFrame:
     version = F.struct(*sorted(versions.columns), F.lit(sign).alias("sign"))
@@ -78,7 +95,7 @@ class ArticleCounts(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         self.folder = folder
-        self._store = ArticleStore(spark, folder, companies)
+        self._store = ArticleStore(spark, folder, companies, on_change=self._recount)
         self._counts = MergeTable(spark, f"{folder}/counts", self.SCHEMA, summed_by(*self.KEYS))
 
     @abstractmethod
@@ -87,15 +104,20 @@ class ArticleCounts(ABC):
 
     def apply(self, load: str, rows: DataFrame) -> None:
         """Update the counts with a load of deliveries."""
-        # The counts go first, because they are worked out from the store as it was before the load.
-        if not self._counts.has(load):
-            self._counts.apply(load, self.count(self._store.revisions(rows)))
+        if self._store.has(load):
+            return
+        counted = self._counts.last_load()
+        if counted not in (None, load) and not self._store.has(counted):
+            raise RuntimeError(f"the load {counted!r} was interrupted and must be applied first")
         self._store.apply(load, rows)
 
     def read(self) -> DataFrame:
         """The counts over the current articles."""
         return self._counts.read()
 
+    def _recount(self, load: str, revisions: DataFrame) -> None:
+        self._counts.apply(load, self.count(revisions))
+
 
 class CompanyWordCounts(ArticleCounts):
     """How often each word without digits occurs in each company's articles."""

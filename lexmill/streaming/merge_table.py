@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.operators.distribution import broadcast_if_small
 from lexmill.sources.filesystem import Location
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -34,36 +35,49 @@ class MergeTable:
             number, part, load = marker.split("-", 2)
             if int(number) != expected:
                 raise RuntimeError(f"{folder} has lost a commit, or had two writers, at {marker}")
-            self._parts[unquote(load)] = part
+            self._parts[unquote(load)] = self._part_path(part)
 
     def has(self, load: str) -> bool:
         """Whether a load of this name has been committed."""
         return load in self._parts
 
+    def last_load(self) -> str | None:
+        """The name of the load that was committed last."""
+        return next(reversed(self._parts), None)
+
     def apply(self, load: str, changes: DataFrame) -> None:
         """Merge a load's rows into the table, unless a load of this name is in it already."""
         if self.has(load):
             return
         number, part = len(self._parts) + 1, uuid4().hex
         folded = self._live_parts(after=number - _loads_in_part(number))
-        rows = self._merge(self._read_parts(folded).unionByName(changes)) if folded else changes
-        rows.write.parquet(self._part_path(part))
+        rows = self._scan(folded).unionByName(changes) if folded else changes
+        self._merge(rows).write.parquet(self._part_path(part))
         (self._folder / "commits" / f"{number:012d}-{part}-{quote(load, safe='')}").touch()
-        self._parts[load] = part
+        self._parts[load] = self._part_path(part)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._merge(self._read_parts(self._live_parts()))
+        parts = self._live_parts()
+        return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys; only those are shuffled and merged."""
-        stored = self._read_parts(self._live_parts())
-        return self._merge(stored.join(keys, keys.columns, "left_semi"))
+        """The current rows with the given keys.
+
+        The key columns are searched first, so that whole rows are read only from the files that
+        hold a match. Only the names of those files are collected.
+        """
+        parts, wanted = self._live_parts(), broadcast_if_small(keys)
+        if parts:
+            located = self._scan(parts).select(*keys.columns, "_metadata.file_path")
+            files = located.join(wanted, keys.columns, "left_semi").select("file_path").distinct()
+            parts = [unquote(file.file_path) for file in files.collect()]
+        return self._merge(self._scan(parts).join(wanted, keys.columns, "left_semi"))
 
     def superseded_parts(self) -> list[str]:
         """The paths of parts that were folded into later ones, for a retention job to remove."""
         live = set(self._live_parts())
-        return [self._part_path(part) for part in self._parts.values() if part not in live]
+        return [part for part in self._parts.values() if part not in live]
 
     def _live_parts(self, after: int = 0) -> list[str]:
         parts, live = list(self._parts.values()), []
@@ -73,8 +87,10 @@ class MergeTable:
             number -= _loads_in_part(number)
         return live
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._part_path, parts))
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _part_path(self, part: str) -> str:
         return f"{self._folder.path}/parts/{part}"

@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lexmill.plans import books, news
+from lexmill.plans import books, frequency, news
 from lexmill.sources import workspace
 from lexmill.sources.books import read_book_files
+from lexmill.sources.filesystem import Location
 from lexmill.sources.tables import InputError, check_tables
 from lexmill.sources.word_lists import standard_stop_words
+from tests.awkward import write_tables
 from tests.support import bag, configured
 
 
@@ -55,6 +57,14 @@ def test_a_standard_stop_list_takes_further_words(spark):
     assert {"und", "fig"} <= words
 
 
+def test_each_language_loses_only_its_own_stop_words(spark, tmp_path):
+    languages = ["en", "en", "de", None]
+    documents = [(doc, "The die, the chat", lang, "a", 0) for doc, lang in enumerate(languages)]
+    top = frequency.language_top_words(spark, write_tables(tmp_path, {"documents": documents}), k=1)
+    expected = [("en", "die", 2), ("en", "chat", 2), ("de", "the", 2), (None, "the", 2)]
+    assert bag(top, "lang", "word", "n") == Counter(expected)
+
+
 def test_all_input_problems_are_reported_together(spark, tmp_path):
     pq.write_table(pa.table({"book_id": ["1"], "text": [""]}), tmp_path / "book_lines.parquet")
     with pytest.raises(InputError) as raised:
@@ -69,6 +79,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(shared in file for file in workspace.staged(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_briefly_staged_table_leaves_nothing_behind(spark):
+    shared = Location(spark, workspace.shared_folder(spark))
+    before = shared.names()
+    with workspace.staged_briefly(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3
+    assert shared.names() == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
