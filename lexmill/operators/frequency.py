@@ -100,8 +100,9 @@ def compare_proportions(counts: DataFrame, corpus: str, baseline: str) -> DataFr
     A proportion is null, not 0, where the corpus lacks the word, and so is ``abs_diff``.
     """
     shares = checkpointed(group_share(counts, [corpus], "proportion").drop("n", "total"))
-    grid = complete(shares, ["word"], corpus)
-    compared = _beside_baseline(grid, shares, corpus, baseline, "proportion")
+    own, others = _split_off_baseline(shares, corpus, baseline, "proportion")
+    words = attach(shares.select("word").distinct(), own, ["word"])
+    compared = complete(others, words, others.select(corpus).distinct(), "proportion")
     difference = F.col("proportion") - F.col("baseline_proportion")
     return compared.withColumn("abs_diff", F.abs(difference))
 
@@ -111,17 +112,16 @@ def correlate_proportions(counts: DataFrame, corpus: str, baseline: str) -> Data
 
     Dividing a corpus's counts by its total changes no correlation, so the counts are used directly.
     """
-    counts = checkpointed(counts)
-    paired = _beside_baseline(counts, counts, corpus, baseline, "n")
-    return correlation_test(paired, "n", "baseline_n", [corpus])
+    own, others = _split_off_baseline(checkpointed(counts), corpus, baseline, "n")
+    return correlation_test(attach(others, own, ["word"]), "n", "baseline_n", [corpus])
 
 
-def _beside_baseline(
-    rows: DataFrame, source: DataFrame, corpus: str, baseline: str, value: str
-) -> DataFrame:
-    base = source.filter(F.col(corpus) == baseline)
-    values = base.select("word", F.col(value).alias(f"baseline_{value}"))
-    return attach(rows.filter(F.col(corpus) != baseline), values, ["word"])
+def _split_off_baseline(
+    rows: DataFrame, corpus: str, baseline: str, value: str
+) -> tuple[DataFrame, DataFrame]:
+    is_baseline = F.col(corpus) == baseline
+    own = rows.filter(is_baseline).select("word", F.col(value).alias(f"baseline_{value}"))
+    return own, rows.filter(~is_baseline)
 
 
 def count_chosen_terms(tokens: DataFrame, period: str, terms: Sequence[str]) -> DataFrame:

@@ -35,10 +35,8 @@ WIDESPREAD_DOCUMENTS = 3
 MIN_DENSE_TERMS = 500
 MAX_DENSE_TERMS = 65_536
 
-# MLlib's mini-batches hold this many documents at least, if the corpus has them, and add up to this
-# many readings of the corpus at least.
+# MLlib's mini-batches add up to the size of the corpus, but hold this many documents at least.
 MIN_BATCH_DOCUMENTS = 500
-CORPUS_READINGS = 2
 
 # The pseudo-count of each word in each topic. That of each topic in a document is 1 / topics.
 WORD_PRIOR = 0.1
@@ -172,7 +170,7 @@ class TrainingSet:
         return DocumentTopics(model, document, cells, mixtures)
 
     def _fit_dense(self, topics: int, seed: int, iterations: int, starts: int) -> LocalLDAModel:
-        batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, CORPUS_READINGS / iterations))
+        batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, 1 / iterations))
 
         def attempt(start: int) -> LocalLDAModel:
             # The default learning offset, 1024, damps the first steps until a short fit stalls, and

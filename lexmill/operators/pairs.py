@@ -14,6 +14,7 @@ from lexmill.functions.numeric import comparable, phi
 from lexmill.operators.distribution import attach
 from lexmill.operators.ordering import number_rows
 from lexmill.operators.pairing import count_pairs_locally, frequent_partners, tiled_pairs
+from lexmill.operators.reshape import complete
 from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed
 
@@ -32,8 +33,7 @@ def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = (
     small = count_pairs_locally(sized.filter(F.isnull("_load")), by)
     units_of_large = sized.dropna(subset="_load")
     members = units_of_large.select(*by, *unit, F.explode_outer("items").alias("item"))
-    large = count_by(tiled_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
-    return _both_ways(small.unionByName(large), by, "n")
+    return _both_ways(small.unionByName(_count_tiled(members, unit, by)), by, "n")
 
 
 def partner_count(tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str]) -> DataFrame:
@@ -56,12 +56,11 @@ def pairwise_correlation(
     units = _unit_words(tokens, [*by, *unit])
     common = checkpointed(_common_words(units, by, min_count))
     members = checkpointed(_members(units, common, unit, by))
-    # One extra unit with all of a work's common words lets every pair meet, once more than it does.
-    padded = members.unionByName(common.withColumn("_extra", F.lit(True)), allowMissingColumns=True)
-    pairs = tiled_pairs(padded, [*by, *unit, "_extra"])
-    counts = count_by(pairs, [*by, "item1", "item2", "units1", "units2"])
-    scored = attach(counts, _count_units(members, unit, by), by)
-    return _both_ways(scored.withColumn("correlation", _phi(F.col("n") - 1)), by, "correlation")
+    met = _both_ways(_count_tiled(members.drop("units"), unit, by), by, "n")
+    firsts = attach(_as_side(common, 1, by), _count_units(members, unit, by), by)
+    pairs = complete(met, firsts, _as_side(common, 2, by), "n", by)
+    scored = pairs.select(*by, "item1", "item2", _phi(F.zeroifnull("n")).alias("correlation"))
+    return scored.filter(F.col("item1") != F.col("item2"))
 
 
 def strong_correlations(
@@ -85,8 +84,7 @@ def strong_correlations(
     )
     pairs = attach(frequent_partners(groups, above), groups.agg(F.count("*").alias("all_units")))
     for side in (1, 2):
-        described = common.toDF(*[f"{column}{side}" for column in common.columns])
-        pairs = attach(pairs, described, [f"id{side}"])
+        pairs = attach(pairs, _as_side(common, side), [f"id{side}"])
     scored = pairs.withColumn("correlation", _phi(F.col("n")))
     return _both_ways(scored.filter(comparable(F.col("correlation")) > above), (), "correlation")
 
@@ -131,6 +129,14 @@ def cosine_similarity(weights: DataFrame, item: str, feature: str, weight: str)
     return _both_ways(summed, (), "similarity")
 
 
+def _count_tiled(members: DataFrame, unit: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return count_by(tiled_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
+
+
+def _as_side(items: DataFrame, side: int, by: Sequence[str] = ()) -> DataFrame:
+    return items.withColumnsRenamed({name: f"{name}{side}" for name in items.drop(*by).columns})
+
+
 def _unit_words(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpointed(tokens.groupBy(*keys).agg(F.collect_list("word").alias("words")))
 

@@ -1,16 +1,16 @@
 """Moving between long, wide and nested tables."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import bucket
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, full_width
 from lexmill.operators.ordering import number_rows
 
 PAGE_ROWS = 1_000
+PAGE_COLUMNS = 128
 
 
 def unite(rows: DataFrame, name: str, columns: Sequence[str], separator: str = "_") -> DataFrame:
@@ -55,21 +55,33 @@ def widen(
 
 
 def complete(
-    rows: DataFrame, keys: Sequence[str], label: str, page_rows: int = PAGE_ROWS
+    cells: DataFrame, rows: DataFrame, columns: DataFrame, value: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give every key a row for every label in the table; the added rows' other columns are null.
+    """Fill in a sparse grid: every row with every column of its group, and the cell's ``value``.
 
-    ``rows`` has one row per key and label. The labels reach the keys in pages of bounded size.
+    ``rows`` and ``columns`` list the two axes, with any attributes. Beside ``by``, ``cells`` shares
+    one key with each; the column key is never null. The value is null where there is no cell.
+
+    Only the sparse cells are shuffled. Each row meets the columns page by page, and the added
+    cells come into being in the last step, all over the cluster.
     """
-    labels = rows.select(label).distinct()
-    pages = max(math.ceil(labels.count() / page_rows), 1)
-    paged = labels.groupBy(F.pmod(F.hash(label), F.lit(pages)).alias("_page")).agg(
-        F.collect_list(F.struct(label)).alias("_labels")
+    keys = set(cells.columns) - set(by)
+    (row,), (column,) = keys.intersection(rows.columns), keys.intersection(columns.columns)
+    pages = columns.groupBy(*by).agg(F.ceil(F.count("*") / PAGE_COLUMNS).alias("_pages"))
+    page = F.pmod(F.xxhash64(column), F.col("_pages")).alias("_page")
+    described = F.collect_list(F.struct(*columns.drop(*by).columns)).alias("_columns")
+    paged_columns = attach(columns, pages, by).groupBy(*by, page).agg(described)
+    values = F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_values")
+    paged_cells = attach(cells, pages, by).groupBy(*by, row, page).agg(values)
+
+    scattered = attach(rows, pages, by).repartition(full_width(rows.sparkSession), *by, row)
+    strips = scattered.withColumn("_page", F.explode(F.sequence(F.lit(0), F.col("_pages") - 1)))
+    return (
+        attach(attach(strips, paged_cells, [*by, row, "_page"]), paged_columns, [*by, "_page"])
+        .select(*rows.columns, "_values", F.inline("_columns"))
+        .withColumn(value, F.try_element_at("_values", F.col(column)))
+        .drop("_values")
     )
-    every_page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
-    wanted = rows.select(*keys).distinct().withColumn("_page", every_page)
-    grid = attach(wanted, paged, ["_page"]).select(*keys, F.inline("_labels"))
-    return attach(grid, rows, [*keys, label])
 
 
 def nest(

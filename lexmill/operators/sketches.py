@@ -5,10 +5,10 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import words
+from lexmill.functions.text import ngram_columns, words
 from lexmill.operators.distribution import attach
 from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed
@@ -20,26 +20,30 @@ SUMMARY_BATCH_ROWS = 500_000
 
 def estimate_distinct_ngrams(rows: DataFrame, by: Sequence[str], longest: int = 3) -> DataFrame:
     """Per group and ``gram_size``, the exact ``occurrences`` and a ``distinct_estimate``."""
-    starts = rows.select(*by, words("text").alias("_words")).select(
-        *by, "_words", F.posexplode("_words").alias("_start", "_first")
-    )
-    tokens = [F.get("_words", F.col("_start") + offset) for offset in range(longest)]
-    hashes = [
-        F.when(tokens[size - 1].isNotNull(), F.xxhash64(*tokens[:size])).alias(f"_gram{size}")
-        for size in range(1, longest + 1)
+    names = ngram_columns(longest)
+    # Each word with those after it; past the end of the text, they are null.
+    onward = [
+        F.slice("_words", start, F.array_size("_words")).alias(name)
+        for start, name in enumerate(names, start=1)
     ]
-    estimates = [
-        F.struct(
+    texts = rows.select(*by, words("text").alias("_words"))
+    starts = texts.select(*by, F.inline(F.arrays_zip(*onward)))
+
+    def gram(size: int) -> Column:
+        return F.when(F.isnotnull(names[size - 1]), F.xxhash64(*names[:size])).alias(f"_gram{size}")
+
+    def measure(size: int) -> Column:
+        sketch = F.hll_sketch_agg(f"_gram{size}", HLL_REGISTER_BITS)
+        return F.struct(
             F.lit(size).alias("gram_size"),
             F.count(f"_gram{size}").alias("occurrences"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(f"_gram{size}", HLL_REGISTER_BITS)).alias(
-                "distinct_estimate"
-            ),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
-        for size in range(1, longest + 1)
-    ]
-    groups = starts.select(*by, *hashes).groupBy(*by).agg(F.array(*estimates).alias("_sizes"))
-    return groups.select(*by, F.inline("_sizes")).filter(F.col("occurrences") > 0)
+
+    sizes = range(1, longest + 1)
+    groups = starts.select(*by, *map(gram, sizes)).groupBy(*by)
+    measured = groups.agg(F.array(*map(measure, sizes)).alias("_sizes"))
+    return measured.select(*by, F.inline("_sizes")).filter(F.col("occurrences") > 0)
 
 
 def frequent_items(rows: DataFrame, item: str, error: float) -> DataFrame:

@@ -87,12 +87,14 @@ def test_widen_has_a_column_for_an_absent_label(weights):
     assert set(bag(wide)) == {("a", 3, 0), ("b", 0, 0)}
 
 
-@pytest.mark.parametrize("page_rows", [1, 100])
-def test_complete_adds_missing_combinations(spark, page_rows):
-    present = {("x", "a"): 1, (None, "b"): 2, ("y", None): 3}
-    given = table(spark, "word string, shelf string, n int", [(*at, present[at]) for at in present])
-    expected = [(*at, present.get(at)) for at in product(["x", "y", None], ["a", "b", None])]
-    assert bag(reshape.complete(given, ["word"], "shelf", page_rows)) == Counter(expected)
+@pytest.mark.parametrize("page_columns", [1, 100])
+def test_complete_adds_missing_combinations(spark, monkeypatch, page_columns):
+    monkeypatch.setattr(reshape, "PAGE_COLUMNS", page_columns)
+    present = {("x", "a"): 1, ("x", "b"): 2, (None, "b"): 3, ("y", "c"): 4}
+    cells = table(spark, "word string, shelf string, n int", [(*at, present[at]) for at in present])
+    axes = [cells.select(axis).distinct() for axis in ("word", "shelf")]
+    expected = [(*at, present.get(at)) for at in product(["x", "y", None], "abc")]
+    assert bag(reshape.complete(cells, *axes, "n")) == Counter(expected)
 
 
 def test_a_large_group_is_nested_in_pages(weights):

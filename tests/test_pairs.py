@@ -6,7 +6,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from lexmill.operators import pairing, pairs
+from lexmill.operators import pairing, pairs, reshape
 from tests.support import bag, table
 
 MIN_COUNT = 4
@@ -19,6 +19,7 @@ def limits(request, monkeypatch):
         monkeypatch.setattr(pairing, "TILE_ITEMS", 3)
         monkeypatch.setattr(pairing, "SHARD_PARTNERS", 300)
         monkeypatch.setattr(pairs, "LOCAL_PAIRS", 500)
+        monkeypatch.setattr(reshape, "PAGE_COLUMNS", 3)
 
 
 @pytest.fixture(scope="module")

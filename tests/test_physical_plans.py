@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from lexmill.operators import distribution
 from lexmill.operators.frequency import term_frequency
 from lexmill.operators.structure import number_lines
-from lexmill.plans import books, companies, frequency, keywords, news, phrases, sentiment, speeches
+from lexmill.plans import (
+    books,
+    companies,
+    estimates,
+    frequency,
+    keywords,
+    news,
+    phrases,
+    sentiment,
+    speeches,
+)
 from lexmill.sources.corpus import Corpus
 from tests.support import configured
 
@@ -39,6 +49,7 @@ def largest_task_share(frame):
         keywords.author_distinctive_words,
         companies.company_distinctive_words,
         companies.company_score_contributions,
+        estimates.approx_vocabulary_sizes,
         frequency.term_frequency_histogram,
         frequency.word_cloud_weights,
         news.newswire_tf_idf,
