@@ -171,6 +171,9 @@ class TrainingSet:
 
     def _fit_dense(self, topics: int, seed: int, iterations: int, starts: int) -> LocalLDAModel:
         batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, 1 / iterations))
+        # Every task returns a whole dense matrix, so there should be no more tasks than cores.
+        spark = self._vectors.sparkSession
+        vectors = self._vectors.coalesce(spark.sparkContext.defaultParallelism)
 
         def attempt(start: int) -> LocalLDAModel:
             # The default learning offset, 1024, damps the first steps until a short fit stalls, and
@@ -182,10 +185,9 @@ class TrainingSet:
                 subsamplingRate=batch,
                 learningOffset=1.0,
                 optimizeDocConcentration=False,
-            ).fit(self._vectors)
+            ).fit(vectors)
 
-        attempts = side_by_side(self._vectors.sparkSession, attempt, range(starts))
-        return max(attempts, key=_separation)
+        return max(side_by_side(spark, attempt, range(starts)), key=_separation)
 
 
 def _separation(dense: LocalLDAModel) -> float:

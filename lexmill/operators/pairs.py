@@ -31,8 +31,7 @@ def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = (
     loads = units.groupBy(*by).agg(F.sum(F.array_size("items") ** 2 / 2).alias("_load"))
     sized = attach(units, loads.filter(F.col("_load") > LOCAL_PAIRS), by)
     small = count_pairs_locally(sized.filter(F.isnull("_load")), by)
-    units_of_large = sized.dropna(subset="_load")
-    members = units_of_large.select(*by, *unit, F.explode_outer("items").alias("item"))
+    members = sized.dropna(subset="_load").select(*by, *unit, F.explode("items").alias("item"))
     return _both_ways(small.unionByName(_count_tiled(members, unit, by)), by, "n")
 
 

@@ -10,6 +10,7 @@ from lexmill.operators.ngrams import tokenize_ngrams
 from lexmill.operators.reshape import unite
 from lexmill.operators.sketches import estimate_distinct_ngrams, estimate_quantiles, frequent_items
 from lexmill.operators.structure import BOOK
+from lexmill.operators.tokens import count_words
 from lexmill.sources.books import with_catalog
 from lexmill.sources.corpus import Corpus
 
@@ -38,7 +39,8 @@ def approx_tf_quantiles(
 ) -> DataFrame:
     """Estimate, per shelf, quantiles of the term frequencies within its books."""
     corpus = Corpus(spark, folder)
-    frequencies = corpus.having(term_frequency(corpus.book_counts(), BOOK), "shelf")
+    counts = count_words(corpus.having(corpus.lines(), "shelf"), ["shelf", *BOOK])
+    frequencies = term_frequency(counts, BOOK)
     quantiles = estimate_quantiles(frequencies, "tf", ["shelf"], percentiles, error)
     named = quantiles.withColumnsRenamed({"n": "cells", "estimate": "tf_estimate"})
     return named.select("shelf", "percentile", "cells", "tf_estimate")

@@ -49,6 +49,7 @@ def largest_task_share(frame):
         keywords.author_distinctive_words,
         companies.company_distinctive_words,
         companies.company_score_contributions,
+        estimates.approx_tf_quantiles,
         estimates.approx_vocabulary_sizes,
         frequency.term_frequency_histogram,
         frequency.word_cloud_weights,
