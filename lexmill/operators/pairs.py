@@ -89,26 +89,30 @@ def strong_correlations(
 
 
 def partner_correlations(
-    tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str], min_count: int = 20
+    tokens: DataFrame,
+    unit: Sequence[str],
+    chosen: Sequence[str],
+    min_count: int = 20,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``pairwise_correlation``, over all units, whose ``item1`` is a chosen word.
+    """The rows of ``pairwise_correlation`` whose ``item1`` is one of a few chosen words.
 
     Every word keeps one counter per chosen word, so no pairs are formed until the end.
     """
     chosen = list(dict.fromkeys(chosen))
-    units = _unit_words(tokens, unit)
+    units = _unit_words(tokens, [*by, *unit])
     traits = [F.array_contains("words", word) for word in chosen]
-    common = checkpointed(_common_words(units, (), min_count, traits))
+    common = checkpointed(_common_words(units, by, min_count, traits))
     sizes = [F.max(F.when(F.col("item") == word, F.col("units"))) for word in chosen]
     pairs = (
-        attach(common, common.agg(F.array(*sizes).alias("units1")))
+        attach(common, common.groupBy(*by).agg(F.array(*sizes).alias("units1")), by)
         .withColumn("item1", F.lit(chosen))
-        .select("item", "units", F.inline(F.arrays_zip("item1", "units1", "shared")))
+        .select(*by, "item", "units", F.inline(F.arrays_zip("item1", "units1", "shared")))
         .withColumnsRenamed({"item": "item2", "units": "units2"})
         .filter(F.isnotnull("units1") & (F.col("item1") != F.col("item2")))
     )
-    scored = attach(pairs, _count_units(_members(units, common, unit, ()), unit, ()))
-    return scored.select("item1", "item2", _phi(F.col("shared")).alias("correlation"))
+    scored = attach(pairs, _count_units(_members(units, common, unit, by), unit, by), by)
+    return scored.select(*by, "item1", "item2", _phi(F.col("shared")).alias("correlation"))
 
 
 def cosine_similarity(weights: DataFrame, item: str, feature: str, weight: str) -> DataFrame:

@@ -65,6 +65,20 @@ def word_associates(
     return top_per_group(pairs, comparable(F.col("correlation")), k, ["item1"]).drop("rank")
 
 
+def book_word_associates(
+    spark: SparkSession,
+    folder: str,
+    *,
+    words: Sequence[str] = CHOSEN_WORDS,
+    k: int = 6,
+    min_count: int = MIN_OCCURRENCES,
+) -> DataFrame:
+    """Find the words most correlated with each of some chosen words within each book."""
+    tokens = _section_words(Corpus(spark, folder))
+    pairs = partner_correlations(tokens, ["section"], words, min_count, BOOK)
+    return top_per_group(pairs, comparable(F.col("correlation")), k, [*BOOK, "item1"]).drop("rank")
+
+
 def correlation_graph(
     spark: SparkSession,
     folder: str,

@@ -7,6 +7,8 @@ present AS (
     SELECT book_id, section, word, count(*) AS n FROM content WHERE section > 0 GROUP BY ALL
 )"""
 
+_CHOSEN = "a.word IN ('elizabeth', 'pounds', 'married', 'pride')"
+
 
 def _correlations(work: str, first: str = "true") -> str:
     """Every two common words of each work with their correlation; ``first`` limits word ``a``."""
@@ -49,11 +51,17 @@ SELECT work AS book_id, item1, item2, correlation FROM correlations
 """
 
 WORD_ASSOCIATES = f"""
-WITH {_correlations("'library'", "a.word IN ('elizabeth', 'pounds', 'married', 'pride')")}
+WITH {_correlations("'library'", _CHOSEN)}
 SELECT item1, item2, correlation FROM correlations WHERE correlation IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY item1 ORDER BY round(correlation, 12) DESC) <= 6
 """
 
+BOOK_WORD_ASSOCIATES = f"""
+WITH {_correlations("book_id", _CHOSEN)}
+SELECT work AS book_id, item1, item2, correlation FROM correlations WHERE correlation IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY work, item1 ORDER BY round(correlation, 12) DESC) <= 6
+"""
+
 CORRELATION_GRAPH = f"""
 WITH {_correlations("'library'")}
 SELECT item1 AS src, item2 AS dst, correlation FROM correlations WHERE round(correlation, 12) > 0.15

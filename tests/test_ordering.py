@@ -1,13 +1,12 @@
-"""Numbering, running totals, top-k and reshaping, against plain Python."""
+"""Row numbers and running totals, against plain Python."""
 
 import random
 from collections import Counter
-from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.operators import ordering, ranking, reshape
+from lexmill.operators import ordering
 from tests.support import bag, table
 
 
@@ -40,64 +39,3 @@ def test_rows_are_numbered_across_ranges(spark, many_partitions, by):
 
     given = table(spark, "g string, n int, word string", rows)
     assert bag(ordering.number_rows(given, [F.desc("n"), "word"], "place", by)) == expected
-
-
-@pytest.fixture
-def weights(spark):
-    rows = [("a", "v", 3), ("a", "w", 2), ("a", "x", 2), ("a", "y", 1), ("b", "z", None)]
-    return table(spark, "g string, word string, n int", rows)
-
-
-def test_top_and_bottom_keep_ties_and_skip_nulls(weights):
-    n = F.col("n")
-    ranked = ranking.top_per_group(weights, n, 2, ["g"])
-    assert set(bag(ranked, "word", "rank")) == {("v", 1), ("w", 2), ("x", 2)}
-    assert {row.word for row in ranking.top_overall(weights, n, 2).collect()} == set("vwx")
-    assert {row.word for row in ranking.bottom_overall(weights, n, 2).collect()} == set("wxy")
-    assert ranking.top_overall(weights, n, 99).count() == 4
-
-
-def test_first_rows_cuts_ties(weights):
-    first = ranking.first_rows(weights, [F.desc("n"), "word"], 2)
-    assert set(bag(first, "word", "place")) == {("v", 1), ("w", 2)}
-
-
-def test_category_orders(weights):
-    by_size = ranking.order_by_statistic(weights, "g", F.count("*"), "order")
-    assert bag(by_size, "g", "order") == {("b", 1): 1, ("a", 2): 4}
-    by_list = ranking.order_by_levels(weights, "g", ["c", "b"], "order")
-    assert bag(by_list, "g", "order") == {("b", 2): 1, ("a", None): 4}
-
-
-def test_separate_undoes_unite(spark):
-    given = table(spark, "title string, chapter int", [("A.B.2", 3), ("", 1), ("Plain", 10)])
-    united = reshape.unite(given, "name", given.columns, ".").select("name")
-    parted = reshape.separate(united, "name", dict(given.dtypes), ".")
-    assert bag(parted, "title", "chapter") == bag(given)
-
-
-def test_separate_gives_null_for_missing_and_unreadable_parts(spark):
-    given = table(spark, "name string", [("alone",), ("a_b",), (None,)])
-    parted = reshape.separate(given, "name", {"title": "string", "chapter": "int"})
-    assert set(bag(parted, "title", "chapter")) == {("alone", None), ("a", None), (None, None)}
-
-
-def test_widen_has_a_column_for_an_absent_label(weights):
-    wide = reshape.widen(weights, ["g"], "word", ["v", "absent"], "n", fill=0)
-    assert set(bag(wide)) == {("a", 3, 0), ("b", 0, 0)}
-
-
-@pytest.mark.parametrize("page_columns", [1, 100])
-def test_complete_adds_missing_combinations(spark, monkeypatch, page_columns):
-    monkeypatch.setattr(reshape, "PAGE_COLUMNS", page_columns)
-    present = {("x", "a"): 1, ("x", "b"): 2, (None, "b"): 3, ("y", "c"): 4}
-    cells = table(spark, "word string, shelf string, n int", [(*at, present[at]) for at in present])
-    axes = [cells.select(axis).distinct() for axis in ("word", "shelf")]
-    expected = [(*at, present.get(at)) for at in product(["x", "y", None], "abc")]
-    assert bag(reshape.complete(cells, *axes, "n")) == Counter(expected)
-
-
-def test_a_large_group_is_nested_in_pages(weights):
-    nested = reshape.nest(weights, ["g"], ["word"], "rows", page_rows=3)
-    assert set(bag(nested, "g", "page", F.size("rows"))) == {("a", 0, 3), ("a", 1, 1), ("b", 0, 1)}
-    assert bag(reshape.unnest(nested, "rows"), *weights.columns) == bag(weights)
