@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
-from lexmill.sources.workspace import staged, write_table
+from lexmill.sources.workspace import Store, scratch, staged, write_table
 
 
 @dataclass(frozen=True)
@@ -42,25 +42,31 @@ def write_graph(edges: DataFrame, folder: str, by: Sequence[str] = ()) -> Graph:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with its ``cluster``, named after its least vertex, and the cluster's ``size``.
+    """The rows of ``cluster_members``, each with the ``size`` of its cluster."""
+    with scratch(edges.sparkSession, "links") as store:
+        members = staged(cluster_members(edges, store), "clusters")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+    return attach(members, sizes, ["cluster"])
+
+
+def cluster_members(edges: DataFrame, store: Store) -> DataFrame:
+    """Each vertex with its ``cluster``, named after its least vertex; passes go to ``store``.
 
     Direction is ignored. The links are rewired until each cluster is a star around its least
     vertex (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The number of
     passes grows with the logarithm of the longest path, and the number of links never grows.
     """
     ends = [F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")]
-    given = staged(edges.select(*ends), "links")
+    given = store(edges.select(*ends))
     links = given.filter(F.col("high") != F.col("low"))
     while not _is_star_forest(links):
-        links = staged(_small_star(_large_star(links)).distinct(), "links")
+        links = store(_small_star(_large_star(links)).distinct())
     names = given.select(F.explode(F.array("high", "low")).alias("high"))
-    members = (
+    return (
         links.unionByName(names.withColumn("low", F.col("high")))
         .groupBy(F.col("high").alias("name"))
         .agg(F.min("low").alias("cluster"))
     )
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-    return attach(members, sizes, ["cluster"])
 
 
 def _least_neighbours(links: DataFrame, key: str) -> DataFrame:

@@ -23,6 +23,14 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to every process."""
+        return self._system.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and those above it."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         if not self.exists():
@@ -50,7 +58,7 @@ class Location:
     def temporary_child(self, purpose: str) -> Iterator["Location"]:
         """Make a uniquely named folder in this one, and remove that folder after the block."""
         child = self / f"{purpose}-{uuid4().hex}"
-        self._system.mkdirs(child._path)
+        child.make_folder()
         try:
             yield child
         finally:

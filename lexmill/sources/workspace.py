@@ -8,8 +8,9 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,33 @@ from lexmill.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints on first use."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured and not context.master.startswith("local"):
+        check_shared(spark, configured)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(configured or _single_machine_folder(context.master))
     return configured or context.getCheckpointDir()
 
 
+@cache
+def check_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``file:`` folder that is a separate disk on each machine rather than one mount."""
+    location = Location(spark, folder)
+    if not location.qualified().startswith("file:"):
+        return
+    tasks = spark.sparkContext.defaultParallelism
+    with location.temporary_child("probe") as probe:
+        arrived = write_table(spark.range(tasks, numPartitions=tasks), f"{probe.path}/rows").count()
+    if arrived != tasks:
+        raise RuntimeError(f"{CHECKPOINT_SETTING} names {folder}, which the executors do not share")
+
+
 def _single_machine_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
@@ -62,8 +80,14 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``staged``, but removed after the block, for processes that run for a long time."""
-    spark = rows.sparkSession
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that works like ``staged``, for tables that are removed after the block."""
     with Location(spark, shared_folder(spark)).temporary_child(purpose) as folder:
-        yield write_table(rows, f"{folder.path}/rows")
+        yield lambda rows: write_table(rows, f"{folder.path}/{uuid4().hex}")
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """One stored table that is removed after the block."""
+    with scratch(rows.sparkSession, purpose) as store:
+        yield store(rows)
