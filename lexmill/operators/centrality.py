@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach, partitions_for
-from lexmill.sources.workspace import checkpointed, staged
+from lexmill.sources.workspace import checkpointed, scratch
 
 SHARD_EDGES = 10_000
 STEPS_PER_CYCLE = 5
@@ -28,8 +28,12 @@ def page_rank(
     Edges lead from ``src`` to ``dst`` and are followed in proportion to their positive weight. They
     are partitioned once and cached; each step shuffles only values per vertex.
     """
-    edges = staged(edges.select("src", "dst", F.col(weight).alias("weight")), "edges")
-    vertices = staged(_describe_vertices(edges), "vertices")
+    with scratch(edges.sparkSession, "page-rank") as store:
+        edges = store(edges.select("src", "dst", F.col(weight).alias("weight")))
+        return checkpointed(_ranks(edges, store(_describe_vertices(edges)), damping, tolerance))
+
+
+def _ranks(edges: DataFrame, vertices: DataFrame, damping: float, tolerance: float) -> DataFrame:
     links = _links(edges, vertices, damping).persist()
     try:
         links.count()

@@ -3,10 +3,12 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import unquote
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ BROADCAST_BYTES = 8 * 2**20
 MIN_SPLIT_BYTES = 4 * 2**20
 ROWS_PER_PARTITION = 2_000_000
 CONCURRENT_CALLS = 4
+CODE_ARCHIVE = "lexmill-code.zip"
 
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
@@ -48,7 +51,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Rows with equal ``keys`` stay together. Any other table is returned as it is, unshuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The names stay in the JVM, which holds them anyway; only their number and one are needed.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not files or 2 * len(files) > cores:
         return rows
@@ -80,3 +84,20 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(function), arg) for arg in arguments]
         return [call.result() for call in calls]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark hand this library's code to every executor, including those that join later."""
+    context = spark.sparkContext
+    if any(name.endswith(CODE_ARCHIVE) for name in context.listFiles):
+        return
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        # The library was itself loaded from an archive, which spark-submit distributes.
+        return
+    target = Path(SparkFiles.getRootDirectory(), "lexmill-code", CODE_ARCHIVE)
+    target.parent.mkdir(exist_ok=True)
+    with ZipFile(target, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    context.addPyFile(str(target))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
-from lexmill.sources.workspace import Store, scratch, staged, write_table
+from lexmill.sources.workspace import Store, checkpointed, scratch, write_table
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def write_graph(edges: DataFrame, folder: str, by: Sequence[str] = ()) -> Graph:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The rows of ``cluster_members``, each with the ``size`` of its cluster."""
     with scratch(edges.sparkSession, "links") as store:
-        members = staged(cluster_members(edges, store), "clusters")
+        members = checkpointed(cluster_members(edges, store))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     return attach(members, sizes, ["cluster"])
 

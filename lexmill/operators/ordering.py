@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, broadcast_if_small, planned_bytes
-from lexmill.sources.workspace import checkpointed, staged
+from lexmill.operators.distribution import attach, planned_bytes
+from lexmill.sources.workspace import checkpointed
 
 BLOCK_BITS = 16
 SINGLE_LEVEL_BYTES = 2**30
+BROADCAST_SHIFTS = 50_000
 
 
 def block_of(position: Column | str) -> Column:
@@ -35,8 +36,11 @@ def running_totals(
     are summed in blocks, and in a large table the blocks in blocks of blocks, so that for positions
     below 2^48 no window holds more than 65,536 rows. The rows themselves are shuffled once.
     """
-    summed = _totals_before(rows, by, position, amounts, block_levels(rows))
-    return summed.withColumns({name: F.col(name) + amount for name, amount in amounts.items()})
+    # The amounts become columns first, so that what they are computed from need not be shuffled.
+    held = rows.withColumns({f"_own_{name}": amount for name, amount in amounts.items()})
+    own = {name: F.col(f"_own_{name}") for name in amounts}
+    summed = _totals_before(held, by, position, own, block_levels(rows))
+    return summed.withColumns({name: F.col(name) + own[name] for name in own}).drop(*own.values())
 
 
 def _totals_before(
@@ -89,8 +93,9 @@ def number_runs(rows: DataFrame, by: Sequence[str], run: str, serial: str, name:
     runs = rows.groupBy(*by, run).agg(F.max(serial).alias("_last"), F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
     shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    # Without groups there is one shift per task. With them, the shifts are stored to be measured.
-    shifts = broadcast_if_small(staged(shifts, "shifts")) if by else F.broadcast(shifts)
+    shifts = checkpointed(shifts)
+    if shifts.count() <= BROADCAST_SHIFTS:
+        shifts = F.broadcast(shifts)
     return (
         attach(rows, shifts, [*by, run])
         .withColumn(name, F.col(serial) + F.col("_shift"))

@@ -79,11 +79,18 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed after the block."""
+    with Location(spark, shared_folder(spark)).temporary_child(purpose) as folder:
+        yield folder.path
+
+
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that works like ``staged``, for tables that are removed after the block."""
-    with Location(spark, shared_folder(spark)).temporary_child(purpose) as folder:
-        yield lambda rows: write_table(rows, f"{folder.path}/{uuid4().hex}")
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
 
 
 @contextmanager
