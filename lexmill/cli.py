@@ -4,30 +4,37 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from lexmill.plans.catalog import Job, jobs
 from lexmill.session import build_session
+from lexmill.sources.corpus import Inputs
 from lexmill.sources.tables import InputError
 
 
+def _value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
+
+
 def _option(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    return name, _value(value)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and their options")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from the list")
+    run.add_argument("job", choices=catalog, metavar="JOB", help="a name from the list")
     run.add_argument("input", help="the folder that holds the input tables")
+    run.add_argument("--works", type=_value, help="a catalogue condition, or a JSON list of ids")
+    run.add_argument("--books", help="the folder that holds book_lines, if not the input folder")
     run.add_argument("--output", help="the folder for the tables that the job stores")
     run.add_argument("--result", help="write the result here as Parquet instead of showing it")
     run.add_argument(
@@ -50,15 +57,16 @@ def _describe(name: str, job: Job) -> str:
     return f"{name}({', '.join(options)})\n    {inspect.getdoc(job).splitlines()[0]}"
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out a command and return the exit status."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> int:
+    """Carry out a command on some jobs, by default the library's, and return the exit status."""
+    catalog = catalog or jobs()
+    parser = _parser(catalog)
     request = parser.parse_args(arguments)
     if request.command == "list":
-        print("\n".join(_describe(name, job) for name, job in jobs().items()))
+        print("\n".join(_describe(name, job) for name, job in catalog.items()))
         return 0
 
-    job, options = jobs()[request.job], dict(request.set)
+    job, options = catalog[request.job], dict(request.set)
     if request.output:
         options["output"] = request.output
     try:
@@ -66,8 +74,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TypeError as error:
         parser.error(f"{request.job}: {error}")
 
+    folder = request.input
+    if request.works is not None or request.books:
+        folder = Inputs(request.input, request.works, request.books)
     try:
-        result = job(build_session(f"lexmill {request.job}"), request.input, **options)
+        result = job(build_session(f"lexmill {request.job}"), folder, **options)
     except InputError as error:
         print(f"lexmill: {error}", file=sys.stderr)
         return 1

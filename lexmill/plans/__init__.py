@@ -1,7 +1,8 @@
 """Complete jobs. Each takes a session and an input folder, and returns its result table.
 
 Thresholds and word lists are keyword arguments. A job that stores tables takes ``output``, a folder
-that does not hold them yet; by default they go to a new folder in the shared workspace.
+that does not hold them yet; by default they go to a new folder in the shared workspace. In place
+of the folder, ``Inputs`` chooses some of the works or takes the books from elsewhere.
 
 Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL, written for
 clarity alone. The tests compare the jobs with it.

@@ -1,8 +1,8 @@
 """Preparing books for analysis, and looking things up in them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import bucket
@@ -21,12 +21,14 @@ from lexmill.operators.structure import (
 from lexmill.operators.tokens import count_by, tokenize, without_words
 from lexmill.sources.books import (
     ID_IN_FILE_NAME,
+    Works,
     fetch_works,
     read_book_files,
     split_lines,
     with_catalog,
+    write_book_lines,
 )
-from lexmill.sources.corpus import CHAPTER, Corpus
+from lexmill.sources.corpus import CHAPTER, Corpus, Folder
 from lexmill.sources.workspace import new_folder, write_table
 
 PUBLIC_NON_FICTION = "lang = 'en' AND rights = 'public' AND shelf IN ('Voyages', 'Science')"
@@ -34,19 +36,22 @@ PUBLIC_NON_FICTION = "lang = 'en' AND rights = 'public' AND shelf IN ('Voyages',
 
 def load_books(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     files: str,
     id_pattern: str = ID_IN_FILE_NAME,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the plain-text books below ``files`` as the table ``lines``, with title and author."""
+    """Store the plain-text books below ``files`` as a ``book_lines`` table, with title and author.
+
+    Other jobs read it if ``output`` is their input folder, or is given as ``Inputs.books``.
+    """
     lines = read_book_files(spark, files, id_pattern)
     described = with_catalog(lines, Corpus(spark, folder).table("book_catalog"), "title", "author")
-    return write_table(described, f"{output or new_folder(spark, 'books')}/lines")
+    return write_book_lines(described, output or new_folder(spark, "books")).drop("byte_offset")
 
 
-def split_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+def split_document_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Split whole documents into lines, numbered within the document and through its source."""
     lines = split_lines(Corpus(spark, folder).table("documents"), "doc_id", "source")
     source_line = F.col("collection_line").alias("source_line")
@@ -55,19 +60,18 @@ def split_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_works(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
-    works: str | Column | Iterable[int] = PUBLIC_NON_FICTION,
+    works: Works = PUBLIC_NON_FICTION,
     fields: Sequence[str] = ("title", "author"),
 ) -> DataFrame:
     """Fetch the lines of the works that meet a catalogue condition or have one of some ids."""
     corpus = Corpus(spark, folder)
-    chosen = F.expr(works) if isinstance(works, str) else works
-    return fetch_works(corpus.table("book_lines"), corpus.table("book_catalog"), chosen, fields)
+    return fetch_works(corpus.table("book_lines"), corpus.table("book_catalog"), works, fields)
 
 
 def annotate_lines(
-    spark: SparkSession, folder: str, *, heading: str = NUMBERED_HEADING
+    spark: SparkSession, folder: Folder, *, heading: str = NUMBERED_HEADING
 ) -> DataFrame:
     """Give every line its number, its chapter, its 10-line section and its 80-line chunk."""
     return number_lines(Corpus(spark, folder).table("book_lines"), heading).select(
@@ -81,7 +85,11 @@ def annotate_lines(
 
 
 def book_tokens(
-    spark: SparkSession, folder: str, *, heading: str = NUMBERED_HEADING, output: str | None = None
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    heading: str = NUMBERED_HEADING,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the table ``tokens``: every word but the stop words, with its line and chapter."""
     corpus = Corpus(spark, folder)
@@ -91,7 +99,7 @@ def book_tokens(
     return write_table(table, f"{output or new_folder(spark, 'books')}/tokens")
 
 
-def search_lines(spark: SparkSession, folder: str, *, pattern: str = r"eq\.") -> DataFrame:
+def search_lines(spark: SparkSession, folder: Folder, *, pattern: str = r"eq\.") -> DataFrame:
     """Find the raw lines that match a pattern, to see where a surprising word comes from."""
     corpus = Corpus(spark, folder)
     found = corpus.table("book_lines").filter(matches("text", pattern))
@@ -99,14 +107,14 @@ def search_lines(spark: SparkSession, folder: str, *, pattern: str = r"eq\.") ->
     return described.select("book_id", "byte_offset", "author", "text")
 
 
-def chapter_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def chapter_word_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the content words of each chapter, named ``document`` after its title and number."""
     corpus = Corpus(spark, folder)
     titled = with_catalog(corpus.chapter_counts(), corpus.table("book_catalog"), "title")
     return unite(titled, "document", ["title", "chapter"]).select(*CHAPTER, "word", "document", "n")
 
 
-def chapter_document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def chapter_document_sizes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Size up the named chapter documents; more than one of ``books`` shows a clash of titles."""
     named = chapter_word_counts(spark, folder).dropna(subset="document")
     documents = count_by(named, ["document", "book_id"], "n").groupBy("document")
@@ -115,13 +123,13 @@ def chapter_document_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return parted.select("document", "title", "chapter", "books", "words")
 
 
-def collapse_chapter_text(spark: SparkSession, folder: str) -> DataFrame:
+def collapse_chapter_text(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rebuild each chapter as one text of its content words, each without its first apostrophe."""
     cleaned = Corpus(spark, folder).chapter_tokens().withColumn("word", remove_first("word", "'"))
     return collapse_text(cleaned, CHAPTER)
 
 
-def word_occurrences(spark: SparkSession, folder: str, *, word: str = "carriage") -> DataFrame:
+def word_occurrences(spark: SparkSession, folder: Folder, *, word: str = "carriage") -> DataFrame:
     """Look up the chapters in which a word occurs, and how often."""
     corpus = Corpus(spark, folder)
     relevant = corpus.table("book_lines").filter(is_heading(ANY_HEADING) | may_hold("text", [word]))

@@ -12,10 +12,10 @@ from lexmill.operators.sketches import estimate_distinct_ngrams, estimate_quanti
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_words
 from lexmill.sources.books import with_catalog
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 
 
-def approx_vocabulary_sizes(spark: SparkSession, folder: str, *, longest: int = 3) -> DataFrame:
+def approx_vocabulary_sizes(spark: SparkSession, folder: Folder, *, longest: int = 3) -> DataFrame:
     """Estimate each shelf's numbers of distinct words, bigrams and trigrams."""
     corpus = Corpus(spark, folder)
     lines = with_catalog(corpus.lines(), corpus.table("book_catalog"), "shelf")
@@ -23,7 +23,7 @@ def approx_vocabulary_sizes(spark: SparkSession, folder: str, *, longest: int =
 
 
 def approx_frequent_trigrams(
-    spark: SparkSession, folder: str, *, error: float = 0.0001
+    spark: SparkSession, folder: Folder, *, error: float = 0.0001
 ) -> DataFrame:
     """Find the most frequent trigrams, with counts off by less than ``error`` of the total."""
     grams = tokenize_ngrams(Corpus(spark, folder).lines(), 3)
@@ -32,7 +32,7 @@ def approx_frequent_trigrams(
 
 def approx_tf_quantiles(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     percentiles: Sequence[int] = (25, 50, 75, 90, 99),
     error: float = 0.0001,

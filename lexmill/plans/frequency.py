@@ -18,28 +18,30 @@ from lexmill.operators.ranking import top_per_group
 from lexmill.operators.statistics import histogram
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.word_lists import standard_stop_words
 
 # Language codes, and the names of the stop lists that Spark ships for them.
 STOP_LISTS = {"en": "english", "fr": "french", "de": "german", "es": "spanish"}
 
 
-def word_frequencies(spark: SparkSession, folder: str, *, frequent_above: int = 600) -> DataFrame:
+def word_frequencies(
+    spark: SparkSession, folder: Folder, *, frequent_above: int = 600
+) -> DataFrame:
     """Count and rank the library's content words, and mark those frequent enough to chart."""
     corpus = Corpus(spark, folder)
     ranked = frequency_ranks(corpus.content_counts(corpus.lines()), "place")
     return ranked.withColumn("frequent", F.col("n") > frequent_above)
 
 
-def shelf_top_words(spark: SparkSession, folder: str, *, k: int = 20) -> DataFrame:
+def shelf_top_words(spark: SparkSession, folder: Folder, *, k: int = 20) -> DataFrame:
     """Find the most frequent content words of each shelf."""
     corpus = Corpus(spark, folder)
     counts = corpus.content_counts(corpus.having(corpus.lines(), "shelf"), ["shelf"])
     return top_per_group(counts, F.col("n"), k, ["shelf"])
 
 
-def word_cloud_weights(spark: SparkSession, folder: str, *, k: int = 100) -> DataFrame:
+def word_cloud_weights(spark: SparkSession, folder: Folder, *, k: int = 100) -> DataFrame:
     """Pick the words of the library's word cloud and size them against the most frequent one."""
     corpus = Corpus(spark, folder)
     cloud = corpus.content_counts(corpus.lines()).orderBy(F.desc("n"), "word").limit(k)
@@ -52,7 +54,7 @@ def _letter_counts(corpus: Corpus, field: str) -> DataFrame:
 
 
 def compare_shelf_frequencies(
-    spark: SparkSession, folder: str, *, baseline: str = "Manners"
+    spark: SparkSession, folder: Folder, *, baseline: str = "Manners"
 ) -> DataFrame:
     """Set each shelf's word proportions beside those of a baseline shelf."""
     counts = _letter_counts(Corpus(spark, folder), "shelf")
@@ -61,7 +63,7 @@ def compare_shelf_frequencies(
 
 
 def author_frequency_correlation(
-    spark: SparkSession, folder: str, *, baseline: str = "Vellacourt, Isaudre"
+    spark: SparkSession, folder: Folder, *, baseline: str = "Vellacourt, Isaudre"
 ) -> DataFrame:
     """Test how closely each author's word proportions follow those of a baseline author."""
     counts = _letter_counts(Corpus(spark, folder), "author")
@@ -69,25 +71,27 @@ def author_frequency_correlation(
 
 
 def term_frequency_histogram(
-    spark: SparkSession, folder: str, *, upper: float = 0.0009, bins: int = 30
+    spark: SparkSession, folder: Folder, *, upper: float = 0.0009, bins: int = 30
 ) -> DataFrame:
     """Show each book's long tail of rare words as a histogram of term frequencies."""
     frequencies = term_frequency(Corpus(spark, folder).book_counts(), BOOK)
     return histogram(frequencies, "tf", upper, bins, BOOK)
 
 
-def zipf_ranks(spark: SparkSession, folder: str) -> DataFrame:
+def zipf_ranks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give every word of every book its count, its term frequency and its frequency rank."""
     return frequency_ranks(term_frequency(Corpus(spark, folder).book_counts(), BOOK), "rank", BOOK)
 
 
-def zipf_fit(spark: SparkSession, folder: str, *, above: int = 10, below: int = 500) -> DataFrame:
+def zipf_fit(
+    spark: SparkSession, folder: Folder, *, above: int = 10, below: int = 500
+) -> DataFrame:
     """Fit Zipf's law to the middle ranks of all books together."""
     return fit_zipf(Corpus(spark, folder).book_counts(), BOOK, above, below)
 
 
 def language_top_words(
-    spark: SparkSession, folder: str, *, k: int = 20, stop_lists: Mapping[str, str] = STOP_LISTS
+    spark: SparkSession, folder: Folder, *, k: int = 20, stop_lists: Mapping[str, str] = STOP_LISTS
 ) -> DataFrame:
     """Find the documents' most frequent words per language, without its standard stop words."""
     counts = count_words(Corpus(spark, folder).documents(), ["lang"])

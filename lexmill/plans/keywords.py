@@ -1,6 +1,7 @@
 """The words that set a book, an author or a shelf apart, by tf-idf."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from lexmill.operators.frequency import distinctive_terms, tf_idf
 from lexmill.operators.ranking import order_by_levels, order_by_statistic, top_overall
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_words, without_words
-from lexmill.sources.books import with_catalog
-from lexmill.sources.corpus import Corpus
+from lexmill.plans.books import PUBLIC_NON_FICTION
+from lexmill.sources.books import Works, with_catalog
+from lexmill.sources.corpus import Corpus, Folder, Inputs
 from lexmill.sources.word_lists import word_list
 from lexmill.sources.workspace import checkpointed
 
@@ -20,20 +22,20 @@ MARKUP_WORDS = ("eq", "co", "rc", "ac", "ak", "bn", "fig", "file", "cg", "cb", "
 SHELVES = ("Manners", "Voyages", "Science", "Legends")
 
 
-def book_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+def book_tf_idf(spark: SparkSession, folder: Folder) -> DataFrame:
     """Score every word of every book by tf-idf."""
     scored = tf_idf(Corpus(spark, folder).book_counts(), BOOK)
     return scored.select("book_id", "word", "n", "tf", "idf", "tf_idf")
 
 
-def book_distinctive_words(spark: SparkSession, folder: str, *, k: int = 15) -> DataFrame:
+def book_distinctive_words(spark: SparkSession, folder: Folder, *, k: int = 15) -> DataFrame:
     """Find the words that best characterise each book."""
     best = distinctive_terms(book_tf_idf(spark, folder), BOOK, k)
     titled = with_catalog(best, Corpus(spark, folder).table("book_catalog"), "title")
     return titled.select("book_id", "word", "title", "n", "tf_idf", "rank")
 
 
-def top_tf_idf_overall(spark: SparkSession, folder: str, *, k: int = 20) -> DataFrame:
+def top_tf_idf_overall(spark: SparkSession, folder: Folder, *, k: int = 20) -> DataFrame:
     """Find the library's highest scores, and order their words by best and by mean score."""
     scored = book_tf_idf(spark, folder).select("book_id", "word", "tf_idf")
     top = checkpointed(top_overall(scored, comparable(F.col("tf_idf")), k))
@@ -45,14 +47,22 @@ def _scores_by(corpus: Corpus, field: str) -> DataFrame:
     return tf_idf(count_words(corpus.having(corpus.lines(), field), [field]), [field])
 
 
-def top_author_tf_idf(spark: SparkSession, folder: str, *, k: int = 20) -> DataFrame:
+def selected_works_tf_idf(
+    spark: SparkSession, folder: Folder, *, works: Works = PUBLIC_NON_FICTION
+) -> DataFrame:
+    """Score each author's words by tf-idf within the works of a catalogue condition or id list."""
+    scored = _scores_by(Corpus(spark, replace(Inputs.of(folder), works=works)), "author")
+    return scored.select("author", "word", "n", "tf", "idf", "tf_idf")
+
+
+def top_author_tf_idf(spark: SparkSession, folder: Folder, *, k: int = 20) -> DataFrame:
     """Find the highest scores with each author as a document; this is where markup shows up."""
     top = top_overall(_scores_by(Corpus(spark, folder), "author"), comparable(F.col("tf_idf")), k)
     return top.select("author", "word", "n", "tf_idf")
 
 
 def author_distinctive_words(
-    spark: SparkSession, folder: str, *, k: int = 15, hidden: Sequence[str] = MARKUP_WORDS
+    spark: SparkSession, folder: Folder, *, k: int = 15, hidden: Sequence[str] = MARKUP_WORDS
 ) -> DataFrame:
     """Find the words that best characterise each author, hiding some words after scoring."""
     shown = without_words(_scores_by(Corpus(spark, folder), "author"), word_list(spark, hidden))
@@ -60,7 +70,7 @@ def author_distinctive_words(
 
 
 def shelf_distinctive_words(
-    spark: SparkSession, folder: str, *, k: int = 15, panels: Sequence[str] = SHELVES
+    spark: SparkSession, folder: Folder, *, k: int = 15, panels: Sequence[str] = SHELVES
 ) -> DataFrame:
     """Find the words that best characterise each shelf, with the shelf's place in a chart."""
     best = distinctive_terms(_scores_by(Corpus(spark, folder), "shelf"), ["shelf"], k)

@@ -3,11 +3,12 @@
 from lexmill.plans.shared_sql import BOOK_COUNTS, TOKENS, best_scored, scored
 
 
-def _scored_by(field: str) -> str:
+def _scored_by(field: str, works: str = "true") -> str:
     return f"""{TOKENS},
 counts AS (
     SELECT {field}, word, count(*) AS n
-    FROM tokens JOIN book_catalog USING (book_id) WHERE {field} IS NOT NULL GROUP BY ALL
+    FROM tokens JOIN book_catalog USING (book_id)
+    WHERE {field} IS NOT NULL AND {works} GROUP BY ALL
 ), {scored("counts", field)}"""
 
 
@@ -53,3 +54,10 @@ WITH {_scored_by("shelf")}
 SELECT *, list_position(['Manners', 'Voyages', 'Science', 'Legends'], shelf) AS shelf_order
 FROM ({best_scored("shelf", 15)})
 """
+
+_SELECTED = "lang = 'en' AND rights = 'public' AND shelf IN ('Voyages', 'Science')"
+
+SELECTED_WORKS_TF_IDF = f"""
+WITH {_scored_by("author", _SELECTED)}
+SELECT author, word, n, tf, idf, tf_idf FROM scored
+"""

@@ -6,32 +6,32 @@ from pyspark.sql import functions as F
 from lexmill.operators.frequency import distinctive_terms, tf_idf
 from lexmill.operators.sentiment import POLARITIES, match_lexicon
 from lexmill.operators.tokens import count_by, tokenize, without_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.news import flatten_stories
 
 
 def newswire_metadata(
-    spark: SparkSession, folder: str, *, story_id: int | None = None
+    spark: SparkSession, folder: Folder, *, story_id: int | None = None
 ) -> DataFrame:
     """Flatten the stories and their nested metadata to one row each, or fetch one by its id."""
     stories = flatten_stories(Corpus(spark, folder).table("newswire"))
     return stories if story_id is None else stories.filter(F.col("story_id") == story_id)
 
 
-def newswire_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def newswire_word_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the content words of all stories."""
     corpus = Corpus(spark, folder)
     return corpus.content_counts(corpus.stories())
 
 
-def newswire_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+def newswire_tf_idf(spark: SparkSession, folder: Folder) -> DataFrame:
     """Score every content word of every story by tf-idf."""
     corpus = Corpus(spark, folder)
     scored = tf_idf(corpus.content_counts(corpus.stories(), ["story_id"]), ["story_id"])
     return scored.select("story_id", "word", "n", "corpus_n", "tf", "idf", "tf_idf")
 
 
-def place_distinctive_words(spark: SparkSession, folder: str, *, k: int = 10) -> DataFrame:
+def place_distinctive_words(spark: SparkSession, folder: Folder, *, k: int = 10) -> DataFrame:
     """Find the words most specific to the stories about each place."""
     corpus = Corpus(spark, folder)
     places = F.array_distinct(F.array_compact("places")).alias("places")
@@ -41,7 +41,7 @@ def place_distinctive_words(spark: SparkSession, folder: str, *, k: int = 10) ->
 
 
 def news_sentiment_contributions(
-    spark: SparkSession, folder: str, *, min_count: int = 200
+    spark: SparkSession, folder: Folder, *, min_count: int = 200
 ) -> DataFrame:
     """Find the archive's frequent sentiment terms; the counts of negative ones are negated."""
     corpus = Corpus(spark, folder)

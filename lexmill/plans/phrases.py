@@ -11,14 +11,14 @@ from lexmill.operators.ngrams import bigrams_with, count_ngrams, running_ngrams
 from lexmill.operators.reshape import unite
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_by, flag_words, without_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import new_folder
 
 BIGRAM = ("word1", "word2")
 COMMON_ABOVE = 20
 
 
-def bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
+def bigram_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the library's two-word sequences, and mark those that are free of stop words."""
     corpus = Corpus(spark, folder)
     counts = count_ngrams(corpus.lines(), 2)
@@ -27,13 +27,13 @@ def bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(*BIGRAM, "n", (~F.col("stop1") & ~F.col("stop2")).alias("stop_free"))
 
 
-def trigram_counts(spark: SparkSession, folder: str) -> DataFrame:
+def trigram_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the library's three-word sequences that hold no stop word."""
     corpus = Corpus(spark, folder)
     return count_ngrams(corpus.lines(), 3, corpus.stop_words())
 
 
-def bigrams_across_lines(spark: SparkSession, folder: str) -> DataFrame:
+def bigrams_across_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count bigrams without stop words in the running text, so that line wrapping hides none."""
     corpus = Corpus(spark, folder)
     bigrams = without_words(running_ngrams(corpus.lines(), 2), corpus.stop_words(), BIGRAM)
@@ -42,7 +42,7 @@ def bigrams_across_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def preceding_words(spark: SparkSession, folder: str, *, target: str = "street") -> DataFrame:
+def preceding_words(spark: SparkSession, folder: Folder, *, target: str = "street") -> DataFrame:
     """Count, in each book, the content words that come just before a target word."""
     corpus = Corpus(spark, folder)
     bigrams = bigrams_with(corpus.table("book_lines"), "word2", [target])
@@ -50,13 +50,13 @@ def preceding_words(spark: SparkSession, folder: str, *, target: str = "street")
     return count_by(content.withColumnRenamed("word1", "word"), ["book_id", "word"])
 
 
-def following_words(spark: SparkSession, folder: str, *, target: str = "not") -> DataFrame:
+def following_words(spark: SparkSession, folder: Folder, *, target: str = "not") -> DataFrame:
     """Count the words that come just after a target word across the library."""
     bigrams = bigrams_with(Corpus(spark, folder).table("book_lines"), "word1", [target])
     return count_by(bigrams.withColumnRenamed("word2", "word"), ["word"])
 
 
-def bigram_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+def bigram_tf_idf(spark: SparkSession, folder: Folder) -> DataFrame:
     """Score each book's two-word phrases without stop words by tf-idf."""
     corpus = Corpus(spark, folder)
     pairs = count_ngrams(corpus.lines(), 2, corpus.stop_words(), BOOK)
@@ -69,7 +69,7 @@ def _library_edges(corpus: Corpus, above: int) -> DataFrame:
 
 
 def bigram_graph(
-    spark: SparkSession, folder: str, *, above: int = COMMON_ABOVE, output: str | None = None
+    spark: SparkSession, folder: Folder, *, above: int = COMMON_ABOVE, output: str | None = None
 ) -> DataFrame:
     """Store the graph of common bigrams as ``edges`` and ``vertices``, and return the edges."""
     edges = _library_edges(Corpus(spark, folder), above)
@@ -77,14 +77,14 @@ def bigram_graph(
 
 
 def bigram_graph_vertices(
-    spark: SparkSession, folder: str, *, above: int = COMMON_ABOVE
+    spark: SparkSession, folder: Folder, *, above: int = COMMON_ABOVE
 ) -> DataFrame:
     """List the words of the bigram graph with the numbers of phrases that they end and begin."""
     return vertices(_library_edges(Corpus(spark, folder), above))
 
 
 def book_bigram_graphs(
-    spark: SparkSession, folder: str, *, above: int = 40, output: str | None = None
+    spark: SparkSession, folder: Folder, *, above: int = 40, output: str | None = None
 ) -> DataFrame:
     """Store one bigram graph per book, without verse numbers or other digits; return the edges."""
     corpus = Corpus(spark, folder)
@@ -93,13 +93,13 @@ def book_bigram_graphs(
     return write_graph(worded, output or new_folder(spark, "book-graphs"), BOOK).edges
 
 
-def word_clusters(spark: SparkSession, folder: str, *, above: int = COMMON_ABOVE) -> DataFrame:
+def word_clusters(spark: SparkSession, folder: Folder, *, above: int = COMMON_ABOVE) -> DataFrame:
     """Find the groups of words that hang together in the graph of common bigrams."""
     clusters = connected_components(_library_edges(Corpus(spark, folder), above))
     return clusters.withColumnRenamed("name", "word")
 
 
-def word_centrality(spark: SparkSession, folder: str, *, damping: float = 0.85) -> DataFrame:
+def word_centrality(spark: SparkSession, folder: Folder, *, damping: float = 0.85) -> DataFrame:
     """Rank words by their PageRank in the weighted graph of all bigrams without stop words."""
     ranks = page_rank(_library_edges(Corpus(spark, folder), above=0), damping=damping)
     return ranks.withColumnRenamed("name", "word")

@@ -1,17 +1,20 @@
 """Getting works as lines: from a catalogued line table, from text files or from whole documents."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import broadcast_if_small
-from lexmill.operators.ordering import number_rows, number_runs
-from lexmill.sources.workspace import checkpointed
+from lexmill.operators.ordering import number_runs, running_totals
+from lexmill.sources.tables import table_path
+from lexmill.sources.workspace import checkpointed, write_table
 
 # The book's id is the last number in the file's name, as in 1342.txt or book-1342.txt.
 ID_IN_FILE_NAME = r"([0-9]+)[^/0-9]*$"
 
+Works = str | Column | Collection[int]
+
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, *fields: str) -> DataFrame:
     """Add catalogue fields to rows with a ``book_id``; they are null for an uncatalogued book."""
@@ -19,16 +22,17 @@ def with_catalog(rows: DataFrame, catalog: DataFrame, *fields: str) -> DataFrame
 
 
 def fetch_works(
-    rows: DataFrame, catalog: DataFrame, works: Column | Iterable[int], fields: Sequence[str] = ()
+    rows: DataFrame, catalog: DataFrame, works: Works, fields: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of some books, with catalogue fields added.
 
     ``works`` is a condition on the catalogue, or a list of ids, which need not be catalogued.
     """
-    if isinstance(works, Column):
+    if isinstance(works, str | Column):
         chosen = catalog.filter(works).select("book_id", *fields)
         return rows.join(broadcast_if_small(chosen), "book_id")
-    return with_catalog(rows.filter(F.col("book_id").isin(list(works))), catalog, *fields)
+    listed = rows.filter(F.col("book_id").isin(list(works)))
+    return with_catalog(listed, catalog, *fields) if fields else listed
 
 
 def read_book_files(
@@ -55,13 +59,26 @@ def read_book_files(
     return numbered.select("book_id", "linenumber", "text")
 
 
+def write_book_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store numbered lines as a folder's ``book_lines``, and return the stored rows.
+
+    Jobs use ``byte_offset`` only to order a book's lines, so the line number serves as that.
+    """
+    ordered = lines.withColumn("byte_offset", F.col("linenumber"))
+    return write_table(ordered, table_path(folder, "book_lines"))
+
+
 def split_lines(documents: DataFrame, document: str, collection: str) -> DataFrame:
     """Split each ``text`` at LF and CRLF into one row per line.
 
     ``doc_line`` numbers the lines of a document, and ``collection_line`` those of a whole
-    collection with its documents in order.
+    collection, in the order of the documents' unique integer ids.
     """
-    pieces = F.posexplode(F.split("text", r"\r?\n")).alias("doc_line", "text")
-    lines = documents.select(document, collection, pieces)
-    counted = lines.withColumn("doc_line", F.col("doc_line").cast("bigint") + 1)
-    return number_rows(counted, [document, "doc_line"], "collection_line", [collection])
+    split = documents.select(document, collection, F.split("text", r"\r?\n").alias("_lines"))
+    count = F.zeroifnull(F.array_size("_lines"))
+    counted = running_totals(split, [collection], document, {"_lines_so_far": count})
+    before = (F.col("_lines_so_far") - count).alias("_before")
+    lines = counted.select("*", before).select("*", F.posexplode("_lines").alias("_place", "text"))
+    doc_line = F.col("_place").cast("bigint") + 1
+    numbers = [doc_line.alias("doc_line"), (F.col("_before") + doc_line).alias("collection_line")]
+    return lines.select(document, collection, *numbers, "text")

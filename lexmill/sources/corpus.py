@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,83 @@ from lexmill.operators.distribution import broadcast_if_small, spread
 from lexmill.operators.ordering import block_of
 from lexmill.operators.structure import in_chapters
 from lexmill.operators.tokens import count_words, tokenize, without_words
-from lexmill.sources.books import fetch_works
+from lexmill.sources.books import Works, fetch_works
+from lexmill.sources.filesystem import Location
 from lexmill.sources.news import company_feeds, latest_versions, matrix_cells
-from lexmill.sources.tables import read_table
+from lexmill.sources.tables import (
+    FILES_PER_BATCH,
+    InputError,
+    check_tables,
+    read_table,
+    stream_table,
+    table_path,
+)
 from lexmill.sources.word_lists import labelled_lexicon, scored_lexicon
 
 CHAPTER = ("book_id", "chapter")
 
 
 @dataclass(frozen=True)
+class Inputs:
+    """An input folder with choices on how to read it. Any job takes this in place of the folder.
+
+    ``works`` limits the books to those that meet a catalogue condition or have one of some ids, so
+    that idf, correlations and topics describe just those. ``books`` names another folder to take
+    ``book_lines`` from, such as the output of ``load_books``.
+    """
+
+    folder: str
+    works: Works | None = None
+    books: str | None = None
+    files_per_batch: int = FILES_PER_BATCH
+
+    @classmethod
+    def of(cls, folder: "Folder") -> "Inputs":
+        """The given choices, or none for a plain folder."""
+        return folder if isinstance(folder, Inputs) else cls(folder)
+
+    def folder_of(self, name: str) -> str:
+        """The folder that holds a table."""
+        return self.books if self.books and name == "book_lines" else self.folder
+
+
+Folder = str | Inputs
+
+
 class Corpus:
     """The input tables in a folder. Texts come spread over the cores, ready to be tokenized."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self.spark, self.folder, self.inputs = spark, folder, Inputs.of(folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return read_table(self.spark, self.folder, name)
+        """A table as it is stored; of ``book_lines``, the lines of the chosen works."""
+        if name not in self._opened:
+            rows = read_table(self.spark, self.inputs.folder_of(name), name)
+            if self._is_selected(name):
+                rows = fetch_works(rows, self.table("book_catalog"), self.inputs.works)
+            self._opened[name] = rows
+        return self._opened[name]
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files."""
+        if self._is_selected(name):
+            raise InputError("a stream of book lines cannot be limited to some works")
+        folder = self.inputs.folder_of(name)
+        return stream_table(self.spark, folder, name, self.inputs.files_per_batch)
+
+    def version(self, names: Sequence[str]) -> str:
+        """Check some tables, and return a text that changes with them or with the chosen works."""
+        if any(map(self._is_selected, names)):
+            names = [*names, "book_catalog"]
+        for folder, held in groupby(names, self.inputs.folder_of):
+            check_tables(self.spark, folder, held)
+        paths = [table_path(self.inputs.folder_of(name), name) for name in names]
+        return repr([self.inputs.works, *[Location(self.spark, path).version() for path in paths]])
+
+    def _is_selected(self, name: str) -> bool:
+        return name == "book_lines" and self.inputs.works is not None
 
     def stop_words(self) -> DataFrame:
         """The words of all stop lists."""

@@ -23,6 +23,15 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is stored here is a folder."""
+        return self._system.getFileStatus(self._path).isDirectory()
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder fit a glob pattern; none if this is a file."""
+        fits = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._system.listStatus(self._path, fits)) if self.is_folder() else 0
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same to every process."""
         return self._system.makeQualified(self._path).toString()

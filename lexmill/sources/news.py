@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.reshape import nest
+from lexmill.operators.reshape import PAGE_ROWS, nest
 
 FEED_PREFIX = "MKT:"
 ARTICLE_KEY = ("feed_key", "article_id")
@@ -35,12 +35,15 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
-def nest_corpora(deliveries: DataFrame, companies: DataFrame) -> DataFrame:
+def nest_corpora(
+    deliveries: DataFrame, companies: DataFrame, page_rows: int = PAGE_ROWS
+) -> DataFrame:
     """Each listed share with ``corpus``, its current articles, newest first; null if it has none.
 
     A busy feed continues on further rows, counted by ``page``.
     """
     articles = latest_versions(deliveries).drop("fetched_at")
     order = [F.desc_nulls_last("published_at"), "article_id"]
-    corpora = nest(articles, ["feed_key"], order, "corpus")
-    return company_feeds(companies).join(corpora, "feed_key", "left").drop("feed_key")
+    corpora = nest(articles, ["feed_key"], order, "corpus", page_rows)
+    listed = company_feeds(companies).join(corpora, "feed_key", "left")
+    return listed.drop("feed_key").fillna({"page": 0})

@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterable
+from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,7 @@ SCHEMAS = {
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+FILES_PER_BATCH = 10_000
 
 
 class InputError(ValueError):
@@ -45,38 +48,68 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a table's declared columns; an ``InputError`` names those missing or mistyped.
+
+    A table's folder may hold files, ``column=value`` partitions, or plain subfolders.
+    """
+    options, schema = _reader_options(spark, folder, name), _schema(name)
+    rows = spark.read.schema(schema).options(**options).parquet(table_path(folder, name))
+    return rows.select(*schema.names)
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema."""
-    # The file source takes a folder or a glob but no single file; a glob matches either form.
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    reader = spark.readStream.schema(SCHEMAS[name]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-    )
-    return reader.parquet(table_path(literal_folder, "{" + name + "}"))
+    """Read a table as a stream of its files, checked and laid out as for ``read_table``."""
+    options, schema = _reader_options(spark, folder, name), _schema(name)
+    path = table_path(folder, name)
+    if not Location(spark, path).is_folder():
+        # The file source takes a folder or a glob, but no single file.
+        path = table_path(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)), "{" + name + "}")
+    options |= {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
 def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Raise one ``InputError`` that lists every missing table, missing column and wrong type."""
-    problems = [problem for name in names for problem in _problems(spark, folder, name)]
+    problems = []
+    for name in names:
+        try:
+            _reader_options(spark, folder, name)
+        except InputError as error:
+            problems.append(str(error))
     if problems:
         raise InputError("; ".join(problems))
 
 
-def _problems(spark: SparkSession, folder: str, name: str) -> Iterable[str]:
-    path = table_path(folder, name)
-    if not Location(spark, path).exists():
-        yield f"{name} is missing from {folder}"
-        return
-    found = dict(spark.read.parquet(path).dtypes)
-    for field in StructType.fromDDL(SCHEMAS[name]):
+@cache
+def _schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
+
+
+def _reader_options(spark: SparkSession, folder: str, name: str) -> dict[str, object]:
+    """Check a table, and return the options with which a reader finds all its files."""
+    location = Location(spark, table_path(folder, name))
+    if not location.exists():
+        raise InputError(f"{name} is missing from {folder}")
+    partitions = location.count("[!_.]*=*")
+    if partitions and partitions < location.count("[!_.]*"):
+        raise InputError(f"{name} has files outside its partitions")
+    options = {"recursiveFileLookup": not partitions}
+    try:
+        files = spark.read.parquet(location.path, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return options
+        raise
+    rows = spark.read.parquet(location.path) if partitions else files
+    stored, problems = dict(files.dtypes), []
+    for field in _schema(name):
         expected = field.dataType.simpleString()
-        if field.name not in found:
-            yield f"{name} has no column {field.name}"
-        elif found[field.name] != expected:
-            yield f"{name}.{field.name} is {found[field.name]}, not {expected}"
+        if field.name not in rows.columns:
+            problems.append(f"{name} has no column {field.name}")
+        elif stored.get(field.name, expected) != expected:
+            problems.append(f"{name}.{field.name} is {stored[field.name]}, not {expected}")
+    if problems:
+        raise InputError("; ".join(problems))
+    return options
