@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lexmill.functions.numeric import bucket
 from lexmill.operators.distribution import attach
 from lexmill.operators.ordering import number_rows
 from lexmill.operators.tokens import count_by
-from lexmill.sources.workspace import checkpointed, new_folder, write_table
+from lexmill.sources.workspace import checkpointed, scratch_folder, write_table
 
-MAX_ROW_CELLS = 1_000_000
+PART_TERMS = 2**20
 
 
 def build_vocabulary(counts: DataFrame, term: str = "word") -> DataFrame:
@@ -31,8 +32,9 @@ def build_vocabulary(counts: DataFrame, term: str = "word") -> DataFrame:
 class TermMatrix:
     """A sparse document-term matrix.
 
-    ``rows`` has the document's columns and ``cells``, a sorted array of ``term_id`` and ``n``.
-    There is one row per document, unless it has too many terms for one and continues on others.
+    ``rows`` is keyed by the document's columns and ``part``, and has ``cells``, a sorted array of
+    ``term_id`` and ``n``. A part is a fixed range of term ids, numbered from 0, which bounds a row
+    whatever the vocabulary. Within the first part, each document has one row.
     """
 
     rows: DataFrame
@@ -44,19 +46,17 @@ class TermMatrix:
         counts: DataFrame,
         document: Sequence[str],
         term: str = "word",
-        row_cells: int = MAX_ROW_CELLS,
+        part_terms: int = PART_TERMS,
     ) -> "TermMatrix":
         """Cast a table with one row per document and term."""
         counts = checkpointed(counts.select(*document, F.col(term).alias("term"), "n"))
         vocabulary = build_vocabulary(counts, "term")
-        sizes = counts.groupBy(*document).agg(F.ceil(F.count("*") / row_cells).alias("_rows"))
-        cells = attach(counts, vocabulary.select("term", "term_id"), ["term"])
         rows = (
-            attach(cells, sizes.filter(F.col("_rows") > 1), document)
-            .groupBy(*document, (F.col("term_id") % F.col("_rows")).alias("_row"))
+            attach(counts, vocabulary.select("term", "term_id"), ["term"])
+            .groupBy(*document, bucket(F.col("term_id"), part_terms).alias("part"))
             .agg(F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("cells"))
         )
-        return cls(rows.drop("_row"), vocabulary)
+        return cls(rows, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TermMatrix":
@@ -72,7 +72,7 @@ class TermMatrix:
 
     def to_table(self) -> DataFrame:
         """One row per non-zero cell: the document's columns, ``term_id``, ``term`` and ``n``."""
-        document = [column for column in self.rows.columns if column != "cells"]
+        document = self.rows.drop("part", "cells").columns
         cells = self.rows.select(*document, F.inline("cells"))
         named = attach(cells, self.vocabulary.select("term_id", "term"), ["term_id"])
         return named.select(*document, "term_id", "term", "n")
@@ -81,10 +81,11 @@ class TermMatrix:
 def count_vectors(
     cells: DataFrame, document: Sequence[str], width: int, partitions: int
 ) -> DataFrame:
-    """Each document's cells as ``features``, an MLlib sparse vector with ``width`` places.
+    """Each document's ``words``, and its cells as ``features``, a sparse vector of ``width``.
 
     ``term_id`` must be below ``width``, which therefore bounds the size of a row. The vectors are
     written in their Parquet layout and read back as vectors, so no row passes through Python.
+    They are checkpointed in a partitioning and an order that depend on the documents alone.
     """
     entry = F.struct(F.col("term_id").cast("int"), F.col("n").cast("double")).cast(
         "struct<index: int, value: double>"
@@ -96,11 +97,22 @@ def count_vectors(
         entries["index"].alias("indices"),
         entries["value"].alias("values"),
     )
-    rows = cells.repartition(partitions, *document).groupBy(*document).agg(sparse.alias("features"))
-    path = new_folder(cells.sparkSession, "vectors")
-    rows.sortWithinPartitions(*document).write.parquet(path)
-    schema = StructType([*rows.select(*document).schema, StructField("features", VectorUDT())])
-    return cells.sparkSession.read.schema(schema).parquet(path)
+    rows = cells.groupBy(*document).agg(F.sum("n").alias("words"), sparse.alias("features"))
+    schema = StructType([*rows.drop("features").schema, StructField("features", VectorUDT())])
+    with scratch_folder(cells.sparkSession, "vectors") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        vectors = cells.sparkSession.read.schema(schema).parquet(f"{folder}/rows")
+        placed = vectors.repartition(partitions, *document)
+        return checkpointed(placed.sortWithinPartitions(*document))
+
+
+def rank_terms(counts: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Call each cell's word ``term``, and add its ``place`` in the document by descending count.
+
+    A document is ranked in one task, which suits a matrix with a fixed set of columns.
+    """
+    place = F.row_number().over(Window.partitionBy(*document).orderBy(F.desc("n"), "word"))
+    return counts.withColumn("place", place.cast("bigint")).withColumnRenamed("word", "term")
 
 
 def summarize_matrix(counts: DataFrame, document: Sequence[str], term: str = "word") -> DataFrame:

@@ -8,10 +8,10 @@ from lexmill.functions.text import has_digit
 from lexmill.operators.frequency import distinctive_terms, group_share, tf_idf
 from lexmill.operators.pairs import cosine_similarity
 from lexmill.operators.ranking import top_overall, top_per_group
-from lexmill.operators.reshape import unnest
+from lexmill.operators.reshape import PAGE_ROWS, unnest
 from lexmill.operators.sentiment import label_profile, match_lexicon
 from lexmill.operators.tokens import count_words, tokenize, without_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.news import nest_corpora
 from lexmill.sources.workspace import new_folder, write_table
 
@@ -25,19 +25,22 @@ FINANCIAL_LABELS = (
 )
 
 
-def company_corpora(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def company_corpora(
+    spark: SparkSession, folder: Folder, *, page_rows: int = PAGE_ROWS, output: str | None = None
+) -> DataFrame:
     """Store each share with its articles nested, as ``corpora``, and return that table flattened.
 
-    A share without articles keeps one row, at ``pos`` 0.
+    The stored table is keyed by ``symbol`` and ``page``, from 0, with ``page_rows`` articles to a
+    page. A share without articles keeps one row, on page 0 and at ``pos`` 0.
     """
     corpus = Corpus(spark, folder)
-    nested = nest_corpora(corpus.table("company_articles"), corpus.table("companies"))
+    nested = nest_corpora(corpus.table("company_articles"), corpus.table("companies"), page_rows)
     stored = write_table(nested, f"{output or new_folder(spark, 'companies')}/corpora")
     flat = unnest(stored, "corpus").fillna({"pos": 0})
     return flat.select("symbol", "pos", "company", "article_id", "published_at", "heading", "text")
 
 
-def company_article_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def company_article_tokens(spark: SparkSession, folder: Folder) -> DataFrame:
     """Turn company news into one word per row, with company, time and heading carried along."""
     tokens = tokenize(Corpus(spark, folder).articles(), position="pos")
     key = ["symbol", "article_id", "pos"]
@@ -49,21 +52,21 @@ def _company_scores(corpus: Corpus) -> DataFrame:
     return tf_idf(counts.filter(~has_digit("word")), ["company"])
 
 
-def company_distinctive_words(spark: SparkSession, folder: str, *, k: int = 8) -> DataFrame:
+def company_distinctive_words(spark: SparkSession, folder: Folder, *, k: int = 8) -> DataFrame:
     """Find the words most specific to each company's news, hiding stop words after scoring."""
     corpus = Corpus(spark, folder)
     shown = without_words(_company_scores(corpus), corpus.stop_words())
     return distinctive_terms(shown, ["company"], k)
 
 
-def similar_companies(spark: SparkSession, folder: str, *, k: int = 5) -> DataFrame:
+def similar_companies(spark: SparkSession, folder: Folder, *, k: int = 5) -> DataFrame:
     """Find, for each company, those whose news is closest by the cosine of tf-idf weights."""
     pairs = cosine_similarity(_company_scores(Corpus(spark, folder)), "company", "word", "tf_idf")
     closest = top_per_group(pairs, comparable(F.col("similarity")), k, ["item1"])
     return closest.drop("rank").withColumnsRenamed({"item1": "company", "item2": "other"})
 
 
-def company_score_contributions(spark: SparkSession, folder: str, *, k: int = 12) -> DataFrame:
+def company_score_contributions(spark: SparkSession, folder: Folder, *, k: int = 12) -> DataFrame:
     """Find the content words that weigh most on scored sentiment in company news."""
     corpus = Corpus(spark, folder)
     matched = match_lexicon(corpus.content_counts(corpus.articles()), corpus.scores())
@@ -71,7 +74,7 @@ def company_score_contributions(spark: SparkSession, folder: str, *, k: int = 12
     return top_overall(words, F.abs("contribution"), k)
 
 
-def financial_top_words(spark: SparkSession, folder: str, *, k: int = 5) -> DataFrame:
+def financial_top_words(spark: SparkSession, folder: Folder, *, k: int = 5) -> DataFrame:
     """Find the most frequent words of each financial sentiment in company news."""
     corpus = Corpus(spark, folder)
     matched = match_lexicon(count_words(corpus.articles()), corpus.labels("financial"))
@@ -83,13 +86,13 @@ def _financial_profile(corpus: Corpus) -> DataFrame:
     return label_profile(tokens, corpus.labels("financial"), ["company"], FINANCIAL_LABELS)
 
 
-def company_positivity(spark: SparkSession, folder: str) -> DataFrame:
+def company_positivity(spark: SparkSession, folder: Folder) -> DataFrame:
     """Profile each company's news by financial sentiment, and score it from -1 to 1."""
     profile = _financial_profile(Corpus(spark, folder))
     return profile.withColumn("score", balance(F.col("positive"), F.col("negative")))
 
 
-def company_sentiment_shares(spark: SparkSession, folder: str) -> DataFrame:
+def company_sentiment_shares(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give each company's financial profile in long form, with every label's share, 0 included."""
     profile = _financial_profile(Corpus(spark, folder))
     counts = profile.unpivot("company", list(FINANCIAL_LABELS), "sentiment", "n")

@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.frequency import frequency_ranks
-from lexmill.operators.matrix import TermMatrix, build_vocabulary, summarize_matrix
+from lexmill.operators.matrix import (
+    PART_TERMS,
+    TermMatrix,
+    build_vocabulary,
+    rank_terms,
+    summarize_matrix,
+)
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import new_folder
 
 
-def book_term_matrix(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Store the books as a sparse matrix, ``rows`` and ``vocabulary``, and read back its cells."""
-    matrix = TermMatrix.from_counts(Corpus(spark, folder).book_counts(), BOOK)
+def book_term_matrix(
+    spark: SparkSession, folder: Folder, *, part_terms: int = PART_TERMS, output: str | None = None
+) -> DataFrame:
+    """Store the books as a sparse matrix, ``rows`` and ``vocabulary``, and read back its cells.
+
+    A stored row is one book's cells in one ``part``, a range of ``part_terms`` term ids.
+    """
+    counts = Corpus(spark, folder).book_counts()
+    matrix = TermMatrix.from_counts(counts, BOOK, part_terms=part_terms)
     return matrix.save(output or new_folder(spark, "book-matrix")).to_table()
 
 
-def speech_term_matrix(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def speech_term_matrix(
+    spark: SparkSession, folder: Folder, *, output: str | None = None
+) -> DataFrame:
     """Store the speeches as a sparse matrix with punctuation as terms, and read back its cells."""
     counts = count_words(Corpus(spark, folder).speeches(), ["speech_name"], punctuation=True)
     matrix = TermMatrix.from_counts(counts, ["speech_name"])
@@ -25,18 +38,24 @@ def speech_term_matrix(spark: SparkSession, folder: str, *, output: str | None =
     return cells.select("speech_name", "term", "term_id", "n")
 
 
-def news_matrix_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the stored news matrix's non-zero cells, and order each item's terms by count."""
-    ranked = frequency_ranks(Corpus(spark, folder).archive_counts(), "place", ["doc_id"])
-    return ranked.withColumnRenamed("word", "term")
+def news_matrix_to_table(
+    spark: SparkSession, folder: Folder, *, doc_id: int | None = None
+) -> DataFrame:
+    """Name the stored news matrix's non-zero cells, and order each item's terms by count.
+
+    With ``doc_id``, list the terms of that item only.
+    """
+    counts = Corpus(spark, folder).archive_counts()
+    chosen = counts if doc_id is None else counts.filter(F.col("doc_id") == doc_id)
+    return rank_terms(chosen, ["doc_id"])
 
 
-def document_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def document_vocabulary(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the documents' terms with dense ids, as the columns of their matrix."""
     return build_vocabulary(count_words(Corpus(spark, folder).documents(), ["doc_id"]))
 
 
-def matrix_summary(spark: SparkSession, folder: str) -> DataFrame:
+def matrix_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Report the size and sparsity of the book and news matrices."""
     corpus = Corpus(spark, folder)
     books = summarize_matrix(corpus.book_counts(), BOOK)

@@ -2,11 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import product
 
+import pytest
 from pyspark.ml.linalg import SparseVector
 
-from lexmill.operators.matrix import TermMatrix, count_vectors
-from tests.support import bag, table
+from lexmill.operators.matrix import PART_TERMS, TermMatrix, count_vectors
+from lexmill.plans.companies import company_corpora
+from lexmill.plans.companies_sql import COMPANY_CORPORA
+from lexmill.plans.matrices import book_term_matrix
+from lexmill.plans.matrices_sql import BOOK_TERM_MATRIX
+from tests.support import assert_same_table, bag, run_sql, table
 
 
 def test_a_stored_matrix_returns_its_table(spark, tmp_path, many_partitions):
@@ -16,15 +22,34 @@ def test_a_stored_matrix_returns_its_table(spark, tmp_path, many_partitions):
     rows = [(name, word, 3) for name in sizes for word in rng.sample(vocabulary, sizes[name])]
     counts = table(spark, "name string, word string, n long", rows)
 
-    TermMatrix.from_counts(counts, ["name"], row_cells=30).save(str(tmp_path))
+    TermMatrix.from_counts(counts, ["name"], part_terms=30).save(str(tmp_path))
     matrix = TermMatrix.load(spark, str(tmp_path))
 
     assert bag(matrix.to_table(), "name", "term", "n") == Counter(rows)
     assert bag(matrix.vocabulary, "term_id", "term") == Counter(enumerate(sorted(vocabulary)))
-    assert bag(matrix.rows, "name") == {("huge",): 4, ("small",): 1, (None,): 1}
+    parts = {(name, sorted(vocabulary).index(word) // 30) for name, word, _ in rows}
+    assert bag(matrix.rows, "name", "part") == Counter(parts)
+
+
+@pytest.mark.parametrize("part_terms", [100, PART_TERMS])
+def test_the_book_matrix_has_one_shape_at_every_size(spark, awkward_folder, tmp_path, part_terms):
+    cells = book_term_matrix(spark, awkward_folder, part_terms=part_terms, output=str(tmp_path))
+    expected = run_sql(BOOK_TERM_MATRIX, awkward_folder)
+    assert_same_table(cells.toArrow(), expected)
+    keys = {(row["book_id"], row["term_id"] // part_terms) for row in expected.to_pylist()}
+    assert bag(spark.read.parquet(f"{tmp_path}/rows").drop("cells")) == Counter(keys)
+
+
+@pytest.mark.parametrize("page_rows, pages", [(4, 2), (1000, 1)])
+def test_nested_corpora_are_keyed_by_page(spark, awkward_folder, tmp_path, page_rows, pages):
+    flat = company_corpora(spark, awkward_folder, page_rows=page_rows, output=str(tmp_path))
+    assert_same_table(flat.toArrow(), run_sql(COMPANY_CORPORA, awkward_folder))
+    with_articles = product(["AAA", "AAB", "BBB", "CCC", "EEE"], range(pages))
+    stored = bag(spark.read.parquet(f"{tmp_path}/corpora"), "symbol", "page")
+    assert stored == Counter([*with_articles, ("DDD", 0)])
 
 
 def test_count_vectors(spark):
     cells = table(spark, "doc long, term_id long, n long", [(1, 4, 2), (1, 0, 7), (2, 3, 1)])
-    vectors = dict(count_vectors(cells, ["doc"], width=5, partitions=2).collect())
-    assert vectors == {1: SparseVector(5, {0: 7, 4: 2}), 2: SparseVector(5, {3: 1})}
+    rows = sorted(map(tuple, count_vectors(cells, ["doc"], width=5, partitions=2).collect()))
+    assert rows == [(1, 9, SparseVector(5, {0: 7, 4: 2})), (2, 1, SparseVector(5, {3: 1}))]
