@@ -1,12 +1,10 @@
-"""Latent Dirichlet allocation over a vocabulary of any size.
+"""Latent Dirichlet allocation with MLlib, fitted to every cell of every document.
 
-MLlib's online optimizer holds a dense topics-by-terms matrix in one process and broadcasts it, so
-it is given a bounded set of terms: the most widespread, which are the ones that shape topics. Its
-result starts an expectation-maximization pass, written as joins, over every cell of every document.
-That pass gives the final probabilities, so no term and no document is left out, and nothing that
-grows with the corpus is gathered in one place.
+The optimizer holds one dense topics-by-terms matrix and broadcasts it, while the documents stay
+distributed. The vocabulary is never cut: a fit whose matrix would not fit in memory is refused.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,28 +16,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, broadcast_if_small, partitions_for, side_by_side
-from lexmill.operators.frequency import frequency_ranks
-from lexmill.operators.matrix import count_vectors
-from lexmill.operators.tokens import count_by
+from lexmill.operators.distribution import ROWS_PER_PARTITION, attach
+from lexmill.operators.matrix import build_vocabulary, count_vectors
 from lexmill.sources.filesystem import Location
-from lexmill.sources.workspace import checkpointed, staged, write_table
+from lexmill.sources.workspace import checkpointed, write_table
 
 SEED = 1234
-ITERATIONS = 10
-STARTS = 3
+ITERATIONS = 15
 
-# MLlib gets as many terms as occur in this many documents, within these bounds. Rarer terms say
-# little about topics, but they tie a document to the topic that it was first given by chance.
-WIDESPREAD_DOCUMENTS = 3
-MIN_DENSE_TERMS = 500
-MAX_DENSE_TERMS = 65_536
-
-# MLlib's mini-batches add up to the size of the corpus, but hold this many documents at least.
-MIN_BATCH_DOCUMENTS = 500
-
-# The pseudo-count of each word in each topic. That of each topic in a document is 1 / topics.
-WORD_PRIOR = 0.1
+# A fit depends on its partitions, so their number follows from the data and not from the cluster.
+MIN_PARTITIONS = 8
+# The optimizer keeps about this many copies of the matrix, each within Java's limit on an array.
+MATRIX_COPIES = 10
+MAX_MATRIX_BYTES = 2**31
 
 
 class TopicTables(NamedTuple):
@@ -53,47 +42,48 @@ class TopicTables(NamedTuple):
 class TopicModel:
     """Fitted topics.
 
-    ``terms`` has one row per ``word``, with its count ``corpus_n`` and ``beta``, the array of its
-    probabilities in the topics. ``dense`` is MLlib's model, or None if there was nothing to fit,
-    and ``dense_ids`` gives the ``term_id`` of each word in it.
+    ``terms`` has one row per ``word``, with its ``term_id``, its count ``corpus_n`` and ``beta``,
+    the array of its probabilities in the topics. ``fitted`` is MLlib's model, or None if there was
+    nothing to fit.
     """
 
     topics: int
     terms: DataFrame
-    dense: LocalLDAModel | None
-    dense_ids: DataFrame
+    fitted: LocalLDAModel | None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Read a model that ``save`` wrote."""
-        terms, dense = spark.read.parquet(f"{folder}/terms"), Location(spark, folder) / "dense"
-        return cls(
-            terms.schema["beta"].metadata["topics"],
-            terms.drop("term_id"),
-            LocalLDAModel.load(dense.path) if dense.exists() else None,
-            terms.select("word", "term_id").dropna(),
-        )
+        terms, stored = spark.read.parquet(f"{folder}/terms"), Location(spark, folder) / "fitted"
+        fitted = LocalLDAModel.load(stored.path) if stored.exists() else None
+        return cls(terms.schema["beta"].metadata["topics"], terms, fitted)
 
     def save(self, folder: str) -> None:
         """Store the model, with its vocabulary, in a folder."""
-        if self.dense is not None:
-            self.dense.save(f"{folder}/dense")
-        terms = attach(self.terms, self.dense_ids, ["word"])
-        terms.withMetadata("beta", {"topics": self.topics}).write.parquet(f"{folder}/terms")
+        if self.fitted is not None:
+            self.fitted.save(f"{folder}/fitted")
+        self.terms.withMetadata("beta", {"topics": self.topics}).write.parquet(f"{folder}/terms")
 
     def beta(self) -> DataFrame:
         """One row per ``topic``, from 1, and ``word``, with ``beta`` and ``corpus_n``."""
-        return _by_topic(self.terms, "beta")
+        return _by_topic(self.terms.drop("term_id"), "beta")
 
     def infer(self, counts: DataFrame, document: Sequence[str]) -> "DocumentTopics":
         """The mixtures of new documents under these topics. Unknown words are ignored."""
-        described = attach(counts.select(*document, "word", "n"), self.terms, ["word"])
-        known = checkpointed(described.dropna(subset="corpus_n"))
-        width = self.dense.vocabSize() if self.dense else 0
-        vectors = _vectors(known, document, self.dense_ids, width, known.count())
-        started = attach(known, _dense_gamma(self.dense, vectors), document)
-        cells = known.select(*document, "word", "n")
-        return DocumentTopics(self, document, cells, _mixtures(started, document, self.topics))
+        ids = self.terms.select("word", "term_id")
+        described = attach(counts.select(*document, "word", "n"), ids, ["word"])
+        known = checkpointed(described.dropna(subset="term_id"))
+        width = self.fitted.vocabSize() if self.fitted else 0
+        vectors = count_vectors(known, document, width, _partitions(known.count()))
+        return DocumentTopics(self, document, known.drop("term_id"), self.mixtures(vectors))
+
+    def mixtures(self, vectors: DataFrame) -> DataFrame:
+        """Replace each document's ``features`` by ``gamma``, its topic probabilities."""
+        kept = vectors.drop("features").columns
+        if self.fitted is None:
+            return vectors.select(*kept, F.lit(None).cast("array<double>").alias("gamma"))
+        gamma = vector_to_array(F.col(self.fitted.getTopicDistributionCol())).alias("gamma")
+        return self.fitted.transform(vectors).select(*kept, gamma)
 
 
 @dataclass(frozen=True)
@@ -121,6 +111,7 @@ class DocumentTopics:
     def perplexity(self) -> DataFrame:
         """One row: the ``words``, their ``perplexity``, and that under the overall word shares."""
         corpus_words = self.model.terms.agg(F.sum("corpus_n")).scalar()
+        mixed = sum(F.col("gamma")[k] * F.col("beta")[k] for k in range(self.model.topics))
 
         def perplexity(probability: Column) -> Column:
             return F.exp(-F.sum(F.col("n") * F.log(probability)) / F.sum("n"))
@@ -129,51 +120,34 @@ class DocumentTopics:
         return cells.agg(
             F.zeroifnull(F.sum("n")).alias("words"),
             perplexity(F.col("corpus_n") / corpus_words).alias("baseline_perplexity"),
-            perplexity(sum(_topic_weights(self.model.topics))).alias("perplexity"),
+            perplexity(mixed).alias("perplexity"),
         )
 
 
 class TrainingSet:
     """Word counts made ready for fitting; several models can be fitted to one preparation.
 
-    ``counts`` has one row per document and ``word``, with a positive count ``n``.
+    ``counts`` has one row per document and ``word``, with a positive count ``n``. ``vectors`` is
+    what the optimizer gets.
     """
 
     def __init__(self, counts: DataFrame, document: Sequence[str]):
         self._document = document
         self._cells = checkpointed(counts.select(*document, "word", "n"))
-        spread = checkpointed(count_by(self._cells, ["word"]))
-        terms, widespread, cells = spread.agg(
-            F.count("*"), F.count_if(F.col("n") >= WIDESPREAD_DOCUMENTS), F.zeroifnull(F.sum("n"))
-        ).first()
-        width = min(max(widespread, MIN_DENSE_TERMS), MAX_DENSE_TERMS, terms)
-        leading = frequency_ranks(spread, "place").filter(F.col("place") <= width)
-        ids = leading.select("word", (F.col("place") - 1).alias("term_id"))
-        self._dense_ids = broadcast_if_small(staged(ids, "term-ids"))
-        self._vectors = _vectors(self._cells, document, self._dense_ids, width, cells)
-        self._documents = self._vectors.count()
+        vocabulary = checkpointed(build_vocabulary(self._cells))
+        self._width, cells = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("documents"))).first()
+        self._terms = vocabulary.drop("documents").toDF("word", "term_id", "corpus_n")
+        numbered = attach(self._cells, self._terms.drop("corpus_n"), ["word"])
+        self.vectors = count_vectors(numbered, document, self._width, _partitions(cells))
 
     def fit(
-        self, topics: int, seed: int = SEED, iterations: int = ITERATIONS, starts: int = STARTS
+        self, topics: int, seed: int = SEED, iterations: int = ITERATIONS, starts: int = 1
     ) -> DocumentTopics:
-        """Fit topics, going on from the best of some random ``starts``.
+        """Fit topics; every iteration reads every document. A seed repeats a fit on any cluster.
 
-        The same seed repeats a fit on the same data and number of cores.
+        A fit can get stuck with two themes in one topic. With several ``starts``, from consecutive
+        seeds, the one whose topics differ most is kept.
         """
-        cells, document = self._cells, self._document
-        dense = self._fit_dense(topics, seed, iterations, starts) if self._documents else None
-        started = attach(cells, checkpointed(_dense_gamma(dense, self._vectors)), document)
-        dense_beta = _dense_beta(dense, self._dense_ids)
-        terms = _word_probabilities(attach(started, dense_beta, ["word"]), topics)
-        mixtures = _mixtures(attach(started, terms, ["word"]), document, topics)
-        model = TopicModel(topics, terms, dense, self._dense_ids)
-        return DocumentTopics(model, document, cells, mixtures)
-
-    def _fit_dense(self, topics: int, seed: int, iterations: int, starts: int) -> LocalLDAModel:
-        batch = min(1.0, max(MIN_BATCH_DOCUMENTS / self._documents, 1 / iterations))
-        # Every task returns a whole dense matrix, so there should be no more tasks than cores.
-        spark = self._vectors.sparkSession
-        vectors = self._vectors.coalesce(spark.sparkContext.defaultParallelism)
 
         def attempt(start: int) -> LocalLDAModel:
             # The default learning offset, 1024, damps the first steps until a short fit stalls, and
@@ -182,79 +156,47 @@ class TrainingSet:
                 k=topics,
                 seed=seed + start,
                 maxIter=iterations,
-                subsamplingRate=batch,
+                subsamplingRate=1.0,
                 learningOffset=1.0,
                 optimizeDocConcentration=False,
-            ).fit(vectors)
-
-        return max(side_by_side(spark, attempt, range(starts)), key=_separation)
-
-
-def _separation(dense: LocalLDAModel) -> float:
-    """The mutual information of words and topics, which takes no pass over the corpus.
-
-    It is low for a fit that got stuck with two themes in one topic and one theme in two.
-    """
-    joint = dense.topicsMatrix().toArray()
+            ).fit(self.vectors)
+
+        spark = self.vectors.sparkSession
+        fitted, weights = None, np.empty((0, topics))
+        if self._width:
+            _check_room(spark, topics, self._width)
+            attempts = map(attempt, range(starts))
+            fitted = max(attempts, key=_separation) if starts > 1 else next(attempts)
+            weights = fitted.topicsMatrix().toArray()
+        offsets = np.arange(self._width + 1) * topics
+        beta = pa.ListArray.from_arrays(offsets, (weights / weights.sum(axis=0)).ravel())
+        by_id = spark.createDataFrame(pa.table({"term_id": np.arange(self._width), "beta": beta}))
+        model = TopicModel(topics, self._terms.join(by_id, "term_id"), fitted)
+        return DocumentTopics(model, self._document, self._cells, model.mixtures(self.vectors))
+
+
+def _separation(fitted: LocalLDAModel) -> float:
+    """The mutual information of words and topics, which takes no pass over the corpus."""
+    joint = fitted.topicsMatrix().toArray()
     joint = joint / joint.sum()
     return float((joint * np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))).sum())
 
 
-def _vectors(
-    cells: DataFrame, document: Sequence[str], ids: DataFrame, width: int, cell_count: int
-) -> DataFrame:
-    partitions = partitions_for(cells.sparkSession, cell_count)
-    return count_vectors(cells.join(ids, "word"), document, width, partitions)
-
-
-def _dense_gamma(dense: LocalLDAModel | None, vectors: DataFrame) -> DataFrame:
-    """Replace each document's vector by ``gamma``, its mixture according to MLlib."""
-    document = vectors.drop("features").columns
-    if dense is None:
-        return vectors.select(*document, F.lit(None).cast("array<double>").alias("gamma"))
-    gamma = vector_to_array(F.col(dense.getTopicDistributionCol())).alias("gamma")
-    return dense.transform(vectors).select(*document, gamma)
+def _partitions(cells: int) -> int:
+    return max(math.ceil(cells / ROWS_PER_PARTITION), MIN_PARTITIONS)
 
 
-def _dense_beta(dense: LocalLDAModel | None, ids: DataFrame) -> DataFrame:
-    """Each ``word`` that MLlib has seen with ``beta``, its probabilities according to MLlib."""
-    weights = dense.topicsMatrix().toArray() if dense else np.empty((0, 1))
-    beta = pa.array(list(weights / weights.sum(axis=0)), pa.list_(pa.float64()))
-    table = pa.table({"term_id": np.arange(len(weights)), "beta": beta})
-    return ids.sparkSession.createDataFrame(table).join(ids, "term_id").select("word", "beta")
-
-
-def _topic_weights(topics: int) -> list[Column]:
-    """A cell's gamma times beta for each topic. A missing array prefers no topic."""
-    return [
-        F.expr(f"coalesce(gamma[{topic}], 1D) * coalesce(beta[{topic}], 1D)")
-        for topic in range(topics)
-    ]
-
-
-def _expected_counts(cells: DataFrame, keys: Sequence[str], topics: int) -> DataFrame:
-    """Per key, the sum ``n`` of the counts and the array of the parts that the topics explain."""
-    weights = _topic_weights(topics)
-    scaled = cells.withColumn("_scale", F.col("n") / sum(weights))
-    explained = F.array(*[F.sum(F.col("_scale") * weight) for weight in weights])
-    return scaled.groupBy(*keys).agg(F.sum("n").alias("n"), explained.alias("explained"))
-
-
-def _word_probabilities(cells: DataFrame, topics: int) -> DataFrame:
-    words = checkpointed(_expected_counts(cells, ["word"], topics))
-    masses = [F.col("explained")[topic] + WORD_PRIOR for topic in range(topics)]
-    totals = words.agg(*map(F.sum, masses)).first()
-    beta = F.array(*[mass / F.lit(total) for mass, total in zip(masses, totals)])
-    return words.select("word", F.col("n").alias("corpus_n"), beta.alias("beta"))
-
-
-def _mixtures(cells: DataFrame, document: Sequence[str], topics: int) -> DataFrame:
-    gamma = F.transform("explained", lambda part: (part + 1 / topics) / (F.col("n") + 1))
-    documents = _expected_counts(cells, document, topics)
-    return documents.select(*document, F.col("n").alias("words"), gamma.alias("gamma"))
+def _check_room(spark: SparkSession, topics: int, terms: int) -> None:
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    needed, room = 8 * topics * terms, min(heap // MATRIX_COPIES, MAX_MATRIX_BYTES)
+    if needed > room:
+        raise ValueError(
+            f"{topics} topics over {terms:,} words need a matrix of {needed:,} bytes, and there is "
+            f"room for {room:,}: give Spark more memory, fit fewer topics or filter the counts"
+        )
 
 
 def _by_topic(rows: DataFrame, array: str) -> DataFrame:
     kept = [column for column in rows.columns if column != array]
-    long = rows.select(*kept, F.posexplode(array).alias("topic", array))
+    long = rows.select(*kept, F.posexplode_outer(array).alias("topic", array))
     return long.withColumn("topic", F.col("topic") + 1)

@@ -36,6 +36,13 @@ def classify(gamma: DataFrame, document: Sequence[str]) -> DataFrame:
     return top_per_group(gamma, F.col("gamma"), 1, document).drop("rank")
 
 
+def exemplars(gamma: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Each topic's document with the greatest ``gamma``; the least key wins a tie."""
+    best = F.min(F.struct(-F.col("gamma"), *document, "gamma")).alias("best")
+    chosen = gamma.groupBy("topic").agg(best)
+    return chosen.select("topic", *[f"best.{name}" for name in (*document, "gamma")])
+
+
 def consensus_topics(classified: DataFrame, label: str) -> DataFrame:
     """The ``topic`` that each label, as ``consensus``, claims: the one its documents take most.
 

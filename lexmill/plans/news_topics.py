@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach, side_by_side
 from lexmill.operators.lda import SEED, DocumentTopics, TopicModel, TrainingSet
+from lexmill.operators.matrix import rank_terms
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.tokens import count_words
-from lexmill.operators.topics import contrast_topics
-from lexmill.sources.corpus import Corpus
+from lexmill.operators.topics import contrast_topics, exemplars
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import checkpointed, new_folder
 
 ITEM = ("doc_id",)
 HOLD_OUT_EVERY = 5
 
 
-def _fit_archive(spark: SparkSession, folder: str, topics: int, seed: int) -> DocumentTopics:
+def _fit_archive(spark: SparkSession, folder: Folder, topics: int, seed: int) -> DocumentTopics:
     return TrainingSet(Corpus(spark, folder).archive_counts(), ITEM).fit(topics, seed)
 
 
 def news_topic_model(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     topics: int = 2,
     k: int = 10,
@@ -41,7 +42,7 @@ def news_topic_model(
 
 
 def news_document_topics(
-    spark: SparkSession, folder: str, *, topics: int = 2, seed: int = SEED
+    spark: SparkSession, folder: Folder, *, topics: int = 2, seed: int = SEED
 ) -> DataFrame:
     """Give each archived item its mixture of topics."""
     gamma = _fit_archive(spark, folder, topics, seed).gamma()
@@ -50,7 +51,7 @@ def news_document_topics(
 
 def news_topic_contrast(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     k: int = 10,
     min_beta: float = 0.001,
@@ -63,8 +64,27 @@ def news_topic_contrast(
     return contrast_topics(beta, min_beta=min_beta, k=k).withColumnRenamed("word", "term")
 
 
+def news_topic_exemplars(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    topics: int = 2,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit topics, store ``beta`` and ``gamma``, and list the terms of each one's most typical item.
+
+    ``news_matrix_to_table`` lists the terms of any other item by its id.
+    """
+    fit = _fit_archive(spark, folder, topics, seed)
+    gamma = fit.write_tables(output or new_folder(spark, "news-topics")).gamma
+    # There is one exemplar per topic.
+    cells = fit.cells.join(F.broadcast(exemplars(gamma, ITEM)), list(ITEM))
+    return rank_terms(cells, ["topic"]).select("topic", *ITEM, "term", "gamma", "n", "place")
+
+
 def compare_topic_counts(
-    spark: SparkSession, folder: str, *, sizes: Sequence[int] = (2, 4, 8), seed: int = SEED
+    spark: SparkSession, folder: Folder, *, sizes: Sequence[int] = (2, 4, 8), seed: int = SEED
 ) -> DataFrame:
     """Compare models of several sizes by their perplexity on items that no fit has seen.
 
@@ -88,7 +108,7 @@ def compare_topic_counts(
 
 def score_story_topics(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     model: str | None = None,
     topics: int = 2,

@@ -40,6 +40,16 @@ def perplexity_ratio(counts, folder, document):
     return np.exp(-np.average(gain, weights=cells.n))
 
 
+def ratio_from_mixtures(counts, gamma, document):
+    """The same ratio, with each topic's word shares taken from the gamma-weighted counts."""
+    cells = counts.merge(gamma).eval("part = gamma * n")
+    in_topic = cells.groupby(["topic", "word"]).part.transform("sum")
+    cells["weight"] = cells.gamma * in_topic / cells.groupby("topic").part.transform("sum")
+    mixed = cells.groupby([*document, "word", "n"]).weight.sum().reset_index()
+    overall = mixed.groupby("word").n.transform("sum") / mixed.n.sum()
+    return np.exp(-np.average(np.log(mixed.weight / overall), weights=mixed.n))
+
+
 def assignments(counts, folder):
     cells = weighted_cells(counts, folder)
     ranked = cells.sort_values(["weight", "topic"], ascending=[False, True])
@@ -107,6 +117,25 @@ def test_boxplots(run, shelved_gamma):
     assert found == {key: pytest.approx(box_of(values)) for key, values in groups}
 
 
+def test_shelf_order(run, shelved_gamma):
+    groups = shelved_gamma.groupby(["shelf", "topic"]).gamma
+    means = groups.agg(chapters="size", mean_gamma="mean").reset_index()
+    scores = (means.mean_gamma * means.topic).groupby(means.shelf).mean()
+    means["score"] = means.shelf.map(scores)
+    means["place"] = means.shelf.map(scores.round(12).rank(method="first"))
+    assert_rows(run(chapter_topics.shelf_topic_order), means)
+
+
+@pytest.mark.parametrize("study", ["sample_folder"], indirect=True)
+def test_the_topics_of_the_sample_differ(run, study, counts):
+    top_words = run(chapter_topics.chapter_topic_top_words).toPandas()
+    assert top_words.groupby("topic").word.agg(frozenset).nunique() > 1
+    assert run(chapter_topics.word_topic_assignments).select("topic").distinct().count() >= 3
+    means = run(chapter_topics.shelf_topic_order).toPandas().groupby("topic").mean_gamma
+    assert (means.max() - means.min()).max() > 0.3
+    assert ratio_from_mixtures(counts, stored_model(study.output)[1], CHAPTER) < 0.8
+
+
 def test_word_assignments(run, study, counts):
     assert_rows(run(chapter_topics.word_topic_assignments), assignments(counts, study.output))
 
@@ -144,6 +173,11 @@ def test_cleaned_text_leaves_some_spellings_unknown(spark, awkward_folder, tmp_p
     assert_rows(found, expected)
 
 
+def test_cleaned_texts_of_the_sample_yield_several_topics(spark, sample_folder):
+    found = chapter_topics.chapter_topics_from_text(spark, sample_folder)
+    assert found.filter("known").select("topic").distinct().count() >= 3
+
+
 def test_news_topic_model(spark, sample_folder, tmp_path):
     found = news_topics.news_topic_model(spark, sample_folder, output=str(tmp_path))
     beta = stored_model(tmp_path)[0].rename(columns={"word": "term"})
@@ -160,6 +194,25 @@ def test_news_document_topics(spark, awkward_folder):
     np.testing.assert_allclose(items.gamma.sum(), 1)
 
 
+def test_mixtures_explain_their_own_items_better_than_others(spark, sample_folder):
+    gamma = news_topics.news_document_topics(spark, sample_folder).toPandas()
+    counts, ids = archive_counts(sample_folder), gamma.doc_id.unique()
+    swapped = dict(zip(ids, np.random.default_rng(1).permutation(ids)))
+    shuffled = gamma.assign(doc_id=gamma.doc_id.map(swapped))
+    own, others = (ratio_from_mixtures(counts, given, ["doc_id"]) for given in (gamma, shuffled))
+    assert own < 0.9 and own < others
+
+
+def test_news_topic_exemplars(spark, sample_folder, tmp_path):
+    found = news_topics.news_topic_exemplars(spark, sample_folder, output=str(tmp_path))
+    leaders = greatest(stored_model(tmp_path)[1], "topic", "gamma")
+    typical = leaders.sort_values("doc_id").drop_duplicates("topic")
+    assert typical.doc_id.nunique() == 2 and typical.gamma.min() > 0.75
+    cells = typical.merge(archive_counts(sample_folder)).rename(columns={"word": "term"})
+    cells = cells.sort_values(["n", "term"], ascending=[False, True])
+    assert_rows(found, cells.assign(place=cells.groupby("topic").cumcount() + 1))
+
+
 def test_news_topic_contrast(spark, sample_folder, tmp_path):
     found = news_topics.news_topic_contrast(spark, sample_folder, output=str(tmp_path))
     wide = stored_model(tmp_path)[0].pivot(index="word", columns="topic", values="beta")

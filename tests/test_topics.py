@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lexmill.operators import lda, topics
-from tests.support import bag, table
+from tests.support import bag, configured, table
 
 COUNTS = "doc string, word string, n long"
 THEMES = "abcd"
@@ -31,15 +31,12 @@ def leading_topics(documents):
 
 @pytest.fixture(scope="module")
 def fit(spark):
-    """A fit in which only half of the vocabulary has room in the dense model."""
     rows = planted_counts(1, 10) + [("isolated", "unique", 3)]
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(lda, "MAX_DENSE_TERMS", 60)
-        return lda.TrainingSet(table(spark, COUNTS, rows), ["doc"]).fit(4)
+    return lda.TrainingSet(table(spark, COUNTS, rows), ["doc"]).fit(4)
 
 
 def test_every_word_and_document_gets_probabilities(fit):
-    assert fit.model.dense.vocabSize() == 60
+    assert fit.model.fitted.vocabSize() == 122
     beta = fit.model.beta().toPandas().groupby("topic").beta
     assert beta.size().to_dict() == dict.fromkeys([1, 2, 3, 4], 122)
     assert beta.sum().tolist() == pytest.approx([1] * 4)
@@ -65,12 +62,41 @@ def test_a_saved_model_classifies_held_out_documents(spark, fit, tmp_path):
     assert 30 < perplexity < 36 and baseline > 115
 
 
-def test_a_seed_repeats_a_fit(spark):
+def test_themes_that_only_rare_words_carry_are_found_from_every_cell(spark):
+    rng = random.Random(4)
+    common = [f"common{number}" for number in range(20)]
+    rows = [
+        (f"{theme}-{number}", word, 1)
+        for theme in "ab"
+        for number in range(300)
+        for rare in [[f"{theme}{word}" for word in rng.sample(range(400), 60)]]
+        for word in [*common, *rare, f"once-{theme}-{number}"]
+    ]
+    training = lda.TrainingSet(table(spark, COUNTS, rows), ["doc"])
+    assert sum(row.features.numNonzeros() for row in training.vectors.collect()) == len(rows)
+    fit = training.fit(2)
+    assert (fit.model.fitted.vocabSize(), fit.model.fitted.getSubsamplingRate()) == (1420, 1)
+    taken = {(doc[0], topic) for doc, topic in leading_topics(fit).items()}
+    assert len(taken) == len({topic for _, topic in taken}) == 2
+
+
+def test_a_seed_repeats_a_fit_on_any_cluster(spark, monkeypatch):
+    def gamma(rows, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        names = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+        with configured(spark, dict.fromkeys(names, str(cores))):
+            training = lda.TrainingSet(table(spark, COUNTS, rows), ["doc"])
+            assert training.vectors.rdd.getNumPartitions() == lda.MIN_PARTITIONS
+            return training.fit(3, iterations=3).gamma().orderBy("doc", "topic").toPandas().gamma
+
     rows = planted_counts(3, 4)
-    fits = [lda.TrainingSet(table(spark, COUNTS, given), ["doc"]) for given in (rows, rows[::-1])]
-    gammas = [fit.fit(3, starts=1).gamma() for fit in fits]
-    first, second = (gamma.orderBy("doc", "topic").toPandas() for gamma in gammas)
-    np.testing.assert_allclose(first.gamma, second.gamma, atol=1e-9)
+    np.testing.assert_allclose(gamma(rows, 2), gamma(rows[::-1], 19), atol=1e-9)
+
+
+def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(lda, "MAX_MATRIX_BYTES", 1000)
+    with pytest.raises(ValueError, match="4 topics over 121 words"):
+        lda.TrainingSet(table(spark, COUNTS, planted_counts(1, 10)), ["doc"]).fit(4)
 
 
 def test_an_empty_corpus_gives_an_empty_model(spark, tmp_path):
@@ -100,6 +126,11 @@ def test_words_go_to_the_likeliest_topic(spark):
     }
 
 
+def test_the_least_of_equally_typical_documents_is_the_exemplar(spark):
+    gamma = long_table(spark, "doc", "gamma", {"a": [0.5, 0.5], "b": [0.9, 0.1], "c": [0.9, 0.1]})
+    assert set(bag(topics.exemplars(gamma, ["doc"]))) == {(1, "b", 0.9), (2, "a", 0.5)}
+
+
 def test_contrast_skips_rare_and_impossible_words(spark):
     arrays = {"up": [0.1, 0.4], "tie": [0.05, 0.2], "down": [0.4, 0.2]}
     arrays |= {"rare": [1e-9, 1e-3], "absent1": [0.0, 0.2], "absent2": [0.2, 0.0]}
