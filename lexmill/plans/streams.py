@@ -1,7 +1,8 @@
 """Results that are kept current while their input tables grow by new files.
 
 Each job takes in whatever has arrived and returns the stored result. Run again with the same
-``output``, it carries on where it stopped.
+``output``, it carries on where it stopped, and refuses to if its terms, word lists or checkpoint
+are no longer the same.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.plans.phrases import COMMON_ABOVE
-from lexmill.sources.corpus import Corpus
-from lexmill.sources.tables import stream_table
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import new_folder
 from lexmill.streaming.articles import ArticleStore, CompanyWordCounts, DailyPositivity
 from lexmill.streaming.counts import BigramEdges, IdfTable, WeeklyTrends
@@ -20,57 +20,64 @@ WATCHED_TERMS = ("merger", "election", "profit", "loss")
 
 
 def stream_article_store(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: Folder, *, output: str | None = None
 ) -> DataFrame:
     """Keep each feed's current articles, from repeated, revised and late deliveries."""
-    companies = Corpus(spark, folder).table("companies")
+    corpus = Corpus(spark, folder)
+    companies = corpus.table("companies")
     store = ArticleStore(spark, output or new_folder(spark, "articles"), companies)
-    return catch_up(stream_table(spark, folder, "company_articles"), store).select(
+    return catch_up(corpus.stream("company_articles"), store).select(
         "feed_key", "article_id", "company", "fetched_at", "published_at", "heading", "text"
     )
 
 
 def stream_company_word_counts(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: Folder, *, output: str | None = None
 ) -> DataFrame:
     """Keep each company's word counts current as articles and their revisions come in."""
-    companies = Corpus(spark, folder).table("companies")
+    corpus = Corpus(spark, folder)
+    companies = corpus.table("companies")
     counts = CompanyWordCounts(spark, output or new_folder(spark, "company-words"), companies)
-    return catch_up(stream_table(spark, folder, "company_articles"), counts)
+    return catch_up(corpus.stream("company_articles"), counts)
 
 
 def stream_daily_positivity(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: Folder, *, output: str | None = None
 ) -> DataFrame:
     """Keep each company's daily financial positivity current as articles come in."""
     corpus = Corpus(spark, folder)
     output = output or new_folder(spark, "daily-positivity")
     daily = DailyPositivity(spark, output, corpus.table("companies"), corpus.labels("financial"))
-    return catch_up(stream_table(spark, folder, "company_articles"), daily)
+    return catch_up(corpus.stream("company_articles"), daily)
 
 
 def stream_term_trends(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     terms: Sequence[str] = WATCHED_TERMS,
     output: str | None = None,
 ) -> DataFrame:
     """Track the weekly share of some words in the wire stories, with the weeks that lack them."""
+    corpus = Corpus(spark, folder)
     trends = WeeklyTrends(spark, output or new_folder(spark, "weekly-trends"), terms)
-    return catch_up(stream_table(spark, folder, "newswire").select("published_at", "text"), trends)
+    return catch_up(corpus.stream("newswire").select("published_at", "text"), trends)
 
 
-def stream_idf_table(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_idf_table(
+    spark: SparkSession, folder: Folder, *, output: str | None = None
+) -> DataFrame:
     """Keep the wire stories' word counts and idf current, without rereading earlier stories."""
-    table = IdfTable(spark, output or new_folder(spark, "idf"), Corpus(spark, folder).stop_words())
-    return catch_up(stream_table(spark, folder, "newswire").select("story_id", "text"), table)
+    corpus = Corpus(spark, folder)
+    table = IdfTable(spark, output or new_folder(spark, "idf"), corpus.stop_words())
+    return catch_up(corpus.stream("newswire").select("story_id", "text"), table)
 
 
 def stream_bigram_graph(
-    spark: SparkSession, folder: str, *, above: int = COMMON_ABOVE, output: str | None = None
+    spark: SparkSession, folder: Folder, *, above: int = COMMON_ABOVE, output: str | None = None
 ) -> DataFrame:
     """Keep the graph of common bigrams current while book lines come in."""
-    stop_words = Corpus(spark, folder).stop_words()
+    corpus = Corpus(spark, folder)
+    stop_words = corpus.stop_words()
     edges = BigramEdges(spark, output or new_folder(spark, "bigram-edges"), stop_words, above)
-    return catch_up(stream_table(spark, folder, "book_lines").select("text"), edges)
+    return catch_up(corpus.stream("book_lines").select("text"), edges)

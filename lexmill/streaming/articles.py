@@ -4,7 +4,7 @@ There is no watermark: the version fetched last counts, however late it comes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from lexmill.operators.distribution import broadcast_if_small
 from lexmill.operators.reshape import widen
 from lexmill.operators.sentiment import POLARITIES, match_lexicon
 from lexmill.operators.tokens import count_by, tokenize
+from lexmill.sources.binding import bind
+from lexmill.sources.filesystem import Location
 from lexmill.sources.news import ARTICLE_KEY, company_feeds, latest_versions
 from lexmill.sources.tables import SCHEMAS
 from lexmill.sources.workspace import staged_briefly
@@ -29,7 +31,8 @@ class ArticleStore:
 
     ``on_change`` is told each load's name and what the load changes: the versions that become
     current, with ``sign`` 1, and those that they replace, with -1. It is told before the store
-    commits the load, so after a stop it may be told the same again.
+    commits the load, so after a stop it may be told the same again. The folder stays tied to the
+    ``settings`` of whatever is told. The list of companies may change, and applies from then on.
     """
 
     def __init__(
@@ -38,7 +41,9 @@ class ArticleStore:
         folder: str,
         companies: DataFrame,
         on_change: Callable[[str, DataFrame], None] | None = None,
+        settings: Sequence[object] = (),
     ):
+        bind(Location(spark, folder), "settings", *settings)
         self.folder = folder
         self._on_change = on_change
         self._feeds = broadcast_if_small(company_feeds(companies).select("feed_key", "company"))
@@ -93,9 +98,9 @@ class ArticleCounts(ABC):
     SCHEMA: str
     KEYS: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, *lists: DataFrame):
         self.folder = folder
-        self._store = ArticleStore(spark, folder, companies, on_change=self._recount)
+        self._store = ArticleStore(spark, folder, companies, self._recount, [self.SCHEMA, *lists])
         self._counts = MergeTable(spark, f"{folder}/counts", self.SCHEMA, summed_by(*self.KEYS))
 
     @abstractmethod
@@ -138,8 +143,8 @@ class DailyPositivity(ArticleCounts):
     KEYS = ("company", "day")
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, lexicon: DataFrame):
-        super().__init__(spark, folder, companies)
         self._lexicon = lexicon.filter(F.col("sentiment").isin(*POLARITIES))
+        super().__init__(spark, folder, companies, self._lexicon)
 
     def count(self, revisions: DataFrame) -> DataFrame:
         """The change in each company's daily counts; undated versions belong to no day."""

@@ -1,6 +1,7 @@
 """Counts over input that is only ever added to. Each load contributes its own counts.
 
-There is no watermark: a row counts however late it comes.
+There is no watermark: a row counts however late it comes. A folder stays tied to the terms or stop
+words that it began with, as counts under different ones cannot be added up.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from lexmill.operators.frequency import count_chosen_terms
 from lexmill.operators.graphs import bigram_edges
 from lexmill.operators.ngrams import count_ngrams
 from lexmill.operators.tokens import count_by, count_words, tokenize, without_words
+from lexmill.sources.binding import bind
+from lexmill.sources.filesystem import Location
 from lexmill.streaming.merge_table import MergeTable, summed_by
 
 
@@ -26,6 +29,7 @@ class IdfTable:
     SCHEMA = "word string, n bigint, stories bigint"
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame):
+        bind(Location(spark, folder), "settings", self.SCHEMA, stop_words)
         self.folder = folder
         self._stop_words = stop_words
         self._counts = MergeTable(spark, folder, self.SCHEMA, summed_by("word"))
@@ -51,6 +55,7 @@ class WeeklyTrends:
     SCHEMA = "week_start date, term string, n bigint, week_total bigint"
 
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str]):
+        bind(Location(spark, folder), "settings", self.SCHEMA, sorted(set(terms)))
         self.folder = folder
         self._terms = terms
         self._counts = MergeTable(spark, folder, self.SCHEMA, summed_by("week_start", "term"))
@@ -76,6 +81,7 @@ class BigramEdges:
     SCHEMA = "word1 string, word2 string, n bigint"
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, above: int):
+        bind(Location(spark, folder), "settings", self.SCHEMA, stop_words)
         self.folder = folder
         self._stop_words = stop_words
         self._above = above

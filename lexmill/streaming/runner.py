@@ -5,6 +5,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lexmill.sources.binding import bind
+from lexmill.sources.filesystem import Location
+
 
 class MaintainedTable(Protocol):
     """A stored result that takes its input in named loads and ignores a load it already has."""
@@ -22,11 +25,18 @@ def start(stream: DataFrame, table: MaintainedTable, interval: str | None = None
     """Apply each micro-batch as a load: every ``interval``, or else until the input is used up.
 
     The stream's checkpoint lies in the table's folder. After a stop, Spark replays the unfinished
-    batch under its old number, so the table takes every batch exactly once.
+    batch under its old number, so the table takes every batch exactly once. Those numbers mean
+    nothing under another checkpoint, so the table refuses any but the one that it began with.
     """
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        bind(Location(rows.sparkSession, table.folder), "checkpoints", query_id)
+        table.apply(f"batch-{batch}", rows)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch: table.apply(f"batch-{batch}", rows))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{table.folder}/checkpoint")
         .trigger(**trigger)
         .start()
