@@ -1,25 +1,35 @@
-"""Three ways to find the items that share groups, none of which joins a group with itself.
+"""Two ways to find the items that share groups, neither of which joins a group with itself.
 
-``tiled_pairs`` serves results that list every pair and works for groups of any size.
-``count_pairs_locally`` does the same for many small collections without shuffling a single pair.
-``frequent_partners`` serves thresholds: pairs that cannot reach one never become rows.
+``tiled_pairs`` serves results that list every pair. ``frequent_partners`` serves thresholds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, full_width
+from lexmill.functions.arrays import edges_of, portions, ranges
+from lexmill.operators.distribution import attach, full_width, ship_library
 
 TILE_ITEMS = 256
-SHARD_PARTNERS = 4_000_000
+# A task adds up this many meetings at a time, and a shard is a range of this many partner ids.
+COMBINED_MEETINGS = 2_000_000
+SHARD_IDS = 2**16
+
+
+def pair_order(item: str) -> Column:
+    """Of two items, ``tiled_pairs`` puts first the one for which this struct is less."""
+    return F.struct(_hash_of(item).alias("hash"), F.col(item).alias("item"))
+
+
+def _hash_of(item: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(item), 33)
 
 
 def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each two items of a group once, always in the same order, with their further columns.
+    """Each two items of a group once, in their ``pair_order``, with their further columns.
 
     ``members`` has one row per group and ``item``. Its other columns come back twice, suffixed 1
     and 2. A group is cut into tiles of about ``TILE_ITEMS`` items, and each two tiles meet in a
@@ -28,7 +38,7 @@ def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
     carried = [column for column in members.columns if column not in (*group, "item")]
     sizes = members.groupBy(*group).agg(F.ceil(F.count("item") / TILE_ITEMS).alias("_tiles"))
     # Tiles are ranges of the items' hashes, so every group puts any two items in the same order.
-    order = F.shiftrightunsigned(F.xxhash64("item"), 33)
+    order = _hash_of("item")
     tiles = (
         attach(members, sizes.filter(F.col("_tiles") > 1), group)
         .fillna({"_tiles": 1})
@@ -57,68 +67,49 @@ def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def count_pairs_locally(groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per collection, each two items once, with the number ``n`` of its groups that hold both.
-
-    ``groups`` has one row per group, with its distinct strings as ``items``, and ``by`` names its
-    collection. A collection is counted by one task, so the caller must have checked its size.
-    """
-    by = list(by)
-
-    def count(collection: pa.Table) -> pa.Table:
-        lists = collection["items"].combine_chunks()
-        encoded = lists.flatten().dictionary_encode()
-        names, ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        lengths = lists.value_lengths().to_numpy()
-        # The groups lie end to end in ``ids``. A place pairs with the later ones of its group.
-        places = np.arange(len(ids))
-        later = np.repeat(np.cumsum(lengths), lengths) - places - 1
-        partners = np.arange(later.sum()) + np.repeat(places + 1 + later - np.cumsum(later), later)
-        left, right = np.repeat(ids, later), ids[partners]
-        codes = np.minimum(left, right) * len(names) + np.maximum(left, right)
-        pairs, n = np.unique(codes, return_counts=True)
-        first, second = np.divmod(pairs, len(names))
-        keys = {key: pa.repeat(collection[key][0], len(n)) for key in by}
-        return pa.table({**keys, "item1": names.take(first), "item2": names.take(second), "n": n})
-
-    keys = [f"`{name}` {kind}" for name, kind in groups.select(*by).dtypes]
-    schema = ", ".join([*keys, "item1 string", "item2 string", "n bigint"])
-    placed = groups.select(*by, "items").repartition(full_width(groups.sparkSession), *by)
-    return placed.groupBy(*by).applyInArrow(count, schema)
-
-
-def frequent_partners(groups: DataFrame, share: float) -> DataFrame:
+def frequent_partners(groups: DataFrame, share: float, ratio: float) -> DataFrame:
     """The pairs ``id1`` < ``id2`` that share over ``share`` of the groups of ``id1``, with ``n``.
 
     ``groups`` has one row per group, with the ascending ``ids`` of its items and, in step, their
-    ``frequencies``: the numbers of groups that hold them. It is read twice.
+    ``frequencies``: the numbers of groups that hold them. A pair is left out, before any shuffle,
+    if ``id1`` is less than ``ratio`` times as frequent as ``id2``.
 
-    Each item gathers its partners in one sorted array. A partner is there more than m times only
-    if it equals the element m places on, so a scan finds the few that count. An item with too many
-    partners for one array is split into shards, which pass all their counts on to be added up.
+    Tasks add up their own meetings and send them on as stripes: an item with its partners in one
+    shard of ids. A pair's whole count thus arrives in one place, at every size, and the threshold
+    is applied there, straight after the only shuffle.
     """
-    longest = groups.agg(F.max(F.array_size("ids"))).scalar()
-    frequency = F.get("frequencies", F.col("_place"))
-    shards = F.ceil(frequency * longest / SHARD_PARTNERS)
-    stripes = (
-        groups.withColumn("_salt", F.xxhash64(*groups.columns))
-        .select("ids", "frequencies", "_salt", F.posexplode("ids").alias("_place", "id1"))
-        .select(
-            "id1",
-            F.floor(frequency * share).cast("bigint").alias("_too_few"),
-            F.when(shards > 1, F.pmod("_salt", shards)).alias("_shard"),
-            F.slice("ids", F.col("_place") + 2, F.array_size("ids")).alias("_partners"),
-        )
-    )
-    gathered = stripes.groupBy("id1", "_too_few", "_shard").agg(
-        F.sort_array(F.flatten(F.collect_list("_partners"))).alias("_partners")
-    )
+    shard_ids, combined = SHARD_IDS, COMBINED_MEETINGS
+
+    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["ids"].value_lengths().to_numpy()
+            ids, seen, items = np.unique(batch["ids"].flatten(), True, True)
+            frequencies = batch["frequencies"].flatten().to_numpy()[seen]
+            # The groups lie end to end in ``items``. A place meets the later ones of its group.
+            following = np.arange(1, len(items) + 1)
+            later = np.repeat(edges_of(lengths)[1:], lengths) - following
+            for places in portions(later, combined):
+                left = np.repeat(items[places], later[places])
+                right = items[ranges(following[places], later[places])]
+                possible = frequencies[left] >= ratio * frequencies[right]
+                codes, n = np.unique((left * len(ids) + right)[possible], return_counts=True)
+                left, right = np.divmod(codes, len(ids))
+                shards = ids[right] // shard_ids
+                starts = np.flatnonzero(np.diff(left, prepend=-1) | np.diff(shards, prepend=-1))
+                offsets, own = np.append(starts, len(n)), left[starts]
+                lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids[right], n)]
+                columns = [ids[own], frequencies[own], shards[starts], *lists]
+                yield pa.record_batch(columns, ["id1", "frequency", "shard", "id2", "n"])
+
+    ship_library(groups.sparkSession)
+    schema = "id1 bigint, frequency bigint, shard bigint, id2 array<bigint>, n array<bigint>"
     return (
-        gathered.withColumn("_skipped", F.when(F.isnull("_shard"), F.col("_too_few")).otherwise(0))
-        .select("*", F.posexplode("_partners").alias("_place", "id2"))
-        .filter(F.get("_partners", F.col("_place") + F.col("_skipped")) == F.col("id2"))
-        .groupBy("id1", "id2", "_too_few", "_skipped")
-        .agg((F.count("*") + F.col("_skipped")).alias("n"))
-        .filter(F.col("n") > F.col("_too_few"))
+        groups.select("ids", "frequencies")
+        .mapInArrow(stripes, schema)
+        .repartition(full_width(groups.sparkSession), "id1", "shard")
+        .select("id1", "frequency", "shard", "n", F.posexplode("id2").alias("_place", "id2"))
+        .groupBy("id1", "frequency", "shard", "id2")
+        .agg(F.sum(F.get("n", F.col("_place"))).alias("n"))
+        .filter(F.col("n") > F.floor(F.col("frequency") * share))
         .select("id1", "id2", "n")
     )

@@ -11,28 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import comparable, phi
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, full_width
 from lexmill.operators.ordering import number_rows
-from lexmill.operators.pairing import count_pairs_locally, frequent_partners, tiled_pairs
+from lexmill.operators.pairing import frequent_partners, pair_order, tiled_pairs
 from lexmill.operators.reshape import complete
 from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed
 
-LOCAL_PAIRS = 4_000_000
-
 
 def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """For every two words that meet, ``item1`` and ``item2``, the number ``n`` of units they share.
-
-    A work with at most ``LOCAL_PAIRS`` meetings, as a long novel has, is counted within one task.
-    Only the pairs of larger works are shuffled.
-    """
+    """For every two words that meet, ``item1`` and ``item2``, the units ``n`` that they share."""
     units = tokens.groupBy(*by, *unit).agg(F.collect_set("word").alias("items"))
-    loads = units.groupBy(*by).agg(F.sum(F.array_size("items") ** 2 / 2).alias("_load"))
-    sized = attach(units, loads.filter(F.col("_load") > LOCAL_PAIRS), by)
-    small = count_pairs_locally(sized.filter(F.isnull("_load")), by)
-    members = sized.dropna(subset="_load").select(*by, *unit, F.explode("items").alias("item"))
-    return _both_ways(small.unionByName(_count_tiled(members, unit, by)), by, "n")
+    members = units.select(*by, *unit, F.explode("items").alias("item"))
+    return _both_ways(_count_tiled(members, unit, by), by, "n")
 
 
 def partner_count(tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str]) -> DataFrame:
@@ -55,37 +46,43 @@ def pairwise_correlation(
     units = _unit_words(tokens, [*by, *unit])
     common = checkpointed(_common_words(units, by, min_count))
     members = checkpointed(_members(units, common, unit, by))
-    met = _both_ways(_count_tiled(members.drop("units"), unit, by), by, "n")
+    met = _count_tiled(members.drop("units"), unit, by)
     firsts = attach(_as_side(common, 1, by), _count_units(members, unit, by), by)
-    pairs = complete(met, firsts, _as_side(common, 2, by), "n", by)
-    scored = pairs.select(*by, "item1", "item2", _phi(F.zeroifnull("n")).alias("correlation"))
-    return scored.filter(F.col("item1") != F.col("item2"))
+    grid = complete(met, firsts, _as_side(common, 2, by), "n", by)
+    triangle = grid.filter(pair_order("item1") < pair_order("item2"))
+    scored = triangle.withColumn("correlation", _phi(F.zeroifnull("n")))
+    return _both_ways(scored, by, "correlation")
 
 
 def strong_correlations(
-    tokens: DataFrame, unit: Sequence[str], above: float, min_count: int = 20
+    tokens: DataFrame,
+    unit: Sequence[str],
+    above: float,
+    min_count: int = 20,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``pairwise_correlation`` above a threshold of 0 or more, over all units.
+    """The rows of ``pairwise_correlation`` above a threshold of 0 or more.
 
-    Phi never exceeds the share of the rarer word's units that also hold the other word. Each word
-    has few partners with such a share, so the candidates grow only as the vocabulary does.
+    For words in a <= b units that share c, phi exceeds neither c / a nor the root of a / b. Each
+    word has few partners within both bounds, so the candidates grow only as the vocabulary does.
     """
     if above < 0:
         raise ValueError("a negative threshold needs all pairs: use pairwise_correlation")
-    units = _unit_words(tokens, unit)
-    common = number_rows(_common_words(units, (), min_count), ["units", "item"], "id")
-    # Ids are never null; saying so lets Spark sort them as primitive values.
-    held = F.sort_array(F.collect_list(F.struct(F.zeroifnull("id").alias("id"), "units")))
+    units = _unit_words(tokens, [*by, *unit])
+    common = number_rows(_common_words(units, by, min_count), [*by, "units", "item"], "id")
+    held = F.sort_array(F.collect_list(F.struct("id", "units")))
     groups = checkpointed(
-        _members(units, common, unit, ())
-        .groupBy(*unit)
+        _members(units, common, unit, by)
+        .repartition(full_width(tokens.sparkSession), *by, *unit)
+        .groupBy(*by, *unit)
         .agg(held["id"].alias("ids"), held["units"].alias("frequencies"))
     )
-    pairs = attach(frequent_partners(groups, above), groups.agg(F.count("*").alias("all_units")))
-    for side in (1, 2):
-        pairs = attach(pairs, _as_side(common, side), [f"id{side}"])
-    scored = pairs.withColumn("correlation", _phi(F.col("n")))
-    return _both_ways(scored.filter(comparable(F.col("correlation")) > above), (), "correlation")
+    pairs = frequent_partners(groups, above, above**2)
+    pairs = attach(pairs, _as_side(common, 1, by), ["id1"])
+    pairs = attach(pairs, _as_side(common.drop(*by), 2), ["id2"])
+    sized = attach(pairs, groups.groupBy(*by).agg(F.count("*").alias("all_units")), by)
+    scored = sized.withColumn("correlation", _phi(F.col("n")))
+    return _both_ways(scored.filter(comparable(F.col("correlation")) > above), by, "correlation")
 
 
 def partner_correlations(

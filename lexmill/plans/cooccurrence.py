@@ -18,7 +18,7 @@ from lexmill.operators.pairs import (
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.structure import BOOK, in_sections
 from lexmill.operators.tokens import tokenize, without_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import new_folder
 
 SECTION = ("book_id", "section")
@@ -31,12 +31,12 @@ def _section_words(corpus: Corpus) -> DataFrame:
     return without_words(tokenize(in_sections(corpus.table("book_lines"))), corpus.stop_words())
 
 
-def section_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def section_word_pairs(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count, in each book, the sections that every two content words share."""
     return pairwise_count(_section_words(Corpus(spark, folder)), ["section"], BOOK)
 
 
-def cooccurring_words(spark: SparkSession, folder: str, *, word: str = "elizabeth") -> DataFrame:
+def cooccurring_words(spark: SparkSession, folder: Folder, *, word: str = "elizabeth") -> DataFrame:
     """Count the sections that one word shares with each other content word across the library."""
     corpus = Corpus(spark, folder)
     lines = in_sections(corpus.table("book_lines"))
@@ -46,7 +46,7 @@ def cooccurring_words(spark: SparkSession, folder: str, *, word: str = "elizabet
 
 
 def word_correlations(
-    spark: SparkSession, folder: str, *, min_count: int = MIN_OCCURRENCES
+    spark: SparkSession, folder: Folder, *, min_count: int = MIN_OCCURRENCES
 ) -> DataFrame:
     """Measure, in each book, how strongly every two of its common words go together."""
     return pairwise_correlation(_section_words(Corpus(spark, folder)), ["section"], BOOK, min_count)
@@ -54,7 +54,7 @@ def word_correlations(
 
 def word_associates(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     words: Sequence[str] = CHOSEN_WORDS,
     k: int = 6,
@@ -65,9 +65,20 @@ def word_associates(
     return top_per_group(pairs, comparable(F.col("correlation")), k, ["item1"]).drop("rank")
 
 
+def word_correlation_lookup(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    word: str = "elizabeth",
+    min_count: int = MIN_OCCURRENCES,
+) -> DataFrame:
+    """Give one word's correlation with every common word of the library, also those it avoids."""
+    return partner_correlations(_section_words(Corpus(spark, folder)), SECTION, [word], min_count)
+
+
 def book_word_associates(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     words: Sequence[str] = CHOSEN_WORDS,
     k: int = 6,
@@ -81,7 +92,7 @@ def book_word_associates(
 
 def correlation_graph(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     *,
     above: float = 0.15,
     min_count: int = MIN_OCCURRENCES,
@@ -91,3 +102,11 @@ def correlation_graph(
     pairs = strong_correlations(_section_words(Corpus(spark, folder)), SECTION, above, min_count)
     edges = pairs.withColumnsRenamed({"item1": "src", "item2": "dst"})
     return write_graph(edges, output or new_folder(spark, "correlation-graph")).edges
+
+
+def book_strong_correlations(
+    spark: SparkSession, folder: Folder, *, above: float = 0.15, min_count: int = MIN_OCCURRENCES
+) -> DataFrame:
+    """Find, in each book, the common words correlated above a threshold, without listing others."""
+    tokens = _section_words(Corpus(spark, folder))
+    return strong_correlations(tokens, ["section"], above, min_count, BOOK)

@@ -66,3 +66,10 @@ CORRELATION_GRAPH = f"""
 WITH {_correlations("'library'")}
 SELECT item1 AS src, item2 AS dst, correlation FROM correlations WHERE round(correlation, 12) > 0.15
 """
+
+WORD_CORRELATION_LOOKUP = f"""
+WITH {_correlations("'library'", "a.word = 'elizabeth'")}
+SELECT item1, item2, correlation FROM correlations
+"""
+
+BOOK_STRONG_CORRELATIONS = f"FROM ({WORD_CORRELATIONS}) WHERE round(correlation, 12) > 0.15"

@@ -1,7 +1,8 @@
 """Pair counts, correlations and similarities, against dense matrices."""
 
 import random
-from itertools import permutations
+from collections import Counter
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -17,8 +18,8 @@ def limits(request, monkeypatch):
     """Run once as usual, and once with limits so low that most groups have to be split."""
     if request.param == "split groups":
         monkeypatch.setattr(pairing, "TILE_ITEMS", 3)
-        monkeypatch.setattr(pairing, "SHARD_PARTNERS", 300)
-        monkeypatch.setattr(pairs, "LOCAL_PAIRS", 500)
+        monkeypatch.setattr(pairing, "SHARD_IDS", 4)
+        monkeypatch.setattr(pairing, "COMBINED_MEETINGS", 30)
         monkeypatch.setattr(reshape, "PAGE_COLUMNS", 3)
 
 
@@ -104,6 +105,27 @@ def test_pruning_loses_no_strong_correlation(tokens, occurrences, limits, above)
     assert found == pytest.approx(expected)
 
 
+def test_strong_correlations_within_each_work(tokens, occurrences, limits):
+    every_pair = per_book(occurrences, MIN_COUNT, correlation)
+    expected = {pair: r for pair, r in every_pair.items() if r is not None and round(r, 12) > 0.15}
+    found = values(pairs.strong_correlations(tokens, ["section"], 0.15, MIN_COUNT, ["book"]))
+    assert found == pytest.approx(expected)
+
+
+def test_weak_pairs_end_at_the_only_shuffle_even_in_shards(spark, limits):
+    rng = random.Random(5)
+    groups = [[item for item in range(20) if rng.random() < (item + 1) / 25] for _ in range(60)]
+    held = Counter(item for group in groups for item in group)
+    rows = [(group, [held[item] for item in group]) for group in groups]
+    given = table(spark, "ids array<bigint>, frequencies array<bigint>", rows)
+    found = pairing.frequent_partners(given, share=0.6, ratio=0.36)
+    met = Counter(pair for group in groups for pair in combinations(group, 2))
+    often = {(a, b): n for (a, b), n in met.items() if n > 0.6 * held[a]}
+    expected = {(a, b): n for (a, b), n in often.items() if held[a] >= 0.36 * held[b]}
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert values(found) == expected and 0 < len(expected) < len(often) < len(met)
+
+
 def test_a_negative_threshold_is_refused(tokens):
     with pytest.raises(ValueError):
         pairs.strong_correlations(tokens, ["book", "section"], -0.1)
