@@ -86,11 +86,10 @@ def arc_agreement(
     )
 
 
-def listed_share(tokens: DataFrame, word_list: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, its ``words``, how many are ``listed``, each once, and their ``ratio``."""
+def count_listed(tokens: DataFrame, word_list: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, how many of its ``words`` are ``listed``, however often the list has them."""
     groups = flag_words(tokens, word_list, "_is_listed").groupBy(*by)
-    counted = groups.agg(F.count_if("_is_listed").alias("listed"), F.count("*").alias("words"))
-    return counted.withColumn("ratio", F.col("listed") / F.col("words"))
+    return groups.agg(F.count_if("_is_listed").alias("listed"), F.count("*").alias("words"))
 
 
 def count_negated(

@@ -22,6 +22,7 @@ CHUNK_LINES = 80
 
 BOOK = ("book_id",)
 OFFSET = "byte_offset"
+LINE = (*BOOK, OFFSET)
 
 
 def is_heading(heading: str = NUMBERED_HEADING) -> Column:
@@ -66,6 +67,24 @@ def in_sections(
     return sections.filter(F.col("section") > 0)
 
 
+def sum_by_passage(
+    counts: DataFrame,
+    lines: DataFrame,
+    passage: str,
+    keys: Sequence[str] = (),
+    by: Sequence[str] = BOOK,
+    position: str = OFFSET,
+) -> DataFrame:
+    """Add up counts of single lines per ``passage``, a column of ``lines`` such as the chunk.
+
+    ``counts`` has one row per line and any further ``keys``. Counting first and numbering apart
+    keeps the text itself out of every shuffle.
+    """
+    line = [*by, position]
+    sums = [F.sum(name).alias(name) for name in counts.drop(*line, *keys).columns]
+    return counts.join(lines.select(*line, passage), line).groupBy(*by, passage, *keys).agg(*sums)
+
+
 def collapse_text(
     tokens: DataFrame, by: Sequence[str], position: str = OFFSET, place: str = "pos"
 ) -> DataFrame:

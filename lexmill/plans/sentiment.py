@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
 from lexmill.operators.ranking import first_rows, top_per_group
+from lexmill.operators.sentences import score_sentences
 from lexmill.operators.sentiment import (
     NEGATORS,
     POLARITIES,
     arc_agreement,
     contrast_labels,
+    count_listed,
     count_negated,
     label_profile,
-    listed_share,
     match_lexicon,
     negation_adjusted,
     net_sentiment,
@@ -22,79 +23,97 @@ from lexmill.operators.sentiment import (
     sentiment_by_lexicon,
 )
 from lexmill.operators.statistics import boxplot
-from lexmill.operators.structure import BOOK, CHUNK_LINES, NUMBERED_HEADING, in_chapters, in_chunks
+from lexmill.operators.structure import (
+    BOOK,
+    CHUNK_LINES,
+    LINE,
+    NUMBERED_HEADING,
+    in_chapters,
+    in_chunks,
+    sum_by_passage,
+)
 from lexmill.operators.tokens import count_by, flag_words, tokenize
-from lexmill.sources.corpus import CHAPTER, Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import checkpointed
 
-CHUNK = ("book_id", "chunk")
 SCORED_LEXICON = "scored"
 POLAR_LEXICONS = ("binary", "emotion")
 
 
-def emotion_words(spark: SparkSession, folder: str, *, emotion: str = "joy") -> DataFrame:
+def emotion_words(spark: SparkSession, folder: Folder, *, emotion: str = "joy") -> DataFrame:
     """Count the words of one emotion in each book."""
     corpus = Corpus(spark, folder)
     matched = match_lexicon(tokenize(corpus.lines()), corpus.labels("emotion", [emotion]))
     return count_by(matched, ["book_id", "word"])
 
 
-def top_sentiment_words(spark: SparkSession, folder: str, *, k: int = 10) -> DataFrame:
+def top_sentiment_words(spark: SparkSession, folder: Folder, *, k: int = 10) -> DataFrame:
     """Find the words that add most to positive and to negative sentiment across the library."""
     corpus = Corpus(spark, folder)
     matched = match_lexicon(tokenize(corpus.lines()), corpus.labels("binary", POLARITIES))
     return top_per_group(count_by(matched, ["sentiment", "word"]), F.col("n"), k, ["sentiment"])
 
 
-def word_sentiment_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def word_sentiment_matrix(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tabulate each word's positive and negative matches, with zeros filled in."""
     corpus = Corpus(spark, folder)
     return label_profile(tokenize(corpus.lines()), corpus.labels("binary"), ["word"])
 
 
-def comparison_cloud_weights(spark: SparkSession, folder: str, *, k: int = 100) -> DataFrame:
+def comparison_cloud_weights(spark: SparkSession, folder: Folder, *, k: int = 100) -> DataFrame:
     """Pick, place and size the words of a cloud that contrasts positive with negative."""
     return contrast_labels(word_sentiment_matrix(spark, folder), POLARITIES, k)
 
 
-def _chunk_tokens(corpus: Corpus, lines: int) -> DataFrame:
-    return tokenize(in_chunks(corpus.table("book_lines"), lines))
+def _by_chunk(corpus: Corpus, counts: DataFrame, lines: int, *keys: str) -> DataFrame:
+    return sum_by_passage(counts, in_chunks(corpus.table("book_lines"), lines), "chunk", keys)
 
 
-def sentiment_arc(spark: SparkSession, folder: str, *, lines: int = CHUNK_LINES) -> DataFrame:
+def sentiment_arc(spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES) -> DataFrame:
     """Trace each book's mood as positive minus negative words per chunk of lines."""
     corpus = Corpus(spark, folder)
-    return net_sentiment(_chunk_tokens(corpus, lines), corpus.labels("binary"), CHUNK)
+    by_line = net_sentiment(tokenize(corpus.lines()), corpus.labels("binary"), LINE)
+    return _by_chunk(corpus, by_line, lines)
 
 
 def scored_sentiment_arc(
-    spark: SparkSession, folder: str, *, lines: int = CHUNK_LINES
+    spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES
 ) -> DataFrame:
     """Trace each book's mood as the sum of word scores per chunk of lines."""
     corpus = Corpus(spark, folder)
-    return scored_sentiment(_chunk_tokens(corpus, lines), corpus.scores(), CHUNK)
+    by_line = scored_sentiment(tokenize(corpus.lines()), corpus.scores(), LINE)
+    return _by_chunk(corpus, by_line, lines)
 
 
 def negation_adjusted_arc(
-    spark: SparkSession, folder: str, *, lines: int = CHUNK_LINES
+    spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES
 ) -> DataFrame:
     """Trace each book's scored mood with the sign of negated words reversed."""
     corpus = Corpus(spark, folder)
-    return negation_adjusted(in_chunks(corpus.table("book_lines"), lines), corpus.scores(), CHUNK)
+    return _by_chunk(corpus, negation_adjusted(corpus.lines(), corpus.scores(), LINE), lines)
+
 
+def sentence_sentiment(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Cut each book into sentences and score them, to find the passages behind an arc."""
+    corpus = Corpus(spark, folder)
+    return score_sentences(corpus.lines(), corpus.scores())
 
-def compare_lexicons(spark: SparkSession, folder: str, *, lines: int = CHUNK_LINES) -> DataFrame:
+
+def compare_lexicons(spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES) -> DataFrame:
     """Stack each book's arcs under the scored, binary and emotion lexicons."""
     corpus = Corpus(spark, folder)
     lexicons = corpus.scores(SCORED_LEXICON).withColumn("lexicon", F.lit(SCORED_LEXICON))
     for name in POLAR_LEXICONS:
         polar = corpus.labels(name, POLARITIES).withColumn("lexicon", F.lit(name))
         lexicons = lexicons.unionByName(polar, allowMissingColumns=True)
-    arcs = sentiment_by_lexicon(_chunk_tokens(corpus, lines), lexicons, CHUNK)
+    by_line = sentiment_by_lexicon(tokenize(corpus.lines()), lexicons, LINE)
+    arcs = _by_chunk(corpus, by_line, lines, "lexicon")
     return arcs.select("book_id", "lexicon", "chunk", *POLARITIES, "sentiment")
 
 
-def lexicon_agreement(spark: SparkSession, folder: str, *, lines: int = CHUNK_LINES) -> DataFrame:
+def lexicon_agreement(
+    spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES
+) -> DataFrame:
     """Measure, for each book, how well the arcs of every two lexicons agree."""
     arcs = compare_lexicons(spark, folder, lines=lines)
     agreement = arc_agreement(arcs, BOOK, "chunk", [SCORED_LEXICON, *POLAR_LEXICONS])
@@ -102,18 +121,20 @@ def lexicon_agreement(spark: SparkSession, folder: str, *, lines: int = CHUNK_LI
 
 
 def _chapter_negativity(corpus: Corpus) -> DataFrame:
-    tokens = tokenize(in_chapters(corpus.table("book_lines"), NUMBERED_HEADING))
-    shares = listed_share(tokens, corpus.labels("binary", ["negative"]), CHAPTER)
+    by_line = count_listed(tokenize(corpus.lines()), corpus.labels("binary", ["negative"]), LINE)
+    chapters = in_chapters(corpus.table("book_lines"), NUMBERED_HEADING)
+    counted = sum_by_passage(by_line, chapters, "chapter")
+    shares = counted.withColumn("ratio", F.col("listed") / F.col("words"))
     return shares.withColumnRenamed("listed", "negative_words")
 
 
-def most_negative_chapters(spark: SparkSession, folder: str) -> DataFrame:
+def most_negative_chapters(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find the chapter with the highest share of negative words in each book."""
     chapters = _chapter_negativity(Corpus(spark, folder)).filter(F.col("negative_words") > 0)
     return top_per_group(chapters, F.col("ratio"), 1, BOOK).drop("rank")
 
 
-def chapter_negativity_boxplots(spark: SparkSession, folder: str) -> DataFrame:
+def chapter_negativity_boxplots(spark: SparkSession, folder: Folder) -> DataFrame:
     """Summarise, per shelf, how the chapters' shares of negative words are spread."""
     corpus = Corpus(spark, folder)
     shelved = corpus.having(_chapter_negativity(corpus), "shelf")
@@ -121,7 +142,7 @@ def chapter_negativity_boxplots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negated_words(
-    spark: SparkSession, folder: str, *, negators: Sequence[str] = NEGATORS
+    spark: SparkSession, folder: Folder, *, negators: Sequence[str] = NEGATORS
 ) -> DataFrame:
     """Count the scored words that follow a negator and so carry the wrong sign."""
     corpus = Corpus(spark, folder)
@@ -129,7 +150,7 @@ def negated_words(
 
 
 def negation_contributions(
-    spark: SparkSession, folder: str, *, negator: str = "not", k: int = 20
+    spark: SparkSession, folder: Folder, *, negator: str = "not", k: int = 20
 ) -> DataFrame:
     """Find the words after one negator that distort sentiment scores most."""
     negated = negated_words(spark, folder, negators=[negator]).withColumnRenamed("word2", "word")
@@ -138,7 +159,7 @@ def negation_contributions(
     return first_rows(negated.select("word", "score", "n", contribution), order, k)
 
 
-def word_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def word_list_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show how much of the library each stop list and each lexicon covers."""
     corpus = Corpus(spark, folder)
 

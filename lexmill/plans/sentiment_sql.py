@@ -1,6 +1,6 @@
 """The results of the jobs in ``sentiment``, in DuckDB SQL."""
 
-from lexmill.plans.shared_sql import BIGRAMS, BINARY_LEXICON, SCORED_LEXICON, TOKENS
+from lexmill.plans.shared_sql import BIGRAMS, BINARY_LEXICON, SCORED_LEXICON, TOKENS, WORD
 
 _POLAR_COUNTS = """
     count(*) FILTER (entry.sentiment = 'positive') AS positive,
@@ -132,3 +132,30 @@ SELECT kind, list_name, count(word) AS entries, count(n) AS seen,
     occurrences / (SELECT sum(n) FROM counts) AS share
 FROM entries LEFT JOIN counts USING (word) GROUP BY kind, list_name
 """
+
+SENTENCE_SENTIMENT = f"""
+WITH {TOKENS}, {SCORED_LEXICON},
+parts AS (
+    SELECT book_id, linenumber, unnest(found) AS part, generate_subscripts(found, 1) AS place
+    FROM (
+        SELECT *, if(regexp_matches(text, '{WORD}'), lower(text), '!') AS line,
+            regexp_extract_all(line || ' ', '(?s){WORD}|.') AS found
+        FROM lines
+    )
+),
+marked AS (
+    SELECT *, part IN ('!', '?')
+        OR part = '.' AND lag(part, 1, '') OVER reading NOT IN ('mr', 'mrs', 'dr') AS cuts
+    FROM parts WINDOW reading AS (PARTITION BY book_id ORDER BY linenumber, place)
+),
+words AS (
+    SELECT *, count(*) FILTER (cuts) OVER (PARTITION BY book_id ORDER BY linenumber, place) AS run
+    FROM marked QUALIFY regexp_matches(part, '{WORD}')
+)
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY run) AS sentence,
+    min(linenumber) AS first_line, max(linenumber) AS last_line, count(*) AS words,
+    coalesce(sum(score), 0)::BIGINT AS sentiment
+FROM words
+LEFT JOIN (SELECT word, sum(score) AS score FROM scored_lexicon GROUP BY word) ON word = part
+GROUP BY book_id, run
+"""

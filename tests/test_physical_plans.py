@@ -14,6 +14,7 @@ from lexmill.plans import (
     estimates,
     frequency,
     keywords,
+    matrices,
     news,
     phrases,
     sentiment,
@@ -68,6 +69,25 @@ def test_text_is_tokenized_once_and_in_the_jvm(spark, small_folder, job):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sentiment.sentiment_arc,
+        sentiment.scored_sentiment_arc,
+        sentiment.negation_adjusted_arc,
+        sentiment.compare_lexicons,
+        sentiment.most_negative_chapters,
+    ],
+)
+def test_lines_are_numbered_without_shuffling_their_text(spark, small_folder, job, capsys):
+    with pytest.MonkeyPatch.context() as patch:
+        # A large table has splits enough for all cores, and is not spread.
+        patch.setattr("lexmill.sources.corpus.spread", lambda rows, *keys: rows)
+        job(spark, small_folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_a_hot_key_is_split_when_its_total_is_attached(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc")
     counts = spark.range(60_000, numPartitions=8).select(key, F.col("id").alias("n"))
@@ -103,6 +123,10 @@ def test_filters_reach_the_scan(spark, small_folder):
     story = executed_plan(news.newswire_metadata(spark, small_folder, story_id=4))
     assert "EqualTo(story_id,4)" in story
     assert "In(book_id" in executed_plan(books.select_works(spark, small_folder, works=[1, 105]))
+    chosen = keywords.selected_works_tf_idf(spark, small_folder, works=range(1, 500))
+    assert re.search(r"PushedFilters: \[In\(book_id.*text:string", executed_plan(chosen))
+    item = matrices.news_matrix_to_table(spark, small_folder, doc_id=4)
+    assert "EqualTo(doc_id,4)" in item._jdf.queryExecution().executedPlan().toString()
 
 
 def test_only_a_table_with_few_splits_is_spread(spark, tmp_path):
