@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.loess import Curve, loess
 from lexmill.functions.numeric import comparable, pearson, student_p_value
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, ship_library
 from lexmill.operators.ordering import number_rows
 from lexmill.sources.workspace import checkpointed
 
@@ -103,37 +103,26 @@ def boxplot(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def smooth_series(
-    series: DataFrame, x: str, y: str, by: Sequence[str], span: float = 0.75
+    series: DataFrame, x: str, y: str, by: Sequence[str], span: float = 0.75, level: float = 0.95
 ) -> DataFrame:
     """Each series' points with ``fitted``, a LOESS curve of local quadratics with tricube weights.
 
     Each fit uses the nearest ``span`` of the points and is null if fewer than three have weight.
+    ``se`` is its standard error, with ``df`` degrees of freedom, and ``low`` to ``high`` its
+    confidence band at the given ``level``; these need ``MIN_BAND_POINTS`` and a fit at all of them.
+
     A series is an aggregate with one row per period: its length is set by the calendar, not by the
     amount of text, and it is fitted in one task.
     """
 
-    def fit_at(at: float, xs: np.ndarray, ys: np.ndarray) -> float | None:
-        distance = np.abs(xs - at)
-        nearest = min(max(int(span * len(xs)), 1), len(xs))
-        radius = np.partition(distance, nearest - 1)[nearest - 1]
-        near = distance < radius
-        if near.sum() < 3:
-            return None
-        offset = (xs[near] - at) / radius
-        root_weight = (1 - np.abs(offset) ** 3) ** 1.5
-        design = np.vander(offset, 3) * root_weight[:, None]
-        return float(np.linalg.lstsq(design, ys[near] * root_weight, rcond=None)[0][-1])
-
-    @F.pandas_udf("array<double>")
-    def curve(all_xs: pd.Series, all_ys: pd.Series) -> pd.Series:
-        return pd.Series([[fit_at(at, xs, ys) for at in xs] for xs, ys in zip(all_xs, all_ys)])
-
-    points = F.col("_points")
-    fitted = curve(points[x].cast("array<double>"), points[y].cast("array<double>"))
-    return (
-        series.dropna(subset=[x, y])
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(x, y))).alias("_points"))
-        .select(*by, points[x].alias(x), points[y].alias(y), fitted.alias("fitted"))
-        .select(*by, F.inline(F.arrays_zip(x, y, "fitted")))
-    )
+    def smooth(points: pa.Table) -> pa.Table:
+        points = points.sort_by(x)
+        curve = loess(*(points[name].to_numpy().astype(float) for name in (x, y)), span, level)
+        for name, values in curve._asdict().items():
+            points = points.append_column(name, pa.array(values, from_pandas=True))
+        return points
+
+    ship_library(series.sparkSession)
+    points = series.select(*by, x, y).dropna(subset=[x, y])
+    curves = points.withColumns(dict.fromkeys(Curve._fields, F.lit(None).cast("double")))
+    return points.groupBy(*by).applyInArrow(smooth, curves.schema)

@@ -6,19 +6,20 @@ Speeches are cut into terms: their words, and also their punctuation marks and s
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.functions.text import first_integer
 from lexmill.operators.frequency import distinctive_terms, term_trends, tf_idf
 from lexmill.operators.statistics import smooth_series
 from lexmill.operators.tokens import count_words, tokenize, without_words
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.word_lists import word_list
 
 # The terms whose trends are reported by default.
 TREND_TERMS = ("god", "america", "foreign", "union", "constitution", "freedom")
 
 
-def speech_distinctive_terms(spark: SparkSession, folder: str, *, k: int = 10) -> DataFrame:
+def speech_distinctive_terms(spark: SparkSession, folder: Folder, *, k: int = 10) -> DataFrame:
     """Find the terms most specific to each speech, hiding stop words and dashes after scoring."""
     corpus = Corpus(spark, folder)
     counts = count_words(corpus.speeches(), ["speech_name"], punctuation=True)
@@ -28,7 +29,7 @@ def speech_distinctive_terms(spark: SparkSession, folder: str, *, k: int = 10) -
 
 
 def speech_term_trends(
-    spark: SparkSession, folder: str, *, terms: Sequence[str] = TREND_TERMS
+    spark: SparkSession, folder: Folder, *, terms: Sequence[str] = TREND_TERMS
 ) -> DataFrame:
     """Follow the yearly share of some terms, with the years in which a term is absent."""
     year = first_integer("speech_name").alias("speech_year")
@@ -38,9 +39,27 @@ def speech_term_trends(
 
 
 def speech_trend_curves(
-    spark: SparkSession, folder: str, *, terms: Sequence[str] = TREND_TERMS, span: float = 0.75
+    spark: SparkSession, folder: Folder, *, terms: Sequence[str] = TREND_TERMS, span: float = 0.75
 ) -> DataFrame:
     """Smooth each term's yearly share into a LOESS curve."""
     trends = speech_term_trends(spark, folder, terms=terms)
     curves = smooth_series(trends, "speech_year", "share", ["term"], span)
     return curves.select("speech_year", "term", "share", "fitted")
+
+
+def speech_trend_bands(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    terms: Sequence[str] = TREND_TERMS,
+    span: float = 0.75,
+    level: float = 0.95,
+) -> DataFrame:
+    """Give each term's LOESS curve its standard error and confidence band.
+
+    With too few years for a band, the curve is left null as well.
+    """
+    trends = speech_term_trends(spark, folder, terms=terms)
+    curves = smooth_series(trends, "speech_year", "share", ["term"], span, level)
+    fitted = F.when(F.isnotnull("se"), F.col("fitted")).alias("fitted")
+    return curves.select("speech_year", "term", "share", fitted, "se", "df", "low", "high")

@@ -4,10 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lexmill.functions.loess import student_interval
+from lexmill.functions.numeric import student_p_value
 from lexmill.operators import statistics
 from lexmill.plans import frequency, speeches, speeches_sql
 from lexmill.plans.shared_sql import TOKENS
+from tests.awkward import write_tables
 from tests.support import bag, box_of, run_sql, table
 
 
@@ -113,3 +117,33 @@ def test_speech_trend_curves(spark, request, tables):
     curves = speeches.speech_trend_curves(spark, folder).orderBy(order).collect()
     assert [row.share for row in curves] == trends.share.tolist()
     assert [row.fitted for row in curves] == pytest.approx(expected, abs=1e-10)
+
+
+def test_student_intervals_equal_their_tables():
+    tabled = {1: 12.706204736175, 2: 4.302652729749, 10: 2.228138851986, 120: 1.979930405082}
+    for freedom, t in tabled.items():
+        assert student_interval(0.95, freedom) == pytest.approx(t, rel=1e-10)
+
+
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+def test_speech_trend_bands(spark, request, tables):
+    bands = speeches.speech_trend_bands(spark, request.getfixturevalue(tables))
+    t = (F.col("high") - F.col("fitted")) / F.col("se")
+    found = bands.withColumn("tails", student_p_value(t, F.col("df"))).toPandas()
+    np.testing.assert_allclose(found.tails, 0.05)
+    years = np.unique(found.speech_year).astype(float)
+    smoother = np.array([loess(years, unit) for unit in np.eye(len(years))]).T
+    residual = (np.eye(len(years)) - smoother) @ (np.eye(len(years)) - smoother).T
+    np.testing.assert_allclose(found.df, np.trace(residual) ** 2 / np.trace(residual @ residual))
+    for _, series in found.sort_values("speech_year").groupby("term"):
+        fitted = smoother @ series.share
+        variance = ((series.share - fitted) ** 2).sum() / np.trace(residual)
+        np.testing.assert_allclose(series.se, np.sqrt(variance * np.diag(smoother @ smoother.T)))
+        for centre in (series.fitted, (series.low + series.high) / 2):
+            np.testing.assert_allclose(centre, fitted, atol=1e-10)
+
+
+def test_seven_years_are_too_few_for_a_band(spark, tmp_path):
+    rows = [(f"{1900 + year}-A", "union " + "x " * year) for year in range(7)]
+    bands = speeches.speech_trend_bands(spark, write_tables(tmp_path, {"speeches": rows}))
+    assert bag(bands, "fitted", "se", "df", "low", "high") == {(None,) * 5: 7}
