@@ -1,6 +1,6 @@
-"""The core book analyses in one resumable run, from an input folder to an output folder."""
+"""Several book analyses in one run, from an input folder to an output folder."""
 
-import hashlib
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,29 +8,30 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import comparable
 from lexmill.operators.frequency import tf_idf
-from lexmill.operators.structure import BOOK, is_heading
-from lexmill.operators.tokens import flag_words
+from lexmill.operators.structure import BOOK, LINE, in_chunks, is_heading
+from lexmill.operators.tokens import count_by, flag_words, tokenize, without_words
 from lexmill.plans.sentiment import sentiment_arc
-from lexmill.sources.corpus import Corpus
+from lexmill.sources.binding import bind
+from lexmill.sources.books import ID_IN_FILE_NAME, read_book_files, write_book_lines
+from lexmill.sources.corpus import Corpus, Folder, Inputs
 from lexmill.sources.filesystem import Location
-from lexmill.sources.tables import InputError, check_tables, table_path
-from lexmill.sources.workspace import new_folder
+from lexmill.sources.tables import check_tables
+from lexmill.sources.workspace import new_folder, write_table
 
-INPUTS = ("book_lines", "stop_words", "sentiment_lexicon")
-INPUT_MARKER = "_inputs-"
+WORD_LISTS = ("stop_words", "sentiment_lexicon")
+INPUTS = ("book_lines", *WORD_LISTS)
 
 
-def library_report(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def library_report(spark: SparkSession, folder: Folder, *, output: str | None = None) -> DataFrame:
     """Store ``word_counts``, ``tf_idf``, ``sentiment_arc`` and ``books``, one summary row per book.
 
     The inputs are checked before any work. A table appears under its name only when it is
     complete, and a rerun keeps those that are there, so a stopped run can simply be started again.
     Returns the summary.
     """
-    check_tables(spark, folder, INPUTS)
-    target = Location(spark, output or new_folder(spark, "library-report"))
-    _bind_to_inputs(target, folder)
     corpus = Corpus(spark, folder)
+    target = Location(spark, output or new_folder(spark, "library-report"))
+    bind(target, "inputs", corpus.version(INPUTS))
 
     flagged = flag_words(corpus.book_counts(), corpus.stop_words(), "stop_word")
     counts = _publish(flagged, target, "word_counts")
@@ -40,15 +41,35 @@ def library_report(spark: SparkSession, folder: str, *, output: str | None = Non
     return _publish(_summary(corpus.table("book_lines"), counts, scores, arcs), target, "books")
 
 
-def _bind_to_inputs(target: Location, folder: str) -> None:
-    """Refuse to resume a report that was begun on other data, which would mix the two."""
-    versions = [Location(target.spark, table_path(folder, name)).version() for name in INPUTS]
-    marker = INPUT_MARKER + hashlib.sha256("\n".join(versions).encode()).hexdigest()
-    found = [name for name in target.names() if name.startswith(INPUT_MARKER)]
-    if not found:
-        (target / marker).touch()
-    elif found != [marker]:
-        raise InputError(f"{target.path} holds a report on other inputs; choose a new folder")
+def analyse_books(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    files: str,
+    id_pattern: str = ID_IN_FILE_NAME,
+    output: str | None = None,
+) -> DataFrame:
+    """Go from the plain-text books below ``files`` to word counts and sentiment arcs in one run.
+
+    Stores ``book_lines``, which other jobs can read too, and from it ``word_counts`` without stop
+    words and ``sentiment_arc``. Returns each chunk's lines, content words and sentiment.
+    """
+    output = output or new_folder(spark, "book-analysis")
+    inputs = replace(Inputs.of(folder), books=output)
+    check_tables(spark, inputs.folder, WORD_LISTS)
+    write_book_lines(read_book_files(spark, files, id_pattern), output)
+
+    corpus = Corpus(spark, inputs)
+    write_table(corpus.content_counts(corpus.lines(), BOOK), f"{output}/word_counts")
+    arcs = write_table(sentiment_arc(spark, inputs), f"{output}/sentiment_arc")
+    chunks = in_chunks(corpus.table("book_lines"))
+    by_line = count_by(without_words(tokenize(corpus.lines()), corpus.stop_words()), LINE)
+    sizes = (
+        chunks.join(by_line, list(LINE), "left")
+        .groupBy("book_id", "chunk")
+        .agg(F.count("*").alias("lines"), F.sum("n").alias("content_words"))
+    )
+    return sizes.join(arcs, ["book_id", "chunk"], "left").fillna(0)
 
 
 def _publish(rows: DataFrame, target: Location, name: str) -> DataFrame:

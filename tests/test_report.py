@@ -44,6 +44,12 @@ def test_a_job_takes_options_and_writes_its_result(spark, awkward_folder, tmp_pa
     assert pq.read_table(tmp_path / "result")["place"].to_pylist() == [1, 2]
 
 
+def test_a_job_is_limited_to_the_works_on_the_command_line(spark, awkward_folder, tmp_path):
+    options = ["--works", "[6]", "--result", f"{tmp_path}/result"]
+    assert main(["run", "annotate_lines", awkward_folder, *options]) == 0
+    assert pq.read_table(tmp_path / "result")["book_id"].to_pylist() == [6]
+
+
 def test_an_unknown_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "zipf_fit", "input", "--set", "colour=red"])

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lexmill.plans import books, frequency, news
+from lexmill.plans import books, frequency, keywords, news, report, sentiment, streams
 from lexmill.sources import workspace
 from lexmill.sources.books import read_book_files
+from lexmill.sources.corpus import Inputs
 from lexmill.sources.filesystem import Location
-from lexmill.sources.tables import InputError, check_tables
+from lexmill.sources.tables import InputError, check_tables, read_table
 from lexmill.sources.word_lists import standard_stop_words
-from tests.awkward import write_tables
+from tests.awkward import awkward_tables, write_tables
 from tests.support import bag, configured
 
 
@@ -27,12 +28,39 @@ def test_book_files_keep_their_line_order_across_splits(spark, awkward_folder, t
     (files / "shelf 9" / "77 a+b.txt").write_bytes("\ufeff\ufeffone\r\n \r\n\ufefflast".encode())
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        books.load_books(spark, awkward_folder, files=str(files), output=str(tmp_path))
+        stored = books.load_books(spark, awkward_folder, files=str(files), output=str(tmp_path))
 
     expected = [(6, at, text, "Even", "Even, Author") for at, text in enumerate(long_book, start=1)]
     short_book = enumerate(["\ufeffone", " ", "\ufefflast"], start=1)
     expected += [(77, at, text, None, None) for at, text in short_book]
-    assert bag(spark.read.parquet(f"{tmp_path}/lines")) == Counter(expected)
+    assert bag(stored) == Counter(expected)
+    assert all("/book_lines.parquet/" in file for file in stored.inputFiles())
+
+
+def test_loaded_files_feed_the_book_jobs(spark, awkward_folder, tmp_path):
+    files, loaded = tmp_path / "files", str(tmp_path / "loaded")
+    files.mkdir()
+    (files / "8.txt").write_text("The good\n" + "\n" * 78 + "bad, sad day\n")
+    (files / "9.txt").write_text("nothing\n")
+    # The lexicon lists good twice, bad once and sad twice; the and sad are stop words.
+    arcs = {(8, 0, 2, 0, 2), (8, 1, 0, 3, -3)}
+
+    books.load_books(spark, awkward_folder, files=str(files), output=loaded)
+    assert set(bag(sentiment.sentiment_arc(spark, Inputs(awkward_folder, books=loaded)))) == arcs
+
+    chunks = report.analyse_books(spark, awkward_folder, files=str(files), output=str(tmp_path))
+    expected = {(8, 0, 79, 1, 2, 0, 2), (8, 1, 1, 2, 0, 3, -3), (9, 0, 1, 1, 0, 0, 0)}
+    assert set(bag(chunks)) == expected
+    assert set(bag(spark.read.parquet(f"{tmp_path}/sentiment_arc"))) == arcs
+    counts = {(8, "good", 1), (8, "bad", 1), (8, "day", 1), (9, "nothing", 1)}
+    assert set(bag(spark.read.parquet(f"{tmp_path}/word_counts"))) == counts
+
+
+@pytest.mark.parametrize("works", [[2, 6], "shelf = 'Voyages'"])
+def test_chosen_works_are_analysed_as_a_corpus_of_their_own(spark, awkward_folder, tmp_path, works):
+    lines = [row for row in awkward_tables()["book_lines"] if row[0] in (2, 6)]
+    alone = keywords.book_tf_idf(spark, write_tables(tmp_path, {"book_lines": lines}))
+    assert bag(keywords.book_tf_idf(spark, Inputs(awkward_folder, works))) == bag(alone)
 
 
 def test_a_file_without_an_id_is_an_error(spark, tmp_path):
@@ -74,6 +102,35 @@ def test_all_input_problems_are_reported_together(spark, tmp_path):
         assert problem in str(raised.value)
 
 
+@pytest.mark.parametrize("job", [keywords.book_tf_idf, streams.stream_bigram_graph])
+@pytest.mark.parametrize(
+    "column, complaint", [({"body": ["a"]}, "no column text"), ({"text": [1]}, "text is bigint")]
+)
+def test_any_job_refuses_a_missing_or_mistyped_column(spark, tmp_path, job, column, complaint):
+    folder = write_tables(tmp_path, {})
+    lines = pa.table({"book_id": [1], "byte_offset": [0], **column})
+    pq.write_table(lines, tmp_path / "book_lines.parquet")
+    with pytest.raises(InputError, match=complaint):
+        job(spark, folder)
+
+
+def test_a_column_may_lie_in_partition_folders_but_no_file_beside_them(spark, tmp_path):
+    lines = pa.table({"book_id": [1, 2], "byte_offset": [0, 0], "text": ["a", "b"]})
+    pq.write_to_dataset(lines, tmp_path / "book_lines.parquet", ["book_id"])
+    found = read_table(spark, str(tmp_path), "book_lines")
+    assert found.toArrow().sort_by("book_id") == lines
+    pq.write_table(lines, tmp_path / "book_lines.parquet" / "stray.parquet")
+    with pytest.raises(InputError, match="outside its partitions"):
+        read_table(spark, str(tmp_path), "book_lines")
+
+
+def test_a_folder_that_executors_write_elsewhere_is_refused(spark, tmp_path, monkeypatch):
+    workspace.check_shared(spark, f"{tmp_path}/mounted")
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: rows.limit(0))
+    with pytest.raises(RuntimeError, match="do not share"):
+        workspace.check_shared(spark, f"file://{tmp_path}/separate")
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert all(shared in file for file in workspace.staged(spark.range(3), "numbers").inputFiles())
