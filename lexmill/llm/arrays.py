@@ -1,7 +1,6 @@
-"""NumPy helpers for many short sequences that lie end to end in one array."""
+"""Hashing and connecting the elements of NumPy arrays."""
 
 from collections.abc import Iterable
-from itertools import pairwise
 
 import numpy as np
 
@@ -9,28 +8,6 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def edges_of(lengths: np.ndarray) -> np.ndarray:
-    """Where sequences of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def owners_of(lengths: np.ndarray) -> np.ndarray:
-    """For each element of sequences of these lengths, the number of its sequence."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The runs of consecutive integers with these starts and lengths, end to end."""
-    edges = edges_of(lengths)
-    return np.arange(edges[-1]) + np.repeat(starts - edges[:-1], lengths)
-
-
-def portions(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Cut a sequence into runs that, but for their last element, are smaller than ``limit``."""
-    changes = np.flatnonzero(np.diff(edges_of(sizes)[:-1] // limit)) + 1
-    return [slice(low, high) for low, high in pairwise([0, *changes.tolist(), len(sizes)])]
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit affects all others."""
     for _ in range(2):

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.arrays import ranges
+from lexmill.functions.arrays import ranges
 from lexmill.llm.columns import as_text, look_up, with_fields
 from lexmill.llm.tasks import struct_array, text_function
 from lexmill.llm.words import AT_PUNCTUATION, Words

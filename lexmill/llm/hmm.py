@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from lexmill.llm.arrays import edges_of, owners_of, portions, ranges
+from lexmill.functions.arrays import edges_of, owners_of, portions, ranges
 
 # The backward pass holds one probability per state for about this many symbols at a time.
 BLOCK_SYMBOLS = 2**20

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.arrays import edges_of, hash_rows
+from lexmill.functions.arrays import edges_of
+from lexmill.llm.arrays import hash_rows
 from lexmill.llm.columns import as_text, look_up, unused_name
 from lexmill.llm.hmm import HiddenMarkovModel
 from lexmill.llm.tasks import Batches, map_batches, struct_array, text_function, text_portions

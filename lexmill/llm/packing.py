@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.arrays import edges_of
+from lexmill.functions.arrays import edges_of
 from lexmill.llm.columns import as_text, unused_name
 from lexmill.llm.tasks import text_function
 from lexmill.llm.tokenizer import Tokenizer

@@ -7,7 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lexmill.llm.arrays import edges_of, hash_rows, mix, owners_of, portions, ranges
+from lexmill.functions.arrays import edges_of, owners_of, portions, ranges
+from lexmill.llm.arrays import hash_rows, mix
 from lexmill.llm.words import AT_WHITESPACE, Words
 
 SKETCH_TOKENS = 128

@@ -1,22 +1,18 @@
 """Running NumPy and Arrow steps inside Spark tasks, on bounded portions of the data."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from lexmill.llm.arrays import portions
-from lexmill.operators.distribution import full_width
+from lexmill.functions.arrays import portions
+from lexmill.operators.distribution import full_width, ship_library
 
 PORTION_BYTES = 2 * 2**20
-CODE_ARCHIVE = "lexmill-code.zip"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -38,7 +34,7 @@ def text_function(
         runs = portions(pc.binary_length(columns[0]).to_numpy(), limit)
         return pa.concat_arrays([compute(*[column[run] for column in columns]) for run in runs])
 
-    _ship_library(SparkSession.active())
+    ship_library(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(kind))
 
 
@@ -65,7 +61,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Pass each partition through a function on its stream of Arrow batches."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(compute, from_arrow_schema(schema))
 
 
@@ -96,20 +92,3 @@ def map_groups(
 
     placed = rows.repartition(full_width(rows.sparkSession), *keys)
     return map_batches(placed.sortWithinPartitions(*keys, order), regroup, schema)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Have Spark hand this library's code to every executor, including those that join later."""
-    context = spark.sparkContext
-    if any(name.endswith(CODE_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # The library was itself loaded from an archive, which spark-submit distributes.
-        return
-    target = Path(SparkFiles.getRootDirectory(), "lexmill-code", CODE_ARCHIVE)
-    target.parent.mkdir(exist_ok=True)
-    with ZipFile(target, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    context.addPyFile(str(target))

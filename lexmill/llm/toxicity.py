@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.llm import gru
-from lexmill.llm.arrays import edges_of, hash_rows, owners_of, ranges
+from lexmill.functions.arrays import edges_of, owners_of, ranges
+from lexmill.llm.arrays import hash_rows
 from lexmill.llm.columns import as_text, with_fields
 from lexmill.llm.tasks import struct_array, text_function, text_portions
 from lexmill.llm.words import AT_PUNCTUATION, Words

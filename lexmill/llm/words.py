@@ -10,7 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lexmill.llm.arrays import GOLDEN, edges_of, mix, ranges
+from lexmill.functions.arrays import edges_of, ranges
+from lexmill.llm.arrays import GOLDEN, mix
 
 SPACE = ord(" ")
 CHUNK_BYTES = 8

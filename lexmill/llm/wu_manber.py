@@ -4,7 +4,8 @@ Searching", 1994), with integer symbols in place of characters."""
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lexmill.llm.arrays import hash_rows, ranges
+from lexmill.functions.arrays import ranges
+from lexmill.llm.arrays import hash_rows
 
 BLOCK_SYMBOLS = 3
 MAX_TABLE_BITS = 24
