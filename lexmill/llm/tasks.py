@@ -27,12 +27,15 @@ def text_function(
 ) -> Callable[..., Column]:
     """Make a column function of one on Arrow arrays, whose first argument holds non-null texts.
 
-    ``compute`` gets about ``limit`` bytes of text at a time, whatever the session's batch size.
+    ``compute`` gets about ``limit`` bytes of text at a time, whatever the session's batch size, and
+    each of its results is sent on at once.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        runs = portions(pc.binary_length(columns[0]).to_numpy(), limit)
-        return pa.concat_arrays([compute(*[column[run] for column in columns]) for run in runs])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for run in portions(pc.binary_length(columns[0]).to_numpy(), limit):
+                yield compute(*[column[run] for column in columns])
 
     ship_library(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(kind))
