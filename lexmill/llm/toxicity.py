@@ -32,6 +32,7 @@ UNITS = 8
 
 MAX_EXAMPLES = 3000
 MAX_EXAMPLE_BYTES = 6 * 2**20
+EXAMPLE_PORTION = 2**19
 EPOCHS = 3
 STEPS_PER_EPOCH = 50
 # The clean and the toxic windows of a training step.
@@ -97,7 +98,7 @@ class ToxicityModel:
         random = np.random.default_rng(seed)
         model = cls(gru.initial_parameters(VECTORS, DIMENSIONS, UNITS, random))
         texts, toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
-        readings = [_Reading.of(portion) for portion in text_portions(texts)]
+        readings = [_Reading.of(portion) for portion in text_portions(texts, EXAMPLE_PORTION)]
         labels = toxic[np.concatenate([reading.counts > 0 for reading in readings])]
         sides = [np.flatnonzero(labels == side) for side in (False, True)]
         if not all(map(len, sides)):
@@ -203,7 +204,7 @@ def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places, limits = ranges(starts - 1, counts), np.repeat(ends, counts)
     letters = [words.data[np.minimum(places + step, limits)] for step in range(max(GRAM_BYTES))]
     hashes = np.column_stack([hash_rows(letters[:length]) for length in GRAM_BYTES])
-    return (hashes.ravel() % VECTORS).astype(np.intp), edges_of(counts * len(GRAM_BYTES))
+    return (hashes.ravel() % VECTORS).astype(np.int32), edges_of(counts * len(GRAM_BYTES))
 
 
 def _start_from_evidence(
