@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.chat_template import ChatTemplate
@@ -121,15 +121,19 @@ class ChatForest:
             members = stored.select(F.col("key").alias(key), "path_id")
             return cls(trees, write_table(members, f"{output}/members"), tokenizer, template)
 
-    def conversations(self) -> DataFrame:
-        """Read every conversation back from the tokens that its last turn attends to.
+    def paths(self) -> DataFrame:
+        """Read each distinct conversation back from the tokens that its last turn attends to.
 
-        Beside the members' columns come its ``tree_id``, its ``turns``, the ``formatted`` string,
-        the unescaped ``loss_text`` under the mask, its ``n_tokens``, and how many of those are
+        With its ``path_id`` and ``tree_id`` come its ``turns``, the ``formatted`` string, the
+        unescaped ``loss_text`` under the mask, its ``n_tokens``, and how many of those are
         ``shared_tokens`` that other conversations use too.
         """
-        read = partial(_read_trees, self.tokenizer, self.template)
-        return attach(self.members, map_batches(self.trees, read, PATHS), ["path_id"])
+        return map_batches(self.trees, partial(_read_trees, self.tokenizer, self.template), PATHS)
+
+    def conversations(self, *columns: Column | str) -> DataFrame:
+        """Each member with some columns of its path, by default all. They are computed per path."""
+        described = self.paths().select("path_id", *columns) if columns else self.paths()
+        return attach(self.members, described, ["path_id"])
 
 
 class _Tree:

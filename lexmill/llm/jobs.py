@@ -150,8 +150,7 @@ def audit_chat_trees(
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     forest = ChatForest.grow(turns, Tokenizer.load(tokenizer), output=output)
-    return forest.conversations().select(
-        "conv_id",
+    return forest.conversations(
         F.array_size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", written), ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("bigint").alias("loss_chars"),
@@ -160,7 +159,7 @@ def audit_chat_trees(
         "tree_id",
         "n_tokens",
         "shared_tokens",
-    )
+    ).drop("path_id")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
