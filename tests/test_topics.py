@@ -32,7 +32,7 @@ def leading_topics(documents):
 @pytest.fixture(scope="module")
 def fit(spark):
     rows = planted_counts(1, 10) + [("isolated", "unique", 3)]
-    return lda.TrainingSet(table(spark, COUNTS, rows), ["doc"]).fit(4)
+    return lda.TrainingSet(table(spark, COUNTS, rows), ["doc"]).fit(4, starts=3)
 
 
 def test_every_word_and_document_gets_probabilities(fit):
