@@ -67,7 +67,9 @@ def drop_near_duplicates(
     """Exactly one row of each class of ``jaccard_join``, unchanged: one with the least key."""
     classes = _classify(documents, key, text, width, search, BLOCK_SETS)
     firsts = classes.filter(F.col("row") == F.col("first")).select("row")
-    rows = documents.select(_identity(key, text), F.struct("*").alias("document"))
+    # With the very type of the stored key, the join reuses the shuffle that drops repeated rows.
+    identity = _identity(key, text).cast(firsts.schema["row"].dataType).alias("row")
+    rows = documents.select(identity, F.struct("*").alias("document"))
     return rows.dropDuplicates(["row"]).join(firsts, "row", "left_semi").select("document.*")
 
 

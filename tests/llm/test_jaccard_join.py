@@ -12,7 +12,7 @@ from lexmill.llm.jaccard_join import _Comparison, drop_near_duplicates, jaccard_
 from lexmill.llm.shingles import Shingles, overlaps
 from lexmill.sources.workspace import scratch
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, varied
-from tests.support import bag, table
+from tests.support import bag, configured, table
 
 DRIFT = prose(4, 500).split()
 TIGHT = [varied(prose(1, 150), seed, 1) for seed in range(40)]
@@ -96,7 +96,11 @@ def test_one_row_of_each_class_stays_whatever_the_keys(spark):
         (None, prose(9, 50), "no key", 5),
     ]
     given = table(spark, "doc_id bigint, text string, class_id string, row int", rows)
-    assert bag(drop_near_duplicates(given)) == {rows[0]: 1, rows[2]: 1, rows[5]: 1}
+    kept = drop_near_duplicates(given)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # One shuffle of the documents, and one of the keys that stay.
+        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert bag(kept) == {rows[0]: 1, rows[2]: 1, rows[5]: 1}
 
 
 def test_an_empty_table_and_impossible_settings(spark):
