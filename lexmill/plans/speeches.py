@@ -19,12 +19,19 @@ from lexmill.sources.word_lists import word_list
 TREND_TERMS = ("god", "america", "foreign", "union", "constitution", "freedom")
 
 
-def speech_distinctive_terms(spark: SparkSession, folder: Folder, *, k: int = 10) -> DataFrame:
-    """Find the terms most specific to each speech, hiding stop words and dashes after scoring."""
+def speech_distinctive_terms(
+    spark: SparkSession, folder: Folder, *, k: int = 10, speeches: Sequence[str] | None = None
+) -> DataFrame:
+    """Find the terms most specific to each speech, hiding stop words and dashes after scoring.
+
+    ``speeches`` names the ones to report; they are still scored against all speeches.
+    """
     corpus = Corpus(spark, folder)
     counts = count_words(corpus.speeches(), ["speech_name"], punctuation=True)
     hidden = corpus.stop_words().union(word_list(spark, ["-"]))
     shown = without_words(tf_idf(counts, ["speech_name"]), hidden)
+    if speeches is not None:
+        shown = shown.filter(F.col("speech_name").isin(list(speeches)))
     return distinctive_terms(shown, ["speech_name"], k).withColumnRenamed("word", "term")
 
 

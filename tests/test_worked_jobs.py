@@ -2,7 +2,7 @@
 
 import pytest
 
-from lexmill.plans import companies, frequency, sentiment
+from lexmill.plans import companies, frequency, sentiment, speeches
 from tests.awkward import MONDAY, write_tables
 from tests.support import bag
 
@@ -86,6 +86,12 @@ def test_financial_top_words(spark, folder):
     assert set(bag(top, "sentiment", "word", "n")) == expected
 
 
+def test_a_chosen_speech_is_scored_against_all(spark, tmp_path):
+    given = write_tables(tmp_path, {"speeches": [("1900-A", "union peace"), ("1901-B", "union")]})
+    found = speeches.speech_distinctive_terms(spark, given, k=1, speeches=["1900-A"])
+    assert bag(found, "speech_name", "term") == {("1900-A", "peace"): 1}
+
+
 def test_sentences_run_over_line_breaks_and_titles(spark, tmp_path):
     lines = ["Mr. Good paid 3.14, e.g. to", "Dr.", "Bad?! Good", "...", "dr . amr. bad", None, "x"]
     tables = {
