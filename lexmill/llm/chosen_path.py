@@ -85,10 +85,10 @@ class PathSearch:
 def candidate_links(sets: DataFrame, search: PathSearch, store: Store) -> DataFrame:
     """Edges ``src``, ``dst`` that connect the similar sets of a table of ``id`` and ``sketch``.
 
-    A bucket yields at most one edge per member, enough to connect what it found. A large bucket
-    whose members are mostly similar cannot be split by sampling, so it is connected whole and left
-    to the exact comparison, as is one that is still large after the last pass. All runs share the
-    same passes, and no task ever holds a large bucket.
+    A bucket yields at most one edge per member: what it connects becomes a star around the least
+    id, as ``dst``. A large bucket whose members are mostly similar cannot be split by sampling, so
+    it is connected whole and left to the exact comparison, as is one that is still large after the
+    last pass. All runs share the same passes, and no task ever holds a large bucket.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs)))
     sketches = sets.select("id", "sketch")

@@ -94,10 +94,11 @@ def _classify(
         )
         sets = store(folded.withColumn("id", F.monotonically_increasing_id()))
 
-        groups = cluster_members(candidate_links(sets, search, store), store).toDF("id", "group")
+        candidates = store(candidate_links(sets, search, store))
+        groups = cluster_members(candidates, store).toDF("id", "group")
         members = store(sets.drop("digest", "sketch").join(groups, "id"))
         comparison = _Comparison(width, search.threshold, block_sets)
-        tallies = store(comparison.tally(members, texts, store))
+        tallies = store(comparison.tally(members, candidates, texts, store))
 
         edges = tallies.select("id", "partner").toDF("src", "dst").distinct()
         linked = cluster_members(edges, store).toDF("id", "class")
@@ -120,16 +121,20 @@ def _classify(
 class _Comparison:
     """The exact comparison of the sets within each group.
 
-    A group is cut into blocks, and every two blocks meet in a task of their own. The core of a
-    large group, the sets so near to its centre that any two must be similar, is counted instead of
-    compared. A crowd of slight variants of one text therefore costs only linear work.
+    A group is cut into blocks, and each pair of sets belongs to one meeting of two blocks. A set
+    attends only the meetings that hold a candidate of its own, so a long chain of texts, each
+    similar to the next, costs only linear work. So does a crowd of slight variants of one text: the
+    core of a large group, the sets so near to its centre that any two must be similar, is counted
+    instead of compared.
     """
 
     def __init__(self, width: int, threshold: float, block_sets: int):
         self._width, self._block_sets = width, block_sets
         self._threshold = Fraction(threshold).limit_denominator(10**6)
 
-    def tally(self, members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    def tally(
+        self, members: DataFrame, candidates: DataFrame, texts: DataFrame, store: Store
+    ) -> DataFrame:
         """Rows of a set's ``id``, some of its ``links``, and a ``partner`` in its class."""
         wanted = broadcast_if_small(members.select("row", "id", "group"))
         texts = store(texts.join(wanted, "row").drop("row").dropDuplicates(["id"]))
@@ -150,7 +155,7 @@ class _Comparison:
         within_core = placed.filter(core).select(
             "id", F.col("core_copies") - F.col("copies"), "core_anchor"
         )
-        meetings = self._meetings(placed.join(texts.drop("group"), "id"))
+        meetings = _meetings(placed, candidates).join(texts.drop("group"), "id")
         compare = partial(_compare_blocks, self._width, self._threshold)
         compared = map_groups(meetings, ["group", "low", "high"], "id", compare, TALLIES)
         return compared.union(within_core)
@@ -183,19 +188,29 @@ class _Comparison:
         measured = with_fields(around, F.struct(sets("text").alias("own")))
         return measured.filter(2 * used <= (whole - needed) * centre).select("id")
 
-    @staticmethod
-    def _meetings(placed: DataFrame) -> DataFrame:
-        """Each set once for every block that its own must meet. Rim blocks are numbered first."""
-        core, rim_blocks, draw = F.col("core"), F.col("rim_blocks"), F.xxhash64("id")
-        block = F.when(core, rim_blocks + F.pmod(draw, F.col("core_blocks")))
-        others = rim_blocks + F.when(core, 0).otherwise(F.col("core_blocks"))
-        return (
-            placed.filter(others > 0)
-            .withColumn("block", block.otherwise(F.pmod(draw, rim_blocks)))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("group", "low", "high", "block", "id", "copies", "text")
-        )
+
+def _meetings(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set once for every meeting that needs it, of the blocks ``low`` and ``high``.
+
+    Sets that a bucket found similar share a star of candidate edges, so a set meets the blocks in
+    its stars. Rim blocks are numbered first, and two core blocks never meet.
+    """
+    core, rim_blocks, draw = F.col("core"), F.col("rim_blocks"), F.xxhash64("id")
+    in_core = F.when(core, rim_blocks + F.pmod(draw, F.col("core_blocks")))
+    block = in_core.otherwise(F.pmod(draw, rim_blocks))
+    seated = placed.filter(rim_blocks > 0).withColumn("block", block)
+
+    ends = F.explode(F.array("src", "dst")).alias("id")
+    stars = candidates.select(F.col("dst").alias("star"), ends).distinct()
+    guests = seated.filter(rim_blocks + F.col("core_blocks") > 1).join(stars, "id")
+    welcome = F.explode(F.when(core, F.lit([False])).otherwise(F.lit([False, True])))
+    hosts = guests.select("star", F.col("block").alias("other"), welcome.alias("core")).distinct()
+
+    seat = ["group", "block", "id", "copies"]
+    visits = guests.join(hosts, ["star", "core"]).select(*seat, "other")
+    at_home = seated.filter(~core).select(*seat, F.col("block").alias("other"))
+    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return visits.union(at_home).distinct().withColumns(sides).drop("other")
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ from lexmill.llm.arrays import least_connected
 from lexmill.llm.chosen_path import PathSearch, candidate_links
 from lexmill.llm.jaccard_join import _Comparison, drop_near_duplicates, jaccard_join
 from lexmill.llm.shingles import Shingles, overlaps
+from lexmill.llm.tasks import map_groups
 from lexmill.sources.workspace import scratch
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, varied
 from tests.support import bag, configured, table
@@ -77,6 +78,24 @@ def test_slight_variants_form_a_core_that_needs_no_comparisons(spark):
     assert sorted(row.id for row in cores.collect()) == list(range(len(TIGHT)))
 
 
+def test_a_text_in_a_long_chain_meets_only_the_blocks_of_its_neighbours(spark, monkeypatch):
+    # Each text shares 176 of its 196 shingles with the next, and too few with the one after.
+    length, words = 2000, prose(10, 41_000, 10**6).split()
+    texts = [" ".join(words[20 * number : 20 * number + 200]) for number in range(length)]
+    attendances = []
+
+    def counting(meetings, *arguments):
+        attendances.append(meetings.count())
+        return map_groups(meetings, *arguments)
+
+    monkeypatch.setattr("lexmill.llm.jaccard_join.map_groups", counting)
+    rows = in_order(jaccard_join(documents(spark, texts), block_sets=8))
+    assert [row.n_links for row in rows] == [1, *[2] * (length - 2), 1]
+    assert {(row.class_id, row.class_size) for row in rows} == {(0, length)}
+    # A text overlaps nine on either side. Meeting every block would take 250 attendances each.
+    assert attendances[0] <= (9 + 1 + 9) * length
+
+
 def test_overlaps_and_components_equal_plain_python():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(9000, size=size)) for size in (1, 50, 7000, 9000)]
