@@ -13,6 +13,7 @@ from lexmill.sources.filesystem import Location
 Merge = Callable[[DataFrame], DataFrame]
 
 FAN_IN = 4
+NAMED_FILES = 10_000
 
 
 class MergeTable:
@@ -61,17 +62,18 @@ class MergeTable:
         parts = self._live_parts()
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
+    def look_up(self, keys: DataFrame, named_files: int = NAMED_FILES) -> DataFrame:
         """The current rows with the given keys.
 
         The key columns are searched first, so that whole rows are read only from the files that
-        hold a match. Only the names of those files are collected.
+        hold a match. If more than ``named_files`` do, all are read rather than picked by name.
         """
         parts, wanted = self._live_parts(), broadcast_if_small(keys)
         if parts:
             located = self._scan(parts).select(*keys.columns, "_metadata.file_path")
             files = located.join(wanted, keys.columns, "left_semi").select("file_path").distinct()
-            parts = [unquote(file.file_path) for file in files.collect()]
+            names = [unquote(file.file_path) for file in files.take(named_files + 1)]
+            parts = names if len(names) <= named_files else parts
         return self._merge(self._scan(parts).join(wanted, keys.columns, "left_semi"))
 
     def superseded_parts(self) -> list[str]:
