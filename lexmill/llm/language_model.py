@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import edges_of
@@ -21,6 +21,7 @@ from lexmill.llm.arrays import hash_rows
 from lexmill.llm.columns import as_text, look_up, unused_name
 from lexmill.llm.hmm import HiddenMarkovModel
 from lexmill.llm.tasks import Batches, map_batches, struct_array, text_function, text_portions
+from lexmill.llm.weights import read_arrays, write_arrays
 from lexmill.llm.words import AT_WHITESPACE, Words, string_bytes
 from lexmill.operators.distribution import attach
 from lexmill.sources.workspace import staged, staged_briefly
@@ -100,14 +101,29 @@ class LanguageModel:
         texts = documents.select(as_text(text).alias("text"))
         partial = map_batches(texts, _count_tokens, TOKEN_COUNTS)
         counts = staged(partial.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
-        total, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
         alphabet = _build_alphabet(counts, common_words)
 
         chain = HiddenMarkovModel.initial(alphabet.mass, states, seed)
         with staged_briefly(_as_symbols(texts, alphabet), "symbols") as sequences:
             for _ in range(iterations):
                 chain = HiddenMarkovModel.from_counts(expected_counts(sequences, chain))
-        return cls(counts, total, distinct, alphabet, chain)
+        return cls(counts, *_totals(counts), alphabet, chain)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the tables ``counts``, ``alphabet`` and ``chain`` in a folder that has none yet."""
+        spelled = np.frombuffer(" ".join(self.alphabet.tokens.to_pylist()).encode(), np.uint8)
+        self.counts.write.parquet(f"{folder}/counts")
+        write_arrays(spark, vars(self.alphabet) | {"tokens": spelled}, f"{folder}/alphabet")
+        write_arrays(spark, vars(self.chain), f"{folder}/chain")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """A stored model, which scores as the one that was saved."""
+        counts = spark.read.parquet(f"{folder}/counts")
+        arrays = read_arrays(spark, f"{folder}/alphabet")
+        tokens = pa.array(arrays.pop("tokens").tobytes().decode().split(" "), pa.large_string())
+        chain = HiddenMarkovModel(**read_arrays(spark, f"{folder}/chain"))
+        return cls(counts, *_totals(counts), Alphabet(tokens, **arrays), chain)
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace each row's text by ``score``, the exact log10 probability of all its tokens.
@@ -164,6 +180,10 @@ def expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarra
     return counts
 
 
+def _totals(counts: DataFrame) -> tuple[int, int]:
+    return counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = Words.split(texts, AT_WHITESPACE)
     return words.strings(mark_ends=True), words.counts + 1

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import edges_of, owners_of, ranges
@@ -18,6 +18,7 @@ from lexmill.llm import gru
 from lexmill.llm.arrays import hash_rows
 from lexmill.llm.columns import as_text, with_fields
 from lexmill.llm.tasks import struct_array, text_function, text_portions
+from lexmill.llm.weights import read_arrays, write_arrays
 from lexmill.llm.words import AT_PUNCTUATION, Words
 
 THRESHOLD = 0.7
@@ -117,6 +118,15 @@ class ToxicityModel:
                 optimizer.step(gru.gradients(model.parameters, windows, labels[batch])[1])
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the network at a path that is still free."""
+        write_arrays(spark, self.parameters, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A stored network, which scores exactly as the one that was saved."""
+        return cls(read_arrays(spark, path))
+
     def score_texts(self, texts: pa.Array) -> pa.StructArray:
         """The result fields of ``score`` for some non-null texts."""
         reading = _Reading.of(texts)

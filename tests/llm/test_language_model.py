@@ -12,7 +12,7 @@ from lexmill.llm import hmm, language_model
 from lexmill.llm.hmm import HiddenMarkovModel
 from lexmill.llm.language_model import LanguageModel, expected_counts
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
-from tests.support import bag, table
+from tests.support import assert_same_table, bag, table
 
 SEQUENCES = [[0, 2, 1], [3], [1, 1, 0, 3, 2], [2, 0, 1]]
 SYMBOLS, LENGTHS = np.concatenate(SEQUENCES), np.array(list(map(len, SEQUENCES)))
@@ -112,3 +112,11 @@ def test_a_model_of_no_rows_knows_nothing(spark):
     row = model.score(documents(spark, ["two words"])).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -20 < row.score < 0
     assert model.score(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("trained", [True, False])
+def test_a_stored_model_scores_as_before(spark, model, tmp_path, trained):
+    saved = model if trained else LanguageModel.fit(documents(spark, []), iterations=0)
+    saved.save(spark, str(tmp_path))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path)), documents(spark, [*NEW, *ODD_TEXTS])
+    assert_same_table(loaded.score(texts).toArrow(), saved.score(texts).toArrow())

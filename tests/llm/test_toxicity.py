@@ -113,3 +113,10 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     texts = documents(spark, ["some words"])
     model = ToxicityModel.fit(sample_examples(texts, table(spark, LABELS, labels)))
     assert model.score(texts).first().score == 0.5
+
+
+def test_a_stored_network_scores_as_before(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/network")
+    texts = documents(spark, [None, *[example(seed)[0] for seed in range(500, 508)]])
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/network")
+    assert bag(loaded.score(texts)) == bag(model.score(texts))
