@@ -74,16 +74,21 @@ def window_logits(parameters: Parameters, windows: Windows) -> np.ndarray:
 
 
 def gradients(
-    parameters: Parameters, windows: Windows, labels: np.ndarray
+    parameters: Parameters, windows: Windows, labels: np.ndarray, noise: float = 0
 ) -> tuple[float, Parameters]:
-    """The windows' mean cross-entropy against labels of 0 and 1, and its gradient."""
+    """The windows' mean cross-entropy against labels of 0 and 1, and its gradient.
+
+    Each label is taken to be wrong with probability ``noise``. The more firmly the network
+    contradicts such a label, the less it pulls, where otherwise it would pull hardest of all.
+    """
     inputs, places = _inputs(parameters, windows), windows.places
     drives = _drives(parameters, inputs)
     steps = list(_recur(parameters, drives, places))
     states = np.stack([step.state for step in steps])
     logits, weights, values = _pool(parameters, states, places)
 
-    d_logits = ((sigmoid(logits) - labels) / len(labels)).astype(states.dtype)
+    losses, targets = _weigh_labels(logits, labels, noise)
+    d_logits = ((sigmoid(logits) - targets) / len(labels)).astype(states.dtype)
     d_values = weights * d_logits
     d_heads = np.stack([d_values * (values - logits + parameters["bias"]), d_values], axis=-1)
     d_heads = np.stack([d_heads, d_heads[::-1]], axis=1)
@@ -106,7 +111,7 @@ def gradients(
     d_drives = np.reshape(d_drives, (3, 2, len(inputs), units))
     d_words, d_grams = np.hsplit((d_drives @ parameters["input"].mT).sum(axis=(0, 1))[1:], 2)
     d_grams = np.repeat(d_grams, np.diff(windows.gram_edges), axis=0)
-    return float(np.mean(np.logaddexp(0, logits) - labels * logits)), {
+    return float(losses.mean()), {
         "words": _sum_rows(windows.words, d_words, len(parameters["words"])),
         "grams": _sum_rows(windows.grams, d_grams, len(parameters["grams"])),
         "input": inputs.T @ d_drives,
@@ -181,6 +186,16 @@ def _pool(
     return (weights * values).sum(axis=0) + parameters["bias"], weights, values
 
 
+def _weigh_labels(
+    logits: np.ndarray, labels: np.ndarray, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each label's negative log likelihood, and the chance, given it, that the truth is 1."""
+    with np.errstate(divide="ignore"):
+        right, wrong = np.log([1 - noise, noise])
+    if_one, if_zero = logits + np.where(labels, right, wrong), np.where(labels, wrong, right)
+    return np.logaddexp(0, logits) - np.logaddexp(if_one, if_zero), sigmoid(if_one - if_zero)
+
+
 def _sum_rows(targets: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     width = rows.shape[1]
     sums = np.zeros(count * width, rows.dtype)

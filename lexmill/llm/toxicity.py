@@ -39,6 +39,7 @@ STEPS_PER_EPOCH = 50
 # The clean and the toxic windows of a training step.
 BATCH_WINDOWS = (72, 24)
 LEARNING_RATE = 0.15
+LABEL_NOISE = 0.1
 
 # A word starts out neutral unless toxic texts use it this many times as often as clean ones, even
 # after both counts are moved towards each other by this many standard deviations.
@@ -89,13 +90,24 @@ class ToxicityModel:
     parameters: gru.Parameters
 
     @classmethod
-    def fit(cls, examples: pa.Table, epochs: int = EPOCHS, seed: int = 0) -> "ToxicityModel":
+    def fit(
+        cls,
+        examples: pa.Table,
+        epochs: int = EPOCHS,
+        seed: int = 0,
+        label_noise: float = LABEL_NOISE,
+    ) -> "ToxicityModel":
         """Train on the ``text`` and ``toxic`` of ``sample_examples``.
 
         A label does not say where in its text the abuse is. Each epoch therefore finds the worst
         window of every example, and backpropagates the label through that one. Texts without words
         teach nothing. Unless both labels occur, the network stays untrained and scores 0.5.
+
+        Annotators err, and so does the choice of a window. ``label_noise`` is the share of wrong
+        labels to expect, so that the network need not blame harmless words to explain them.
         """
+        if not 0 <= label_noise < 0.5:
+            raise ValueError("expected 0 <= label_noise < 0.5")
         random = np.random.default_rng(seed)
         model = cls(gru.initial_parameters(VECTORS, DIMENSIONS, UNITS, random))
         texts, toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
@@ -115,7 +127,8 @@ class ToxicityModel:
             for _ in range(STEPS_PER_EPOCH):
                 batch = np.concatenate(list(map(random.choice, sides, BATCH_WINDOWS)))
                 windows = _Reading.of(worst.take(batch)).windows
-                optimizer.step(gru.gradients(model.parameters, windows, labels[batch])[1])
+                _, gradient = gru.gradients(model.parameters, windows, labels[batch], label_noise)
+                optimizer.step(gradient)
         return model
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -62,17 +62,37 @@ def test_the_forward_pass_equals_the_textbook_equations(parameters):
     np.testing.assert_allclose(gru.window_logits(parameters, WINDOWS), expected)
 
 
-def test_gradients_equal_finite_differences(parameters):
-    labels = np.array([1, 0, 1])
-    loss, gradient = gru.gradients(parameters, WINDOWS, labels)
+@pytest.mark.parametrize("noise", [0, 0.1])
+def test_gradients_equal_finite_differences(parameters, noise):
+    examples = WINDOWS, np.array([1, 0, 1]), noise
+    loss, gradient = gru.gradients(parameters, *examples)
     for name, values in parameters.items():
         for place in np.ndindex(values.shape):
             moved = values.copy()
             moved[place] += 1e-7
-            slope = (gru.gradients({**parameters, name: moved}, WINDOWS, labels)[0] - loss) / 1e-7
+            slope = (gru.gradients({**parameters, name: moved}, *examples)[0] - loss) / 1e-7
             assert gradient[name][place] == pytest.approx(slope, abs=1e-5), (name, place)
 
 
+@pytest.mark.parametrize("noise", [0, 0.1])
+def test_the_loss_is_that_of_labels_flipped_at_random(parameters, noise):
+    labels, truly = np.array([1, 0, 1]), gru.sigmoid(gru.window_logits(parameters, WINDOWS))
+    marked = truly * (1 - noise) + (1 - truly) * noise
+    expected = -np.log(np.where(labels, marked, 1 - marked)).mean()
+    assert gru.gradients(parameters, WINDOWS, labels, noise)[0] == pytest.approx(expected)
+
+
+def test_wrong_labels_do_not_turn_harmless_words_toxic():
+    texts, toxic = zip(*map(example, range(400)))
+    labels = [label != (number % 19 == 0) for number, label in enumerate(toxic)]
+    examples = pa.table({"text": texts, "toxic": labels})
+    unseen, truth = zip(*map(example, range(1000, 1400)))
+    scores = ToxicityModel.fit(examples).score_texts(pa.array(unseen)).field("score").to_numpy()
+    assert np.mean((scores >= 0.7) == truth) >= 0.98
+    with pytest.raises(ValueError):
+        ToxicityModel.fit(examples, label_noise=0.5)
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     texts, toxic = zip(*map(example, range(1000, 1300)))
     rows = in_order(model.score(documents(spark, texts)))
