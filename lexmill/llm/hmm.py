@@ -7,6 +7,7 @@ sequences take each step together, so that a step is a few matrix operations.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,17 @@ FIRST_PERSISTENCE = 0.95
 PSEUDO_COUNT = 0.5
 
 
+class _Block(NamedTuple):
+    """Some sequences' ``symbols`` step by step, their ``owners``, and the ``edges`` of the steps.
+
+    Longer sequences come first, so those that go on are always a prefix of the step before.
+    """
+
+    symbols: np.ndarray
+    owners: np.ndarray
+    edges: list[int]
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """P(first state), P(next state | state) by row, and P(symbol | state) by column."""
@@ -51,52 +63,54 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each sequence's log10 probability, summed over all paths through the states."""
         totals = np.zeros(len(lengths))
-        for owners, steps in _in_step(symbols, lengths):
-            scales = np.concatenate([scale for _, scale in self._forward(steps)])
-            totals += np.bincount(owners, np.log10(scales), len(lengths))
+        for block in _in_step(symbols, lengths):
+            scales = np.empty(len(block.symbols))
+            for step, _, scale in self._forward(block):
+                scales[step] = scale
+            totals += np.bincount(block.owners, np.log10(scales, out=scales), len(lengths))
         return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expected numbers of starts, moves and emissions, laid out as ``no_counts``."""
+        return sum(map(self._block_counts, _in_step(symbols, lengths)), self.no_counts())
+
+    def _block_counts(self, block: _Block) -> np.ndarray:
         counts, states = self.no_counts(), len(self.start)
         starts, moves, emitted = np.split(counts, [1, 1 + states])
-        backwards = np.ascontiguousarray(self.transition.T)
-        for _, steps in _in_step(symbols, lengths):
-            beliefs, scales = zip(*self._forward(steps))
-            ahead = np.empty((0, states))
-            # Going back turns each forward belief, in place, into the posterior of the states.
-            for step, belief, scale in zip(steps[::-1], beliefs[::-1], scales[::-1]):
-                continuing = belief[: len(ahead)]
-                moves += np.dot(continuing.T, ahead)
-                future = np.dot(ahead, backwards)
-                continuing *= future
-                ahead = self.emission.take(step, axis=0)
-                ahead /= scale[:, None]
-                ahead[: len(future)] *= future
-            starts += beliefs[0].sum(axis=0)
-            seen, posterior = np.concatenate(steps).astype(np.intp), np.concatenate(beliefs)
-            for state in range(states):
-                emitted[:, state] += np.bincount(seen, posterior[:, state], len(emitted))
+        beliefs, scales = np.empty((len(block.symbols), states)), np.empty(len(block.symbols))
+        for step, belief, scale in self._forward(block):
+            beliefs[step], scales[step] = belief, scale
+
+        # Going back turns each forward belief, in place, into the posterior of the states.
+        ahead, backwards = np.empty((0, states)), np.ascontiguousarray(self.transition.T)
+        for high, low in pairwise(reversed(block.edges)):
+            continuing = beliefs[low : low + len(ahead)]
+            moves += np.dot(continuing.T, ahead)
+            future = np.dot(ahead, backwards)
+            continuing *= future
+            ahead = self.emission.take(block.symbols[low:high], axis=0)
+            ahead /= scales[low:high, None]
+            ahead[: len(future)] *= future
+        starts += beliefs[: block.edges[1]].sum(axis=0)
         moves *= self.transition
+        for state in range(states):
+            emitted[:, state] = np.bincount(block.symbols, beliefs[:, state], len(emitted))
         return counts
 
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step, P(state | symbols so far) and P(symbol | symbols before) per sequence."""
+    def _forward(self, block: _Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each step's places, with P(state | symbols so far) and P(symbol | symbols before)."""
         predicted, ones = self.start[None, :], np.ones_like(self.start)
-        for step in steps:
-            belief = self.emission.take(step, axis=0)
-            belief *= predicted[: len(step)]
+        for low, high in pairwise(block.edges):
+            belief = self.emission.take(block.symbols[low:high], axis=0)
+            belief *= predicted[: high - low]
             scale = np.dot(belief, ones)
             belief /= scale[:, None]
             predicted = np.dot(belief, self.transition)
-            yield belief, scale
-
+            yield slice(low, high), belief, scale
 
-def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, list]]:
-    """Blocks of similarly long sequences: each step's symbols, and the sequence of each of those.
 
-    Longer sequences come first, so those that go on are always a prefix of the step before.
-    """
+def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Block]:
+    """Gather the sequences into blocks of similarly long ones."""
     if not len(lengths):
         return
     starts, longest_first = edges_of(lengths), np.argsort(-lengths, kind="stable")
@@ -105,4 +119,4 @@ def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndar
         running = len(chosen) - np.cumsum(np.bincount(lengths[chosen]))[:-1]
         owners = chosen[ranges(0, running)]
         by_step = symbols[starts[owners] + owners_of(running)]
-        yield owners, [by_step[low:high] for low, high in pairwise(edges_of(running).tolist())]
+        yield _Block(by_step, owners, edges_of(running).tolist())
