@@ -1,6 +1,6 @@
 """Row numbers and running totals in groups of any size.
 
-A plain window sends a whole group through one task. Both operators here cut each group into
+A plain window sends a whole group through one task. The operators here cut each group into
 pieces, count within the pieces, and then add what the earlier pieces of the group hold.
 """
 
@@ -43,6 +43,34 @@ def running_totals(
     return summed.withColumns({name: F.col(name) + own[name] for name in own}).drop(*own.values())
 
 
+def count_as_of(
+    rows: DataFrame,
+    places: DataFrame,
+    counted: Column,
+    by: Sequence[str],
+    position: str,
+    name: str,
+) -> DataFrame:
+    """Add to each row how many of its group's ``places``, up to its own, are ``counted``.
+
+    ``places`` has one row per group and position, and any number of ``rows`` may lie at each. The
+    rows are computed once and shuffled once, into the same blocks as the counted places.
+    """
+    marks = places.select(*by, position, F.when(counted, 1).otherwise(0).alias("_mark"))
+    carried = _carries(marks, by, position, {name: F.col("_mark")}, block_levels(places))
+    # This frame holds all rows of a position, so a row counts the mark at its own place.
+    within_block = F.count("_mark").over(Window.partitionBy("_block").orderBy(position))
+    return (
+        rows.unionByName(marks.filter(F.col("_mark") > 0), allowMissingColumns=True)
+        .withColumn("_block", F.struct(*by, block_of(position).alias("_index")))
+        .withColumn(name, within_block)
+        .filter(F.isnull("_mark"))
+        .join(carried, "_block", "left")
+        .withColumn(name, F.col(name) + F.zeroifnull(f"_carry_{name}"))
+        .drop("_block", "_mark", f"_carry_{name}")
+    )
+
+
 def _totals_before(
     rows: DataFrame, by: Sequence[str], position: str, amounts: Mapping[str, Column], levels: int
 ) -> DataFrame:
@@ -57,19 +85,26 @@ def _totals_before(
     if levels == 0:
         return rows.withColumns(before(*by))
 
+    return (
+        rows.withColumn("_block", F.struct(*by, block_of(position).alias("_index")))
+        .withColumns(before("_block"))
+        .join(_carries(rows, by, position, amounts, levels), "_block", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_carry_{name}") for name in amounts})
+        .drop("_block", *[f"_carry_{name}" for name in amounts])
+    )
+
+
+def _carries(
+    rows: DataFrame, by: Sequence[str], position: str, amounts: Mapping[str, Column], levels: int
+) -> DataFrame:
+    """For each ``_block``, the amounts that the earlier blocks of its group hold."""
     block = block_of(position).alias("_index")
     sums = [F.sum(amount).alias(f"_sum_{name}") for name, amount in amounts.items()]
     carries = {f"_carry_{name}": F.col(f"_sum_{name}") for name in amounts}
     blocks = _totals_before(rows.groupBy(*by, block).agg(*sums), by, "_index", carries, levels - 1)
-    # Most groups fit into one block and carry nothing, so this side of the join stays small.
+    # Most groups fit into one block and carry nothing, so this side of a join stays small.
     carried = blocks.filter(F.exists(F.array(*carries), lambda carry: carry != 0))
-    return (
-        rows.withColumn("_block", F.struct(*by, block))
-        .withColumns(before("_block"))
-        .join(carried.select(F.struct(*by, "_index").alias("_block"), *carries), "_block", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_carry_{name}") for name in amounts})
-        .drop("_block", *carries)
-    )
+    return carried.select(F.struct(*by, "_index").alias("_block"), *carries)
 
 
 def number_rows(

@@ -100,22 +100,27 @@ def count_negated(
     return count_by(match_lexicon(negated, lexicon, "word2"), ["word1", "word2", "score"])
 
 
-def negation_adjusted(
+def negated_matches(
     rows: DataFrame, lexicon: DataFrame, by: Sequence[str], negators: Sequence[str] = NEGATORS
 ) -> DataFrame:
-    """Per group, the scored ``sentiment`` of its texts before and after reversing negated words.
-
-    ``negated`` counts the matches that follow a negator, and ``adjusted`` is the corrected sum.
-    """
+    """Each ``score`` that a text's words match, and whether a negator before it ``negated`` it."""
     texts = rows.select(*by, words("text").alias("word"))
     previous = F.array_prepend("word", "").alias("_previous")
     tokens = texts.select(*by, F.inline(F.arrays_zip("word", previous)))
-    negated = F.col("_previous").isin(*negators)
-    groups = match_lexicon(tokens, lexicon).groupBy(*by)
-    return groups.agg(
-        F.sum("score").alias("sentiment"),
+    negated = F.col("_previous").isin(*negators).alias("negated")
+    return match_lexicon(tokens, lexicon).select(*by, "score", negated)
+
+
+def negation_adjusted(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``negated_matches``, the ``sentiment`` before and after reversing negated words.
+
+    ``negated`` counts the matches that follow a negator, and ``adjusted`` is the corrected sum.
+    """
+    negated, score = F.col("negated"), F.col("score")
+    return matches.groupBy(*by).agg(
+        F.sum(score).alias("sentiment"),
         F.count_if(negated).alias("negated"),
-        F.sum(F.when(negated, -F.col("score")).otherwise(F.col("score"))).alias("adjusted"),
+        F.sum(F.when(negated, -score).otherwise(score)).alias("adjusted"),
     )
 
 

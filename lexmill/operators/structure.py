@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import bucket
 from lexmill.functions.text import matches
-from lexmill.operators.ordering import block_of, running_totals
+from lexmill.operators.ordering import block_of, count_as_of, running_totals
 
 # Chapter headings, matched in any case: the word followed by a numeral, or by anything.
 NUMBERED_HEADING = r"^chapter [\p{Nd}ivxlc]"
@@ -67,22 +67,31 @@ def in_sections(
     return sections.filter(F.col("section") > 0)
 
 
-def sum_by_passage(
-    counts: DataFrame,
+def locate_in_chunks(
+    rows: DataFrame,
     lines: DataFrame,
-    passage: str,
-    keys: Sequence[str] = (),
+    size: int = CHUNK_LINES,
     by: Sequence[str] = BOOK,
     position: str = OFFSET,
 ) -> DataFrame:
-    """Add up counts of single lines per ``passage``, a column of ``lines`` such as the chunk.
+    """Add the ``chunk`` of ``in_chunks`` to rows taken from the lines, such as some of their words.
 
-    ``counts`` has one row per line and any further ``keys``. Counting first and numbering apart
-    keeps the text itself out of every shuffle.
+    Taking what is needed first, and locating only that, keeps the text out of every shuffle.
     """
-    line = [*by, position]
-    sums = [F.sum(name).alias(name) for name in counts.drop(*line, *keys).columns]
-    return counts.join(lines.select(*line, passage), line).groupBy(*by, passage, *keys).agg(*sums)
+    numbered = count_as_of(rows, lines, F.lit(True), by, position, "chunk")
+    return numbered.withColumn("chunk", bucket(F.col("chunk"), size))
+
+
+def locate_in_chapters(
+    rows: DataFrame,
+    lines: DataFrame,
+    heading: str = ANY_HEADING,
+    by: Sequence[str] = BOOK,
+    position: str = OFFSET,
+) -> DataFrame:
+    """Add the ``chapter`` to rows taken from the lines, and drop those of the front matter."""
+    numbered = count_as_of(rows, lines, is_heading(heading), by, position, "chapter")
+    return numbered.filter(F.col("chapter") > 0)
 
 
 def collapse_text(

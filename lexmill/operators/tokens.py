@@ -47,6 +47,11 @@ def without_words(
     return rows
 
 
+def only_words(rows: DataFrame, word_list: DataFrame) -> DataFrame:
+    """Keep the rows whose ``word`` is in the list. Repeated entries repeat no row."""
+    return rows.join(broadcast_if_small(word_list.select("word")), "word", "left_semi")
+
+
 def flag_words(rows: DataFrame, word_list: DataFrame, name: str, column: str = "word") -> DataFrame:
     """Add whether a column equals a ``word`` of the list. Repeated entries repeat no row."""
     listed = broadcast_if_small(word_list.select(F.col("word").alias("_listed")).distinct())

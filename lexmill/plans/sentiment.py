@@ -17,6 +17,7 @@ from lexmill.operators.sentiment import (
     count_negated,
     label_profile,
     match_lexicon,
+    negated_matches,
     negation_adjusted,
     net_sentiment,
     scored_sentiment,
@@ -28,16 +29,16 @@ from lexmill.operators.structure import (
     CHUNK_LINES,
     LINE,
     NUMBERED_HEADING,
-    in_chapters,
-    in_chunks,
-    sum_by_passage,
+    locate_in_chapters,
+    locate_in_chunks,
 )
-from lexmill.operators.tokens import count_by, flag_words, tokenize
-from lexmill.sources.corpus import Corpus, Folder
+from lexmill.operators.tokens import count_by, flag_words, only_words, tokenize
+from lexmill.sources.corpus import CHAPTER, Corpus, Folder
 from lexmill.sources.workspace import checkpointed
 
 SCORED_LEXICON = "scored"
 POLAR_LEXICONS = ("binary", "emotion")
+CHUNK = (*BOOK, "chunk")
 
 
 def emotion_words(spark: SparkSession, folder: Folder, *, emotion: str = "joy") -> DataFrame:
@@ -65,15 +66,16 @@ def comparison_cloud_weights(spark: SparkSession, folder: Folder, *, k: int = 10
     return contrast_labels(word_sentiment_matrix(spark, folder), POLARITIES, k)
 
 
-def _by_chunk(corpus: Corpus, counts: DataFrame, lines: int, *keys: str) -> DataFrame:
-    return sum_by_passage(counts, in_chunks(corpus.table("book_lines"), lines), "chunk", keys)
+def _chunk_tokens(corpus: Corpus, lexicon: DataFrame, lines: int) -> DataFrame:
+    listed = only_words(tokenize(corpus.lines()), lexicon)
+    return locate_in_chunks(listed, corpus.table("book_lines"), lines)
 
 
 def sentiment_arc(spark: SparkSession, folder: Folder, *, lines: int = CHUNK_LINES) -> DataFrame:
     """Trace each book's mood as positive minus negative words per chunk of lines."""
     corpus = Corpus(spark, folder)
-    by_line = net_sentiment(tokenize(corpus.lines()), corpus.labels("binary"), LINE)
-    return _by_chunk(corpus, by_line, lines)
+    lexicon = corpus.labels("binary")
+    return net_sentiment(_chunk_tokens(corpus, lexicon, lines), lexicon, CHUNK)
 
 
 def scored_sentiment_arc(
@@ -81,8 +83,8 @@ def scored_sentiment_arc(
 ) -> DataFrame:
     """Trace each book's mood as the sum of word scores per chunk of lines."""
     corpus = Corpus(spark, folder)
-    by_line = scored_sentiment(tokenize(corpus.lines()), corpus.scores(), LINE)
-    return _by_chunk(corpus, by_line, lines)
+    lexicon = corpus.scores()
+    return scored_sentiment(_chunk_tokens(corpus, lexicon, lines), lexicon, CHUNK)
 
 
 def negation_adjusted_arc(
@@ -90,7 +92,8 @@ def negation_adjusted_arc(
 ) -> DataFrame:
     """Trace each book's scored mood with the sign of negated words reversed."""
     corpus = Corpus(spark, folder)
-    return _by_chunk(corpus, negation_adjusted(corpus.lines(), corpus.scores(), LINE), lines)
+    matches = negated_matches(corpus.lines(), corpus.scores(), LINE)
+    return negation_adjusted(locate_in_chunks(matches, corpus.table("book_lines"), lines), CHUNK)
 
 
 def sentence_sentiment(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -106,8 +109,7 @@ def compare_lexicons(spark: SparkSession, folder: Folder, *, lines: int = CHUNK_
     for name in POLAR_LEXICONS:
         polar = corpus.labels(name, POLARITIES).withColumn("lexicon", F.lit(name))
         lexicons = lexicons.unionByName(polar, allowMissingColumns=True)
-    by_line = sentiment_by_lexicon(tokenize(corpus.lines()), lexicons, LINE)
-    arcs = _by_chunk(corpus, by_line, lines, "lexicon")
+    arcs = sentiment_by_lexicon(_chunk_tokens(corpus, lexicons, lines), lexicons, CHUNK)
     return arcs.select("book_id", "lexicon", "chunk", *POLARITIES, "sentiment")
 
 
@@ -122,10 +124,11 @@ def lexicon_agreement(
 
 def _chapter_negativity(corpus: Corpus) -> DataFrame:
     by_line = count_listed(tokenize(corpus.lines()), corpus.labels("binary", ["negative"]), LINE)
-    chapters = in_chapters(corpus.table("book_lines"), NUMBERED_HEADING)
-    counted = sum_by_passage(by_line, chapters, "chapter")
-    shares = counted.withColumn("ratio", F.col("listed") / F.col("words"))
-    return shares.withColumnRenamed("listed", "negative_words")
+    located = locate_in_chapters(by_line, corpus.table("book_lines"), NUMBERED_HEADING)
+    counted = located.groupBy(*CHAPTER).agg(
+        F.sum("listed").alias("negative_words"), F.sum("words").alias("words")
+    )
+    return counted.withColumn("ratio", F.col("negative_words") / F.col("words"))
 
 
 def most_negative_chapters(spark: SparkSession, folder: Folder) -> DataFrame:

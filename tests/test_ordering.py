@@ -26,6 +26,23 @@ def test_running_totals_cross_blocks(spark, monkeypatch, single_level_bytes):
     assert bag(ordering.running_totals(given, ["g"], "at", {"total": F.col("amount")})) == expected
 
 
+@pytest.mark.parametrize("single_level_bytes", [0, 2**64], ids=["two levels", "one level"])
+def test_rows_count_the_marked_places_up_to_their_own(spark, monkeypatch, single_level_bytes):
+    monkeypatch.setattr(ordering, "SINGLE_LEVEL_BYTES", single_level_bytes)
+    rng = random.Random(3)
+    positions = sorted({rng.randint(-(2**bits), 2**bits) for bits in (8, 18, 34, 62) * 40})
+    places = [(g, at, rng.choice([True, False, None])) for g in ("a", None) for at in positions]
+    rows = [(group, at) for group, at, _ in places for _ in range(rng.randint(0, 3))]
+    expected = Counter(
+        (group, at, sum(g == group and place <= at for g, place, marked in places if marked))
+        for group, at in rows
+    )
+
+    given = table(spark, "g string, at long", rows[::-1])
+    marks = table(spark, "g string, at long, marked boolean", places)
+    assert bag(ordering.count_as_of(given, marks, F.col("marked"), ["g"], "at", "n")) == expected
+
+
 @pytest.mark.parametrize("by", [["g"], []])
 def test_rows_are_numbered_across_ranges(spark, many_partitions, by):
     rng = random.Random(2)
