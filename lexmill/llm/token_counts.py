@@ -55,7 +55,8 @@ def apply_edits(
     An edit has a ``key`` and a ``sequence`` number. It replaces ``removed`` code points from
     ``start``, counted from 0 in the text as edited so far, by ``inserted``. ``n_edits`` and
     ``reencoded_chars`` are added to tell the work that this call did. A row is handed at most
-    ``edits_per_pass`` edits at once, and a document with more takes further passes.
+    ``edits_per_pass`` edits at once, and a document with more takes further passes. A row without
+    edits keeps its tree and count, and its text never leaves the JVM.
 
     Ranges are clipped to the text. Null text, ``removed`` and ``inserted`` are empty. An edit
     without a key, a start or a document is ignored, and a repeated one is applied once. Null
@@ -76,12 +77,15 @@ def apply_edits(
     kind = pa.struct([pa.field(text, pa.string()), *INDEXED, *EFFORT])
     edit = text_function(partial(_edit_texts, tokenizer, leaf_chars, kind), kind)
     rows = indexed.withColumns({field.name: F.lit(0) for field in EFFORT})
+    unchanged = F.struct(as_text(text).alias(text), *INDEXED.names, *EFFORT.names)
     for done in range(0, most, edits_per_pass):
         due = log.filter(F.col("place").between(done + 1, done + edits_per_pass))
         lists = due.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", *change))))
         joined, own = look_up(staged(rows, "edited") if done else rows, F.col(key), lists)
-        edited = edit(as_text(text), "token_tree.chars", "token_tree.tokens", own, *EFFORT.names)
-        rows = with_fields(joined, edited).drop(own)
+        content = F.when(F.isnotnull(own), as_text(text)).otherwise("")
+        tree = [F.when(F.isnotnull(own), F.col("token_tree")[name]) for name in TREE.names]
+        edited = edit(content, *tree, own, *EFFORT.names)
+        rows = with_fields(joined, F.coalesce(edited, unchanged)).drop(own)
     return rows
 
 
@@ -90,8 +94,11 @@ def _edit_texts(
 ) -> pa.Array:
     results = []
     for text, chars, tokens, edits, n_edits, reencoded in zip(*[c.to_pylist() for c in columns]):
+        if edits is None:
+            results.append(None)
+            continue
         document = CountedText.restore(text, SegmentTree(chars, tokens), tokenizer, leaf_chars)
-        for edit in edits or ():
+        for edit in edits:
             reencoded += document.replace(edit["start"], edit["removed"], edit["inserted"])
             n_edits += 1
         results.append((str(document), *document.tree.as_row(), n_edits, reencoded))

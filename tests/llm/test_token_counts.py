@@ -80,6 +80,15 @@ def test_odd_edits_repeated_rows_and_clashing_columns(spark, tokenizer):
     assert apply_edits(indexed.limit(0), table(spark, EDITS, log), tokenizer).count() == 0
 
 
+def test_only_edited_documents_are_opened(spark, tokenizer):
+    indexed = index_tokens(documents(spark, ["one", "two", None]), tokenizer)
+    # Opening the second document would fail, as its text no longer fits its tree.
+    stale = indexed.replace("two", "two more", "text")
+    edited = apply_edits(stale, table(spark, EDITS, [(0, 1, 3, 0, " more")]), tokenizer)
+    expected = {("one more", 2, 1): 1, ("two more", 1, 0): 1, ("", 0, 0): 1}
+    assert bag(edited, "text", "n_tokens", "n_edits") == expected
+
+
 def test_a_tree_of_another_text_is_refused(tokenizer):
     with pytest.raises(ValueError, match="index it again"):
         CountedText.restore("longer", CountedText.build("text", tokenizer, 8).tree, tokenizer, 8)
