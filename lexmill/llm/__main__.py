@@ -15,6 +15,9 @@ JOBS = (
     jobs.length_bucket_batches,
     jobs.url_verdicts,
     jobs.archive_pages,
+    jobs.hard_negative_triples,
+    jobs.piece_round_trips,
+    jobs.benchmark_search_results,
 )
 
 sys.exit(main(catalog={job.__name__: job for job in JOBS}))

@@ -11,6 +11,16 @@ def as_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def floor_divide(dividend: Column, divisor: Column | int) -> Column:
+    """The exact quotient of an integer by a positive one, rounded down."""
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
+
+
+def each_of(count: int) -> Column:
+    """A generator that repeats a row for each of the numbers below ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """Lengthen a lower-case name until no column's name contains it."""
     while any(name in column.lower() for column in rows.columns):

@@ -1,8 +1,9 @@
 """The training-data operators as jobs over an input folder of Parquet tables.
 
 They read ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic),
-``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Other columns are
-ignored. ``tokenizer`` is the path of a rank file, by default that of ``Tokenizer.load``.
+``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings``
+(vec_id, embedding, label). Other columns are ignored. ``tokenizer`` is the path of a rank file, by
+default that of ``Tokenizer.load``.
 """
 
 from functools import reduce
@@ -15,8 +16,11 @@ from lexmill.llm import packing, quality, toxicity
 from lexmill.llm.chat_trees import ChatForest
 from lexmill.llm.chosen_path import PathSearch
 from lexmill.llm.decontamination import WINDOW, find_contamination
+from lexmill.llm.hard_negatives import NEGATIVES, POSITIVES, mine_hard_negatives
 from lexmill.llm.jaccard_join import jaccard_join
 from lexmill.llm.language_model import ITERATIONS, STATES, LanguageModel
+from lexmill.llm.lexical_search import RESULTS, StratifiedIndex
+from lexmill.llm.pieces import PieceModel
 from lexmill.llm.token_counts import apply_edits, index_tokens
 from lexmill.llm.tokenizer import Tokenizer
 from lexmill.llm.url_filter import judge_urls
@@ -25,6 +29,8 @@ from lexmill.operators.distribution import spread
 from lexmill.sources.tables import table_path
 from lexmill.sources.workspace import new_folder, write_table
 
+ANCHOR_EVERY = 50
+
 # The sites that the crawl takes or leaves. They outrank the general patterns.
 SITE_RULES = {
     "net/": "block",
@@ -208,3 +214,48 @@ def archive_pages(spark: SparkSession, folder: str, *, output: str | None = None
         "record_type",
         headers["refers-to-page-id"].cast("bigint").alias("refers_to"),
     )
+
+
+def hard_negative_triples(
+    spark: SparkSession,
+    folder: str,
+    *,
+    anchor_every: int = ANCHOR_EVERY,
+    positives: int = POSITIVES,
+    negatives: int = NEGATIVES,
+) -> DataFrame:
+    """Mine positives and hard negatives among all embeddings, for the anchor at every n-th id."""
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    embeddings = input_table(spark, folder, "embeddings")
+    return mine_hard_negatives(embeddings, is_anchor, positives=positives, negatives=negatives)
+
+
+def piece_round_trips(spark: SparkSession, folder: str, *, model: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again, and digest both."""
+    pieces = PieceModel.load(model)
+    return pieces.decode(pieces.encode(_texts(spark, folder))).select(
+        "doc_id",
+        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search_results(
+    spark: SparkSession,
+    folder: str,
+    *,
+    k: int = RESULTS,
+    index: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Rank all documents for each benchmark item, with the search index in the folder ``index``.
+
+    Without one, the documents are first indexed in the output folder.
+    """
+    if index:
+        opened = StratifiedIndex.open(spark, index)
+    else:
+        opened = StratifiedIndex.build(_texts(spark, folder), output=output)
+    found = opened.search(input_table(spark, folder, "benchmark"), k=k)
+    return found.withColumnRenamed("query_id", "item_id")

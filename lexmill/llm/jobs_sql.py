@@ -92,3 +92,58 @@ FROM (
     FROM pages
 )
 """
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS learned
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+       length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+FROM joined
+"""
+
+HARD_NEGATIVE_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+           list_inner_product(a.v, b.v)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 50 = 0
+), positives AS (
+    FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id, (row_number() OVER best_first)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+WINDOW best_first AS (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)
+QUALIFY rank <= 3
+"""
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_PLAIN_WORDS}) AS term FROM documents) GROUP BY ALL
+), lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+totals AS (SELECT count(*) AS all_documents, sum(n) AS all_terms FROM lengths),
+normalisers AS (SELECT doc_id, 10 + 90 * n * all_documents // all_terms AS m FROM lengths, totals),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * all_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term, all_documents
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest(list_distinct({_PLAIN_WORDS})) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN normalisers USING (doc_id)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lexmill.functions.arrays import portions
 from lexmill.operators.distribution import full_width, ship_library
 
 PORTION_BYTES = 2 * 2**20
+PORTION_ELEMENTS = 2**19
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -30,11 +32,26 @@ def text_function(
     ``compute`` gets about ``limit`` bytes of text at a time, whatever the session's batch size, and
     each of its results is sent on at once.
     """
+    return _in_portions(compute, kind, limit, pc.binary_length)
 
+
+def list_function(
+    compute: Callable[..., pa.Array], kind: pa.DataType, limit: int = PORTION_ELEMENTS
+) -> Callable[..., Column]:
+    """Like ``text_function``, for non-null lists and about ``limit`` of their elements."""
+    return _in_portions(compute, kind, limit, pc.list_value_length)
+
+
+def _in_portions(
+    compute: Callable[..., pa.Array],
+    kind: pa.DataType,
+    limit: int,
+    sizes: Callable[[pa.Array], pa.Array],
+) -> Callable[..., Column]:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for run in portions(pc.binary_length(columns[0]).to_numpy(), limit):
+            for run in portions(sizes(columns[0]).to_numpy(), limit):
                 yield compute(*[column[run] for column in columns])
 
     ship_library(SparkSession.active())
@@ -95,3 +112,27 @@ def map_groups(
 
     placed = rows.repartition(full_width(rows.sparkSession), *keys)
     return map_batches(placed.sortWithinPartitions(*keys, order), regroup, schema)
+
+
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, pa.RecordBatch], Sequence],
+    schema: StructType,
+) -> DataFrame:
+    """Pass the groups of two tables that have the same keys, both bounded, through a function.
+
+    ``compute`` returns the columns of ``schema``. A group that the other table lacks is skipped.
+    """
+    fields, width = to_arrow_schema(schema), full_width(left.sparkSession)
+
+    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
+        if not (len(one) and len(other)):
+            return fields.empty_table()
+        sides = (pa.concat_batches(side.to_batches()) for side in (one, other))
+        return pa.table(list(compute(*sides)), fields.names).cast(fields)
+
+    ship_library(left.sparkSession)
+    ones, others = (side.repartition(width, *keys).groupBy(*keys) for side in (left, right))
+    return ones.cogroup(others).applyInArrow(apply, schema)

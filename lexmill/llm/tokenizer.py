@@ -44,8 +44,7 @@ class Tokenizer:
     @staticmethod
     def load(path: str | None = None) -> "Tokenizer":
         """Read a ``.tiktoken`` file, by default the 50k vocabulary in the folder TOKENIZER_DIR."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        return _shared_tokenizer(file.read_bytes())
+        return _shared_tokenizer(read_vocabulary(path, DEFAULT_FILE))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text's tokens."""
@@ -66,6 +65,13 @@ def _shared_tokenizer(vocabulary: bytes) -> Tokenizer:
     return Tokenizer(vocabulary)
 
 
+def read_vocabulary(path: str | None, default_name: str) -> bytes:
+    """The file at a path or, without one, the file of that name in the folder TOKENIZER_DIR."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of {default_name}, or set TOKENIZER_DIR to its folder")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
+
+
 def cut_at_seams(text: str, length: int) -> list[str]:
     """Cut a text into runs of whole pre-tokens, each up to the first seam from ``length`` on."""
     parts, start = [], 0

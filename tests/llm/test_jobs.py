@@ -1,5 +1,8 @@
 """The jobs equal their SQL and the labels, and the pipeline removes just what was planted."""
 
+import hashlib
+import math
+import os
 import zlib
 from pathlib import Path
 
@@ -7,18 +10,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from lexmill.llm import jobs, jobs_sql
+from lexmill.llm import jobs, jobs_sql, pieces
 from tests.llm.texts import ODD_TEXTS, prose, varied
 from tests.support import arrow_table, assert_same_table, bag
 
-TABLES = ("documents", "benchmark", "labels", "pages")
+TABLES = ("documents", "benchmark", "labels", "pages", "conversations", "embeddings")
 
 
 @pytest.fixture(scope="module")
 def folder(sample_folder, tmp_path_factory):
-    """The sample tables, with odd documents and with made-up copies of pages added."""
+    """The sample tables, with made-up odd rows, chat turns and copies of pages added."""
     target = tmp_path_factory.mktemp("tables")
     added = {
         "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS, 1)],
@@ -27,6 +31,14 @@ def folder(sample_folder, tmp_path_factory):
             {"page_id": -n, "url": html and "x://A.ORG/fr/", "html": html}
             for n, html in enumerate([None, *["é" * 499] * 2, *["é" * 500] * 3], 1)
         ],
+        "conversations": [
+            {"conv_id": -1, "turn": n, "role": ["user", "assistant"][n % 2], "text": text}
+            for n, text in enumerate(ODD_TEXTS)
+        ],
+        "embeddings": [
+            {"vec_id": -50 * n, "embedding": [0.1] * 63 + [last], "label": 1}
+            for n, last in enumerate([None, math.nan, -math.inf, 0.0, 0.0], 1)
+        ],
     }
     for name in TABLES:
         given = pq.read_table(Path(sample_folder, f"{name}.parquet"))
@@ -88,6 +100,48 @@ def test_archives(spark, folder):
     assert result["record_type"].to_pylist().count("revisit") == 2
 
 
+def test_hard_negatives(spark, folder):
+    result = checked(jobs.hard_negative_triples, jobs_sql.HARD_NEGATIVE_TRIPLES, spark, folder)
+    assert {n for n in result["anchor_id"].to_pylist() if n < 0} == {-200, -250}
+
+
+def test_search_results_also_come_from_the_stored_index(spark, folder, tmp_path):
+    expected = stated(jobs_sql.BENCHMARK_SEARCH_RESULTS, folder)
+    for option in ("output", "index"):
+        found = jobs.benchmark_search_results(spark, folder, **{option: str(tmp_path)})
+        assert_same_table(found.toArrow(), expected)
+
+
+def test_piece_digests_are_those_of_the_library(spark, folder):
+    library = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_FILE)))
+    expected = set()
+    for row in stated("FROM documents", folder).to_pylist():
+        ids = library.encode(row["text"] or "")
+        texts = (",".join(map(str, ids)), library.decode(ids))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        expected.add((row["doc_id"], len(ids), *digests))
+    assert bag(jobs.piece_round_trips(spark, folder)) == dict.fromkeys(expected, 1)
+
+
+def test_conversations_are_read_back_from_their_trees(spark, folder):
+    def audit(session, tables):
+        return jobs.audit_chat_trees(jobs.input_table(session, tables, "conversations"))
+
+    checked(audit, jobs_sql.CONVERSATION_DIGESTS, spark, folder)
+
+
+def test_recounts_equal_encoding_the_edited_texts(spark, folder, tokenizer):
+    documents = jobs.input_table(spark, folder, "documents")
+    edit = ["0 AS sequence", "7 AS start", "5 AS removed", "' new words' AS inserted"]
+    edits = documents.filter("doc_id % 2 = 0").selectExpr("doc_id", *edit)
+    expected = set()
+    for doc_id, text in documents.select("doc_id", "text").fillna("").collect():
+        edited = text if doc_id % 2 else f"{text[:7]} new words{text[12:]}"
+        expected.add((doc_id, *[len(tokenizer.encode(own)) for own in (text, edited)]))
+    found = jobs.recount_tokens(documents, edits)
+    assert bag(found, "doc_id", "n_tokens", "edited_tokens") == dict.fromkeys(expected, 1)
+
+
 def test_toxicity_on_held_out_labels(spark, folder):
     sql = """SELECT avg(predicted) FILTER (toxic = 1), avg(predicted) FILTER (toxic = 0),
                     bool_and(crc32(doc_id::VARCHAR) % 3 = 1)
