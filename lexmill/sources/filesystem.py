@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark reads a path from."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -63,6 +64,18 @@ class Location:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path, False).close()
 
+    def write_json(self, content: Mapping[str, object]) -> None:
+        """Create a small JSON file, which must not exist yet. It appears only once it is whole."""
+        attempt = Location(self.spark, f"{self._path.getParent().toString()}/_{uuid4().hex}")
+        with closing(self._system.create(attempt._path, False)) as stream:
+            stream.write(json.dumps(content, indent=2).encode())
+        attempt.rename(self)
+
+    def read_json(self) -> dict:
+        """The content of a small JSON file."""
+        with closing(self._system.open(self._path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator["Location"]:
         """Make a uniquely named folder in this one, and remove that folder after the block."""

@@ -92,6 +92,16 @@ def bag(frame, *columns):
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def scan_metric(frame, name):
+    """Run a query, and sum one of the metrics of its file scans."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = frame.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    return sum(own.apply(name).value() for own in metrics if own.contains("numFiles"))
+
+
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any row order."""
     assert actual.column_names == expected.column_names
