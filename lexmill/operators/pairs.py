@@ -67,7 +67,7 @@ def strong_correlations(
     word has few partners within both bounds, so the candidates grow only as the vocabulary does.
     """
     if above < 0:
-        raise ValueError("a negative threshold needs all pairs: use pairwise_correlation")
+        raise ValueError("for a negative threshold, use avoiding_pairs or pairwise_correlation")
     units = _unit_words(tokens, [*by, *unit])
     common = number_rows(_common_words(units, by, min_count), [*by, "units", "item"], "id")
     held = F.sort_array(F.collect_list(F.struct("id", "units")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import comparable
 from lexmill.functions.text import may_hold
+from lexmill.operators.extreme_pairs import avoiding_pairs, commonest_pairs
 from lexmill.operators.graphs import write_graph
 from lexmill.operators.pairs import (
     pairwise_correlation,
@@ -110,3 +111,23 @@ def book_strong_correlations(
     """Find, in each book, the common words correlated above a threshold, without listing others."""
     tokens = _section_words(Corpus(spark, folder))
     return strong_correlations(tokens, ["section"], above, min_count, BOOK)
+
+
+def commonest_word_pairs(spark: SparkSession, folder: Folder, *, k: int = 1000) -> DataFrame:
+    """Find the pairs of content words that share the most sections in the whole library."""
+    return commonest_pairs(_section_words(Corpus(spark, folder)), SECTION, k)
+
+
+def avoiding_word_pairs(
+    spark: SparkSession, folder: Folder, *, below: float = -0.05, min_count: int = MIN_OCCURRENCES
+) -> DataFrame:
+    """Find the common words that avoid each other across the library, even if they never meet."""
+    return avoiding_pairs(_section_words(Corpus(spark, folder)), SECTION, below, min_count)
+
+
+def book_avoiding_words(
+    spark: SparkSession, folder: Folder, *, below: float = -0.15, min_count: int = MIN_OCCURRENCES
+) -> DataFrame:
+    """Find, in each book, the common words that avoid each other, as those of separate plots do."""
+    tokens = _section_words(Corpus(spark, folder))
+    return avoiding_pairs(tokens, ["section"], below, min_count, BOOK)

@@ -27,7 +27,7 @@ candidates AS (
     FROM spread a JOIN spread b USING (work) WHERE a.word <> b.word AND {first}
 ),
 correlations AS (
-    SELECT work, item1, item2,
+    SELECT work, item1, item2, coalesce(together, 0) AS shared,
         (total * coalesce(together, 0) - held1 * held2)
             / nullif(sqrt(held1 * held2 * (total - held1) * (total - held2)), 0) AS correlation
     FROM candidates JOIN works USING (work) LEFT JOIN shared USING (work, item1, item2)
@@ -73,3 +73,22 @@ SELECT item1, item2, correlation FROM correlations
 """
 
 BOOK_STRONG_CORRELATIONS = f"FROM ({WORD_CORRELATIONS}) WHERE round(correlation, 12) > 0.15"
+
+COMMONEST_WORD_PAIRS = f"""
+WITH {_PRESENT}
+SELECT a.word AS item1, b.word AS item2, count(*) AS n,
+    (rank() OVER (ORDER BY count(*) DESC))::INT AS rank
+FROM present a JOIN present b USING (book_id, section) WHERE a.word < b.word
+GROUP BY a.word, b.word QUALIFY rank <= 1000
+"""
+
+AVOIDING_WORD_PAIRS = f"""
+WITH {_correlations("'library'", "a.word < b.word")}
+SELECT item1, item2, shared, correlation FROM correlations WHERE round(correlation, 12) < -0.05
+"""
+
+BOOK_AVOIDING_WORDS = f"""
+WITH {_correlations("book_id", "a.word < b.word")}
+SELECT work AS book_id, item1, item2, shared, correlation
+FROM correlations WHERE round(correlation, 12) < -0.15
+"""
