@@ -13,6 +13,7 @@ from lexmill.operators.matrix import (
 from lexmill.operators.structure import BOOK
 from lexmill.operators.tokens import count_words
 from lexmill.sources.corpus import Corpus, Folder
+from lexmill.sources.matrix_market import FILE_ENTRIES, SparseMatrix, export_counts, import_counts
 from lexmill.sources.workspace import new_folder
 
 
@@ -62,3 +63,22 @@ def matrix_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     news = summarize_matrix(corpus.archive_counts(), ["doc_id"])
     named_books = books.select(F.lit("books").alias("matrix"), "*")
     return named_books.unionByName(news.withColumn("matrix", F.lit("news")))
+
+
+def news_matrix_exchange(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    file_entries: int = FILE_ENTRIES,
+    output: str | None = None,
+) -> DataFrame:
+    """Export the news matrix as Matrix Market files with labels, and read its cells back."""
+    output = output or new_folder(spark, "news-matrix")
+    counts = Corpus(spark, folder).archive_counts()
+    export_counts(counts, ["doc_id"], output, file_entries=file_entries)
+    return import_counts(spark, output)
+
+
+def load_matrix_files(spark: SparkSession, folder: Folder, *, files: str) -> DataFrame:
+    """Read other tools' Matrix Market files as cells of ``doc_id``, ``term_id`` and ``n``."""
+    return SparseMatrix.read(spark, files).entries.toDF("doc_id", "term_id", "n")

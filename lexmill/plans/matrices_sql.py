@@ -35,3 +35,12 @@ SELECT 'books' AS matrix, {_SIZES} FROM book_counts AS counts(document)
 UNION ALL
 SELECT 'news', {_SIZES} FROM archive_counts AS counts(document)
 """
+
+NEWS_MATRIX_EXCHANGE = f"""
+WITH {ARCHIVE_COUNTS}
+SELECT dense_rank() OVER (ORDER BY doc_id) AS row_index,
+    dense_rank() OVER (ORDER BY word) AS col_index,
+    doc_id, word AS term, n,
+    count(DISTINCT doc_id) OVER () AS n_rows, count(DISTINCT word) OVER () AS n_cols
+FROM archive_counts
+"""
