@@ -94,21 +94,33 @@ def locate_in_chapters(
     return numbered.filter(F.col("chapter") > 0)
 
 
+def collapse_passages(
+    tokens: DataFrame, by: Sequence[str], position: str = OFFSET, place: str = "pos"
+) -> DataFrame:
+    """Join each group's words into bounded passages of ``text``, and count them as ``words``.
+
+    A passage holds the lines of one block of 65,536 positions, and ``start`` is the first of them
+    that has a word. In that order and joined by spaces, a group's passages are its whole text.
+    """
+    passages = tokens.groupBy(*by, block_of(position).alias("_block")).agg(
+        F.min(position).alias("start"),
+        F.count("*").alias("words"),
+        _joined("word", position, place).alias("text"),
+    )
+    return passages.drop("_block")
+
+
 def collapse_text(
     tokens: DataFrame, by: Sequence[str], position: str = OFFSET, place: str = "pos"
 ) -> DataFrame:
     """Join each group's words into one ``text``, in reading order, and count them as ``words``.
 
-    Words are sorted and joined block by block, so the task that finishes a long text only has to
-    concatenate a few ready-made passages.
+    The task that finishes a long text only has to concatenate its ``collapse_passages``. Use those
+    directly wherever a group may be too large for one row.
     """
+    passages = collapse_passages(tokens, by, position, place).groupBy(*by)
+    return passages.agg(F.sum("words").alias("words"), _joined("text", "start").alias("text"))
 
-    def joined(value: str, *order: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, value)))[value], " ")
 
-    passages = tokens.groupBy(*by, block_of(position).alias("_block")).agg(
-        F.count("*").alias("words"), joined("word", position, place).alias("text")
-    )
-    return passages.groupBy(*by).agg(
-        F.sum("words").alias("words"), joined("text", "_block").alias("text")
-    )
+def _joined(value: str, *order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, value)))[value], " ")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import bucket
-from lexmill.functions.text import matches, may_hold, remove_first
+from lexmill.functions.text import matches, may_hold
 from lexmill.operators.reshape import separate, unite
 from lexmill.operators.structure import (
     ANY_HEADING,
     CHUNK_LINES,
     NUMBERED_HEADING,
     SECTION_LINES,
+    collapse_passages,
     collapse_text,
     in_chapters,
     is_heading,
@@ -125,8 +126,12 @@ def chapter_document_sizes(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def collapse_chapter_text(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rebuild each chapter as one text of its content words, each without its first apostrophe."""
-    cleaned = Corpus(spark, folder).chapter_tokens().withColumn("word", remove_first("word", "'"))
-    return collapse_text(cleaned, CHAPTER)
+    return collapse_text(Corpus(spark, folder).cleaned_tokens(), CHAPTER)
+
+
+def chapter_passages(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Rebuild the same cleaned texts in ordered passages, which suits chapters of any length."""
+    return collapse_passages(Corpus(spark, folder).cleaned_tokens(), CHAPTER)
 
 
 def word_occurrences(spark: SparkSession, folder: Folder, *, word: str = "carriage") -> DataFrame:

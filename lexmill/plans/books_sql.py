@@ -53,6 +53,13 @@ SELECT book_id, any_chapter AS chapter, count(*) AS words,
 FROM content WHERE any_chapter > 0 GROUP BY book_id, any_chapter
 """
 
+CHAPTER_PASSAGES = f"""
+WITH {TOKENS}
+SELECT book_id, any_chapter AS chapter, min(byte_offset) AS start, count(*) AS words,
+    string_agg(regexp_replace(word, '''', ''), ' ' ORDER BY byte_offset, pos) AS text
+FROM content WHERE any_chapter > 0 GROUP BY book_id, any_chapter, floor(byte_offset / 65536)
+"""
+
 WORD_OCCURRENCES = f"""
 WITH {CHAPTER_COUNTS}
 SELECT book_id, chapter, title, word, n

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
+from lexmill.operators.phrase_matching import match_phrases
 from lexmill.operators.ranking import first_rows, top_per_group
 from lexmill.operators.sentences import score_sentences
 from lexmill.operators.sentiment import (
@@ -29,6 +30,7 @@ from lexmill.operators.structure import (
     CHUNK_LINES,
     LINE,
     NUMBERED_HEADING,
+    OFFSET,
     locate_in_chapters,
     locate_in_chunks,
 )
@@ -187,3 +189,9 @@ def word_list_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
     )
     covered = attach(lists, counts.agg(F.sum("n").alias("total")))
     return covered.withColumn("share", F.try_divide("occurrences", "total")).drop("total")
+
+
+def phrase_lexicon_matches(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Score each book with lexicons of words and phrases; a phrase overrides the words in it."""
+    corpus = Corpus(spark, folder)
+    return match_phrases(corpus.lines(), corpus.values(), BOOK, [OFFSET])

@@ -1,6 +1,14 @@
 """The results of the jobs in ``sentiment``, in DuckDB SQL."""
 
-from lexmill.plans.shared_sql import BIGRAMS, BINARY_LEXICON, SCORED_LEXICON, TOKENS, WORD
+from lexmill.plans.shared_sql import (
+    BIGRAMS,
+    BINARY_LEXICON,
+    SCORED_LEXICON,
+    TOKENS,
+    VALUE,
+    WORD,
+    WORDS,
+)
 
 _POLAR_COUNTS = """
     count(*) FILTER (entry.sentiment = 'positive') AS positive,
@@ -159,3 +167,31 @@ FROM words
 LEFT JOIN (SELECT word, sum(score) AS score FROM scored_lexicon GROUP BY word) ON word = part
 GROUP BY book_id, run
 """
+
+PHRASE_LEXICON_MATCHES = f"""
+WITH RECURSIVE entries AS (
+    SELECT lexicon, {WORDS} AS wanted, coalesce(sum(value), 0) AS value
+    FROM (SELECT lexicon, word AS text, {VALUE} AS value FROM sentiment_lexicon)
+    GROUP BY ALL HAVING len(wanted) > 0
+),
+places AS (
+    SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+    FROM (SELECT book_id, byte_offset, {WORDS} AS words FROM book_lines)
+),
+longest AS (
+    SELECT book_id, byte_offset, lexicon, pos, max_by(wanted, len(wanted)) AS wanted,
+        row_number() OVER (PARTITION BY book_id, byte_offset, lexicon ORDER BY pos) AS step
+    FROM places JOIN entries ON word = wanted[1] WHERE words[pos : pos + len(wanted) - 1] = wanted
+    GROUP BY book_id, byte_offset, lexicon, pos
+),
+reading AS (
+    SELECT *, pos + len(wanted) AS free, true AS taken FROM longest WHERE step = 1
+    UNION ALL
+    SELECT next.*, if(next.pos >= free, next.pos + len(next.wanted), free), next.pos >= free
+    FROM reading JOIN longest AS next USING (book_id, byte_offset, lexicon)
+    WHERE next.step = reading.step + 1
+)
+SELECT book_id, lexicon, array_to_string(wanted, ' ') AS phrase, count(*) AS n,
+    sum(value)::BIGINT AS contribution
+FROM reading JOIN entries USING (lexicon, wanted) WHERE taken GROUP BY ALL
+"""

@@ -56,6 +56,9 @@ scored_lexicon AS (
     SELECT word, score FROM sentiment_lexicon WHERE lexicon = 'scored' AND score IS NOT NULL
 )"""
 
+VALUE = """
+if(lexicon = 'scored', score, CASE sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 END)"""
+
 ARTICLES = f"""
 articles AS (
     SELECT * FROM company_articles JOIN companies ON feed_key = 'MKT:' || symbol

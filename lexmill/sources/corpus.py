@@ -7,6 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.functions.text import remove_first
 from lexmill.operators.distribution import broadcast_if_small, spread
 from lexmill.operators.ordering import block_of
 from lexmill.operators.structure import in_chapters
@@ -22,7 +23,7 @@ from lexmill.sources.tables import (
     stream_table,
     table_path,
 )
-from lexmill.sources.word_lists import labelled_lexicon, scored_lexicon
+from lexmill.sources.word_lists import labelled_lexicon, scored_lexicon, valued_lexicons
 
 CHAPTER = ("book_id", "chapter")
 
@@ -70,6 +71,10 @@ class Corpus:
             self._opened[name] = rows
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether a table is there."""
+        return Location(self.spark, table_path(self.inputs.folder_of(name), name)).exists()
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         if self._is_selected(name):
@@ -101,6 +106,10 @@ class Corpus:
         """A scored lexicon."""
         return scored_lexicon(self.table("sentiment_lexicon"), lexicon)
 
+    def values(self) -> DataFrame:
+        """The rows of all lexicons, each with a number for its score or polarity."""
+        return valued_lexicons(self.table("sentiment_lexicon"))
+
     def lines(self) -> DataFrame:
         """The lines of all books."""
         return spread(self.table("book_lines"), "book_id", block_of("byte_offset"))
@@ -121,10 +130,11 @@ class Corpus:
         """Each chapter's word counts, without stop words."""
         return self.content_counts(in_chapters(self.table("book_lines")), CHAPTER)
 
-    def chapter_tokens(self) -> DataFrame:
-        """The words of all chapters with their place ``pos`` in the line, without stop words."""
+    def cleaned_tokens(self) -> DataFrame:
+        """The chapters' content words without their first apostrophe, with ``pos`` in the line."""
         tokens = tokenize(in_chapters(self.table("book_lines")), position="pos")
-        return without_words(tokens, self.stop_words())
+        content = without_words(tokens, self.stop_words())
+        return content.withColumn("word", remove_first("word", "'"))
 
     def documents(self) -> DataFrame:
         """Whole documents in several languages."""

@@ -32,3 +32,15 @@ def scored_lexicon(lexicons: DataFrame, name: str) -> DataFrame:
     """One lexicon's ``word`` and ``score``, for the rows that have a score."""
     scored = lexicons.filter((F.col("lexicon") == name) & F.isnotnull("score"))
     return scored.select("word", "score")
+
+
+def valued_lexicons(lexicons: DataFrame, scored: str = "scored") -> DataFrame:
+    """Every row's ``lexicon``, ``word`` and ``value``.
+
+    The value is the score in the scored lexicon, and elsewhere 1 for a positive label and -1 for a
+    negative one. A row that has neither is worth 0.
+    """
+    label = F.col("sentiment")
+    polarity = F.when(label == "positive", 1).when(label == "negative", -1)
+    value = F.when(F.col("lexicon") == scored, F.col("score")).otherwise(polarity)
+    return lexicons.select("lexicon", "word", F.zeroifnull(value).alias("value"))
