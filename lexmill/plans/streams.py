@@ -14,6 +14,7 @@ from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.workspace import new_folder
 from lexmill.streaming.articles import ArticleStore, CompanyWordCounts, DailyPositivity
 from lexmill.streaming.counts import BigramEdges, IdfTable, WeeklyTrends
+from lexmill.streaming.revisions import RevisionHistory
 from lexmill.streaming.runner import catch_up
 
 WATCHED_TERMS = ("merger", "election", "profit", "loss")
@@ -51,6 +52,16 @@ def stream_daily_positivity(
     return catch_up(corpus.stream("company_articles"), daily)
 
 
+def stream_article_revisions(
+    spark: SparkSession, folder: Folder, *, output: str | None = None
+) -> DataFrame:
+    """Keep each article's text revisions current, with the shift in financial sentiment of each."""
+    corpus, output = Corpus(spark, folder), output or new_folder(spark, "revisions")
+    lexicon = corpus.values().filter("lexicon = 'financial'")
+    history = RevisionHistory(spark, output, corpus.table("companies"), lexicon)
+    return catch_up(history.changes(corpus.stream("company_articles")), history)
+
+
 def stream_term_trends(
     spark: SparkSession,
     folder: Folder,

@@ -2,7 +2,7 @@
 
 from lexmill.plans.companies_sql import COMPANY_WORD_COUNTS
 from lexmill.plans.phrases_sql import BIGRAM_GRAPH
-from lexmill.plans.shared_sql import ARTICLES, STORY_COUNTS, WORDS
+from lexmill.plans.shared_sql import ARTICLES, STORY_COUNTS, VALUE, WORDS
 
 _UTC_DAY = "make_timestamp(epoch_us(published_at))::DATE"
 
@@ -30,6 +30,29 @@ SELECT company, day, articles,
 FROM days LEFT JOIN matches USING (company, day) GROUP BY company, day, articles
 """
 
+STREAM_ARTICLE_REVISIONS = f"""
+WITH marked AS (
+    SELECT *, row_number() OVER history = 1 OR text IS DISTINCT FROM lag(text) OVER history AS opens
+    FROM (SELECT DISTINCT feed_key, article_id, fetched_at, text FROM company_articles)
+    WHERE feed_key IN (SELECT 'MKT:' || symbol FROM companies)
+    WINDOW history AS (PARTITION BY feed_key, article_id ORDER BY fetched_at)
+),
+numbered AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY feed_key, article_id ORDER BY fetched_at) AS number
+    FROM marked
+),
+moods AS (
+    SELECT text, sum({VALUE}) AS mood
+    FROM (SELECT text, unnest({WORDS}) AS word FROM (SELECT DISTINCT text FROM marked))
+    JOIN sentiment_lexicon USING (word) WHERE lexicon = 'financial' GROUP BY text
+)
+SELECT feed_key, article_id, number::INT AS version, count(*) AS fetches,
+    min(fetched_at) AS valid_from, lead(valid_from) OVER versions AS valid_to,
+    coalesce(mood, 0)::BIGINT AS sentiment, sentiment - lag(sentiment) OVER versions AS shift
+FROM numbered LEFT JOIN moods USING (text) GROUP BY feed_key, article_id, number, mood
+WINDOW versions AS (PARTITION BY feed_key, article_id ORDER BY number)
+"""
+
 STREAM_TERM_TRENDS = f"""
 WITH weekly AS (
     SELECT week_start, term, count(*) AS found

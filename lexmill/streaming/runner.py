@@ -26,7 +26,8 @@ def start(stream: DataFrame, table: MaintainedTable, interval: str | None = None
 
     The stream's checkpoint lies in the table's folder. After a stop, Spark replays the unfinished
     batch under its old number, so the table takes every batch exactly once. Those numbers mean
-    nothing under another checkpoint, so the table refuses any but the one that it began with.
+    nothing under another checkpoint, so the table refuses any but the one that it began with. A
+    stream with state gives the rows that each batch changes.
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
@@ -37,6 +38,7 @@ def start(stream: DataFrame, table: MaintainedTable, interval: str | None = None
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
+        .outputMode("update")
         .option("checkpointLocation", f"{table.folder}/checkpoint")
         .trigger(**trigger)
         .start()
