@@ -16,13 +16,18 @@ PUNCTUATION = r"[\p{P}\p{S}]"
 PLAIN_WORD = r"(?>[a-z]+)(?![^ ,])"
 
 
+def token_pattern(punctuation: bool = False) -> str:
+    """The regular expression whose first group is each token of a lower-cased text."""
+    kinds = [PLAIN_WORD, WORD, PUNCTUATION] if punctuation else [PLAIN_WORD, WORD]
+    return f"({'|'.join(kinds)}) ?"
+
+
 def words(text: Column | str, punctuation: bool = False) -> Column:
     """The lower-cased words of a text, as an array.
 
     With ``punctuation``, each punctuation mark or symbol outside a word is an element as well.
     """
-    kinds = [PLAIN_WORD, WORD, PUNCTUATION] if punctuation else [PLAIN_WORD, WORD]
-    return F.regexp_extract_all(F.lower(text), F.lit(f"({'|'.join(kinds)}) ?"), 1)
+    return F.regexp_extract_all(F.lower(text), F.lit(token_pattern(punctuation)), 1)
 
 
 def ngram_columns(size: int) -> list[str]:

@@ -13,6 +13,7 @@ from lexmill.plans import (
     estimates,
     frequency,
     keywords,
+    lookups,
     matrices,
     news,
     news_topics,
@@ -20,6 +21,7 @@ from lexmill.plans import (
     report,
     sentiment,
     speeches,
+    statements,
     streams,
 )
 
@@ -27,6 +29,7 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     books,
+    lookups,
     frequency,
     keywords,
     sentiment,
@@ -40,6 +43,7 @@ MODULES = (
     chapter_topics,
     estimates,
     streams,
+    statements,
     report,
 )
 
