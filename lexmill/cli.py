@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Mapping, Sequence
+from typing import get_args, get_type_hints
 
 from lexmill.plans.catalog import Job, jobs
 from lexmill.session import build_session
@@ -48,13 +49,20 @@ def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _options_of(job: Job) -> dict[str, str]:
+    """Each option of a job, with its default where the job itself states one."""
+    options = {}
+    for option in inspect.signature(job).parameters.values():
+        if option.kind is option.KEYWORD_ONLY:
+            options[option.name] = "" if option.default is option.empty else f"={option.default!r}"
+        elif option.kind is option.VAR_KEYWORD:
+            options |= dict.fromkeys(get_type_hints(*get_args(option.annotation)), "=...")
+    return options
+
+
 def _describe(name: str, job: Job) -> str:
-    options = [
-        option.name if option.default is option.empty else f"{option.name}={option.default!r}"
-        for option in inspect.signature(job).parameters.values()
-        if option.kind is option.KEYWORD_ONLY
-    ]
-    return f"{name}({', '.join(options)})\n    {inspect.getdoc(job).splitlines()[0]}"
+    options = ", ".join(option + default for option, default in _options_of(job).items())
+    return f"{name}({options})\n    {inspect.getdoc(job).splitlines()[0]}"
 
 
 def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> int:
@@ -73,6 +81,8 @@ def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | No
         inspect.signature(job).bind(None, request.input, **options)
     except TypeError as error:
         parser.error(f"{request.job}: {error}")
+    if unknown := options.keys() - _options_of(job).keys():
+        parser.error(f"{request.job} has no option {', '.join(sorted(unknown))}")
 
     folder = request.input
     if request.works is not None or request.books:

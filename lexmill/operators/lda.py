@@ -7,17 +7,18 @@ distributed. The vocabulary is never cut: a fit whose matrix would not fit in me
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import ROWS_PER_PARTITION, attach
 from lexmill.operators.matrix import build_vocabulary, count_vectors
+from lexmill.operators.topics import perplexities
 from lexmill.sources.filesystem import Location
 from lexmill.sources.workspace import checkpointed, write_table
 
@@ -31,6 +32,14 @@ MATRIX_COPIES = 10
 MAX_MATRIX_BYTES = 2**31
 
 
+class FitOptions(TypedDict, total=False):
+    """The choices of ``TrainingSet.fit``, for jobs that pass them on."""
+
+    seed: int
+    iterations: int
+    starts: int
+
+
 class TopicTables(NamedTuple):
     """A model in long form: P(word | topic) and P(topic | document)."""
 
@@ -77,6 +86,24 @@ class TopicModel:
         vectors = count_vectors(known, document, width, _partitions(known.count()))
         return DocumentTopics(self, document, known.drop("term_id"), self.mixtures(vectors))
 
+    def complete(self, counts: DataFrame, document: Sequence[str], order: str) -> "DocumentTopics":
+        """New documents in two halves, each with the mixture inferred from the other alone.
+
+        A document's known words fall into each ``half`` by turns, in the order of a column. Where
+        the other half is empty, the topics have equal shares. Since no word helps to explain
+        itself, the perplexity of the result does not favour models with more topics.
+        """
+        known = counts.join(self.terms, "word", "left_semi")
+        # The vocabulary, whose size is checked, bounds this window.
+        turn = F.row_number().over(Window.partitionBy(*document).orderBy(order))
+        key = [*document, "half"]
+        halves = self.infer(known.withColumn("half", turn % 2), key)
+        own = checkpointed(halves.mixtures)
+        others = own.select(*document, (1 - F.col("half")).alias("half"), "gamma")
+        gamma = F.coalesce("gamma", F.lit([1 / self.topics] * self.topics))
+        crossed = attach(own.drop("gamma"), others, key).withColumn("gamma", gamma)
+        return DocumentTopics(self, key, halves.cells, crossed)
+
     def mixtures(self, vectors: DataFrame) -> DataFrame:
         """Replace each document's ``features`` by ``gamma``, its topic probabilities."""
         kept = vectors.drop("features").columns
@@ -110,18 +137,8 @@ class DocumentTopics:
 
     def perplexity(self) -> DataFrame:
         """One row: the ``words``, their ``perplexity``, and that under the overall word shares."""
-        corpus_words = self.model.terms.agg(F.sum("corpus_n")).scalar()
-        mixed = sum(F.col("gamma")[k] * F.col("beta")[k] for k in range(self.model.topics))
-
-        def perplexity(probability: Column) -> Column:
-            return F.exp(-F.sum(F.col("n") * F.log(probability)) / F.sum("n"))
-
         cells = attach(attach(self.cells, self.model.terms, ["word"]), self.mixtures, self.document)
-        return cells.agg(
-            F.zeroifnull(F.sum("n")).alias("words"),
-            perplexity(F.col("corpus_n") / corpus_words).alias("baseline_perplexity"),
-            perplexity(mixed).alias("perplexity"),
-        )
+        return perplexities(cells, self.model.terms.agg(F.sum("corpus_n")).scalar())
 
 
 class TrainingSet:

@@ -6,9 +6,12 @@ These steps work on tables, so they apply to stored models and to those of other
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.assignment import best_pairing
 from lexmill.operators.distribution import attach, broadcast_if_small
 from lexmill.operators.frequency import group_share
 from lexmill.operators.ranking import bottom_overall, top_overall, top_per_group
@@ -98,6 +101,56 @@ def misassigned(assignments: DataFrame, consensus: DataFrame, label: str) -> Dat
     return claimed.filter(F.col(label) != F.col("consensus"))
 
 
+def perplexities(cells: DataFrame, corpus_words: Column) -> DataFrame:
+    """One row: the ``words``, their ``perplexity``, and that under the overall word shares.
+
+    A cell has its count ``n``, its word's ``corpus_n``, and the arrays ``beta`` and ``gamma``.
+    """
+
+    def perplexity(probability: Column) -> Column:
+        return F.exp(-F.sum(F.col("n") * F.log(probability)) / F.sum("n"))
+
+    products = F.zip_with("gamma", "beta", lambda gamma, beta: gamma * beta)
+    mixed = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return cells.agg(
+        F.zeroifnull(F.sum("n")).alias("words"),
+        perplexity(F.col("corpus_n") / corpus_words).alias("baseline_perplexity"),
+        perplexity(mixed).alias("perplexity"),
+    )
+
+
+def fit_perplexity(
+    counts: DataFrame, beta: DataFrame, gamma: DataFrame, document: Sequence[str]
+) -> DataFrame:
+    """The ``perplexities`` of the counts that a model was fitted to, from its stored tables."""
+    cells = attach(counts, _as_arrays(beta, ["word", "corpus_n"], "beta"), ["word"])
+    cells = attach(cells, _as_arrays(gamma, document, "gamma"), document)
+    return perplexities(cells, counts.agg(F.sum("n")).scalar())
+
+
+def match_topics(beta: DataFrame, other: DataFrame) -> DataFrame:
+    """Pair each ``topic`` with a ``matched_topic`` of a model that has as many topics.
+
+    A pair's ``overlap`` sums the lesser of its two probabilities of each word. The pairing is one
+    to one and has the greatest total overlap. Only the topics-by-topics overlaps are gathered.
+    """
+    others = other.select("word", "topic", "beta").toDF("word", "matched_topic", "other_beta")
+    pairs = beta.join(others, "word").groupBy("topic", "matched_topic")
+    sums = pairs.agg(F.sum(F.least("beta", "other_beta"))).collect()
+    topics = max((topic for topic, _, _ in sums), default=0)
+    overlaps = np.zeros((topics, topics))
+    for topic, matched, overlap in sums:
+        overlaps[topic - 1, matched - 1] = overlap
+    own, matched = np.array([range(topics), best_pairing(overlaps)], np.int32)
+    columns = {"topic": own + 1, "matched_topic": matched + 1, "overlap": overlaps[own, matched]}
+    return beta.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _as_arrays(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("topic", value)))
+    return rows.groupBy(*keys).agg(in_order[value].alias(value))
+
+
 def _claimed(assignments: DataFrame, consensus: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_topic = count_by(assignments, [*keys, "topic"], "n")
     claimed = by_topic.join(broadcast_if_small(consensus), "topic")

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach, side_by_side
-from lexmill.operators.lda import SEED, DocumentTopics, TopicModel, TrainingSet
+from lexmill.operators.distribution import attach, broadcast_if_small, side_by_side
+from lexmill.operators.lda import DocumentTopics, FitOptions, TopicModel, TrainingSet
 from lexmill.operators.matrix import rank_terms
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.tokens import count_words
@@ -19,8 +20,10 @@ ITEM = ("doc_id",)
 HOLD_OUT_EVERY = 5
 
 
-def _fit_archive(spark: SparkSession, folder: Folder, topics: int, seed: int) -> DocumentTopics:
-    return TrainingSet(Corpus(spark, folder).archive_counts(), ITEM).fit(topics, seed)
+def _fit_archive(
+    spark: SparkSession, folder: Folder, topics: int, options: FitOptions
+) -> DocumentTopics:
+    return TrainingSet(Corpus(spark, folder).archive_counts(), ITEM).fit(topics, **options)
 
 
 def news_topic_model(
@@ -29,11 +32,11 @@ def news_topic_model(
     *,
     topics: int = 2,
     k: int = 10,
-    seed: int = SEED,
     output: str | None = None,
+    **options: Unpack[FitOptions],
 ) -> DataFrame:
     """Fit topics, store ``beta`` and ``gamma``, and return beta with the top terms marked."""
-    fit = _fit_archive(spark, folder, topics, seed)
+    fit = _fit_archive(spark, folder, topics, options)
     beta = fit.write_tables(output or new_folder(spark, "news-topics")).beta
     leaders = top_per_group(beta, F.col("beta"), k, ["topic"])
     marked = attach(beta, leaders.groupBy("topic").agg(F.min("beta").alias("cutoff")), ["topic"])
@@ -42,10 +45,10 @@ def news_topic_model(
 
 
 def news_document_topics(
-    spark: SparkSession, folder: Folder, *, topics: int = 2, seed: int = SEED
+    spark: SparkSession, folder: Folder, *, topics: int = 2, **options: Unpack[FitOptions]
 ) -> DataFrame:
     """Give each archived item its mixture of topics."""
-    gamma = _fit_archive(spark, folder, topics, seed).gamma()
+    gamma = _fit_archive(spark, folder, topics, options).gamma()
     return gamma.select("doc_id", "topic", "words", "gamma")
 
 
@@ -55,11 +58,11 @@ def news_topic_contrast(
     *,
     k: int = 10,
     min_beta: float = 0.001,
-    seed: int = SEED,
     output: str | None = None,
+    **options: Unpack[FitOptions],
 ) -> DataFrame:
     """Fit two topics, store ``beta`` and ``gamma``, and find the common terms that differ most."""
-    fit = _fit_archive(spark, folder, 2, seed)
+    fit = _fit_archive(spark, folder, 2, options)
     beta = fit.write_tables(output or new_folder(spark, "news-topics")).beta
     return contrast_topics(beta, min_beta=min_beta, k=k).withColumnRenamed("word", "term")
 
@@ -69,14 +72,14 @@ def news_topic_exemplars(
     folder: Folder,
     *,
     topics: int = 2,
-    seed: int = SEED,
     output: str | None = None,
+    **options: Unpack[FitOptions],
 ) -> DataFrame:
     """Fit topics, store ``beta`` and ``gamma``, and list the terms of each one's most typical item.
 
     ``news_matrix_to_table`` lists the terms of any other item by its id.
     """
-    fit = _fit_archive(spark, folder, topics, seed)
+    fit = _fit_archive(spark, folder, topics, options)
     gamma = fit.write_tables(output or new_folder(spark, "news-topics")).gamma
     # There is one exemplar per topic.
     cells = fit.cells.join(F.broadcast(exemplars(gamma, ITEM)), list(ITEM))
@@ -84,20 +87,27 @@ def news_topic_exemplars(
 
 
 def compare_topic_counts(
-    spark: SparkSession, folder: Folder, *, sizes: Sequence[int] = (2, 4, 8), seed: int = SEED
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    sizes: Sequence[int] = (2, 4, 8),
+    **options: Unpack[FitOptions],
 ) -> DataFrame:
     """Compare models of several sizes by their perplexity on items that no fit has seen.
 
-    Every fifth id is held out and the others train. Lower is better; the baseline is the
-    perplexity of the training items' overall term shares.
+    Every fifth id is held out and the others train. A held-out item's terms are dealt into two
+    halves by their ids, and each half is scored under the mixture inferred from the other. Lower is
+    better; the baseline is the perplexity of the training items' overall term shares.
     """
-    counts = checkpointed(Corpus(spark, folder).archive_counts())
+    corpus = Corpus(spark, folder)
+    columns = broadcast_if_small(corpus.table("news_terms").toDF("column", "word"))
+    counts = checkpointed(corpus.archive_counts().join(columns, "word"))
     held_out = F.col("doc_id") % HOLD_OUT_EVERY == 0
     train, test = counts.filter(~held_out), counts.filter(held_out)
     training = TrainingSet(train, ITEM)
 
     def evaluate(k: int) -> DataFrame:
-        inferred = training.fit(k, seed).model.infer(test, ITEM)
+        inferred = training.fit(k, **options).model.complete(test, ITEM, "column")
         return inferred.perplexity().withColumn("k", F.lit(k))
 
     scores = reduce(DataFrame.unionByName, side_by_side(spark, evaluate, sizes))
@@ -112,8 +122,8 @@ def score_story_topics(
     *,
     model: str | None = None,
     topics: int = 2,
-    seed: int = SEED,
     output: str | None = None,
+    **options: Unpack[FitOptions],
 ) -> DataFrame:
     """Give each wire story its mixture under the topic model saved in the folder ``model``.
 
@@ -122,7 +132,7 @@ def score_story_topics(
     """
     if model is None:
         model = f"{output or new_folder(spark, 'news-topics')}/model"
-        _fit_archive(spark, folder, topics, seed).model.save(model)
+        _fit_archive(spark, folder, topics, options).model.save(model)
     saved = TopicModel.load(spark, model)
     corpus = Corpus(spark, folder)
     inferred = saved.infer(count_words(corpus.stories(), ["story_id"]), ["story_id"])

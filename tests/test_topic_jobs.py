@@ -1,13 +1,20 @@
 """The topic jobs fit well, and their results follow from the model tables that they store."""
 
+import random
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from lexmill.functions.assignment import best_pairing
+from lexmill.operators.lda import TrainingSet
 from lexmill.plans import chapter_topics, news_topics
 from lexmill.plans.shared_sql import ARCHIVE_COUNTS, CHAPTER_COUNTS, WORDS
-from lexmill.sources.corpus import Corpus
-from tests.support import box_of, run_sql
+from lexmill.sources.corpus import Corpus, Inputs
+from lexmill.sources.tables import InputError
+from tests.awkward import write_tables
+from tests.support import box_of, run_sql, table
 
 CHAPTER = ["book_id", "chapter"]
 
@@ -74,10 +81,10 @@ def study(spark, request):
 
 
 @pytest.fixture
-def run(study, monkeypatch):
-    """Run a chapter job on the shared fit."""
-    monkeypatch.setattr(chapter_topics.ChapterStudy, "fit", lambda *_: study)
-    return lambda job: job(study.corpus.spark, study.corpus.folder)
+def run(study, tmp_path):
+    """Run a chapter job on the stored fit, in a way that leaves it no books to read."""
+    inputs = Inputs(study.corpus.folder, books=str(tmp_path / "no books"))
+    return lambda job, **options: job(study.corpus.spark, inputs, study=study.output, **options)
 
 
 @pytest.fixture
@@ -156,6 +163,88 @@ def test_confusion_and_misassigned_words(run, study, counts, consensus):
     assert_rows(run(chapter_topics.misassigned_words), words.query("shelf != consensus"))
 
 
+def test_a_study_stores_every_answer(run, study, counts, shelved_gamma, consensus, tmp_path):
+    found = run(chapter_topics.chapter_topic_study, output=str(tmp_path))
+    claims = consensus.rename(columns={"consensus": "shelf"})[["shelf", "topic"]]
+    taken, words = greatest(shelved_gamma, CHAPTER, "gamma"), assignments(counts, study.output)
+    columns = {
+        "chapters": taken.drop_duplicates(CHAPTER).groupby("shelf").size(),
+        "words": words.groupby("shelf").n.sum(),
+        "home_chapters": taken.merge(claims).drop_duplicates(CHAPTER).groupby("shelf").size(),
+        "home_words": words.merge(claims).groupby("shelf").n.sum(),
+    }
+    assert_rows(found, pd.DataFrame(columns).fillna(0).reset_index())
+    answers = {
+        "top_words": chapter_topics.chapter_topic_top_words,
+        "classification": chapter_topics.chapter_classification,
+        "confusion": chapter_topics.topic_confusion,
+        "misassigned": chapter_topics.misassigned_words,
+    }
+    for name, job in answers.items():
+        assert_rows(run(job), pd.read_parquet(tmp_path / name))
+
+
+def test_a_study_must_be_finished_and_is_not_fitted_again(spark, awkward_folder, tmp_path):
+    with pytest.raises(InputError, match="no finished study"):
+        chapter_topics.topic_confusion(spark, awkward_folder, study=str(tmp_path))
+    with pytest.raises(InputError, match="takes no seed"):
+        chapter_topics.topic_confusion(spark, awkward_folder, study=str(tmp_path), seed=1)
+
+
+@pytest.mark.parametrize("size", range(7))
+def test_the_best_pairing_equals_a_search_of_all(size):
+    for gains in np.random.default_rng(size).integers(0, 6, (40, size, size)) / 7:
+        totals = {own: gains[range(size), own].sum() for own in permutations(range(size))}
+        assert totals[tuple(best_pairing(gains))] == pytest.approx(max(totals.values()))
+
+
+def test_restarts_follow_from_their_stored_fits(spark, sample_folder, tmp_path):
+    found = chapter_topics.chapter_topic_restarts(spark, sample_folder, output=str(tmp_path))
+    found, counts = found.toPandas().sort_values("topic"), chapter_counts(sample_folder)
+    (best,) = found.seed[found.best].unique()
+    assert found.perplexity[found.best].max() == found.perplexity.min()
+    assert found.perplexity.min() < 0.7 * found.baseline_perplexity.min()
+    assert set(found.words) == {counts.n.sum()} and len(found) == 12
+
+    def topics_of(seed):
+        beta = stored_model(tmp_path / f"fits/seed={seed}")[0]
+        return beta.pivot(index="topic", columns="word", values="beta").to_numpy()
+
+    for seed, rows in found.groupby("seed"):
+        ratio = perplexity_ratio(counts, tmp_path / f"fits/seed={seed}", CHAPTER)
+        np.testing.assert_allclose(rows.perplexity / rows.baseline_perplexity, ratio)
+        overlaps = np.minimum(topics_of(seed)[:, None], topics_of(best)).sum(axis=2)
+        pairing = max(permutations(range(4)), key=lambda own: overlaps[range(4), own].sum())
+        assert tuple(rows.matched_topic - 1) == pairing
+        np.testing.assert_allclose(rows.overlap, overlaps[range(4), pairing])
+
+    kept = chapter_topics.chapter_topic_model(spark, sample_folder, study=str(tmp_path))
+    assert_rows(kept, stored_model(tmp_path / f"fits/seed={best}")[1])
+
+
+def test_a_job_with_several_starts_recovers_four_planted_themes(spark, tmp_path):
+    rng, shelves = random.Random(1), ["sea", "farm", "court", "stars"]
+
+    def chapter(shelf):
+        return "Chapter " + " ".join(f"{shelf}{rng.randrange(30)}" for _ in range(80))
+
+    tables = {
+        "book_lines": [(n, at, chapter(own)) for n, own in enumerate(shelves) for at in range(15)],
+        "book_catalog": [(n, None, None, own, None, None) for n, own in enumerate(shelves)],
+    }
+    folder, output = write_tables(tmp_path, tables), str(tmp_path / "study")
+    found = chapter_topics.chapter_topic_study(spark, folder, starts=3, seed=7, output=output)
+    assert [row.home_chapters for row in found.collect()] == [15] * 4
+    assert sorted(pd.read_parquet(f"{output}/consensus").topic) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    "job", [chapter_topics.chapter_topic_study, chapter_topics.chapter_topic_restarts]
+)
+def test_no_chapters_give_no_topics(spark, empty_folder, job):
+    assert job(spark, empty_folder).collect() == []
+
+
 def test_chapter_topics_recover_the_shelves(spark, sample_folder, tmp_path):
     marked = chapter_topics.chapter_classification(spark, sample_folder, output=str(tmp_path))
     sizes = marked.toPandas().drop_duplicates(CHAPTER).value_counts(["topic", "shelf"])
@@ -237,6 +326,23 @@ def test_topics_beat_word_shares_on_held_out_items(spark, sample_folder):
     assert min(row.perplexity for row in found) < baseline
 
 
+def test_each_half_is_scored_under_the_mixture_of_the_other(spark):
+    def counts(*documents):
+        rows = [(doc, word, 30) for doc, own in enumerate(documents) for word in own.split()]
+        return table(spark, "doc int, word string, n long", rows)
+
+    model = TrainingSet(counts(*["a c", "b d"] * 8), ["doc"]).fit(2).model
+    halves = model.complete(counts("a aa b c d", "a"), ["doc"], "word")
+    mixtures = {(row.doc, row.half): row.gamma for row in halves.mixtures.collect()}
+    alone = model.infer(counts("a c", "b d"), ["doc"]).mixtures.orderBy("doc").collect()
+    expected = {(0, 0): alone[0].gamma, (0, 1): alone[1].gamma, (1, 1): [0.5, 0.5]}
+    assert mixtures == {key: pytest.approx(gamma) for key, gamma in expected.items()}
+    beta = {row.word: row.beta for row in model.terms.collect()}
+    scored = [((0, 1), "a"), ((0, 0), "b"), ((0, 1), "c"), ((0, 0), "d"), ((1, 1), "a")]
+    logs = [np.log(np.dot(expected[half], beta[word])) for half, word in scored]
+    assert tuple(halves.perplexity().first()) == pytest.approx((150, 4, np.exp(-np.mean(logs))))
+
+
 def test_stories_are_scored_from_the_saved_model(spark, awkward_folder, tmp_path):
     first = news_topics.score_story_topics(spark, awkward_folder, output=str(tmp_path)).toPandas()
     again = news_topics.score_story_topics(spark, awkward_folder, model=f"{tmp_path}/model")
