@@ -1,5 +1,8 @@
 """The news about listed companies. An article counts once per feed, as last fetched."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from lexmill.operators.pairs import cosine_similarity
 from lexmill.operators.ranking import top_overall, top_per_group
 from lexmill.operators.reshape import PAGE_ROWS, unnest
 from lexmill.operators.sentiment import label_profile, match_lexicon
-from lexmill.operators.tokens import count_words, tokenize, without_words
+from lexmill.operators.tokens import count_by, count_words, tokenize, without_words
 from lexmill.sources.corpus import Corpus, Folder
 from lexmill.sources.news import nest_corpora
 from lexmill.sources.workspace import new_folder, write_table
@@ -23,6 +26,9 @@ FINANCIAL_LABELS = (
     "constraining",
     "superfluous",
 )
+DISTINCTIVE_WORDS = 8
+CONTRIBUTING_WORDS = 12
+FINANCIAL_WORDS = 5
 
 
 def company_corpora(
@@ -47,38 +53,68 @@ def company_article_tokens(spark: SparkSession, folder: Folder) -> DataFrame:
     return tokens.select(*key, "company", "published_at", "heading", "word")
 
 
-def _company_scores(corpus: Corpus) -> DataFrame:
-    counts = count_words(corpus.articles(), ["company"])
-    return tf_idf(counts.filter(~has_digit("word")), ["company"])
+@dataclass(frozen=True)
+class NewsWords:
+    """The analyses that start from ``counts`` of the news' words, overall or by ``company``."""
+
+    corpus: Corpus
+    counts: DataFrame
+
+    @classmethod
+    def count(cls, corpus: Corpus, by: Sequence[str] = ("company",)) -> "NewsWords":
+        """Count the words of the current articles."""
+        return cls(corpus, count_words(corpus.articles(), by))
+
+    def scores(self) -> DataFrame:
+        """The tf-idf of each company's words without digits."""
+        return tf_idf(self.counts.filter(~has_digit("word")), ["company"])
+
+    def distinctive(self, k: int = DISTINCTIVE_WORDS) -> DataFrame:
+        """Each company's best scored words, with stop words hidden after scoring."""
+        shown = without_words(self.scores(), self.corpus.stop_words())
+        return distinctive_terms(shown, ["company"], k)
+
+    def contributions(self, k: int = CONTRIBUTING_WORDS) -> DataFrame:
+        """The content words with the greatest absolute count times score."""
+        content = without_words(self.counts, self.corpus.stop_words())
+        matched = match_lexicon(content, self.corpus.scores()).groupBy("word")
+        words = matched.agg(F.sum(F.col("n") * F.col("score")).alias("contribution"))
+        return top_overall(words, F.abs("contribution"), k)
+
+    def financial(self, k: int = FINANCIAL_WORDS) -> DataFrame:
+        """The most frequent words of each financial sentiment."""
+        totals = count_by(self.counts, ["word"], "n")
+        matched = match_lexicon(totals, self.corpus.labels("financial"))
+        return top_per_group(matched, F.col("n"), k, ["sentiment"]).select("sentiment", "word", "n")
 
 
-def company_distinctive_words(spark: SparkSession, folder: Folder, *, k: int = 8) -> DataFrame:
+def company_distinctive_words(
+    spark: SparkSession, folder: Folder, *, k: int = DISTINCTIVE_WORDS
+) -> DataFrame:
     """Find the words most specific to each company's news, hiding stop words after scoring."""
-    corpus = Corpus(spark, folder)
-    shown = without_words(_company_scores(corpus), corpus.stop_words())
-    return distinctive_terms(shown, ["company"], k)
+    return NewsWords.count(Corpus(spark, folder)).distinctive(k)
 
 
 def similar_companies(spark: SparkSession, folder: Folder, *, k: int = 5) -> DataFrame:
     """Find, for each company, those whose news is closest by the cosine of tf-idf weights."""
-    pairs = cosine_similarity(_company_scores(Corpus(spark, folder)), "company", "word", "tf_idf")
+    scores = NewsWords.count(Corpus(spark, folder)).scores()
+    pairs = cosine_similarity(scores, "company", "word", "tf_idf")
     closest = top_per_group(pairs, comparable(F.col("similarity")), k, ["item1"])
     return closest.drop("rank").withColumnsRenamed({"item1": "company", "item2": "other"})
 
 
-def company_score_contributions(spark: SparkSession, folder: Folder, *, k: int = 12) -> DataFrame:
+def company_score_contributions(
+    spark: SparkSession, folder: Folder, *, k: int = CONTRIBUTING_WORDS
+) -> DataFrame:
     """Find the content words that weigh most on scored sentiment in company news."""
-    corpus = Corpus(spark, folder)
-    matched = match_lexicon(corpus.content_counts(corpus.articles()), corpus.scores())
-    words = matched.groupBy("word").agg(F.sum(F.col("n") * F.col("score")).alias("contribution"))
-    return top_overall(words, F.abs("contribution"), k)
+    return NewsWords.count(Corpus(spark, folder), by=()).contributions(k)
 
 
-def financial_top_words(spark: SparkSession, folder: Folder, *, k: int = 5) -> DataFrame:
+def financial_top_words(
+    spark: SparkSession, folder: Folder, *, k: int = FINANCIAL_WORDS
+) -> DataFrame:
     """Find the most frequent words of each financial sentiment in company news."""
-    corpus = Corpus(spark, folder)
-    matched = match_lexicon(count_words(corpus.articles()), corpus.labels("financial"))
-    return top_per_group(matched, F.col("n"), k, ["sentiment"]).select("sentiment", "word", "n")
+    return NewsWords.count(Corpus(spark, folder), by=()).financial(k)
 
 
 def _financial_profile(corpus: Corpus) -> DataFrame:

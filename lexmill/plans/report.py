@@ -1,4 +1,4 @@
-"""Several book analyses in one run, from an input folder to an output folder."""
+"""Several analyses in one run, from an input folder to an output folder."""
 
 from dataclasses import replace
 from uuid import uuid4
@@ -6,20 +6,27 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.numeric import comparable
+from lexmill.functions.numeric import balance, comparable
+from lexmill.operators.distribution import side_by_side, spread
 from lexmill.operators.frequency import tf_idf
+from lexmill.operators.ordering import number_rows
+from lexmill.operators.reshape import widen
+from lexmill.operators.sentiment import match_lexicon
 from lexmill.operators.structure import BOOK, LINE, in_chunks, is_heading
-from lexmill.operators.tokens import count_by, flag_words, tokenize, without_words
+from lexmill.operators.tokens import count_by, count_words, flag_words, tokenize, without_words
+from lexmill.plans.companies import FINANCIAL_LABELS, NewsWords
 from lexmill.plans.sentiment import sentiment_arc
 from lexmill.sources.binding import bind
 from lexmill.sources.books import ID_IN_FILE_NAME, read_book_files, write_book_lines
 from lexmill.sources.corpus import Corpus, Folder, Inputs
 from lexmill.sources.filesystem import Location
+from lexmill.sources.news import ARTICLE_KEY
 from lexmill.sources.tables import check_tables
 from lexmill.sources.workspace import new_folder, write_table
 
 WORD_LISTS = ("stop_words", "sentiment_lexicon")
 INPUTS = ("book_lines", *WORD_LISTS)
+NEWS_INPUTS = ("company_articles", "companies", *WORD_LISTS)
 
 
 def library_report(spark: SparkSession, folder: Folder, *, output: str | None = None) -> DataFrame:
@@ -72,6 +79,35 @@ def analyse_books(
     return sizes.join(arcs, ["book_id", "chunk"], "left").fillna(0)
 
 
+def company_news_report(
+    spark: SparkSession, folder: Folder, *, output: str | None = None
+) -> DataFrame:
+    """Go from raw feed deliveries to all the company tables, and rank companies by positivity.
+
+    Stores the current ``articles``, reads them once for their ``word_counts``, and from those
+    stores ``distinctive_words``, ``score_contributions``, ``financial_words``, ``profiles`` and the
+    ``league``, which it returns. Like ``library_report``, a stopped run can be started again.
+    """
+    corpus = Corpus(spark, folder)
+    target = Location(spark, output or new_folder(spark, "company-report"))
+    bind(target, "inputs", corpus.version(NEWS_INPUTS))
+
+    articles = _publish(corpus.articles(), target, "articles")
+    counts = count_words(spread(articles, *ARTICLE_KEY), ["company"])
+    words = NewsWords(corpus, _publish(counts, target, "word_counts"))
+    matched = match_lexicon(words.counts, corpus.labels("financial", FINANCIAL_LABELS))
+    profiles = widen(matched, ["company"], "sentiment", FINANCIAL_LABELS, "n", fill=0)
+    tables = {
+        "distinctive_words": words.distinctive(),
+        "profiles": profiles.withColumn("score", balance(F.col("positive"), F.col("negative"))),
+        "score_contributions": words.contributions(),
+        "financial_words": words.financial(),
+    }
+    stored = side_by_side(spark, lambda name: _publish(tables[name], target, name), tables)
+    league = _league(corpus.table("companies"), articles, words.counts, *stored[:2])
+    return _publish(league, target, "league")
+
+
 def _publish(rows: DataFrame, target: Location, name: str) -> DataFrame:
     table = target / name
     if not table.exists():
@@ -102,3 +138,23 @@ def _summary(lines: DataFrame, counts: DataFrame, scores: DataFrame, arcs: DataF
         .join(top_words, "book_id", "left")
         .fillna(0, ["words", "content_words", "sentiment"])
     )
+
+
+def _league(
+    companies: DataFrame,
+    articles: DataFrame,
+    counts: DataFrame,
+    distinctive: DataFrame,
+    profiles: DataFrame,
+) -> DataFrame:
+    scores = profiles.select("company", "score").dropna()
+    figures = [
+        articles.groupBy("company").agg(F.count("*").alias("articles")),
+        counts.groupBy("company").agg(F.sum("n").alias("words")),
+        number_rows(scores, [F.desc("score"), "company"], "place"),
+        distinctive.filter("rank = 1").groupBy("company").agg(F.min("word").alias("top_word")),
+    ]
+    league = companies.select("company").distinct()
+    for columns in figures:
+        league = league.join(columns, "company", "left")
+    return league.fillna(0, ["articles", "words"]).withColumn("place", F.col("place").cast("int"))

@@ -1,6 +1,7 @@
-"""The summary that the job in ``report`` returns, in DuckDB SQL."""
+"""The summaries that the jobs in ``report`` return, in DuckDB SQL."""
 
-from lexmill.plans.shared_sql import BINARY_LEXICON, BOOK_COUNTS, scored
+from lexmill.plans.companies_sql import COMPANY_DISTINCTIVE_WORDS, COMPANY_POSITIVITY
+from lexmill.plans.shared_sql import ARTICLES, BINARY_LEXICON, BOOK_COUNTS, scored
 
 LIBRARY_REPORT = f"""
 WITH {BOOK_COUNTS}, {BINARY_LEXICON}, {scored("book_counts", "book_id")},
@@ -18,3 +19,20 @@ SELECT *,
     ) AS top_word
 FROM books
 """
+
+COMPANY_NEWS_REPORT = f"""
+WITH {ARTICLES}
+SELECT company,
+    (SELECT count(*) FROM articles WHERE company = listed.company) AS articles,
+    (SELECT count(*) FROM article_tokens WHERE company = listed.company) AS words,
+    score,
+    if(score IS NULL, NULL, row_number() OVER (ORDER BY score DESC NULLS LAST, company))::INT
+        AS place,
+    top_word
+FROM (SELECT DISTINCT company FROM companies) AS listed
+LEFT JOIN ({COMPANY_POSITIVITY}) USING (company)
+LEFT JOIN (
+    SELECT company, min(word) AS top_word
+    FROM ({COMPANY_DISTINCTIVE_WORDS}) WHERE rank = 1 GROUP BY company
+) USING (company)
+"""

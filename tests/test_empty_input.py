@@ -13,6 +13,7 @@ from tests.support import bag
         estimates.approx_frequent_trigrams,
         frequency.compare_shelf_frequencies,
         matrices.book_term_matrix,
+        report.company_news_report,
         report.library_report,
         sentiment.chapter_negativity_boxplots,
         streams.stream_company_word_counts,
