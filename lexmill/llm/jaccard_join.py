@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexmill.llm.arrays import least_connected
 from lexmill.llm.chosen_path import PathSearch, candidate_links
 from lexmill.llm.columns import as_text, with_fields
+from lexmill.llm.prefix_filter import split_groups
 from lexmill.llm.shingles import Shingles, overlaps
 from lexmill.llm.tasks import Batches, map_groups, struct_array, text_function
 from lexmill.operators.distribution import attach, broadcast_if_small
@@ -50,7 +51,8 @@ def jaccard_join(
 
     A text with fewer words than a shingle is linked to its copies only. Null, empty and blank texts
     are copies of each other, and so are repeated rows. A null key names a class only if it has no
-    other. Rows that share a key are compared like any others.
+    other. Rows that share a key are compared like any others. A text of any length is compared
+    whole. No other column is read, whatever its name, and an empty table gives no rows.
     """
     classes = _classify(documents, key, text, width, search, block_sets)
     names = [F.col("row.key").alias(key), F.col("first.key").alias("class_id")]
@@ -125,12 +127,14 @@ class _Comparison:
     attends only the meetings that hold a candidate of its own, so a long chain of texts, each
     similar to the next, costs only linear work. So does a crowd of slight variants of one text: the
     core of a large group, the sets so near to its centre that any two must be similar, is counted
-    instead of compared.
+    instead of compared. And so does a crowd that only shares a template: where the rim, the sets
+    outside the core, exceeds a block, the prefix filter first splits the group.
     """
 
     def __init__(self, width: int, threshold: float, block_sets: int):
         self._width, self._block_sets = width, block_sets
         self._threshold = Fraction(threshold).limit_denominator(10**6)
+        self._sets = text_function(partial(_shingle_sets, width), pa.list_(pa.int64()))
 
     def tally(
         self, members: DataFrame, candidates: DataFrame, texts: DataFrame, store: Store
@@ -140,6 +144,7 @@ class _Comparison:
         texts = store(texts.join(wanted, "row").drop("row").dropDuplicates(["id"]))
         cores = self._cores(texts).withColumn("core", F.lit(True))
         members = store(members.drop("row").join(cores, "id", "left").fillna({"core": False}))
+        members = self._split_crowds(members, texts, store)
 
         core = F.col("core")
         share = F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / self._block_sets))
@@ -160,6 +165,17 @@ class _Comparison:
         compared = map_groups(meetings, ["group", "low", "high"], "id", compare, TALLIES)
         return compared.union(within_core)
 
+    def _split_crowds(self, members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+        rims = members.filter(~F.col("core")).groupBy("group").agg(F.count("*").alias("rim"))
+        crowded = store(rims.filter(F.col("rim") > self._block_sets))
+        if crowded.isEmpty():
+            return members
+        crowded = broadcast_if_small(crowded)
+        sets = attach(texts, crowded, ["group"]).dropna().withColumn("elements", self._sets("text"))
+        regrouped = members.drop("group").join(split_groups(sets, self._threshold, store), "id")
+        others = attach(members, crowded, ["group"]).filter(F.isnull("rim")).drop("rim")
+        return store(others.unionByName(regrouped))
+
     def _cores(self, texts: DataFrame) -> DataFrame:
         """The ``id`` of each set in the core of a group of more than one block.
 
@@ -167,13 +183,12 @@ class _Comparison:
         c - m of at most c + e. Each may use half of what the threshold allows. That holds for any
         centre, so taking the majority of a sample affects the speed only.
         """
-        sets = text_function(partial(_shingle_sets, self._width), pa.list_(pa.int64()))
         sizes = texts.groupBy("group").count().filter(F.col("count") > self._block_sets)
         crowds = attach(texts, sizes, ["group"]).dropna()
         sample = crowds.filter(F.pmod(F.xxhash64("id"), F.col("count")) < CENTRE_SAMPLE)
         centres = (
             sample.withColumn("voters", F.count("*").over(Window.partitionBy("group")))
-            .select("group", "voters", F.explode_outer(sets("text")).alias("shingle"))
+            .select("group", "voters", F.explode_outer(self._sets("text")).alias("shingle"))
             .groupBy("group", "voters", "shingle")
             .count()
             .filter(2 * F.col("count") > F.col("voters"))
@@ -185,7 +200,7 @@ class _Comparison:
         shared = F.array_size(F.array_intersect("own", "centre"))
         needed, whole = self._threshold.as_integer_ratio()
         used = whole * (centre - shared) + needed * (own - shared)
-        measured = with_fields(around, F.struct(sets("text").alias("own")))
+        measured = with_fields(around, F.struct(self._sets("text").alias("own")))
         return measured.filter(2 * used <= (whole - needed) * centre).select("id")
 
 
@@ -204,10 +219,10 @@ def _meetings(placed: DataFrame, candidates: DataFrame) -> DataFrame:
     stars = candidates.select(F.col("dst").alias("star"), ends).distinct()
     guests = seated.filter(rim_blocks + F.col("core_blocks") > 1).join(stars, "id")
     welcome = F.explode(F.when(core, F.lit([False])).otherwise(F.lit([False, True])))
-    hosts = guests.select("star", F.col("block").alias("other"), welcome.alias("core")).distinct()
+    hosts = guests.select("group", "star", F.col("block").alias("other"), welcome.alias("core"))
 
     seat = ["group", "block", "id", "copies"]
-    visits = guests.join(hosts, ["star", "core"]).select(*seat, "other")
+    visits = guests.join(hosts.distinct(), ["group", "star", "core"]).select(*seat, "other")
     at_home = seated.filter(~core).select(*seat, F.col("block").alias("other"))
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return visits.union(at_home).distinct().withColumns(sides).drop("other")

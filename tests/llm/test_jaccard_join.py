@@ -96,6 +96,21 @@ def test_a_text_in_a_long_chain_meets_only_the_blocks_of_its_neighbours(spark, m
     assert attendances[0] <= (9 + 1 + 9) * length
 
 
+@pytest.mark.parametrize("own_words", [50, 28])
+def test_a_shared_template_alone_causes_no_comparison(spark, monkeypatch, own_words):
+    pages = [f"{prose(11, 200)} {prose(seed, own_words, 10**6)}" for seed in range(3000)]
+    twins, attendances = [f"{page} footer" for page in pages[:40]], []
+
+    def counting(meetings, *arguments):
+        attendances.append(meetings.count())
+        return map_groups(meetings, *arguments)
+
+    monkeypatch.setattr("lexmill.llm.jaccard_join.map_groups", counting)
+    rows = in_order(jaccard_join(documents(spark, [*pages, *twins])))
+    assert [row.n_links for row in rows] == [1] * 40 + [0] * 2960 + [1] * 40
+    assert attendances == [80]
+
+
 def test_overlaps_and_components_equal_plain_python():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(9000, size=size)) for size in (1, 50, 7000, 9000)]
