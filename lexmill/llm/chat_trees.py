@@ -5,6 +5,7 @@ each conversation, and a token attends only to the intervals of its own conversa
 sees every conversation exactly as it would see it alone.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -91,11 +92,13 @@ class ChatForest:
 
         Equal conversations become one path. The paths with one first turn are sorted, which puts
         those that share most side by side, and dealt to tasks ``family_conversations`` at a time.
-        A tree is closed before it exceeds ``tree_tokens``, and the next repeats the turns that it
-        needs. A conversation is never cut: one that is longer than that is a tree of its own.
+        A tree is closed before it has over ``tree_tokens`` beyond its trunk, the turns that all its
+        conversations share, and the next repeats the turns that it needs. The trunk is free, since
+        closing could not shorten it. A conversation of any length is never cut.
 
         Null roles and texts are empty. Every row is a turn, repeated ones too. Equal turn numbers
-        go by role and text, and null ones come last. Rows without a key form one conversation.
+        go by role and text, and null ones come last. Rows without a key form one conversation. No
+        other column is read, whatever its name, and an empty table gives no trees.
         """
         output = output or new_folder(turns.sparkSession, "chat-trees")
         said = F.struct(as_text("role").alias("role"), as_text("text").alias("text")).alias("said")
@@ -197,13 +200,15 @@ def _build_trees(
     def trees() -> Iterator[_Tree]:
         said, path_ids, weights = batch["turns"], batch["path_id"], batch["weight"]
         for first, end in pairwise(edges):
-            tree = _Tree(path_ids[first].as_py())
+            tree, trunk = _Tree(path_ids[first].as_py()), math.inf
             for row in range(first, end):
                 turns = [_encode_turn(tokenizer, template, **own) for own in said[row].as_py()]
-                needed = sum(len(ids) for ids, _ in turns[tree.shared_turns(turns) :])
-                if len(tree) and len(tree) + needed > tree_tokens:
+                sizes = [len(ids) for ids, _ in turns]
+                shared = sum(sizes[: tree.shared_turns(turns)])
+                trunk = min(trunk, shared) if len(tree) else math.inf
+                if len(tree) + sum(sizes) - shared - trunk > tree_tokens:
                     yield tree
-                    tree = _Tree(path_ids[row].as_py())
+                    tree, trunk = _Tree(path_ids[row].as_py()), math.inf
                 tree.add(turns, path_ids[row].as_py(), weights[row].as_py())
             yield tree
 

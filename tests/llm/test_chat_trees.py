@@ -73,7 +73,15 @@ def test_every_conversation_is_read_back_exactly(spark, tokenizer, limits, small
     for tree in forest.trees.collect():
         held = len(paths[tree.tree_id])
         assert held <= limits.get("family_conversations", 256)
-        assert held == 1 or len(tree.token_ids) <= limits.get("tree_tokens", 32_768)
+        beyond_trunk = [n.end - n.start for n in tree.nodes if n.weight < tree.nodes[0].weight]
+        assert sum(beyond_trunk) <= limits.get("tree_tokens", 32_768)
+
+
+def test_a_shared_turn_above_the_budget_is_still_emitted_once(spark, tokenizer):
+    manual = ("system", prose(1, 20_000))
+    conversations = [[manual, ("user", f"Question {n}")] for n in range(40)]
+    (tree,) = ChatForest.grow(turn_table(spark, conversations), tokenizer).trees.collect()
+    assert 32_768 < tree.nodes[0].end > len(tree.token_ids) - 400 and tree.nodes[0].weight == 40
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, tokenizer):
