@@ -79,10 +79,14 @@ def write_archives(
 
     Null html is empty and a null URL is ``about:blank``. URLs are percent-encoded where a header
     needs it. Rows that tie for the largest id are all responses, and a null id is the smallest.
+    A page of any size is one record. No other column is read, and no rows give no archive. A store
+    that is not among the ``STREAMED_SCHEMES`` is refused with a ``ValueError`` before any work.
     """
     target = Location(pages.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
+    if not _can_stream(target):
+        raise ValueError(f"archives go to {', '.join(STREAMED_SCHEMES)} only, not to {folder}")
     payload = as_text("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
@@ -106,15 +110,17 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at a path, with its lengths and digests checked.
+    """One row per record of the ``.warc.gz`` files below a path, with lengths and digests checked.
 
     A row has the record's ``archive``, ``offset`` and ``length``, its ``record_type``, ``url``,
     ``headers`` by lower-case name, and ``payload``. ``payload_bytes`` and ``payload_digest``, in
     hex, describe the full payload, which for a revisit lies in another record. What a record does
     not state is null. Damage raises an error or, if not ``strict``, is a row with an ``error``.
+    Subfolders are read too, and a folder without archives gives no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    streamed = Location(spark, path).qualified().partition(":")[0] in STREAMED_SCHEMES
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
+    streamed = _can_stream(Location(spark, path))
 
     def rows(batches: Batches) -> Iterator[tuple[dict, int]]:
         for file in (file for batch in batches for file in batch.to_struct_array()):
@@ -145,6 +151,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.filter(~revisit).unionByName(filled)
 
 
+def _can_stream(location: Location) -> bool:
+    return location.qualified().partition(":")[0] in STREAMED_SCHEMES
+
+
 def _resolve(path: str) -> tuple[FileSystem, str]:
     """The Arrow file system and name of a qualified Hadoop path, which is not percent-encoded."""
     scheme, authority, name = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", path).groups("")

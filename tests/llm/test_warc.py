@@ -113,3 +113,18 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
     assert write_archives(pages, path).count() == read_archives(spark, path).count() == 0
     with pytest.raises(FileExistsError):
         write_archives(pages, path)
+
+
+def test_archives_in_nested_folders_are_all_read(spark, tmp_path):
+    for segment in ("", "one", "two/deeper", "day=3"):
+        (tmp_path / segment).mkdir(parents=True, exist_ok=True)
+        (tmp_path / segment / "part.warc.gz").write_bytes(GOOD * 2)
+    assert read_archives(spark, str(tmp_path)).count() == 8
+
+
+def test_a_store_that_only_spark_can_write_to_is_refused_before_any_work(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="not to viewfs:"):
+        write_archives(table(spark, PAGES, ROWS[:1]), "viewfs://archives/mounted/crawl")
+    assert not list(tmp_path.iterdir())
