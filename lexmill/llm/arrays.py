@@ -1,6 +1,6 @@
-"""Hashing and connecting the elements of NumPy arrays."""
+"""Hashing, cutting and connecting the elements of NumPy arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -24,6 +24,17 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     return mix(hashes)
 
 
+def stretches(edges: np.ndarray, limit: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Cut non-empty sequences that lie end to end into stretches of at most ``limit`` elements.
+
+    Each comes with the sequences that it touches, and their edges within it.
+    """
+    for low in range(0, edges[-1], limit):
+        high = min(low + limit, edges[-1])
+        first, end = np.searchsorted(edges, low, "right") - 1, np.searchsorted(edges, high)
+        yield slice(low, high), slice(first, end), np.clip(edges[first : end + 1], low, high) - low
+
+
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` vertices, the least one that the given links connect it with."""
     roots = np.arange(count)

@@ -10,10 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from lexmill.llm.arrays import stretches
+
 Parameters = dict[str, np.ndarray]
 
 # Windows are scored this many at a time, which keeps their states in the processor's cache.
 WINDOWS_AT_ONCE = 512
+# N-grams are summed this many at a time, so that one huge word needs no huge array.
+GRAMS_AT_ONCE = 2**18
 
 
 class Windows(NamedTuple):
@@ -147,8 +151,11 @@ class Adam:
 
 def _inputs(parameters: Parameters, windows: Windows) -> np.ndarray:
     """A row of zeros for the blank, and then one row per distinct word."""
-    spelled = np.add.reduceat(parameters["grams"].take(windows.grams, 0), windows.gram_edges[:-1])
     whole = parameters["words"].take(windows.words, 0)
+    spelled = np.zeros_like(whole)
+    for own, touched, cuts in stretches(windows.gram_edges, GRAMS_AT_ONCE):
+        vectors = parameters["grams"].take(windows.grams[own], 0)
+        spelled[touched] += np.add.reduceat(vectors, cuts[:-1])
     return np.pad(np.hstack([whole, spelled]), ((1, 0), (0, 0)))
 
 

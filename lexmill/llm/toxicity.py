@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import edges_of, owners_of, ranges
 from lexmill.llm import gru
-from lexmill.llm.arrays import hash_rows
+from lexmill.llm.arrays import hash_rows, stretches
 from lexmill.llm.columns import as_text, with_fields
 from lexmill.llm.tasks import struct_array, text_function, text_portions
 from lexmill.llm.weights import read_arrays, write_arrays
@@ -154,7 +154,9 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, the highest of each text's ``n_windows``.
 
         That window begins at word number ``worst_word``, from 0; the first wins a tie. A null,
-        empty or wordless text has no window and scores 0. Nothing is shuffled.
+        empty or wordless text has no window and scores 0. Texts and words of any length are read
+        whole. Every row gets a result, which replaces columns of those names, and no rows give
+        none. Nothing is shuffled.
         """
         model = documents.sparkSession.sparkContext.broadcast(self)
         scores = text_function(lambda texts: model.value.score_texts(texts), SCORES)
@@ -224,10 +226,15 @@ def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of some words' n-grams, with spaces around each word, and the words' edges."""
     starts, ends = words.starts[chosen], words.ends[chosen]
     counts = np.maximum(ends - starts + 3 - min(GRAM_BYTES), 1)
-    places, limits = ranges(starts - 1, counts), np.repeat(ends, counts)
-    letters = [words.data[np.minimum(places + step, limits)] for step in range(max(GRAM_BYTES))]
-    hashes = np.column_stack([hash_rows(letters[:length]) for length in GRAM_BYTES])
-    return (hashes.ravel() % VECTORS).astype(np.int32), edges_of(counts * len(GRAM_BYTES))
+    edges = edges_of(counts)
+    vectors = np.empty((edges[-1], len(GRAM_BYTES)), np.int32)
+    for own, touched, cuts in stretches(edges, gru.GRAMS_AT_ONCE):
+        owners = touched.start + owners_of(np.diff(cuts))
+        places, limits = (starts - 1 - edges[:-1])[owners] + np.r_[own], ends[owners]
+        letters = [words.data[np.minimum(places + step, limits)] for step in range(max(GRAM_BYTES))]
+        for column, length in enumerate(GRAM_BYTES):
+            vectors[own, column] = hash_rows(letters[:length]) % VECTORS
+    return vectors.ravel(), edges * len(GRAM_BYTES)
 
 
 def _start_from_evidence(

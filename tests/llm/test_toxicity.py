@@ -1,6 +1,7 @@
 """The network's passes are right, and it finds abuse anywhere in texts that it has not seen."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,24 @@ def test_one_unseen_insult_is_found_at_any_place_of_a_long_text(spark, model):
         assert row.score >= 0.7 and row.worst_word <= place < row.worst_word + 48
 
 
+def test_summing_n_grams_in_stretches_changes_no_score(model, monkeypatch):
+    texts = pa.array([prose(1, 90), "", "a " + "long" * 50, prose(2, 9)])
+    whole = model.score_texts(texts).field("score")
+    monkeypatch.setattr(gru, "GRAMS_AT_ONCE", 7)
+    np.testing.assert_allclose(model.score_texts(texts).field("score"), whole, atol=1e-5)
+
+
+def test_one_huge_word_takes_a_small_multiple_of_its_size(model):
+    word = pa.array(["abcde" * 2**22])
+    tracemalloc.start()
+    try:
+        windows = model.score_texts(word)[0]["n_windows"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert windows.as_py() == 1 and peak < 12 * word.nbytes
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, model):
     rows = [(None, None, "a"), (None, None, "a"), (1, "", "b"), (2, "?!", "c")]
     given = table(spark, "doc_id bigint, text string, score string", rows)
