@@ -29,7 +29,11 @@ ANY_URL = ""
 
 
 def judge_urls(
-    rows: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow"
+    rows: DataFrame,
+    rules: DataFrame,
+    url: str = "url",
+    default: str = "allow",
+    as_written: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``pattern`` that decides it, and the ``verdict``.
 
@@ -37,14 +41,22 @@ def judge_urls(
     highest priority wins, then the longest pattern, then ``block``. If none fits, ``pattern`` is
     null and the verdict is ``default``. Rules are broadcast if they are few, and shuffled if not.
 
+    Unless URLs are judged ``as_written``, rules see a host without its user, port and final dots,
+    and an empty path as ``/``, so that none of these evades a rule.
+
     The host follows the first ``://``. A null URL, or one without that, has an empty host and path.
     Rules without a pattern or verdict are ignored, repeated ones change nothing, and a null
-    priority is 0. Any verdict but ``allow`` and ``block`` is an error.
+    priority is 0. Any verdict but ``allow`` and ``block`` is an error. A URL of any length is
+    judged whole. Every row gets a result, which replaces columns of those names; no rows give none.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
     host, path, query = _parts(as_text(url), "://")
     address = F.concat(host, path, query)
+    if not as_written:
+        site = F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", "")
+        rooted = F.when(path == "", "/").otherwise(path)
+        address = F.concat(F.rtrim(site, F.lit(".")), rooted, query)
     addresses = rows.select(address.alias("address"))
     index = staged(index_rules(rules, addresses), "url-rules")
 

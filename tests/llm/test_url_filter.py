@@ -60,12 +60,21 @@ def urls(spark, values):
 
 
 def test_each_kind_of_pattern_fits_what_it_should(spark):
-    rows = judge_urls(urls(spark, DECIDED), table(spark, RULES, PATTERNS * 2)).collect()
+    rules = table(spark, RULES, PATTERNS * 2)
+    rows = judge_urls(urls(spark, DECIDED), rules, as_written=True).collect()
     assert {row.url: row.pattern for row in rows} == DECIDED and len(rows) == len(DECIDED)
     for row in rows:
         assert row.verdict == ("allow" if row.pattern in (None, "example.net/en/") else "block")
 
 
+def test_a_port_a_user_a_final_dot_or_no_path_evades_no_rule(spark):
+    evasions = ["evil.test:8080/x", "evil.test./x", "u@evil.test/x", "evil.test", "@evil.test.:?q"]
+    expected = dict.fromkeys(evasions, "block") | {"evil.test@good.test/": "allow"}
+    given = urls(spark, [f"http://{address}" for address in expected])
+    rows = judge_urls(given, table(spark, RULES, [("evil.test/", "block", 0)])).collect()
+    assert {row.url.removeprefix("http://"): row.verdict for row in rows} == expected
+
+
 def test_hosts_and_paths(spark):
     parts = {
         "HTTP://User@É.Test:80/A/b?c/d#e": ("user@É.test:80", "/A/b"),
