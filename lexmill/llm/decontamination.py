@@ -55,7 +55,9 @@ def find_contamination(
     documents. With one block nothing is shuffled; the hits of further blocks are joined in.
 
     Null and empty texts have no words, on either side. Items that share an id are listed once, and
-    an item without one marks words but is not listed. An empty benchmark hits nothing.
+    an item without one marks words but is not listed. An empty benchmark hits nothing. A text of
+    any length is searched whole. Every row gets a result, repeated ones too, which replaces columns
+    of those names. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

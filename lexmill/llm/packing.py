@@ -2,9 +2,10 @@
 
 ``cut_sequences`` turns documents into sequences, ``assign_batches`` gives each its bucket and
 batch, and ``stack_batches`` makes the padded matrices. Lengths alone are enough for the first two.
+``pack_documents`` goes from texts to padded sequences in one step, with ids packed as bytes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,61 @@ def cut_sequences(
     The columns are ``key``, ``piece`` from 0, ``n_tokens`` and, if asked for, ``token_ids``. No
     token is dropped. A null or empty text is one sequence of its end token, ``tokenizer.size``.
     """
-    fields = {"piece": pa.int32(), "n_tokens": pa.int64(), "token_ids": pa.list_(pa.int32())}
-    kind = pa.list_(pa.struct(list(fields.items())[: 2 + with_tokens]))
+    content = {"token_ids": (pa.list_(pa.int32()), list)} if with_tokens else {}
+    return _cut(documents.select(key, text), tokenizer, max_length, content)
 
-    def pieces(content: str) -> list[tuple]:
-        ids = [*tokenizer.encode(content), tokenizer.size]
+
+def token_type(tokenizer: Tokenizer) -> np.dtype:
+    """The type of the ids in the ``input_ids`` of ``pack_documents``; its greatest value pads."""
+    return np.dtype("<u2" if tokenizer.size < 2**16 - 1 else "<u4")
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    key: str = "doc_id",
+    text: str = "text",
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """The sequences of ``cut_sequences`` in the batches of ``assign_batches``, ready to train on.
+
+    ``input_ids`` are a sequence's ids, padded to its bucket's length, as bytes of ``token_type``.
+    Those of a batch, in the order of their slots, are its matrix. Tokens are shuffled once, and a
+    text of any length loses none. Every row is packed, repeated ones too. No other column is read,
+    and an empty table gives no rows.
+    """
+    kind = token_type(tokenizer)
+    content = {"input_ids": (pa.binary(), lambda ids: np.array(ids, kind).tobytes())}
+    sequences = _cut(documents.select(key, text), tokenizer, max_length, content)
+    assigned = assign_batches(sequences, [key, "piece"], token_budget=token_budget, buckets=buckets)
+    size = (F.col("padded_length") * kind.itemsize).cast("int")
+    padded = F.rpad("input_ids", size, F.lit(b"\xff")).alias("input_ids")
+    return assigned.select(*assigned.drop("input_ids").columns, padded)
+
+
+def _cut(
+    keyed_texts: DataFrame,
+    tokenizer: Tokenizer,
+    max_length: int,
+    content: Mapping[str, tuple[pa.DataType, Callable]],
+) -> DataFrame:
+    """``content`` has the further columns, each with its type and a function of a piece's ids."""
+    fields = [(name, own) for name, (own, _) in content.items()]
+    kind = pa.list_(pa.struct([("piece", pa.int32()), ("n_tokens", pa.int64()), *fields]))
+
+    def pieces(text: str) -> list[tuple]:
+        ids = [*tokenizer.encode(text), tokenizer.size]
         cuts = (ids[start : start + max_length] for start in range(0, len(ids), max_length))
-        return [(piece, len(cut), cut)[: 2 + with_tokens] for piece, cut in enumerate(cuts)]
+        return [
+            (piece, len(cut), *[make(cut) for _, make in content.values()])
+            for piece, cut in enumerate(cuts)
+        ]
 
+    key, text = keyed_texts.columns
     cut = text_function(lambda texts: pa.array(map(pieces, texts.to_pylist()), kind), kind)
-    return documents.select(key, F.inline_outer(cut(as_text(text))))
+    return keyed_texts.select(key, F.inline_outer(cut(as_text(text))))
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -98,7 +144,8 @@ def assign_batches(
     many tasks, and only the histogram, of at most ``token_budget`` lengths, is gathered.
 
     Repeated rows and rows with null keys get slots like any other. A row without a positive length
-    gets nulls. One longer than the budget raises a ``ValueError``.
+    gets nulls. One longer than the budget raises a ``ValueError``. Columns of the added names are
+    replaced, and an empty table stays empty.
     """
     size = F.col(length).cast("bigint")
     described = sequences.select(

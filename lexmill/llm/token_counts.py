@@ -61,7 +61,7 @@ def apply_edits(
     Ranges are clipped to the text. Null text, ``removed`` and ``inserted`` are empty. An edit
     without a key, a start or a document is ignored, and a repeated one is applied once. Null
     sequence numbers come first, and equal ones go by the other columns. Every row with a key gets
-    that key's edits.
+    that key's edits. Columns of the added names are replaced, and an empty table stays empty.
     """
     change = ["start", "removed", "inserted"]
     log = edits.select(
