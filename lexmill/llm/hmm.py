@@ -41,20 +41,11 @@ class HiddenMarkovModel:
     emission: np.ndarray
 
     @classmethod
-    def initial(cls, weights: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A starting point whose states vary the symbols' overall ``weights`` at random."""
-        random = np.random.default_rng(seed)
-        varied = weights[:, None] * random.gamma(8, size=(len(weights), states))
-        transition = FIRST_PERSISTENCE * np.eye(states) + (1 - FIRST_PERSISTENCE) / states
-        return cls(np.full(states, 1 / states), transition, varied / varied.sum(axis=0))
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "HiddenMarkovModel":
-        """The Baum-Welch update from summed ``expected_counts``, smoothed to rule nothing out."""
-        states = counts.shape[1]
-        start, moves, emitted = np.split(counts + PSEUDO_COUNT / states, [1, 1 + states])
-        transition = moves / moves.sum(axis=1, keepdims=True)
-        return cls(start[0] / start.sum(), transition, emitted / emitted.sum(axis=0))
+    def from_moves(cls, counts: np.ndarray, emission: np.ndarray) -> "HiddenMarkovModel":
+        """A model from the counts of starts and moves, smoothed to rule nothing out."""
+        smoothed = counts + PSEUDO_COUNT / counts.shape[1]
+        shares = smoothed / smoothed.sum(axis=1, keepdims=True)
+        return cls(shares[0], shares[1:], emission)
 
     def no_counts(self) -> np.ndarray:
         """Zeros with a column per state: a row of starts, then one per state and one per symbol."""
@@ -70,13 +61,21 @@ class HiddenMarkovModel:
             totals += np.bincount(block.owners, np.log10(scales, out=scales), len(lengths))
         return totals
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expected numbers of starts, moves and emissions, laid out as ``no_counts``."""
-        return sum(map(self._block_counts, _in_step(symbols, lengths)), self.no_counts())
+    def expected_counts(
+        self, symbols: np.ndarray, lengths: np.ndarray, parts: int | None = None
+    ) -> np.ndarray:
+        """The expected numbers of starts, moves and emissions, laid out as ``no_counts``.
+
+        With ``parts``, each symbol's emissions are rounded to whole parts of that many.
+        """
+        counts = self.no_counts()
+        for block in _in_step(symbols, lengths):
+            self._add_counts(block, counts, parts)
+        return counts
 
-    def _block_counts(self, block: _Block) -> np.ndarray:
-        counts, states = self.no_counts(), len(self.start)
-        starts, moves, emitted = np.split(counts, [1, 1 + states])
+    def _add_counts(self, block: _Block, counts: np.ndarray, parts: int | None) -> None:
+        states, moves = len(self.start), np.zeros_like(self.transition)
+        starts, moved, emitted = np.split(counts, [1, 1 + states])
         beliefs, scales = np.empty((len(block.symbols), states)), np.empty(len(block.symbols))
         for step, belief, scale in self._forward(block):
             beliefs[step], scales[step] = belief, scale
@@ -92,10 +91,11 @@ class HiddenMarkovModel:
             ahead /= scales[low:high, None]
             ahead[: len(future)] *= future
         starts += beliefs[: block.edges[1]].sum(axis=0)
-        moves *= self.transition
-        for state in range(states):
-            emitted[:, state] = np.bincount(block.symbols, beliefs[:, state], len(emitted))
-        return counts
+        moved += moves * self.transition
+        symbols = block.symbols.astype(np.intp)
+        for state, own in enumerate(beliefs.T):
+            shares = np.rint(own * parts) / parts if parts else own
+            emitted[:, state] += np.bincount(symbols, shares, len(emitted))
 
     def _forward(self, block: _Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each step's places, with P(state | symbols so far) and P(symbol | symbols before)."""
@@ -109,6 +109,12 @@ class HiddenMarkovModel:
             yield slice(low, high), belief, scale
 
 
+def persistent_moves(states: int) -> np.ndarray:
+    """The shares of starts and moves from which training sets out."""
+    moves = FIRST_PERSISTENCE * np.eye(states) + (1 - FIRST_PERSISTENCE) / states
+    return np.vstack([np.full(states, 1 / states), moves])
+
+
 def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Block]:
     """Gather the sequences into blocks of similarly long ones."""
     if not len(lengths):

@@ -1,87 +1,107 @@
 """A hidden Markov language model, trained by Baum-Welch on a whole corpus, and scoring with it.
 
-A text's tokens are its words, split at ASCII white space and with A-Z lower-cased, and one end.
-States emit symbols. The most frequent tokens are symbols of their own. Any other word belongs to
-a class by its first and last letters, and is drawn from that class by its smoothed corpus count.
-That draw does not depend on the state, so it factors out of the forward recursion: tasks need only
-a model of a fixed size, while every word of the corpus keeps its own probability through a join.
+Every training word has its own row of emission counts, however rare or long it is. The rows lie in
+the vocabulary shards of ``word_blocks``. In each iteration a block gets the rows of its words, runs
+the forward and backward recursions, and sends its expected counts back to be summed. Only the
+starts, the transitions and the states' totals are ever gathered.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexmill.functions.arrays import edges_of
 from lexmill.llm.arrays import hash_rows
-from lexmill.llm.columns import as_text, look_up, unused_name
-from lexmill.llm.hmm import HiddenMarkovModel
-from lexmill.llm.tasks import Batches, map_batches, struct_array, text_function, text_portions
+from lexmill.llm.columns import as_text, each_of, unused_name
+from lexmill.llm.hmm import HiddenMarkovModel, persistent_moves
+from lexmill.llm.tasks import Batches, map_batches, map_each_group, map_group_pairs
 from lexmill.llm.weights import read_arrays, write_arrays
-from lexmill.llm.words import AT_WHITESPACE, Words, string_bytes
-from lexmill.operators.distribution import attach
-from lexmill.sources.workspace import staged, staged_briefly
+from lexmill.llm.word_blocks import (
+    BLOCK_BYTES,
+    ask_shards,
+    cut_blocks,
+    pack,
+    pack_counts,
+    pack_words,
+    unpack,
+    unpack_counts,
+    unpack_words,
+    word_hashes,
+)
+from lexmill.operators.distribution import full_width
+from lexmill.sources.workspace import scratch, staged
 
 STATES = 8
 ITERATIONS = 5
-
-END = ""
 SMOOTHING = 0.5
-OWN_SYMBOLS = 2**14
-WORD_CLASSES = 2**10
-# Tasks hold the counts of at most this many words, of at most this many bytes each.
-COMMON_WORDS = 2**17
-COMMON_WORD_BYTES = 64
-
-LOOKUP_BYTES = 4 * 2**20
-SEQUENCE_BYTES = 32 * 2**20
-
-TOKEN_COUNTS = pa.schema({"token": pa.string(), "n": pa.int64()})
-EXPECTED_COUNTS = pa.schema({"row": pa.int64(), "counts": pa.list_(pa.float64())})
-SCAN = pa.struct(
-    {
-        "n_tokens": pa.int64(),
-        "n_known": pa.int64(),
-        "log_counts": pa.float64(),
-        "log_rest": pa.float64(),
-        "rare": pa.list_(pa.string()),
-    }
-)
+# A task that holds a shard is asked about this many words, by all blocks together.
+SHARD_WORDS = 2**19
+
+# Expected counts are whole numbers of parts, so their sums are exact in any order and pack tightly.
+# A token has this many parts to give to the states, and a start or a move that many.
+TOKEN_PARTS = 2**6
+MOVE_PARTS = 2**16
+
+# The counts of the chain are summed like those of words, in a shard of their own. A shard's own
+# sums are addressed to no block.
+CHAIN = NO_BLOCK = -1
+
+MESSAGES = "block bigint, shard bigint, slots binary, counts binary"
+FOUNDED = f"{MESSAGES}, words binary, n binary, distinct bigint, tokens bigint"
+SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+VOCABULARY = pa.schema({"token": pa.string(), "n": pa.int64(), "emission": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The common ``tokens`` with their ``counts`` and ``symbols``, and each symbol's ``mass``.
+class Chain:
+    """The part of a model whose size is fixed.
 
-    A symbol's mass is the sum of its tokens' smoothed counts. A class has room for one unseen word.
+    ``counts`` has a column per state: a row of starts, a row of moves from each state, and a row of
+    all emissions. The training texts had ``tokens`` tokens, of which ``distinct`` differ.
     """
 
-    tokens: pa.Array
     counts: np.ndarray
-    symbols: np.ndarray
-    mass: np.ndarray
+    tokens: int
+    distinct: int
 
-    def encode(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its place among the common tokens or else -1."""
-        places = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        symbols = self.symbols[places]
-        symbols[places < 0] = _word_classes(tokens.filter(places < 0))
-        return symbols, places
+    @property
+    def states(self) -> int:
+        """The number of hidden states."""
+        return self.counts.shape[1]
+
+    def smoothed(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens with these counts; one unseen token has a share too."""
+        return (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1))
+
+    def over(self, emitted: np.ndarray) -> HiddenMarkovModel:
+        """The model of some words, given their rows of emission counts.
+
+        Each state's counts are scaled up to the size of the corpus and then smoothed, so a model of
+        one state is just the smoothed word counts. So is a state that has never emitted.
+        """
+        moves, totals = self.counts[:-1] / MOVE_PARTS, self.counts[-1]
+        scaled = emitted * (self.tokens / np.maximum(totals, 1))
+        if not totals.all():
+            scaled[:, totals == 0] = emitted.sum(1)[:, None] * (self.tokens / max(totals.sum(), 1))
+        return HiddenMarkovModel.from_moves(moves, self.smoothed(scaled))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``counts`` is a stored table of every training ``token`` and its ``n``."""
+    """A fitted model: its ``chain``, and ``words``, a stored table of one row for each shard."""
 
-    counts: DataFrame
-    train_tokens: int
-    distinct_tokens: int
-    alphabet: Alphabet
-    chain: HiddenMarkovModel
+    chain: Chain
+    words: DataFrame
+    shards: int
 
     @classmethod
     def fit(
@@ -91,184 +111,195 @@ class LanguageModel:
         states: int = STATES,
         iterations: int = ITERATIONS,
         seed: int = 0,
-        common_words: int = COMMON_WORDS,
+        block_bytes: int = BLOCK_BYTES,
+        shard_words: int = SHARD_WORDS,
     ) -> "LanguageModel":
         """Train on every token of every row, in every iteration.
 
-        Null text is empty and has only its end. Repeated rows count each time. Without any rows
-        the result is the model of the smoothing alone.
+        The sizes of blocks and shards bound the tasks' memory, and do not change the model. Null
+        text is empty and has only its end. Repeated rows count each time, and no other column is
+        read. Without any rows the result is the model of the smoothing alone.
         """
-        texts = documents.select(as_text(text).alias("text"))
-        partial = map_batches(texts, _count_tokens, TOKEN_COUNTS)
-        counts = staged(partial.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
-        alphabet = _build_alphabet(counts, common_words)
-
-        chain = HiddenMarkovModel.initial(alphabet.mass, states, seed)
-        with staged_briefly(_as_symbols(texts, alphabet), "symbols") as sequences:
-            for _ in range(iterations):
-                chain = HiddenMarkovModel.from_counts(expected_counts(sequences, chain))
-        return cls(counts, *_totals(counts), alphabet, chain)
+        if states < 1 or iterations < 1:
+            raise ValueError("expected at least one state and one iteration")
+        spark = documents.sparkSession
+        with scratch(spark, "language-model") as store:
+            blocks = store(cut_blocks(documents.select(as_text(text).alias("text")), block_bytes))
+            shards = _tasks_for(blocks, shard_words)
+            found = partial(_found_shard, states, seed)
+            sums = store(map_each_group(ask_shards(blocks, shards), ["shard"], found, FOUNDED))
+            names = sums.filter(F.col("block") == NO_BLOCK)
+            sizes = names.agg(*[F.zeroifnull(F.sum(n)) for n in ("tokens", "distinct")]).first()
+            first = [persistent_moves(states) * MOVE_PARTS**2, [sizes[0] * TOKEN_PARTS] * states]
+            chain = Chain(np.vstack(first), *sizes)
+
+            texts = blocks.select("block", "lengths", "symbols")
+            texts = texts.repartition(full_width(spark), "block").persist(StorageLevel.DISK_ONLY)
+            try:
+                for _ in range(iterations):
+                    sums = store(_summed_counts(texts, sums, chain))
+                    for own in sums.filter(F.col("shard") == CHAIN).collect():
+                        chain = Chain(unpack_counts(own.counts).reshape(-1, states), *sizes)
+            finally:
+                texts.unpersist()
+            rows = sums.filter(F.col("block") == NO_BLOCK).select("shard", "counts")
+            words = names.select("shard", "words", "n").join(rows.hint("merge"), "shard")
+            return cls(chain, staged(words, "model-words"), shards)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the tables ``counts``, ``alphabet`` and ``chain`` in a folder that has none yet."""
-        spelled = np.frombuffer(" ".join(self.alphabet.tokens.to_pylist()).encode(), np.uint8)
-        self.counts.write.parquet(f"{folder}/counts")
-        write_arrays(spark, vars(self.alphabet) | {"tokens": spelled}, f"{folder}/alphabet")
-        write_arrays(spark, vars(self.chain), f"{folder}/chain")
+        """Store the tables ``words`` and ``chain`` in a folder that has none yet."""
+        self.words.write.parquet(f"{folder}/words")
+        figures = vars(self.chain) | {"shards": self.shards}
+        arrays = {name: np.asarray(value) for name, value in figures.items()}
+        write_arrays(spark, arrays, f"{folder}/chain")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """A stored model, which scores as the one that was saved."""
-        counts = spark.read.parquet(f"{folder}/counts")
-        arrays = read_arrays(spark, f"{folder}/alphabet")
-        tokens = pa.array(arrays.pop("tokens").tobytes().decode().split(" "), pa.large_string())
-        chain = HiddenMarkovModel(**read_arrays(spark, f"{folder}/chain"))
-        return cls(counts, *_totals(counts), Alphabet(tokens, **arrays), chain)
+        arrays = read_arrays(spark, f"{folder}/chain")
+        tokens, distinct, shards = (int(arrays[name]) for name in ("tokens", "distinct", "shards"))
+        chain = Chain(arrays["counts"], tokens, distinct)
+        return cls(chain, spark.read.parquet(f"{folder}/words"), shards)
+
+    def vocabulary(self) -> DataFrame:
+        """Every training ``token``, its count ``n``, and its ``emission`` in each state."""
+        return map_batches(self.words, partial(_list_words, self.chain), VOCABULARY)
 
-    def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
+    def score(
+        self,
+        documents: DataFrame,
+        text: str = "text",
+        block_bytes: int = BLOCK_BYTES,
+        shard_words: int = SHARD_WORDS,
+    ) -> DataFrame:
         """Replace each row's text by ``score``, the exact log10 probability of all its tokens.
 
         ``n_known`` of its ``n_tokens`` were seen in training. ``base_score`` is their log10
         probability under the smoothed counts alone, a yardstick for what the states add. Null and
         empty texts score their end; a text of any length is one sequence and cannot underflow.
+        Every row gets its own result, which replaces columns of those names. No rows give none.
         """
-        model = documents.sparkSession.sparkContext.broadcast((self.alphabet, self.chain))
-        scan_texts = text_function(lambda texts: _scan(texts, *model.value), SCAN, SEQUENCE_BYTES)
-        serial, result = unused_name(documents, "_serial"), unused_name(documents, "_scan")
-        added = {serial: F.monotonically_increasing_id(), result: scan_texts(as_text(text))}
-        scanned, scan = staged(documents.withColumns(added).drop(text), "scans"), F.col(result)
-
-        rare = scanned.select(serial, F.explode(scan["rare"]).alias("token"))
-        sums = F.struct(
-            F.count("n").alias("n_known"),
-            F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("log_counts"),
-        )
-        rare_sums = attach(rare, self.counts, ["token"]).groupBy(serial).agg(sums)
-        narrow = scanned.withColumn(result, scan.dropFields("rare"))
-        joined, found = look_up(narrow, F.col(serial), rare_sums)
-
-        log_counts = scan["log_counts"] + F.zeroifnull(F.col(found)["log_counts"])
-        log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
-        scores = {
-            "n_tokens": scan["n_tokens"],
-            "n_known": scan["n_known"] + F.zeroifnull(F.col(found)["n_known"]),
-            "base_score": log_counts - scan["n_tokens"] * log_total,
-            "score": log_counts + scan["log_rest"],
-        }
-        return joined.withColumns(scores).drop(serial, result, found)
-
-
-def expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    """The expectation step over a column of packed 16-bit ``symbols``, summed across partitions."""
-    model, states = sequences.sparkSession.sparkContext.broadcast(chain), len(chain.start)
-
-    def count(batches: Batches) -> Batches:
-        counts = model.value.no_counts()
-        for batch in batches:
-            data, edges = string_bytes(batch["symbols"])
-            symbols = data[edges[0] : edges[-1]].view("<u2")
-            counts += model.value.expected_counts(symbols, np.diff(edges) // 2)
-        rows = np.flatnonzero(counts.any(axis=1))
-        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * states, counts[rows].ravel())
-        yield pa.record_batch([rows, lists], EXPECTED_COUNTS)
-
-    sums = [F.sum(F.col("counts")[state]) for state in range(states)]
-    summed = map_batches(sequences, count, EXPECTED_COUNTS).groupBy("row").agg(*sums).toArrow()
-    model.destroy()
-    counts = chain.no_counts()
-    counts[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return counts
-
-
-def _totals(counts: DataFrame) -> tuple[int, int]:
-    return counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = Words.split(texts, AT_WHITESPACE)
-    return words.strings(mark_ends=True), words.counts + 1
-
-
-def _count_tokens(batches: Batches) -> Batches:
-    for batch in batches:
-        for texts in text_portions(batch["text"], SEQUENCE_BYTES):
-            tokens = pa.chunked_array([_tokens(portion)[0] for portion in text_portions(texts)])
-            yield pa.record_batch(pc.value_counts(tokens).flatten(), TOKEN_COUNTS)
-
-
-def _word_classes(words: pa.Array) -> np.ndarray:
-    data, edges = string_bytes(words)
-    first, last = edges[:-1], edges[1:] - 1
-    places = (first, np.minimum(first + 1, last), np.maximum(last - 1, first), last)
-    return (hash_rows(data[place] for place in places) % WORD_CLASSES).astype(np.int32)
-
-
-def _build_alphabet(counts: DataFrame, common_words: int) -> Alphabet:
-    """Symbols number the word classes first, then the end and the words that stand alone."""
-    common = _common_tokens(counts, common_words)
-    tokens, n = common["token"].combine_chunks().cast(pa.large_string()), common["n"].to_numpy()
-    classes = np.append(0, _word_classes(tokens[1:]))
-    own = min(len(tokens), OWN_SYMBOLS)
-
-    classify = text_function(lambda words: pa.array(_word_classes(words)), pa.int32())
-    words = counts.filter(F.col("token") != END).groupBy(classify("token"))
-    class_mass = np.full(WORD_CLASSES, SMOOTHING)
-    for word_class, mass in words.agg(F.sum(F.col("n") + SMOOTHING)).collect():
-        class_mass[word_class] += mass
-    class_mass -= np.bincount(classes[1:own], n[1:own] + SMOOTHING, WORD_CLASSES)
-
-    symbols = np.append(WORD_CLASSES + np.arange(own), classes[own:]).astype("<u2")
-    return Alphabet(tokens, n, symbols, np.append(class_mass, n[:own] + SMOOTHING))
-
-
-def _common_tokens(counts: DataFrame, limit: int) -> pa.Table:
-    """The end, and then at most ``limit`` words, most frequent first.
-
-    The cut is read from a histogram of a few hundred levels, so the vocabulary is never sorted.
-    """
-    words = counts.filter(F.octet_length("token").between(1, COMMON_WORD_BYTES))
-    level = F.floor(8 * F.log2("n"))
-    taken, lowest = 0, math.inf
-    for value, size in sorted(words.groupBy(level).count().collect(), reverse=True):
-        taken += size
-        if taken <= limit:
-            lowest = value
-    common = words.filter(level >= lowest).toArrow().cast(TOKEN_COUNTS)
-    ends = sum(row["n"] for row in counts.filter(F.col("token") == END).collect())
-    ranked = common.sort_by([("n", "descending"), ("token", "ascending")])
-    return pa.concat_tables([pa.table([[END], [ends]], schema=TOKEN_COUNTS), ranked])
-
-
-def _as_symbols(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
-
-    def encode(portion: pa.Array) -> pa.Array:
-        tokens, lengths = _tokens(portion)
-        sequences = np.split(shared.value.encode(tokens)[0], edges_of(lengths)[1:])[:-1]
-        return pa.array([sequence.tobytes() for sequence in sequences], pa.binary())
-
-    return texts.select(text_function(encode, pa.binary(), LOOKUP_BYTES)("text").alias("symbols"))
-
-
-def _scan(texts: pa.Array, alphabet: Alphabet, chain: HiddenMarkovModel) -> pa.StructArray:
-    """All of a score but the counts of the ``rare`` words.
-
-    The score is the symbols' likelihood times each token's smoothed count over its symbol's mass.
-    ``log_counts`` holds the common tokens' counts, and ``log_rest`` the likelihood and the masses.
-    """
-    # The appended last entries are those that place -1, a rare word, selects.
-    known = np.append(alphabet.counts > 0, 0)
-    log_counts = np.append(np.log10(alphabet.counts + SMOOTHING), 0)
-    log_mass = np.log10(alphabet.mass)
-    parts, rare = [], []
-    for portion in text_portions(texts, LOOKUP_BYTES):
-        tokens, lengths = _tokens(portion)
-        symbols, places = alphabet.encode(tokens)
-        edges, is_rare = edges_of(lengths), places < 0
-        per_token = (known[places], log_counts[places], log_mass[symbols])
-        parts.append([symbols, lengths, *[np.add.reduceat(part, edges[:-1]) for part in per_token]])
-        rare_words = tokens.filter(is_rare).cast(pa.string())
-        rare.append(pa.ListArray.from_arrays(edges_of(is_rare)[edges], rare_words))
-    symbols, lengths, n_known, counted, mass = map(np.concatenate, zip(*parts))
-    rest = chain.log10_likelihoods(symbols, lengths) - mass
-    return struct_array(SCAN, lengths, n_known, counted, rest, pa.concat_arrays(rare))
+        result = unused_name(documents, "_scores")
+        kept = documents.withColumn(result, F.lit(0)).select(F.struct("*").alias("row"), text)
+        rows = kept.select(F.col("row").dropFields(text).alias("row"), as_text(text).alias("text"))
+        with scratch(documents.sparkSession, "scoring") as store:
+            blocks = store(cut_blocks(rows, block_bytes))
+            # A corpus that is far larger than the training texts gets several copies of a shard.
+            copies = _tasks_for(blocks, 2 * shard_words * self.shards)
+            copy = F.pmod(F.xxhash64("block"), copies)
+            questions = ask_shards(blocks, self.shards).drop("counts").withColumn("copy", copy)
+            every_shard = documents.sparkSession.range(self.shards).toDF("shard")
+            wordless = every_shard.join(self.words.select("shard"), "shard", "left_anti")
+            words = self.words.unionByName(wordless, True).withColumn("copy", each_of(copies))
+            schema = StructType.fromDDL("block bigint, shard bigint, counts binary")
+            look_up = partial(_look_up, self.chain.states)
+            replies = map_group_pairs(questions, words, ["shard", "copy"], look_up, schema)
+
+            texts = blocks.select("block", "lengths", "symbols", "row")
+            schema = StructType.fromDDL(SCORES).add("row", texts.schema["row"].dataType.elementType)
+            scored = map_group_pairs(texts, replies, ["block"], partial(_score, self.chain), schema)
+            scored = staged(scored, "scores")
+        names = scored.drop("row").columns
+        filled = F.col("row").withField(result, F.struct(*names))
+        flat = scored.withColumn("row", filled).select("row.*")
+        return flat.withColumns({name: F.col(result)[name] for name in names}).drop(result)
+
+
+def _tasks_for(blocks: DataFrame, words: int) -> int:
+    return max(math.ceil((blocks.agg(F.sum("n_words")).first()[0] or 0) / words), 1)
+
+
+def _summed_counts(texts: DataFrame, sums: DataFrame, chain: Chain) -> DataFrame:
+    """One iteration: the blocks' expected counts under the last ``sums``, summed by the shards."""
+    schema = StructType.fromDDL(MESSAGES)
+    replies = sums.filter(F.col("block") != NO_BLOCK).select(schema.names)
+    counted = map_group_pairs(texts, replies, ["block"], partial(_expect, chain), schema)
+    return map_each_group(counted, ["shard"], partial(_sum_shard, chain.states), MESSAGES)
+
+
+def _found_shard(states: int, seed: int, questions: Sequence[dict]) -> list[dict]:
+    """Number a shard's words, and start their rows as their counts varied by their hashes."""
+    asked = [unpack_words(own["words"]) for own in questions]
+    encoded = pa.concat_arrays(asked).dictionary_encode()
+    slots, words = encoded.indices.to_numpy(), encoded.dictionary
+    n = np.zeros(len(words), np.int64)
+    np.add.at(n, slots, np.concatenate([unpack_counts(own["counts"]) for own in questions]))
+    draws = hash_rows([np.array([seed]), word_hashes(words)[:, None], np.arange(states)])
+    counts = n[:, None] * (TOKEN_PARTS // 2 + TOKEN_PARTS * (draws >> 63).astype(np.int64))
+
+    replies = [
+        question | {"slots": pack(own), "counts": pack_counts(counts[own]), "words": None}
+        for question, own in zip(questions, np.split(slots, edges_of(list(map(len, asked)))[1:]))
+    ]
+    described = {"words": pack_words(words), "n": pack_counts(n), "distinct": len(n)}
+    return [*replies, _own_sums(questions[0]["shard"], counts) | described | {"tokens": n.sum()}]
+
+
+def _expect(chain: Chain, texts: pa.RecordBatch, replies: pa.RecordBatch) -> list:
+    replies = replies.sort_by("shard")
+    rows = [unpack_counts(own).reshape(-1, chain.states) for own in replies["counts"].to_pylist()]
+    edges, model = edges_of(list(map(len, rows))), chain.over(np.concatenate(rows))
+    del rows
+    counts = model.expected_counts(*_sequences(texts), TOKEN_PARTS)
+    moves, emitted = np.split(counts, [1 + chain.states])
+    emitted *= TOKEN_PARTS
+    shared = np.vstack([np.rint(moves * MOVE_PARTS), emitted.sum(axis=0)])
+    return [
+        pa.repeat(texts["block"][0], len(replies) + 1),
+        [*replies["shard"].to_pylist(), CHAIN],
+        [*replies["slots"].to_pylist(), pack(np.arange(len(shared)))],
+        [pack_counts(own) for own in (*np.split(emitted, edges[1:-1]), shared)],
+    ]
+
+
+def _sum_shard(states: int, messages: Sequence[dict]) -> list[dict]:
+    shard, slots = messages[0]["shard"], [unpack(own["slots"]) for own in messages]
+    counts = np.zeros((max(own.max() for own in slots) + 1, states), np.int64)
+    for message, own in zip(messages, slots):
+        counts[own] += unpack_counts(message["counts"]).reshape(-1, states)
+    asking = [] if shard == CHAIN else zip(messages, slots)
+    replies = [message | {"counts": pack_counts(counts[own])} for message, own in asking]
+    return [*replies, _own_sums(shard, counts)]
+
+
+def _own_sums(shard: int, counts: np.ndarray) -> dict:
+    return {"block": NO_BLOCK, "shard": shard, "counts": pack_counts(counts)}
+
+
+def _sequences(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    symbols, lengths = (unpack(texts[name][0].as_py()) for name in ("symbols", "lengths"))
+    return symbols, lengths.astype(np.int64)
+
+
+def _open_shard(states: int, shard: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    if shard["words"] is None:
+        return pa.array([], pa.large_string()), np.zeros(0, int), np.zeros((0, states), int)
+    words, n = unpack_words(shard["words"]), unpack_counts(shard["n"])
+    return words, n, unpack_counts(shard["counts"]).reshape(-1, states)
+
+
+def _look_up(states: int, questions: pa.RecordBatch, shard: pa.RecordBatch) -> list:
+    """Each asked word's count and row; both are 0 for a word that training never saw."""
+    words, n, counts = _open_shard(states, shard.to_pylist()[0])
+    rows = np.pad(np.column_stack([n, counts]), [(0, 1), (0, 0)])
+    asked = [unpack_words(own) for own in questions["words"].to_pylist()]
+    slots = pc.index_in(pa.concat_arrays(asked), words).fill_null(-1).to_numpy()
+    parts = np.split(slots, edges_of(list(map(len, asked)))[1:-1])
+    return [questions["block"], questions["shard"], [pack_counts(rows[own]) for own in parts]]
+
+
+def _score(chain: Chain, texts: pa.RecordBatch, replies: pa.RecordBatch) -> list:
+    answers = replies.sort_by("shard")["counts"].to_pylist()
+    rows = np.concatenate(list(map(unpack_counts, answers))).reshape(-1, 1 + chain.states)
+    (symbols, lengths), n = _sequences(texts), rows[:, 0]
+    per_word = (np.sign(n), np.log10(chain.smoothed(n)))
+    known, base = (np.add.reduceat(own[symbols], edges_of(lengths)[:-1]) for own in per_word)
+    scores = chain.over(rows[:, 1:]).log10_likelihoods(symbols, lengths)
+    return [lengths, known, base, scores, texts["row"].flatten()]
+
+
+def _list_words(chain: Chain, batches: Batches) -> Batches:
+    for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        words, n, counts = _open_shard(chain.states, shard)
+        rows = pa.FixedSizeListArray.from_arrays(chain.over(counts).emission.ravel(), chain.states)
+        yield pa.record_batch([words, n, rows], VOCABULARY.names).cast(VOCABULARY)

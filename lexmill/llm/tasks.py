@@ -114,6 +114,24 @@ def map_groups(
     return map_batches(placed.sortWithinPartitions(*keys, order), regroup, schema)
 
 
+def map_each_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[list[dict]], list[dict]],
+    columns: str,
+) -> DataFrame:
+    """Pass bounded groups of a few large rows through a function; a field it omits is null."""
+    schema = StructType.fromDDL(columns)
+    fields = to_arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(compute(group.to_pylist()), fields)
+
+    ship_library(rows.sparkSession)
+    groups = rows.repartition(full_width(rows.sparkSession), *keys).groupBy(*keys)
+    return groups.applyInArrow(apply, schema)
+
+
 def map_group_pairs(
     left: DataFrame,
     right: DataFrame,

@@ -5,12 +5,12 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from lexmill.llm import hmm, language_model
+from lexmill.llm import hmm
 from lexmill.llm.hmm import HiddenMarkovModel
-from lexmill.llm.language_model import LanguageModel, expected_counts
+from lexmill.llm.language_model import LanguageModel
+from lexmill.llm.word_blocks import pack_counts, unpack_counts
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_same_table, bag, table
 
@@ -28,10 +28,9 @@ def chain():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """With its own symbol, in the tasks' table, or only in the join: words of all three kinds."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(language_model, "OWN_SYMBOLS", 40)
-        return LanguageModel.fit(documents(spark, TRAINING), states=4, common_words=150)
+    """A model that was trained in many blocks and shards."""
+    texts = documents(spark, TRAINING)
+    return LanguageModel.fit(texts, states=4, block_bytes=9000, shard_words=900)
 
 
 def paths(chain, sequence):
@@ -60,34 +59,39 @@ def test_every_iteration_raises_the_likelihood(chain):
     symbols, lengths, history = np.tile(SYMBOLS, 500), np.tile(LENGTHS, 500), []
     for _ in range(8):
         history.append(chain.log10_likelihoods(symbols, lengths).sum())
-        chain = HiddenMarkovModel.from_counts(chain.expected_counts(symbols, lengths))
+        moves, emitted = np.split(chain.expected_counts(symbols, lengths), [4])
+        chain = HiddenMarkovModel.from_moves(moves, emitted / emitted.sum(axis=0))
     assert history == sorted(set(history))
 
 
-def test_counts_summed_across_partitions_equal_those_of_one(spark, chain):
-    packed = table(spark, "symbols binary", [(np.array(s, "<u2").tobytes(),) for s in SEQUENCES])
-    summed = expected_counts(packed.repartition(3), chain)
-    np.testing.assert_allclose(summed, chain.expected_counts(SYMBOLS, LENGTHS))
+def test_packed_counts_of_any_size_come_back():
+    for counts in ([], [0, 254, 255, 256, 2**62]):
+        assert unpack_counts(pack_counts(np.array(counts, np.int64))).tolist() == counts
+
+
+def test_counts_summed_across_blocks_and_shards_equal_those_of_one(spark, model):
+    whole = LanguageModel.fit(documents(spark, TRAINING).coalesce(1), states=4)
+    assert (whole.shards, model.shards > 3) == (1, True)
+    texts = documents(spark, [*NEW, *TRAINING])
+    scores = [whole.score(texts), model.score(texts, block_bytes=2000, shard_words=500)]
+    np.testing.assert_allclose(*[[row.score for row in in_order(own)] for own in scores], 1e-4)
 
 
 def test_scores_equal_a_plain_forward_pass_over_words(spark, model):
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    assert 40 < len(model.alphabet.tokens) < len(counts) == model.distinct_tokens
+    total, words = counts.total() + 0.5 * (len(counts) + 1), model.vocabulary().collect()
+    emission = {word.token: np.array(word.emission) for word in words}
+    assert {word.token: word.n for word in words} == counts and len(words) == len(counts)
+    np.testing.assert_allclose(sum(emission.values()) + 0.5 / total, 1)
 
-    def symbols_of(tokens):
-        return model.alphabet.encode(pa.array(tokens, pa.large_string()))[0].tolist()
-
-    mass = Counter(dict.fromkeys(range(language_model.WORD_CLASSES), 0.5))
-    for symbol, n in zip(symbols_of(list(counts)), counts.values()):
-        mass[symbol] += n + 0.5
+    chain = model.chain.over(np.zeros((0, 4)))
     texts = [*NEW, *ODD_TEXTS, "A1 unseen b2 " + "X" * 100, prose(7, 30_000, 300, "a")]
     for text, row in zip(texts, in_order(model.score(documents(spark, texts))), strict=True):
-        tokens, belief, score = tokens_of(text), model.chain.start, 0
-        for token, symbol in zip(tokens, symbols_of(tokens)):
-            belief = belief * model.chain.emission[symbol] * (counts[token] + 0.5) / mass[symbol]
+        tokens, belief, score = tokens_of(text), chain.start, 0
+        for token in tokens:
+            belief = belief * emission.get(token, 0.5 / total)
             score += math.log10(belief.sum())
-            belief = belief / belief.sum() @ model.chain.transition
-        total = counts.total() + 0.5 * (len(counts) + 1)
+            belief = belief / belief.sum() @ chain.transition
         base = sum(math.log10((counts[token] + 0.5) / total) for token in tokens)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
@@ -100,6 +104,19 @@ def test_the_states_learn_which_words_go_together(spark, model):
     assert jumbled.score < first.score + second.score - 0.25 * 400
 
 
+def test_themes_are_learned_from_the_rarest_words_of_a_large_vocabulary(spark):
+    # Each of 20,000 words without a theme is more frequent than any word of the two themes.
+    order = np.random.default_rng(1).permutation(np.arange(20_000).repeat(30))
+    common = [" ".join(f"c{n}" for n in own) for own in order.reshape(-1, 2)]
+    themed = [prose(n, 300, 400, "ab"[n % 2]) for n in range(36)]
+    assert max(Counter(" ".join(themed).split()).values()) < 30
+    model = LanguageModel.fit(documents(spark, [*common, *themed]), iterations=6)
+    new = [prose(1000, 200, 400, "a"), prose(1001, 200, 400, "b")]
+    mixed = " ".join(word for pair in zip(*map(str.split, new)) for word in pair)
+    first, second, jumbled = in_order(model.score(documents(spark, [*new, mixed])))
+    assert jumbled.score < first.score + second.score - 0.1 * 400
+
+
 def test_repeated_rows_and_clashing_columns(spark, model):
     rows = [(None, "a1 rarity", "x", 5), (None, "a1 rarity", "x", 5), (None, "b1", "y", 6)]
     scored = model.score(table(spark, "doc_id bigint, text string, score string, _scan int", rows))
@@ -107,16 +124,23 @@ def test_repeated_rows_and_clashing_columns(spark, model):
     assert dict(scored.dtypes)["score"] == "double"
 
 
+def test_unseen_words_are_scored_even_in_shards_that_have_no_word(spark):
+    texts = documents(spark, ["a"] * 9)
+    model = LanguageModel.fit(texts, iterations=1, block_bytes=1, shard_words=1)
+    row = model.score(documents(spark, [f"a {prose(1, 50)}"])).first()
+    assert (model.shards, row.n_tokens, row.n_known) == (18, 52, 2)
+
+
 def test_a_model_of_no_rows_knows_nothing(spark):
     model = LanguageModel.fit(documents(spark, []), iterations=1)
     row = model.score(documents(spark, ["two words"])).first()
-    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -20 < row.score < 0
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, pytest.approx(0))
     assert model.score(documents(spark, [])).count() == 0
 
 
 @pytest.mark.parametrize("trained", [True, False])
 def test_a_stored_model_scores_as_before(spark, model, tmp_path, trained):
-    saved = model if trained else LanguageModel.fit(documents(spark, []), iterations=0)
+    saved = model if trained else LanguageModel.fit(documents(spark, []), iterations=1)
     saved.save(spark, str(tmp_path))
     loaded, texts = LanguageModel.load(spark, str(tmp_path)), documents(spark, [*NEW, *ODD_TEXTS])
     assert_same_table(loaded.score(texts).toArrow(), saved.score(texts).toArrow())
