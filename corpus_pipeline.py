@@ -2,17 +2,23 @@
 
 A stage takes the session, the documents that the stage before kept, and the input folder, where it
 finds the labels and the benchmark. All but the last return rows of their input, unchanged and with
-any extra columns. Every stage returns no rows for an empty table.
+any extra columns, whatever their names. Every stage reads texts of any length whole, and returns no
+rows for an empty table.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.llm.decontamination import drop_contaminated
 from lexmill.llm.jaccard_join import drop_near_duplicates
-from lexmill.llm.jobs import batch_plan, fit_toxicity_model, input_table
+from lexmill.llm.jobs import fit_toxicity_model, input_table
+from lexmill.llm.packing import pack_documents
 from lexmill.llm.quality import drop_low_quality
+from lexmill.llm.tokenizer import Tokenizer
 from lexmill.operators.distribution import spread
-from lexmill.sources.workspace import scratch, staged
+from lexmill.sources.workspace import new_folder, scratch, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +42,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its batch and slot; an empty text is one end token."""
-    return batch_plan(spread(docs, "doc_id"))
+    """Give each piece of a text its batch, slot and padded ids; an empty text is one end token."""
+    return pack_documents(spread(docs, "doc_id"), Tokenizer.load())
 
 
 STAGES = [
@@ -49,11 +55,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = input_table(spark, sf_dir, "documents")
-    *filters, (name, last) = STAGES
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next.
+
+    The output folder gets the ``batches``, which are returned, and ``dropped``: each ``doc_id``
+    with the ``stage`` that removed ``rows`` of it.
+    """
+    output = output or new_folder(spark, "pipeline")
+    docs, losses = input_table(spark, sf_dir, "documents"), []
+    *filters, (_, last) = STAGES
     with scratch(spark, "pipeline") as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return staged(last(spark, docs, sf_dir), name)
+        for name, stage in filters:
+            before, docs = docs, store(stage(spark, docs, sf_dir))
+            lost = before.select("doc_id").exceptAll(docs.select("doc_id")).groupBy("doc_id")
+            losses.append(lost.agg(F.lit(name).alias("stage"), F.count("*").alias("rows")))
+        reduce(DataFrame.union, losses).write.parquet(f"{output}/dropped")
+        return write_table(last(spark, docs, sf_dir), f"{output}/batches")

@@ -6,6 +6,7 @@ They read ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels`
 default that of ``Tokenizer.load``.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from lexmill.llm.url_filter import judge_urls
 from lexmill.llm.warc import read_archives, write_archives
 from lexmill.operators.distribution import spread
 from lexmill.sources.tables import table_path
-from lexmill.sources.workspace import new_folder, write_table
+from lexmill.sources.workspace import new_folder, staged, write_table
 
 ANCHOR_EVERY = 50
 
@@ -38,6 +39,7 @@ SITE_RULES = {
     "example.com/de/": "block",
     "org/fr/": "allow",
 }
+SITE_PRIORITY = 2**31 - 1
 # Words in a host name that mark gambling, adult content, pill shops, advertising and spam.
 BLOCKED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "ads", "spam")
 # Paths that lead to sign-in forms, shopping carts and downloads rather than to text.
@@ -78,22 +80,18 @@ def language_model_scores(
     texts = _texts(spark, folder).withColumn("held_out", _held_out(5))
     training = texts.filter(~F.col("held_out"))
     model = LanguageModel.fit(training, states=states, iterations=iterations)
-    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    train_tokens = F.lit(model.chain.tokens).cast("bigint").alias("train_tokens")
     return model.score(texts).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
-def batch_plan(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Cut documents into sequences, and give each its length bucket, batch and slot."""
-    return packing.assign_batches(packing.cut_sequences(documents, Tokenizer.load(tokenizer)))
-
-
 def length_bucket_batches(
-    spark: SparkSession, folder: str, *, tokenizer: str | None = None
+    spark: SparkSession, folder: str, *, tokenizer: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Plan token-budget batches for all documents, in the buckets that need the least padding."""
-    return batch_plan(_texts(spark, folder), tokenizer)
+    """Store all documents as padded token-budget ``batches``, in the buckets that pad the least."""
+    packed = packing.pack_documents(_texts(spark, folder), Tokenizer.load(tokenizer))
+    return write_table(packed, f"{output or new_folder(spark, 'packing')}/batches")
 
 
 def _stored_ledger(spark: SparkSession, folder: str, output: str | None) -> DataFrame:
@@ -168,35 +166,52 @@ def audit_chat_trees(
     ).drop("path_id")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page's URL. ``rule`` names the deciding ``pattern`` if it is a site's."""
-    blocked = [*[f"*^{word}^*" for word in BLOCKED_HOST_WORDS], *BLOCKED_PATHS]
-    rules = {
-        "pattern": [*SITE_RULES, *blocked],
-        "verdict": [*SITE_RULES.values(), *["block"] * len(blocked)],
-        "priority": [1] * len(SITE_RULES) + [0] * len(blocked),
-    }
+def _rule_table(spark: SparkSession, verdicts: Mapping[str, str], priority: int) -> DataFrame:
+    columns = {"pattern": list(verdicts), "verdict": list(verdicts.values())}
+    return spark.createDataFrame(pa.table(columns)).withColumn("priority", F.lit(priority))
+
+
+def url_verdicts(spark: SparkSession, folder: str, *, rules: str | None = None) -> DataFrame:
+    """Allow or block each page's URL, and name the deciding ``pattern``.
+
+    A site's ``rule`` that fits the URL as it is written decides. Any other URL is normalised, and
+    judged by the sites' rules and the general ones. Those are built in, unless ``rules`` names a
+    Parquet table of ``pattern``, ``verdict`` and ``priority``.
+    """
+    sites = _rule_table(spark, SITE_RULES, SITE_PRIORITY)
+    blocked = dict.fromkeys([*[f"*^{w}^*" for w in BLOCKED_HOST_WORDS], *BLOCKED_PATHS], "block")
+    general = spark.read.parquet(rules) if rules else _rule_table(spark, blocked, 0)
     pages = input_table(spark, folder, "pages").select("page_id", "url")
-    judged = judge_urls(pages, spark.createDataFrame(pa.table(rules)))
-    site_rule = F.when(F.col("pattern").isin(*SITE_RULES), F.col("pattern")).alias("rule")
-    return judged.select("page_id", "host", "path", site_rule, "verdict", "pattern")
+    literal = judge_urls(pages, sites, as_written=True)
+    literal = staged(literal.withColumnsRenamed({"pattern": "rule", "verdict": "ruled"}), "urls")
+    judged = judge_urls(literal, sites.union(general.select(sites.columns)))
+    verdict = F.when(F.isnull("rule"), F.col("verdict")).otherwise(F.col("ruled")).alias("verdict")
+    pattern = F.coalesce("rule", "pattern").alias("pattern")
+    return judged.select("page_id", "host", "path", "rule", verdict, pattern)
 
 
 def fit_toxicity_model(
-    spark: SparkSession, folder: str, max_examples: int = toxicity.MAX_EXAMPLES
+    spark: SparkSession,
+    folder: str,
+    max_examples: int = toxicity.MAX_EXAMPLES,
+    max_bytes: int = toxicity.MAX_EXAMPLE_BYTES,
 ) -> toxicity.ToxicityModel:
-    """Train on at most ``max_examples`` documents of each label, leaving a third of them out."""
+    """Train on at most ``max_examples`` and ``max_bytes`` of each label, leaving a third out."""
     labels = input_table(spark, folder, "labels").filter(~_held_out(3))
     documents = input_table(spark, folder, "documents")
-    examples = toxicity.sample_examples(documents, labels, max_examples=max_examples)
-    return toxicity.ToxicityModel.fit(examples)
+    bounds = {"max_examples": max_examples, "max_bytes": max_bytes}
+    return toxicity.ToxicityModel.fit(toxicity.sample_examples(documents, labels, **bounds))
 
 
 def toxicity_scores(
-    spark: SparkSession, folder: str, *, max_examples: int = toxicity.MAX_EXAMPLES
+    spark: SparkSession,
+    folder: str,
+    *,
+    max_examples: int = toxicity.MAX_EXAMPLES,
+    max_bytes: int = toxicity.MAX_EXAMPLE_BYTES,
 ) -> DataFrame:
     """Train the toxicity network on labelled documents, and score every document."""
-    scored = fit_toxicity_model(spark, folder, max_examples).score(_texts(spark, folder))
+    scored = fit_toxicity_model(spark, folder, max_examples, max_bytes).score(_texts(spark, folder))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     held_out = _held_out(3).alias("held_out")
     return scored.select("doc_id", held_out, "score", predicted, "n_windows", "worst_word")

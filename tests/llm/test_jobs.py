@@ -4,9 +4,11 @@ import hashlib
 import math
 import os
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from lexmill.llm import jobs, jobs_sql, pieces
+from lexmill.llm.packing import token_type
 from tests.llm.texts import ODD_TEXTS, prose, varied
 from tests.support import arrow_table, assert_same_table, bag
 
@@ -95,6 +98,25 @@ def test_url_verdicts(spark, folder):
         assert row["verdict"] == jobs.SITE_RULES.get(row["rule"], "block" if shady else "allow")
 
 
+def test_a_table_of_url_rules_yields_to_the_sites_rules(spark, folder, tmp_path):
+    rules = arrow_table("priority int, verdict string, pattern string", [(99, "block", "*")])
+    pq.write_table(rules, tmp_path / "rules.parquet")
+    found = jobs.url_verdicts(spark, folder, rules=str(tmp_path / "rules.parquet"))
+    assert set(bag(found, "rule", "verdict")) == {*jobs.SITE_RULES.items(), (None, "block")}
+
+
+def test_stored_batches_hold_every_token_within_the_budget(spark, folder, tokenizer):
+    rows, packed = jobs.length_bucket_batches(spark, folder).collect(), defaultdict(list)
+    sizes = defaultdict(int)
+    for row in sorted(rows):
+        ids = np.frombuffer(row.input_ids, token_type(tokenizer))
+        packed[row.doc_id] += ids[: row.n_tokens].tolist()
+        sizes[row.batch, len(ids)] += len(ids)
+    texts = stated("SELECT doc_id, coalesce(text, '') AS text FROM documents", folder).to_pylist()
+    assert packed == {t["doc_id"]: [*tokenizer.encode(t["text"]), tokenizer.size] for t in texts}
+    assert max(sizes.values()) <= 32_768 and len(sizes) == len({row.batch for row in rows})
+
+
 def test_archives(spark, folder):
     result = checked(jobs.archive_pages, jobs_sql.ARCHIVE_RECORDS, spark, folder)
     assert result["record_type"].to_pylist().count("revisit") == 2
@@ -152,9 +174,11 @@ def test_toxicity_on_held_out_labels(spark, folder):
 
 
 def planted_folder(target, texts, labels):
-    rows = [(doc_id, text, None, "own") for doc_id, text in texts]
+    clashing = ["score", "row", "_key", "`a.b`", "kept", "n_hit", "input_ids", "batch", "stage"]
+    columns = f"doc_id bigint, {' string, '.join(['text', 'lang', *clashing])} string"
+    rows = [(doc_id, text, None, *clashing) for doc_id, text in texts]
     tables = {
-        "documents": arrow_table("doc_id bigint, text string, lang string, score string", rows),
+        "documents": arrow_table(columns, rows),
         "labels": arrow_table("doc_id bigint, toxic int", labels),
         "benchmark": arrow_table("item_id bigint, text string", [(1, prose(-1, 20, 99, "item"))]),
     }
@@ -164,7 +188,7 @@ def planted_folder(target, texts, labels):
 
 
 def test_the_pipeline_packs_the_clean_documents_and_no_others(spark, tmp_path, tokenizer):
-    clean = {n: prose(n, 3000 if n == 0 else 120, 900, "word") for n in range(120)}
+    clean = {n: prose(n, 60_000 if n == 0 else 120, 900, "word") for n in range(120)}
     # "grumbler" is a made-up stand-in for an insult.
     toxic = {n: f"{prose(n, 60, 900, 'word')} grumbler grumbler" for n in range(200, 260)}
     unwanted = [
@@ -178,9 +202,19 @@ def test_the_pipeline_packs_the_clean_documents_and_no_others(spark, tmp_path, t
         (304, None),
     ]
     labels = [(n, int(n in toxic)) for n in [*clean, *toxic]]
-    plan = corpus_pipeline.run(spark, planted_folder(tmp_path, [*clean.items(), *unwanted], labels))
-    packed = dict(plan.groupBy("doc_id").sum("n_tokens").collect())
-    assert packed == {n: len(tokenizer.encode(text)) + 1 for n, text in clean.items()}
+    folder = planted_folder(tmp_path, [*clean.items(), *unwanted], labels)
+    packed = defaultdict(list)
+    for row in sorted(corpus_pipeline.run(spark, folder, f"{folder}/output").collect()):
+        ids = np.frombuffer(row.input_ids, token_type(tokenizer)).tolist()
+        assert ids[row.n_tokens :] == [2**16 - 1] * (row.padded_length - row.n_tokens)
+        packed[row.doc_id] += ids[: row.n_tokens]
+    assert {ids.pop() for ids in packed.values()} == {tokenizer.size}
+    assert {doc_id: tokenizer.decode(ids) for doc_id, ids in packed.items()} == clean
+
+    dropped = spark.read.parquet(f"{folder}/output/dropped")
+    assert bag(dropped, "doc_id", "rows") == {(doc_id, 1): 1 for doc_id, _ in unwanted}
+    stages = dict(dropped.select("doc_id", "stage").collect())
+    assert [stages[n] for n in (304, 200, 5, 302)] == list(dict(corpus_pipeline.STAGES))[:4]
 
 
 def test_every_stage_passes_on_an_empty_table_with_its_columns(spark, tmp_path):
