@@ -247,12 +247,12 @@ def hard_negative_triples(
 
 def piece_round_trips(spark: SparkSession, folder: str, *, model: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, decode it again, and digest both."""
-    pieces = PieceModel.load(model)
-    return pieces.decode(pieces.encode(_texts(spark, folder))).select(
+    coded = PieceModel.load(model).round_trip(_texts(spark, folder))
+    return coded.select(
         "doc_id",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

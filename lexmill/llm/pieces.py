@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lexmill.functions.arrays import edges_of, ranges
-from lexmill.llm.columns import as_text
+from lexmill.functions.arrays import edges_of, portions, ranges
+from lexmill.llm.columns import as_text, with_fields
 from lexmill.llm.pair_agenda import PairAgenda
-from lexmill.llm.tasks import list_function, text_function
+from lexmill.llm.tasks import PORTION_ELEMENTS, list_function, struct_array, text_function
 from lexmill.llm.tokenizer import read_vocabulary
 from lexmill.llm.words import string_bytes
 
@@ -31,6 +31,7 @@ ENCODE_BYTES = 8 * 2**20
 CHECKED_WORDS = 1024
 
 IDS = pa.list_(pa.int32())
+ROUND_TRIP = pa.struct({"token_ids": IDS, "decoded": pa.string()})
 
 
 class LibraryMismatch(ValueError):
@@ -98,6 +99,21 @@ class PieceModel:
         listed = F.coalesce(F.col(ids).try_cast("array<int>"), F.array())
         return rows.withColumn(name, list_function(self.decode_batch, pa.string())(listed))
 
+    def round_trip(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add the ``token_ids`` of ``encode`` and the text ``decoded`` from them, in one worker.
+
+        Where that differs from the text, the model's normalisation has lost something.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            runs = portions(ids.value_lengths().to_numpy(), PORTION_ELEMENTS)
+            decoded = pa.concat_arrays([self.decode_batch(ids[run]) for run in runs])
+            return struct_array(ROUND_TRIP, ids, decoded)
+
+        both = text_function(there_and_back, ROUND_TRIP, ENCODE_BYTES)
+        return with_fields(rows, both(as_text(text)))
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of some non-null texts."""
         normal = pa.array(map(self._library.normalize, texts.to_pylist()), pa.large_string())

@@ -84,6 +84,7 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, library, small_arrow
     rows = in_order(model.decode(model.encode(documents(spark, texts)), name="decoded"))
     assert [row.token_ids for row in rows] == [library.encode(text or "") for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
+    assert in_order(model.round_trip(documents(spark, texts))) == rows
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, library):
