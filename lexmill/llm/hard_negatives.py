@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from lexmill.llm.columns import each_of, floor_divide
 from lexmill.llm.four_russians import PlaneLayout, SubsetSums
 from lexmill.llm.tasks import list_function, map_group_pairs
-from lexmill.operators.distribution import full_width
 from lexmill.sources.workspace import scratch, staged
 
 SCALE = 256
@@ -129,8 +128,9 @@ class _Tiling:
         layout = PlaneLayout.holding(dimensions, magnitude)
         side = min(tile_rows, math.ceil(TILE_BYTES / layout.size))
         blocks = max(math.ceil(anchors / side), 1)
-        to_fill_cluster = math.ceil(full_width(rows.sparkSession) / blocks)
-        return cls(layout, blocks, max(math.ceil(count / side), to_fill_cluster))
+        # Every shard hands on its own best rows, so there are no more than size and cores ask for.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls(layout, blocks, max(math.ceil(count / side), math.ceil(cores / blocks)))
 
     def best(self, anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """Per ``anchor`` and ``band``, the ``key``, ``score`` and ``rank`` of its ``k`` best rows.
