@@ -23,17 +23,14 @@ from lexmill.functions.arrays import edges_of
 from lexmill.llm.arrays import hash_rows
 from lexmill.llm.columns import as_text, each_of, unused_name
 from lexmill.llm.hmm import HiddenMarkovModel, persistent_moves
+from lexmill.llm.packed import pack, pack_counts, unpack, unpack_counts
 from lexmill.llm.tasks import Batches, map_batches, map_each_group, map_group_pairs
 from lexmill.llm.weights import read_arrays, write_arrays
 from lexmill.llm.word_blocks import (
     BLOCK_BYTES,
     ask_shards,
     cut_blocks,
-    pack,
-    pack_counts,
     pack_words,
-    unpack,
-    unpack_counts,
     unpack_words,
     word_hashes,
 )

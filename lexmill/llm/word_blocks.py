@@ -18,14 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from lexmill.llm.packed import compress, decompress, pack, pack_counts, unpack, unpack_counts
 from lexmill.llm.tasks import Batches, map_batches, text_portions
 from lexmill.llm.words import AT_WHITESPACE, Words
 
 BLOCK_BYTES = 24 * 2**20
 # Words are placed by this many bits of their hashes, which allows 16 million shards.
 HASH_BITS = 24
-# A packed count takes one byte if it is below this.
-LARGE = 255
 
 BLOCKS = {
     "block": pa.int64(),
@@ -83,42 +82,14 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return hashes
 
 
-def pack(numbers: np.ndarray, kind: str = "<u4") -> bytes:
-    """Unsigned numbers, compressed with the bytes of equal weight side by side."""
-    planes = numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
-    return _compress(planes.tobytes())
-
-
-def unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:
-    """The numbers of ``pack``."""
-    planes = np.frombuffer(_decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts of any size and shape, of which most are small."""
-    small = np.minimum(counts, LARGE).astype(np.uint8)
-    head = _compress(small.tobytes())
-    return len(head).to_bytes(8) + head + pack(counts[small == LARGE], "<u8")
-
-
-def unpack_counts(packed: bytes) -> np.ndarray:
-    """The counts of ``pack_counts``, as one row."""
-    end = 8 + int.from_bytes(packed[:8])
-    small = np.frombuffer(_decompress(packed[8:end]), np.uint8)
-    counts = small.astype(np.int64)
-    counts[small == LARGE] = unpack(packed[end:], "<u8")
-    return counts
-
-
 def pack_words(words: pa.Array) -> bytes:
     """One or more words, compressed."""
-    return _compress(_joined(words)[0].as_buffer())
+    return compress(_joined(words)[0].as_buffer())
 
 
 def unpack_words(packed: bytes) -> pa.Array:
     """The words of ``pack_words``."""
-    return pc.split_pattern(pa.array([_decompress(packed)], pa.large_string()), " ").flatten()
+    return pc.split_pattern(pa.array([decompress(packed)], pa.large_string()), " ").flatten()
 
 
 def _spell(texts: pa.Array) -> Sequence:
@@ -144,11 +115,3 @@ def _joined(words: pa.Array) -> pa.Array:
 def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     edges = np.flatnonzero(np.diff(values, prepend=-1, append=-1)).tolist()
     return ((int(values[low]), slice(low, high)) for low, high in pairwise(edges))
-
-
-def _compress(data: bytes | pa.Buffer) -> bytes:
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
-
-
-def _decompress(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)

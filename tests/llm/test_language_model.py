@@ -10,7 +10,7 @@ import pytest
 from lexmill.llm import hmm
 from lexmill.llm.hmm import HiddenMarkovModel
 from lexmill.llm.language_model import LanguageModel
-from lexmill.llm.word_blocks import pack_counts, unpack_counts
+from lexmill.llm.packed import pack_counts, unpack_counts
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_same_table, bag, table
 
