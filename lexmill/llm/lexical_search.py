@@ -23,7 +23,7 @@ from lexmill.llm.columns import as_text, each_of, floor_divide
 from lexmill.llm.strata import ROSTER, invert, search_shard
 from lexmill.llm.tasks import map_group_pairs, map_groups, text_function
 from lexmill.llm.words import AT_PUNCTUATION, Words
-from lexmill.operators.distribution import attach, broadcast_if_small, full_width
+from lexmill.operators.distribution import attach, broadcast_if_small
 from lexmill.sources.workspace import new_folder, scratch, staged
 
 RESULTS = 10
@@ -128,7 +128,9 @@ class StratifiedIndex:
             listed = store(listed)
             all_terms = listed.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
             blocks = max(math.ceil(all_terms / block_terms), 1)
-            shards = max(math.ceil(self.terms / SHARD_TERMS), math.ceil(full_width(spark) / blocks))
+            # Each shard hands on its own best, and prunes the better the more strata it has.
+            cores = spark.sparkContext.defaultParallelism
+            shards = max(math.ceil(self.terms / SHARD_TERMS), math.ceil(cores / blocks))
             block = F.pmod(F.xxhash64("query"), blocks).alias("block")
             asked = listed.select("query", block, F.explode("terms").alias("term"))
 
