@@ -10,6 +10,7 @@ and their postings by tf, and a search computes one impact for each such run, no
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,6 +37,7 @@ SATURATION = 8
 PART_TERMS = 2**19
 SHARD_TERMS = 2**23
 BLOCK_TERMS = 2**20
+FILTERED_TERMS = 256
 
 RUNS = "term string, m bigint, part bigint, tf bigint, members array<int>"
 
@@ -135,7 +137,7 @@ class StratifiedIndex:
             asked = listed.select("query", block, F.explode("terms").alias("term"))
 
             wanted = store(asked.select("term").union(spark.range(1).select(F.lit(ROSTER))))
-            runs = store(self.runs.join(broadcast_if_small(wanted), "term", "left_semi"))
+            runs = store(self.runs_of(wanted))
             weights = store(self._weights(runs.filter(F.col("term") != ROSTER)))
             known = store(asked.join(weights, "term"))
             requests = (
@@ -156,6 +158,16 @@ class StratifiedIndex:
             named = best.join(listed, "query").select("query_id", "rank", "doc_id", "score")
             return staged(named, "search-results")
 
+    def runs_of(self, terms: DataFrame) -> DataFrame:
+        """The runs of a stored table's ``term`` column.
+
+        A few terms become a filter, with which Parquet skips the pages of all other terms.
+        """
+        listed = [term for (term,) in terms.distinct().take(FILTERED_TERMS + 1)]
+        if 0 < len(listed) <= FILTERED_TERMS:
+            return self.runs.filter(_is_one_of(listed))
+        return self.runs.join(broadcast_if_small(terms), "term", "left_semi")
+
     def _weights(self, runs: DataFrame) -> DataFrame:
         holders = F.sum(F.size("members"))
         weight = F.floor(1000 * F.ln((2.0 * self.documents + 2) / (2 * holders + 1)))
@@ -163,6 +175,13 @@ class StratifiedIndex:
         return weighed.withColumn("term_id", F.monotonically_increasing_id())
 
 
+def _is_one_of(terms: Sequence[str]) -> Column:
+    """Unlike a long ``isin``, a tree of equalities is held against each page's statistics."""
+    if len(terms) > 1:
+        return _is_one_of(terms[::2]) | _is_one_of(terms[1::2])
+    return F.col("term") == terms[0]
+
+
 def _split(texts: pa.Array) -> Words:
     return Words.split(texts, AT_PUNCTUATION)
 

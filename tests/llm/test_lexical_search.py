@@ -11,7 +11,7 @@ import pytest
 from lexmill.llm.lexical_search import StratifiedIndex
 from lexmill.llm.strata import ROSTER, Shard
 from tests.llm.texts import ODD_TEXTS, prose
-from tests.support import bag, table
+from tests.support import bag, scan_metric, table
 
 COPIED = prose(-1, 30, 60)
 TEXTS = [
@@ -95,6 +95,13 @@ def test_a_term_in_thousands_of_documents_and_no_others_weighs_nothing(spark):
     assert index.search(table(spark, "item_id int, text string", [(1, "same")])).isEmpty()
 
 
+def test_a_few_terms_are_read_from_a_few_pages_of_the_index(spark):
+    words = " ".join(f"w{number}" for number in range(300_000))
+    index = StratifiedIndex.build(table(spark, "doc_id int, text string", [(1, words)]))
+    runs = index.runs_of(table(spark, "term string", [("w17",), ("w99999",), ("w17",)]))
+    assert runs.count() == 2 and scan_metric(runs, "numOutputRows") < 50_000
+
+
 def test_other_key_types_and_clashing_columns(spark):
     rows = [("b", "x y"), ("a", "x z"), ("c", "z")]
     columns = "m string, term string, text int, key int, `a.b` int"
