@@ -130,11 +130,8 @@ def count_meetings(
     task adds up its meetings before the shuffle. The words of a long group are dealt out in tiles.
     """
     size = F.size("ids")
-    tiles = F.explode(F.sequence(F.lit(0), size - 1, F.lit(TILE_ITEMS)))
-    dealt = groups.filter(size > TILE_ITEMS).withColumn("_first", tiles)
-    dealt = dealt.repartition(full_width(groups.sparkSession), F.xxhash64("ids", "_first"))
+    dealt = _deal_tiles(groups.filter(size > TILE_ITEMS), least_partner)
     tiled = groups.filter(size <= TILE_ITEMS).withColumn("_first", F.lit(0)).unionByName(dealt)
-
     own = F.sequence(F.col("_first"), F.least(F.col("_first") + TILE_ITEMS, size) - 1)
     asking = (
         tiled.withColumn("_own", F.explode(own))
@@ -149,6 +146,27 @@ def count_meetings(
     return count_by(meetings, [*by, "id1", "id2"])
 
 
+def _deal_tiles(groups: DataFrame, least_partner: Callable[[Column], Column]) -> DataFrame:
+    """Spread long groups as tiles: from ``_first`` on some words, and before it their partners."""
+
+    def tile(array: str) -> Column:
+        return F.slice(array, F.col("_start") + 1, TILE_ITEMS)
+
+    least = F.array_min(F.transform(tile("frequencies"), least_partner))
+    partners = F.size(F.filter("frequencies", lambda units: units >= F.col("_least")))
+    cut = {own: F.concat(F.slice(own, 1, "_first"), tile(own)) for own in ("ids", "frequencies")}
+    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(TILE_ITEMS))
+    return (
+        groups.withColumn("_start", F.explode(starts))
+        # As a generator's output, this is computed once for a tile and not for each partner.
+        .withColumn("_least", F.explode(F.array(least)))
+        .withColumn("_first", F.least("_start", partners))
+        .withColumns(cut)
+        .drop("_start", "_least")
+        .repartition(full_width(groups.sparkSession), *groups.columns)
+    )
+
+
 def _gather(members: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Each unit's ``ids`` and ``frequencies``, commonest first."""
     held = F.sort_array(F.collect_list(F.struct(-F.col("units"), "id", "units")))

@@ -68,9 +68,8 @@ def counted_pairs(monkeypatch):
 
 def test_the_commonest_pairs_cost_a_small_share_of_all(spark, counted_pairs):
     sections = zipf_sections(1)
-    assert bag(commonest_pairs(tokens_of(spark, sections), ["section"], 25)) == ranked_head(
-        sections, 25
-    )
+    found = commonest_pairs(tokens_of(spark, sections), ["section"], 25)
+    assert bag(found) == ranked_head(sections, 25)
     assert sum(counted_pairs) < len(all_pairs(sections)) / 10
 
 
@@ -88,8 +87,9 @@ def test_all_ties_are_kept_even_in_a_section_of_several_tiles(spark):
     assert bag(found) == ranked_head(sections, 5) and found.count() == math.comb(300, 2)
 
 
-@pytest.mark.parametrize("below, min_count", [(-0.05, 3), (-0.12, 1)])
-def test_avoiding_pairs_equal_the_dense_result(spark, below, min_count):
+@pytest.mark.parametrize("below, min_count, tile", [(-0.05, 3, 256), (-0.12, 1, 3)])
+def test_avoiding_pairs_equal_the_dense_result(spark, monkeypatch, below, min_count, tile):
+    monkeypatch.setattr(extreme_pairs, "TILE_ITEMS", tile)
     everywhere = [[*own, "always", *["nearly"] * (n > 2)] for n, own in enumerate(zipf_sections(3))]
     works = [zipf_sections(2), everywhere, [["one"] * 3, ["other"] * 3]]
     found = avoiding_pairs(tokens_of(spark, *works), ["section"], below, min_count, ["work"])
