@@ -47,7 +47,7 @@ NOTHING = AllOf()
 # Java's quotations, its classes that Python lacks, its named groups, and any other escape.
 _JAVA_ONLY = re.compile(
     r"\\Q(?P<quoted>.*?)(?:\\E|\Z)|(?P<class>\\[pP](?:\{[^}]*\}|\w)|\\[hHvVRX])"
-    r"|(?P<group>\(\?<[A-Za-z]\w*>)|\\.|\[\^?\]?(?:[^\\\]]|\\[^QpPhHvV])*",
+    r"|\(\?(?P<name><[A-Za-z]\w*>)|\\.",
     re.DOTALL,
 )
 # Read differently: nested and intersected classes, octal and surrogate escapes, back references,
@@ -108,7 +108,9 @@ def cheapest(demand: Demand, lines: Mapping[str, int]) -> tuple[Demand, int]:
 def _in_shared_syntax(found: re.Match) -> str:
     if found["quoted"] is not None:
         return re.escape(found["quoted"])
-    return r"\w" if found["class"] else "(" if found["group"] else found[0]
+    if found["name"]:
+        return f"(?P{found['name']}"
+    return r"\w" if found["class"] else found[0]
 
 
 def _read(items: Iterable[tuple], tails: set[str]) -> tuple[Demand, set[str]]:
