@@ -1,12 +1,14 @@
 """The input tables: their schemas, and readers for a folder that holds them as ``NAME.parquet``."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lexmill.sources.filesystem import Location
 
@@ -33,6 +35,14 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# For each type, an outlandish value that stands in for a column which a file does not have.
+ABSENCE_MARKS = {
+    "string": "'\U0010ffff absent'",
+    "int": "-2147483601",
+    "bigint": "-9223372036854775701L",
+    "timestamp": "TIMESTAMP '9999-12-30 01:02:03.456789Z'",
+}
+
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 FILES_PER_BATCH = 10_000
@@ -50,22 +60,33 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table's declared columns; an ``InputError`` names those missing or mistyped.
 
-    A table's folder may hold files, ``column=value`` partitions, or plain subfolders.
+    A table's folder may hold files, ``column=value`` partitions, or plain subfolders. They are
+    listed once. A column that only some of the files lack is an error too, and not a run of nulls.
     """
-    options, schema = _reader_options(spark, folder, name), _schema(name)
-    rows = spark.read.schema(schema).options(**options).parquet(table_path(folder, name))
-    return rows.select(*schema.names)
+    location = Location(spark, table_path(folder, name))
+    options = _reader_options(location, name)
+    schema = _marked(_schema(name)) if location.is_folder() else _schema(name)
+    rows = spark.read.schema(schema).options(**options).parquet(location.path)
+    # The names stay in the JVM, which holds them anyway; only their number and one are needed.
+    files = rows._jdf.inputFiles()
+    if len(files):
+        _check_file(spark, files[0], name)
+    if len(files) > 1 and (suspect := _suspect_file(rows)):
+        _check_file(spark, suspect, name)
+    # The cast changes no value, but leaves the marks behind.
+    return rows.select(*[F.col(own.name).cast(own.dataType).alias(own.name) for own in schema])
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream of its files, checked and laid out as for ``read_table``."""
-    options, schema = _reader_options(spark, folder, name), _schema(name)
+    check_tables(spark, folder, [name])
     path = table_path(folder, name)
+    options, schema = _reader_options(Location(spark, path), name), _schema(name)
     if not Location(spark, path).is_folder():
         # The file source takes a folder or a glob, but no single file.
-        path = table_path(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)), "{" + name + "}")
+        path = table_path(_without_globs(str(folder)), "{" + name + "}")
     options |= {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
 
@@ -75,7 +96,7 @@ def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None
     problems = []
     for name in names:
         try:
-            _reader_options(spark, folder, name)
+            read_table(spark, folder, name)
         except InputError as error:
             problems.append(str(error))
     if problems:
@@ -87,29 +108,56 @@ def _schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def _reader_options(spark: SparkSession, folder: str, name: str) -> dict[str, object]:
-    """Check a table, and return the options with which a reader finds all its files."""
-    location = Location(spark, table_path(folder, name))
+def _without_globs(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _reader_options(location: Location, name: str) -> dict[str, object]:
+    """The options with which a reader finds all of a table's files."""
     if not location.exists():
-        raise InputError(f"{name} is missing from {folder}")
+        raise InputError(f"{name} is missing from {location.path.rpartition('/')[0]}")
     partitions = location.count("[!_.]*=*")
     if partitions and partitions < location.count("[!_.]*"):
         raise InputError(f"{name} has files outside its partitions")
-    options = {"recursiveFileLookup": not partitions}
-    try:
-        files = spark.read.parquet(location.path, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return options
-        raise
-    rows = spark.read.parquet(location.path) if partitions else files
-    stored, problems = dict(files.dtypes), []
+    return {"recursiveFileLookup": not partitions}
+
+
+def _check_file(spark: SparkSession, uri: str, name: str) -> None:
+    stored, problems = dict(spark.read.parquet(_without_globs(unquote(uri))).dtypes), []
     for field in _schema(name):
         expected = field.dataType.simpleString()
-        if field.name not in rows.columns:
+        if field.name not in stored and f"/{field.name}=" not in uri:
             problems.append(f"{name} has no column {field.name}")
         elif stored.get(field.name, expected) != expected:
             problems.append(f"{name}.{field.name} is {stored[field.name]}, not {expected}")
     if problems:
-        raise InputError("; ".join(problems))
-    return options
+        raise InputError(f"{'; '.join(problems)} in {uri}")
+
+
+def _mark(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = [f"'{field.name}', {_mark(field.dataType)}" for field in kind]
+        return f"named_struct({', '.join(fields)})"
+    if isinstance(kind, ArrayType):
+        return f"array({_mark(kind.elementType)})"
+    return ABSENCE_MARKS[kind.simpleString()]
+
+
+def _marked(schema: StructType) -> StructType:
+    """A schema with which Spark reads a mark, not null, where a file lacks a column."""
+    marks = [{"EXISTS_DEFAULT": _mark(field.dataType)} for field in schema]
+    return StructType([StructField(f.name, f.dataType, True, own) for f, own in zip(schema, marks)])
+
+
+def _suspect_file(rows: DataFrame) -> str | None:
+    """One file that shows a mark, if any does.
+
+    The marks lie outside the usual values, so tasks clear a sound file's plain columns by its
+    footer alone. Nested columns have no such statistics, and are therefore tested apart.
+    """
+    tests = defaultdict(list)
+    for field in rows.schema:
+        is_nested = isinstance(field.dataType, ArrayType | StructType)
+        tests[is_nested].append(f"{field.name} = {_mark(field.dataType)}")
+    marked = [rows.filter(" OR ".join(own)).select("_metadata.file_path") for own in tests.values()]
+    return reduce(DataFrame.union, marked).agg(F.min("file_path")).first()[0]

@@ -124,6 +124,20 @@ def test_a_column_may_lie_in_partition_folders_but_no_file_beside_them(spark, tm
         read_table(spark, str(tmp_path), "book_lines")
 
 
+@pytest.mark.parametrize("lost", ["story_id", "published_at", "text", "meta", "places"])
+def test_a_column_that_only_a_later_file_lacks_is_an_error(spark, awkward_folder, tmp_path, lost):
+    stories, folder = pq.read_table(f"{awkward_folder}/newswire.parquet"), tmp_path / "new input"
+    (folder / "newswire.parquet").mkdir(parents=True)
+    for file in "ab":
+        pq.write_table(stories, folder / f"newswire.parquet/{file}.parquet")
+    once, twice = (read_table(spark, str(own), "newswire") for own in (awkward_folder, folder))
+    assert twice.schema == once.schema and twice.exceptAll(once.union(once)).isEmpty()
+
+    pq.write_table(stories.drop_columns(lost), folder / "newswire.parquet/c.parquet")
+    with pytest.raises(InputError, match=f"newswire has no column {lost} in .*c.parquet"):
+        read_table(spark, str(folder), "newswire")
+
+
 def test_a_folder_that_executors_write_elsewhere_is_refused(spark, tmp_path, monkeypatch):
     workspace.check_shared(spark, f"{tmp_path}/mounted")
     monkeypatch.setattr(workspace, "write_table", lambda rows, path: rows.limit(0))
