@@ -21,7 +21,7 @@ from lexmill.sources.workspace import checkpointed
 
 def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """For every two words that meet, ``item1`` and ``item2``, the units ``n`` that they share."""
-    units = tokens.groupBy(*by, *unit).agg(F.collect_set("word").alias("items"))
+    units = checkpointed(tokens.groupBy(*by, *unit).agg(F.collect_set("word").alias("items")))
     members = units.select(*by, *unit, F.explode("items").alias("item"))
     return _both_ways(_count_tiled(members, unit, by), by, "n")
 
