@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmill.operators import ordering
+from lexmill.operators.structure import collapse_passages, collapse_text
+from lexmill.operators.tokens import count_words
 from tests.support import bag, table
 
 
@@ -56,3 +58,15 @@ def test_rows_are_numbered_across_ranges(spark, many_partitions, by):
 
     given = table(spark, "g string, n int, word string", rows)
     assert bag(ordering.number_rows(given, [F.desc("n"), "word"], "place", by)) == expected
+
+
+def test_a_huge_chapter_is_rebuilt_and_counted_in_bounded_passages(spark):
+    columns = ["1 AS chapter", "9 * id AS byte_offset", "1 AS pos", "'w' || id % 977 AS word"]
+    tokens = spark.range(200_000).selectExpr(*columns).orderBy("word")
+    passages = collapse_passages(tokens, ["chapter"])
+    in_order = passages.orderBy("start").collect()
+    whole = " ".join(f"w{number % 977}" for number in range(200_000))
+    assert " ".join(passage.text for passage in in_order) == whole
+    assert collapse_text(tokens, ["chapter"]).first().text == whole
+    assert max(passage.words for passage in in_order) <= 2**16 / 9 + 1
+    assert dict(count_words(passages).collect()) == Counter(whole.split())

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lexmill.cli import main
-from lexmill.plans import keywords_sql, report_sql, sentiment_sql
+from lexmill.plans import companies_sql, keywords_sql, report_sql, sentiment_sql
 from lexmill.plans.catalog import jobs
 from lexmill.plans.report import library_report
 from lexmill.sources.filesystem import Location
@@ -32,6 +32,17 @@ def test_a_stopped_report_is_finished_by_a_rerun(spark, awkward_folder, small_fo
         library_report(spark, small_folder, output=str(tmp_path))
 
 
+def test_the_company_report_stores_what_the_single_jobs_give(spark, awkward_folder, tmp_path):
+    assert main(["run", "company_news_report", awkward_folder, "--output", str(tmp_path)]) == 0
+    for name, sql in {
+        "distinctive_words": companies_sql.COMPANY_DISTINCTIVE_WORDS,
+        "score_contributions": companies_sql.COMPANY_SCORE_CONTRIBUTIONS,
+        "financial_words": companies_sql.FINANCIAL_TOP_WORDS,
+        "profiles": companies_sql.COMPANY_POSITIVITY,
+    }.items():
+        assert_same_table(pq.read_table(tmp_path / name), run_sql(sql, awkward_folder))
+
+
 def test_bad_input_stops_the_report_before_it_writes(spark, tmp_path, capsys):
     assert main(["run", "library_report", str(tmp_path), "--output", f"{tmp_path}/report"]) == 1
     assert "book_lines is missing" in capsys.readouterr().err
@@ -50,9 +61,10 @@ def test_a_job_is_limited_to_the_works_on_the_command_line(spark, awkward_folder
     assert pq.read_table(tmp_path / "result")["book_id"].to_pylist() == [6]
 
 
-def test_an_unknown_option_is_refused(capsys):
+@pytest.mark.parametrize("job", ["zipf_fit", "topic_confusion"])
+def test_an_unknown_option_is_refused(capsys, job):
     with pytest.raises(SystemExit):
-        main(["run", "zipf_fit", "input", "--set", "colour=red"])
+        main(["run", job, "input", "--set", "colour=red"])
     assert "colour" in capsys.readouterr().err
 
 
