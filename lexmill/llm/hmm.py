@@ -1,7 +1,8 @@
 """The recursions of a hidden Markov model, scaled as in Rabiner's tutorial of 1989.
 
 Sequences are given as one array of ``symbols`` and their ``lengths``, which must be positive. Many
-sequences take each step together, so that a step is a few matrix operations.
+sequences take each step together, so that a step is a few matrix operations. A long sequence would
+take most of its steps alone, so it is cut into pieces that know exactly what lies on either side.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from lexmill.functions.arrays import edges_of, owners_of, portions, ranges
 
 # The backward pass holds one probability per state for about this many symbols at a time.
 BLOCK_SYMBOLS = 2**20
+LONG_SEQUENCE = 2**14
+PIECE_SYMBOLS = 2**11
 # States begin by mostly following themselves. That lets the context of a few dozen words pull them
 # apart within two or three iterations, where uniform transitions take dozens.
 FIRST_PERSISTENCE = 0.95
@@ -31,6 +34,23 @@ class _Block(NamedTuple):
     owners: np.ndarray
     edges: list[int]
 
+    @property
+    def members(self) -> np.ndarray:
+        return self.owners[: self.edges[1]]
+
+
+class _Pieces(NamedTuple):
+    """Sequences in pieces of these ``lengths``, each with the number of its sequence.
+
+    ``entering`` is P(first state | the sequence before the piece). ``onward`` is in proportion to
+    P(the sequence after the piece | the state that follows it).
+    """
+
+    lengths: np.ndarray
+    sequences: np.ndarray
+    entering: np.ndarray
+    onward: np.ndarray
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -53,12 +73,12 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each sequence's log10 probability, summed over all paths through the states."""
-        totals = np.zeros(len(lengths))
-        for block in _in_step(symbols, lengths):
+        totals, pieces = np.zeros(len(lengths)), self._cut(symbols, lengths)
+        for block in _in_step(symbols, pieces.lengths):
             scales = np.empty(len(block.symbols))
-            for step, _, scale in self._forward(block):
+            for step, _, scale in self._forward(block, pieces):
                 scales[step] = scale
-            totals += np.bincount(block.owners, np.log10(scales, out=scales), len(lengths))
+            totals += np.bincount(pieces.sequences[block.owners], np.log10(scales), len(lengths))
         return totals
 
     def expected_counts(
@@ -68,38 +88,51 @@ class HiddenMarkovModel:
 
         With ``parts``, each symbol's emissions are rounded to whole parts of that many.
         """
-        counts = self.no_counts()
-        for block in _in_step(symbols, lengths):
-            self._add_counts(block, counts, parts)
-        return counts
-
-    def _add_counts(self, block: _Block, counts: np.ndarray, parts: int | None) -> None:
-        states, moves = len(self.start), np.zeros_like(self.transition)
-        starts, moved, emitted = np.split(counts, [1, 1 + states])
-        beliefs, scales = np.empty((len(block.symbols), states)), np.empty(len(block.symbols))
-        for step, belief, scale in self._forward(block):
+        starts, moves = np.zeros_like(self.start), np.zeros_like(self.transition)
+        emitted, pieces = np.zeros(self.emission.shape[::-1]), self._cut(symbols, lengths)
+        is_first = np.diff(pieces.sequences, prepend=-1) > 0
+        for block in _in_step(symbols, pieces.lengths):
+            posteriors, moved = self._smooth(block, pieces)
+            starts += is_first[block.members] @ posteriors[: block.edges[1]]
+            moves += moved
+            if parts:
+                posteriors *= parts
+                posteriors = np.rint(posteriors, out=posteriors).astype(np.min_scalar_type(parts))
+            seen = block.symbols.astype(np.intp)
+            for sums, shares in zip(emitted, posteriors.T):
+                sums += np.bincount(seen, shares, len(sums))
+        return np.vstack([starts, moves, emitted.T / (parts or 1)])
+
+    def _smooth(self, block: _Block, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """P(state | the whole sequence) at each of a block's symbols, and its expected moves."""
+        beliefs = np.empty((len(block.symbols), len(self.start)))
+        scales, backwards = np.empty(len(beliefs)), np.ascontiguousarray(self.transition.T)
+        for step, belief, scale in self._forward(block, pieces):
             beliefs[step], scales[step] = belief, scale
 
+        own = block.members
+        last = beliefs[np.take(block.edges, pieces.lengths[own] - 1) + np.arange(len(own))]
+        onward = pieces.onward[own]
+        onward /= (last @ self.transition * onward).sum(axis=1, keepdims=True)
+        goes_on = np.append(pieces.sequences, -1)[own + 1] == pieces.sequences[own]
+        moves, future = last[goes_on].T @ onward[goes_on], onward @ backwards
+
         # Going back turns each forward belief, in place, into the posterior of the states.
-        ahead, backwards = np.empty((0, states)), np.ascontiguousarray(self.transition.T)
+        ahead = future[:0]
         for high, low in pairwise(reversed(block.edges)):
-            continuing = beliefs[low : low + len(ahead)]
-            moves += np.dot(continuing.T, ahead)
-            future = np.dot(ahead, backwards)
-            continuing *= future
+            moves += np.dot(beliefs[low : low + len(ahead)].T, ahead)
+            future[: len(ahead)] = np.dot(ahead, backwards)
+            beliefs[low:high] *= future[: high - low]
             ahead = self.emission.take(block.symbols[low:high], axis=0)
             ahead /= scales[low:high, None]
-            ahead[: len(future)] *= future
-        starts += beliefs[: block.edges[1]].sum(axis=0)
-        moved += moves * self.transition
-        symbols = block.symbols.astype(np.intp)
-        for state, own in enumerate(beliefs.T):
-            shares = np.rint(own * parts) / parts if parts else own
-            emitted[:, state] += np.bincount(symbols, shares, len(emitted))
-
-    def _forward(self, block: _Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+            ahead *= future[: high - low]
+        return beliefs, moves * self.transition
+
+    def _forward(
+        self, block: _Block, pieces: _Pieces
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each step's places, with P(state | symbols so far) and P(symbol | symbols before)."""
-        predicted, ones = self.start[None, :], np.ones_like(self.start)
+        predicted, ones = pieces.entering[block.members], np.ones_like(self.start)
         for low, high in pairwise(block.edges):
             belief = self.emission.take(block.symbols[low:high], axis=0)
             belief *= predicted[: high - low]
@@ -108,6 +141,35 @@ class HiddenMarkovModel:
             predicted = np.dot(belief, self.transition)
             yield slice(low, high), belief, scale
 
+    def _cut(self, symbols: np.ndarray, lengths: np.ndarray) -> _Pieces:
+        is_long = lengths > LONG_SEQUENCE
+        counts = np.where(is_long, -(-lengths // PIECE_SYMBOLS), 1)
+        sequences = owners_of(counts)
+        sizes = (lengths[sequences] + ranges(0, counts)) // counts[sequences]
+        entering = np.tile(self.start, (len(sizes), 1))
+        onward, linked = np.ones_like(entering), np.flatnonzero(is_long[sequences])
+        through = dict(zip(linked, self._through(symbols[is_long.repeat(lengths)], sizes[linked])))
+        borders = np.flatnonzero(np.diff(sequences) == 0)
+        for piece in borders:
+            entering[piece + 1] = _as_shares(entering[piece] @ through[piece])
+        for piece in borders[::-1]:
+            onward[piece] = _as_shares(through[piece + 1] @ onward[piece + 1])
+        return _Pieces(sizes, sequences, entering, onward)
+
+    def _through(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each piece, a multiple of P(its symbols and the state after it | its first state)."""
+        states = len(self.start)
+        matrices = np.tile(np.eye(states), (len(lengths), 1, 1))
+        for block in _in_step(symbols, lengths):
+            own = matrices[block.members]
+            for low, high in pairwise(block.edges):
+                emitted = own[: high - low] * self.emission[block.symbols[low:high], None]
+                emitted /= emitted.sum(axis=(1, 2), keepdims=True)
+                moved = np.dot(emitted.reshape(-1, states), self.transition)
+                own[: high - low] = moved.reshape(emitted.shape)
+            matrices[block.members] = own
+        return matrices
+
 
 def persistent_moves(states: int) -> np.ndarray:
     """The shares of starts and moves from which training sets out."""
@@ -115,6 +177,10 @@ def persistent_moves(states: int) -> np.ndarray:
     return np.vstack([np.full(states, 1 / states), moves])
 
 
+def _as_shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
+
 def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Block]:
     """Gather the sequences into blocks of similarly long ones."""
     if not len(lengths):

@@ -43,9 +43,12 @@ def tokens_of(text):
     return [*(word.decode() for word in (text or "").encode().lower().split()), ""]
 
 
+@pytest.mark.parametrize("piece", [1, 2, 1000])
 @pytest.mark.parametrize("block", [4, 1000])
-def test_likelihoods_and_counts_equal_sums_over_all_paths(chain, block, monkeypatch):
+def test_likelihoods_and_counts_equal_sums_over_all_paths(chain, block, piece, monkeypatch):
     monkeypatch.setattr(hmm, "BLOCK_SYMBOLS", block)
+    monkeypatch.setattr(hmm, "LONG_SEQUENCE", 2)
+    monkeypatch.setattr(hmm, "PIECE_SYMBOLS", piece)
     totals, counts = [sum(p for _, p in paths(chain, own)) for own in SEQUENCES], chain.no_counts()
     for sequence, total in zip(SEQUENCES, totals):
         for states, probability in paths(chain, sequence):
