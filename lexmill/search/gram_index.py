@@ -12,13 +12,15 @@ pattern demands becomes bit arithmetic on the masks, and the pattern itself runs
 """
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexmill.functions.conditions import MAX_PARTS, any_of
 from lexmill.functions.text import matches
 from lexmill.operators.distribution import broadcast_if_small
 from lexmill.operators.ordering import block_of
@@ -142,9 +144,13 @@ class GramIndex:
             for number, plan in plans.items()
         ]
         page = [*self.lines.key, "page"]
+        if len(stems) <= MAX_PARTS:
+            wanted = any_of([F.col("gram").startswith(stem) for stem in sorted(stems)])
+        else:
+            wanted = _begins_with(stems)
         return (
             self.postings.in_shards(shards)
-            .filter(_begins_with(sorted(stems)))
+            .filter(wanted)
             .groupBy(*page)
             .agg(F.array(*masks).alias("_masks"))
             .select(*page, F.inline("_masks"))
@@ -175,17 +181,16 @@ def _stems_of(demands: Mapping[int, Demand]) -> set[str]:
     return {stem for leaf in leaves for stem in leaf.choices}
 
 
-def _begins_with(stems: Sequence[str]) -> Column:
-    """A test of ``gram`` that Parquet can apply to its statistics, as a tree of little depth."""
-    if len(stems) > 1:
-        return _begins_with(stems[::2]) | _begins_with(stems[1::2])
-    return F.col("gram").startswith(stems[0]) if stems else F.lit(False)
+def _begins_with(stems: Iterable[str]) -> Column:
+    """Whether ``gram`` begins with one of some stems, by one set for each length."""
+    by_length = groupby(sorted(stems, key=lambda stem: (len(stem), stem)), len)
+    return any_of([F.left("gram", F.lit(length)).isin(*own) for length, own in by_length])
 
 
 def _mask(demand: Demand) -> Column:
     """Aggregate over a page's postings: the lines that meet a demand."""
     if isinstance(demand, Stems):
-        return F.bit_or(F.when(_begins_with(sorted(demand.choices)), F.col("mask")).otherwise(0))
+        return F.bit_or(F.when(_begins_with(demand.choices), F.col("mask")).otherwise(0))
     masks = map(_mask, demand.parts)
     if isinstance(demand, AllOf):
         return reduce(lambda left, right: left.bitwiseAND(right), masks)

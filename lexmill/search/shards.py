@@ -3,11 +3,14 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexmill.functions.conditions import MAX_PARTS, any_of
 from lexmill.operators.distribution import planned_bytes
 from lexmill.sources.filesystem import Location
 from lexmill.sources.tables import InputError
@@ -64,14 +67,23 @@ class ShardedTable:
 
     def with_values(self, values: Collection[str]) -> DataFrame:
         """The rows whose key, a single text column, has one of some values."""
-        (name,) = self.key
-        shards = [_shard_of([F.lit(value)], self.shards) for value in values]
-        return self.in_shards(shards).filter(F.col(name).isin(*values))
+        (key,) = map(F.col, self.key)
+        rows = self.in_shards([_shard_of([F.lit(value)], self.shards) for value in values])
+        few = len(values) <= MAX_PARTS
+        return rows.filter(any_of([key == value for value in values]) if few else key.isin(*values))
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """The rows of the shards that a table's keys fall in, ready to be joined with it."""
-        shards = keys.select(_shard_of(self.key, self.shards)).distinct().collect()
-        return self.in_shards([shard for (shard,) in shards])
+        """At least the rows with the keys of a stored table, ready to be joined with it.
+
+        Only their shards are opened and, if the keys are few, only their pages of those are read.
+        """
+        placed = keys.select(_shard_of(self.key, self.shards).alias("shard"), *self.key).distinct()
+        listed = placed.take(MAX_PARTS + 1)
+        if len(listed) > MAX_PARTS:
+            shards = placed.select("shard").distinct().collect()
+            return self.in_shards([row.shard for row in shards])
+        same = [reduce(and_, [F.col(name) == row[name] for name in self.key]) for row in listed]
+        return self.in_shards({row.shard for row in listed}).filter(any_of(same))
 
 
 def _shard_of(key: Sequence[Column | str], shards: int) -> Column:
