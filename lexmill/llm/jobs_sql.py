@@ -147,3 +147,21 @@ SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, do
        doc_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+SHINGLE_LINKS = f"""
+WITH spelled AS (
+    SELECT doc_id, regexp_extract_all({_lower("text")}, {_WORD}) AS words FROM documents
+),
+held AS (
+    SELECT DISTINCT doc_id,
+        unnest([hash(words[i : i + 4]) FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM spelled
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM held),
+links AS (
+    SELECT a.doc_id FROM sized a JOIN sized b USING (shingle)
+    WHERE 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)
+)
+SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id
+"""

@@ -10,7 +10,6 @@ and their postings by tf, and a search computes one impact for each such run, no
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from lexmill.functions.conditions import MAX_PARTS, any_of
 from lexmill.llm.columns import as_text, each_of, floor_divide
 from lexmill.llm.strata import ROSTER, invert, search_shard
 from lexmill.llm.tasks import map_group_pairs, map_groups, text_function
@@ -37,7 +37,6 @@ SATURATION = 8
 PART_TERMS = 2**19
 SHARD_TERMS = 2**23
 BLOCK_TERMS = 2**20
-FILTERED_TERMS = 256
 
 RUNS = "term string, m bigint, part bigint, tf bigint, members array<int>"
 
@@ -163,9 +162,9 @@ class StratifiedIndex:
 
         A few terms become a filter, with which Parquet skips the pages of all other terms.
         """
-        listed = [term for (term,) in terms.distinct().take(FILTERED_TERMS + 1)]
-        if 0 < len(listed) <= FILTERED_TERMS:
-            return self.runs.filter(_is_one_of(listed))
+        listed = [term for (term,) in terms.distinct().take(MAX_PARTS + 1)]
+        if len(listed) <= MAX_PARTS:
+            return self.runs.filter(any_of([F.col("term") == term for term in listed]))
         return self.runs.join(broadcast_if_small(terms), "term", "left_semi")
 
     def _weights(self, runs: DataFrame) -> DataFrame:
@@ -175,13 +174,6 @@ class StratifiedIndex:
         return weighed.withColumn("term_id", F.monotonically_increasing_id())
 
 
-def _is_one_of(terms: Sequence[str]) -> Column:
-    """Unlike a long ``isin``, a tree of equalities is held against each page's statistics."""
-    if len(terms) > 1:
-        return _is_one_of(terms[::2]) | _is_one_of(terms[1::2])
-    return F.col("term") == terms[0]
-
-
 def _split(texts: pa.Array) -> Words:
     return Words.split(texts, AT_PUNCTUATION)
 

@@ -92,6 +92,11 @@ def test_quality_verdicts_agree_with_the_labels(spark, folder):
     assert bag(ablations, "policy", "failed").keys() == {("v1", too_short), ("v2", too_short)}
 
 
+def test_every_link_of_the_exact_join_is_found(spark, folder):
+    found = jobs.similar_documents(spark, folder).select("doc_id", "n_links")
+    assert_same_table(found.toArrow(), stated(jobs_sql.SHINGLE_LINKS, folder))
+
+
 def test_url_verdicts(spark, folder):
     for row in checked(jobs.url_verdicts, jobs_sql.SITE_RULE_MATCHES, spark, folder).to_pylist():
         shady = set(row["host"].replace("-", ".").split(".")) & set(jobs.BLOCKED_HOST_WORDS)
@@ -105,7 +110,7 @@ def test_a_table_of_url_rules_yields_to_the_sites_rules(spark, folder, tmp_path)
     assert set(bag(found, "rule", "verdict")) == {*jobs.SITE_RULES.items(), (None, "block")}
 
 
-def test_stored_batches_hold_every_token_within_the_budget(spark, folder, tokenizer):
+def test_the_batches_hold_every_token_within_the_budget(spark, folder, tokenizer):
     rows, packed = jobs.length_bucket_batches(spark, folder).collect(), defaultdict(list)
     sizes = defaultdict(int)
     for row in sorted(rows):
