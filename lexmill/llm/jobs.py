@@ -87,11 +87,10 @@ def language_model_scores(
 
 
 def length_bucket_batches(
-    spark: SparkSession, folder: str, *, tokenizer: str | None = None, output: str | None = None
+    spark: SparkSession, folder: str, *, tokenizer: str | None = None
 ) -> DataFrame:
-    """Store all documents as padded token-budget ``batches``, in the buckets that pad the least."""
-    packed = packing.pack_documents(_texts(spark, folder), Tokenizer.load(tokenizer))
-    return write_table(packed, f"{output or new_folder(spark, 'packing')}/batches")
+    """Pack all documents' ids into padded token-budget batches, in the buckets that pad least."""
+    return packing.pack_documents(_texts(spark, folder), Tokenizer.load(tokenizer))
 
 
 def _stored_ledger(spark: SparkSession, folder: str, output: str | None) -> DataFrame:

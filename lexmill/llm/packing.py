@@ -5,23 +5,24 @@ batch, and ``stack_batches`` makes the padded matrices. Lengths alone are enough
 ``pack_documents`` goes from texts to padded sequences in one step, with ids packed as bytes.
 """
 
+import struct
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import edges_of
 from lexmill.llm.columns import as_text, unused_name
 from lexmill.llm.tasks import text_function
 from lexmill.llm.tokenizer import Tokenizer
-from lexmill.operators.ordering import number_rows
-from lexmill.sources.workspace import staged_briefly
+from lexmill.sources.workspace import staged
 
 MAX_LENGTH = 2048
 TOKEN_BUDGET = 32_768
 BUCKETS = 16
+LOT_SEQUENCES = 2**14
 
 
 def cut_sequences(
@@ -63,7 +64,11 @@ def pack_documents(
     and an empty table gives no rows.
     """
     kind = token_type(tokenizer)
-    content = {"input_ids": (pa.binary(), lambda ids: np.array(ids, kind).tobytes())}
+
+    def as_bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{kind.char}", *ids)
+
+    content = {"input_ids": (pa.binary(), as_bytes)}
     sequences = _cut(documents.select(key, text), tokenizer, max_length, content)
     assigned = assign_batches(sequences, [key, "piece"], token_budget=token_budget, buckets=buckets)
     size = (F.col("padded_length") * kind.itemsize).cast("int")
@@ -154,14 +159,14 @@ def assign_batches(
         F.xxhash64(F.lit(seed), *keys).alias("draw"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    with staged_briefly(described, "lengths") as stored:
-        histogram = dict(stored.dropna(subset="length").groupBy("length").count().collect())
-        if token_budget + 1 in histogram:
-            raise ValueError(f"a sequence exceeds the budget of {token_budget} tokens")
-        bounds = optimal_boundaries(histogram, buckets)
-        shorter = F.filter(F.lit(bounds).cast("array<int>"), lambda bound: bound < F.col("length"))
-        bucketed = stored.withColumn("bucket", F.when(F.col("length") > 0, F.array_size(shorter)))
-        ranked = number_rows(bucketed, ["draw", "length", "serial"], "rank", ["bucket"])
+    stored = staged(described, "sequences")
+    histogram = dict(stored.dropna(subset="length").groupBy("length").count().collect())
+    if token_budget + 1 in histogram:
+        raise ValueError(f"a sequence exceeds the budget of {token_budget} tokens")
+    bounds = optimal_boundaries(histogram, buckets)
+    shorter = F.filter(F.lit(bounds).cast("array<int>"), lambda bound: bound < F.col("length"))
+    bucketed = stored.withColumn("bucket", F.when(F.col("length") > 0, F.array_size(shorter)))
+    ranked = _rank_in_buckets(bucketed, sum(histogram.values()))
 
     members = np.zeros(len(bounds), np.int64)
     np.add.at(members, np.searchsorted(bounds, list(histogram)), list(histogram.values()))
@@ -177,11 +182,25 @@ def assign_batches(
         "batch": first_batch + F.floor(place / capacity),
         "slot": place % capacity,
     }
-    struct = F.struct(*[value.alias(field) for field, value in placed.items()])
-    rows = ranked.select("row.*", struct.alias(name))
+    fields = F.struct(*[value.alias(field) for field, value in placed.items()])
+    rows = ranked.select("row.*", fields.alias(name))
     return rows.withColumns({field: F.col(name)[field] for field in placed}).drop(name)
 
 
+def _rank_in_buckets(sequences: DataFrame, count: int) -> DataFrame:
+    """Add each sequence's ``rank`` in its bucket by ``draw``, in one shuffle and without a copy.
+
+    The leading bits of the draws cut the buckets into lots, whose sizes are counted beforehand.
+    """
+    bits = (count // LOT_SEQUENCES).bit_length()
+    dealt = sequences.withColumn("lot", F.struct("bucket", F.shiftright("draw", 63 - bits)))
+    so_far = F.sum("count").over(Window.partitionBy("lot.bucket").orderBy("lot"))
+    lots = dealt.groupBy("lot").count().select("lot", (so_far - F.col("count")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("lot").orderBy("draw", "length", "serial"))
+    placed = dealt.withColumn("rank", place).join(lots, "lot")
+    return placed.withColumn("rank", F.col("rank") + F.col("before"))
+
+
 def stack_batches(
     assigned: DataFrame, pad_id: int, keys: Sequence[str] = ("doc_id", "piece")
 ) -> DataFrame:
