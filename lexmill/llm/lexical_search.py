@@ -35,7 +35,7 @@ SATURATION = 8
 # A stratum is split into parts of about this many terms, and a task searches shards of about this
 # many. The queries meet each shard in blocks of about this many terms.
 PART_TERMS = 2**19
-SHARD_TERMS = 2**23
+SHARD_TERMS = 2**21
 BLOCK_TERMS = 2**20
 
 RUNS = "term string, m bigint, part bigint, tf bigint, members array<int>"
