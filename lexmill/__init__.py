@@ -1,7 +1,8 @@
 """Text analytics on Spark: word counts, tf-idf, sentiment, word graphs, matrices and topics.
 
 ``functions`` holds column expressions, ``operators`` table-to-table steps, ``sources`` readers and
-writers, ``streaming`` incrementally maintained tables, and ``plans`` complete jobs built from them.
+writers, ``search`` stored indexes, ``streaming`` incrementally maintained tables, and ``plans``
+complete jobs built from them.
 """
 
 __version__ = "0.1.0"

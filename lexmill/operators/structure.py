@@ -82,18 +82,6 @@ def locate_in_chunks(
     return numbered.withColumn("chunk", bucket(F.col("chunk"), size))
 
 
-def locate_in_chapters(
-    rows: DataFrame,
-    lines: DataFrame,
-    heading: str = ANY_HEADING,
-    by: Sequence[str] = BOOK,
-    position: str = OFFSET,
-) -> DataFrame:
-    """Add the ``chapter`` to rows taken from the lines, and drop those of the front matter."""
-    numbered = count_as_of(rows, lines, is_heading(heading), by, position, "chapter")
-    return numbered.filter(F.col("chapter") > 0)
-
-
 def collapse_passages(
     tokens: DataFrame, by: Sequence[str], position: str = OFFSET, place: str = "pos"
 ) -> DataFrame:

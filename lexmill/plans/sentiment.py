@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import attach
+from lexmill.operators.ordering import running_totals
 from lexmill.operators.phrase_matching import match_phrases
 from lexmill.operators.ranking import first_rows, top_per_group
 from lexmill.operators.sentences import score_sentences
@@ -29,14 +30,13 @@ from lexmill.operators.structure import (
     BOOK,
     CHUNK_LINES,
     LINE,
-    NUMBERED_HEADING,
     OFFSET,
-    locate_in_chapters,
+    is_heading,
     locate_in_chunks,
 )
 from lexmill.operators.tokens import count_by, flag_words, only_words, tokenize
 from lexmill.sources.corpus import CHAPTER, Corpus, Folder
-from lexmill.sources.workspace import checkpointed
+from lexmill.sources.workspace import checkpointed, staged
 
 SCORED_LEXICON = "scored"
 POLAR_LEXICONS = ("binary", "emotion")
@@ -125,11 +125,13 @@ def lexicon_agreement(
 
 
 def _chapter_negativity(corpus: Corpus) -> DataFrame:
-    by_line = count_listed(tokenize(corpus.lines()), corpus.labels("binary", ["negative"]), LINE)
-    located = locate_in_chapters(by_line, corpus.table("book_lines"), NUMBERED_HEADING)
-    counted = located.groupBy(*CHAPTER).agg(
-        F.sum("listed").alias("negative_words"), F.sum("words").alias("words")
-    )
+    tokens = tokenize(corpus.lines().withColumn("opens", is_heading().cast("int")))
+    by_line = count_listed(tokens, corpus.labels("binary", ["negative"]), [*LINE, "opens"])
+    # A heading has a word, so these counts hold all that numbering the chapters needs.
+    by_line = staged(by_line, "line-counts")
+    located = running_totals(by_line, BOOK, OFFSET, {"chapter": F.col("opens")})
+    chapters = located.filter(F.col("chapter") > 0).groupBy(*CHAPTER)
+    counted = chapters.agg(F.sum("listed").alias("negative_words"), F.sum("words").alias("words"))
     return counted.withColumn("ratio", F.col("negative_words") / F.col("words"))
 
 

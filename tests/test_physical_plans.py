@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.operators import distribution
+from lexmill.operators import distribution, pairs
 from lexmill.operators.frequency import term_frequency
 from lexmill.operators.structure import number_lines
 from lexmill.plans import (
     books,
     companies,
+    cooccurrence,
     estimates,
     frequency,
     keywords,
@@ -88,6 +89,25 @@ def test_lines_are_numbered_without_shuffling_their_text(spark, small_folder, jo
     assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    "job, module, store",
+    [
+        (sentiment.most_negative_chapters, sentiment, "staged"),
+        (cooccurrence.section_word_pairs, pairs, "checkpointed"),
+    ],
+)
+def test_the_text_of_the_books_is_read_once(spark, small_folder, monkeypatch, job, module, store):
+    plans, stored = [], getattr(module, store)
+
+    def recording(rows, *purpose):
+        plans.append(executed_plan(rows))
+        return stored(rows, *purpose)
+
+    monkeypatch.setattr(module, store, recording)
+    plans.append(executed_plan(job(spark, small_folder)))
+    assert "".join(plans).count("text:string") == 1
+
+
 def test_a_hot_key_is_split_when_its_total_is_attached(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc")
     counts = spark.range(60_000, numPartitions=8).select(key, F.col("id").alias("n"))
