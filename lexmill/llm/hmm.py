@@ -67,10 +67,6 @@ class HiddenMarkovModel:
         shares = smoothed / smoothed.sum(axis=1, keepdims=True)
         return cls(shares[0], shares[1:], emission)
 
-    def no_counts(self) -> np.ndarray:
-        """Zeros with a column per state: a row of starts, then one per state and one per symbol."""
-        return np.zeros((1 + len(self.transition) + len(self.emission), len(self.start)))
-
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each sequence's log10 probability, summed over all paths through the states."""
         totals, pieces = np.zeros(len(lengths)), self._cut(symbols, lengths)
@@ -84,7 +80,7 @@ class HiddenMarkovModel:
     def expected_counts(
         self, symbols: np.ndarray, lengths: np.ndarray, parts: int | None = None
     ) -> np.ndarray:
-        """The expected numbers of starts, moves and emissions, laid out as ``no_counts``.
+        """Per state, in columns: a row of starts, one of moves from each state, one per symbol.
 
         With ``parts``, each symbol's emissions are rounded to whole parts of that many.
         """

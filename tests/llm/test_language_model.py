@@ -49,7 +49,7 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(chain, block, piece, m
     monkeypatch.setattr(hmm, "BLOCK_SYMBOLS", block)
     monkeypatch.setattr(hmm, "LONG_SEQUENCE", 2)
     monkeypatch.setattr(hmm, "PIECE_SYMBOLS", piece)
-    totals, counts = [sum(p for _, p in paths(chain, own)) for own in SEQUENCES], chain.no_counts()
+    totals, counts = [sum(p for _, p in paths(chain, own)) for own in SEQUENCES], np.zeros((8, 3))
     for sequence, total in zip(SEQUENCES, totals):
         for states, probability in paths(chain, sequence):
             rows = [0, *[1 + state for state in states[:-1]], *[4 + symbol for symbol in sequence]]
