@@ -39,7 +39,7 @@ def stream_company_word_counts(
     corpus = Corpus(spark, folder)
     companies = corpus.table("companies")
     counts = CompanyWordCounts(spark, output or new_folder(spark, "company-words"), companies)
-    return catch_up(corpus.stream("company_articles"), counts)
+    return catch_up(counts.changes(corpus.stream("company_articles")), counts)
 
 
 def stream_daily_positivity(
@@ -49,7 +49,7 @@ def stream_daily_positivity(
     corpus = Corpus(spark, folder)
     output = output or new_folder(spark, "daily-positivity")
     daily = DailyPositivity(spark, output, corpus.table("companies"), corpus.labels("financial"))
-    return catch_up(corpus.stream("company_articles"), daily)
+    return catch_up(daily.changes(corpus.stream("company_articles")), daily)
 
 
 def stream_article_revisions(

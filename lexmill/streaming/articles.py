@@ -4,7 +4,6 @@ There is no watermark: the version fetched last counts, however late it comes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +21,25 @@ from lexmill.sources.news import ARTICLE_KEY, company_feeds, latest_versions
 from lexmill.sources.tables import SCHEMAS
 from lexmill.sources.workspace import staged_briefly
 from lexmill.streaming.merge_table import MergeTable, summed_by
+from lexmill.streaming.versions import signed_changes
 
 DELIVERY = SCHEMAS["company_articles"]
 
 
+def _feeds(companies: DataFrame) -> DataFrame:
+    return broadcast_if_small(company_feeds(companies).select("feed_key", "company"))
+
+
 class ArticleStore:
     """The current version of each feed's articles. Deliveries of unknown feeds are kept aside.
 
-    ``on_change`` is told each load's name and what the load changes: the versions that become
-    current, with ``sign`` 1, and those that they replace, with -1. It is told before the store
-    commits the load, so after a stop it may be told the same again. The folder stays tied to the
-    ``settings`` of whatever is told. The list of companies may change, and applies from then on.
+    The list of companies may change, and applies from then on.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        companies: DataFrame,
-        on_change: Callable[[str, DataFrame], None] | None = None,
-        settings: Sequence[object] = (),
-    ):
-        bind(Location(spark, folder), "settings", *settings)
+    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
+        bind(Location(spark, folder), "settings")
         self.folder = folder
-        self._on_change = on_change
-        self._feeds = broadcast_if_small(company_feeds(companies).select("feed_key", "company"))
+        self._feeds = _feeds(companies)
         self._articles = MergeTable(
             spark, f"{folder}/articles", f"{DELIVERY}, company string", latest_versions
         )
@@ -54,22 +47,10 @@ class ArticleStore:
             spark, f"{folder}/unmatched", DELIVERY, lambda deliveries: deliveries.distinct()
         )
 
-    def has(self, load: str) -> bool:
-        """Whether a load of this name has been applied in full."""
-        return self._articles.has(load)
-
     def apply(self, load: str, rows: DataFrame) -> None:
         """Upsert a load of deliveries."""
-        if self.has(load):
-            return
         self._unmatched.apply(load, rows.join(self._feeds, "feed_key", "left_anti"))
-        newest = latest_versions(rows.join(self._feeds, "feed_key"))
-        if self._on_change is None:
-            self._articles.apply(load, newest)
-            return
-        with staged_briefly(newest, "deliveries") as arriving:
-            self._on_change(load, self._revisions(arriving))
-            self._articles.apply(load, arriving)
+        self._articles.apply(load, rows.join(self._feeds, "feed_key"))
 
     def read(self) -> DataFrame:
         """The current articles, with their ``company``."""
@@ -79,50 +60,47 @@ class ArticleStore:
         """The distinct deliveries whose feed belonged to no company when they came."""
         return self._unmatched.read()
 
-    def _revisions(self, arriving: DataFrame) -> DataFrame:
-        key = list(ARTICLE_KEY)
-        stored = self._articles.look_up(arriving.select(key))
-        pairs = _signed(arriving, "new", 1).join(_signed(stored, "old", -1), key, "left")
-        newer = pairs.filter(F.isnull("old") | (F.col("new.fetched_at") > F.col("old.fetched_at")))
-        return newer.select(F.inline(F.array("new", "old"))).dropna(subset="sign")
-
-
-def _signed(versions: DataFrame, name: str, sign: int) -> DataFrame:
-    version = F.struct(*sorted(versions.columns), F.lit(sign).alias("sign"))
-    return versions.select(*ARTICLE_KEY, version.alias(name))
-
 
 class ArticleCounts(ABC):
-    """Counts over the current articles; a revision takes back what the earlier version added."""
+    """Counts over the current articles; a revision takes back what the earlier version added.
+
+    The earlier version comes from the stream's keyed state, so the work of a batch follows its own
+    size. The list of companies may change, and applies from then on.
+    """
 
     SCHEMA: str
     KEYS: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, *lists: DataFrame):
+        bind(Location(spark, folder), "settings", self.SCHEMA, *lists)
         self.folder = folder
-        self._store = ArticleStore(spark, folder, companies, self._recount, [self.SCHEMA, *lists])
+        self._feeds = _feeds(companies)
         self._counts = MergeTable(spark, f"{folder}/counts", self.SCHEMA, summed_by(*self.KEYS))
 
     @abstractmethod
     def count(self, revisions: DataFrame) -> DataFrame:
         """The change in the counts that these signed versions make."""
 
+    def changes(self, deliveries: DataFrame) -> DataFrame:
+        """The stateful query: versions of ``company``, ``day`` of publication, ``text``, ``sign``.
+
+        Deliveries of unknown feeds are dropped.
+        """
+        versions = deliveries.join(self._feeds, "feed_key").select(
+            *ARTICLE_KEY, "fetched_at", "company", utc_day("published_at").alias("day"), "text"
+        )
+        return signed_changes(versions, ARTICLE_KEY, "fetched_at")
+
     def apply(self, load: str, rows: DataFrame) -> None:
-        """Update the counts with a load of deliveries."""
-        if self._store.has(load):
-            return
-        counted = self._counts.last_load()
-        if counted not in (None, load) and not self._store.has(counted):
-            raise RuntimeError(f"the load {counted!r} was interrupted and must be applied first")
-        self._store.apply(load, rows)
+        """Update the counts with one batch of ``changes``."""
+        # Storing the batch runs it through the state exactly once, even if it is a replay.
+        with staged_briefly(rows, "revisions") as revisions:
+            self._counts.apply(load, self.count(revisions))
 
     def read(self) -> DataFrame:
         """The counts over the current articles."""
         return self._counts.read()
 
-    def _recount(self, load: str, revisions: DataFrame) -> None:
-        self._counts.apply(load, self.count(revisions))
-
 
 class CompanyWordCounts(ArticleCounts):
     """How often each word without digits occurs in each company's articles."""

@@ -1,106 +1,63 @@
 """A Parquet table that takes named loads of changes, each exactly once."""
 
 from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import broadcast_if_small
-from lexmill.sources.filesystem import Location
+from lexmill.sources.load_log import LoadLog
 
 Merge = Callable[[DataFrame], DataFrame]
 
 FAN_IN = 4
-NAMED_FILES = 10_000
 
 
 class MergeTable:
     """A table stored as parts, which ``merge`` folds into one row per key.
 
-    A load writes a part under a fresh name and then commits it by creating an empty marker file.
-    A load that stops halfway is thus never seen, and a repeated one is recognised by its name.
-    Every 4th load folds the last 4 into its part, every 16th the last 16, and so on: a row is
-    rewritten only a logarithmic number of times, and a reader opens as few parts. Nothing is ever
-    overwritten or removed. One writer at a time may use a folder.
+    Each load writes one part and commits it in a ``LoadLog``. Every 4th load folds the last 4 into
+    its part, every 16th the last 16, and so on: a row is rewritten only a logarithmic number of
+    times, and a reader opens as few parts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Merge):
         self._spark = spark
-        self._folder = Location(spark, folder)
+        self._log = LoadLog(spark, folder)
         self._schema = schema
         self._merge = merge
-        self._parts: dict[str, str] = {}
-        for expected, marker in enumerate((self._folder / "commits").names(), start=1):
-            number, part, load = marker.split("-", 2)
-            if int(number) != expected:
-                raise RuntimeError(f"{folder} has lost a commit, or had two writers, at {marker}")
-            self._parts[unquote(load)] = self._part_path(part)
 
     def has(self, load: str) -> bool:
         """Whether a load of this name has been committed."""
-        return load in self._parts
-
-    def last_load(self) -> str | None:
-        """The name of the load that was committed last."""
-        return next(reversed(self._parts), None)
+        return self._log.has(load)
 
     def apply(self, load: str, changes: DataFrame) -> None:
         """Merge a load's rows into the table, unless a load of this name is in it already."""
         if self.has(load):
             return
-        number, part = len(self._parts) + 1, uuid4().hex
-        folded = self._live_parts(after=number - _loads_in_part(number))
-        rows = self._scan(folded).unionByName(changes) if folded else changes
-        self._merge(rows).write.parquet(self._part_path(part))
-        (self._folder / "commits" / f"{number:012d}-{part}-{quote(load, safe='')}").touch()
-        self._parts[load] = self._part_path(part)
+        parts, part = self._log.parts, self._log.new_part()
+        kept = len(parts) - _parts_to_fold(self._log.loads + 1)
+        rows = self._scan(parts[kept:]).unionByName(changes) if parts[kept:] else changes
+        self._merge(rows).write.parquet(self._log.path(part))
+        self._log.commit(load, [*parts[:kept], part])
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = self._live_parts()
+        parts = self._log.parts
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def look_up(self, keys: DataFrame, named_files: int = NAMED_FILES) -> DataFrame:
-        """The current rows with the given keys.
-
-        The key columns are searched first, so that whole rows are read only from the files that
-        hold a match. If more than ``named_files`` do, all are read rather than picked by name.
-        """
-        parts, wanted = self._live_parts(), broadcast_if_small(keys)
-        if parts:
-            located = self._scan(parts).select(*keys.columns, "_metadata.file_path")
-            files = located.join(wanted, keys.columns, "left_semi").select("file_path").distinct()
-            names = [unquote(file.file_path) for file in files.take(named_files + 1)]
-            parts = names if len(names) <= named_files else parts
-        return self._merge(self._scan(parts).join(wanted, keys.columns, "left_semi"))
-
     def superseded_parts(self) -> list[str]:
         """The paths of parts that were folded into later ones, for a retention job to remove."""
-        live = set(self._live_parts())
-        return [part for part in self._parts.values() if part not in live]
-
-    def _live_parts(self, after: int = 0) -> list[str]:
-        parts, live = list(self._parts.values()), []
-        number = len(parts)
-        while number > after:
-            live.append(parts[number - 1])
-            number -= _loads_in_part(number)
-        return live
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return list(map(self._log.path, self._log.superseded_parts()))
 
-    def _part_path(self, part: str) -> str:
-        return f"{self._folder.path}/parts/{part}"
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*map(self._log.path, parts))
 
 
-def _loads_in_part(number: int) -> int:
-    """How many loads the part of a load holds: the greatest power of ``FAN_IN`` that divides it."""
-    return 1 if number % FAN_IN else FAN_IN * _loads_in_part(number // FAN_IN)
+def _parts_to_fold(number: int) -> int:
+    """How many parts a load takes in: one tier for each time that ``FAN_IN`` divides its number."""
+    return 0 if number % FAN_IN else FAN_IN - 1 + _parts_to_fold(number // FAN_IN)
 
 
 def summed_by(*keys: str) -> Merge:
