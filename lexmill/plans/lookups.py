@@ -2,19 +2,26 @@
 
 Each job answers from the index in the folder ``index``, and then reads no book. Without one, it
 first indexes the books in ``output``, which later runs can name as their ``index``. The index of
-words and the index of raw lines can share that folder.
+words and the index of raw lines can share that folder, and ``update_book_indexes`` keeps both
+current as books come, change and go.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.operators.distribution import side_by_side
 from lexmill.operators.tokens import count_by, without_words
 from lexmill.search.gram_index import GramIndex
+from lexmill.search.segments import SegmentedIndex
 from lexmill.search.word_index import CONTEXT_WORDS, WordIndex
 from lexmill.sources.books import with_catalog
 from lexmill.sources.corpus import CHAPTER, Corpus, Folder
+from lexmill.sources.tables import InputError
 from lexmill.sources.workspace import new_folder
 
 # The phrases that are looked up by default.
@@ -39,17 +46,52 @@ PATTERNS = (
 
 def _word_index(corpus: Corpus, index: str | None, output: str | None) -> WordIndex:
     if index:
-        return WordIndex.open(corpus.spark, f"{index}/words")
+        return SegmentedIndex(corpus.spark, f"{index}/words", WordIndex).current()
     return WordIndex.build(corpus.lines(), f"{output or new_folder(corpus.spark, 'index')}/words")
 
 
 def _gram_index(corpus: Corpus, index: str | None, output: str | None) -> GramIndex:
     if index:
-        return GramIndex.open(corpus.spark, f"{index}/trigrams")
+        return SegmentedIndex(corpus.spark, f"{index}/trigrams", GramIndex).current()
     output = output or new_folder(corpus.spark, "index")
     return GramIndex.build(corpus.table("book_lines"), f"{output}/trigrams")
 
 
+def update_book_indexes(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    removed: Sequence[int] = (),
+    load: str | None = None,
+    compact: bool = False,
+    index: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Put the input's books into the indexes, in place of their old editions, and drop some others.
+
+    Whichever indexes the folder ``index`` has are updated; without it, both are begun in
+    ``output``. A ``load`` whose name is known is not applied again. The result is read from the
+    indexes: for each ``kind``, how many ``entries``, words or lines, it now holds of each book.
+    """
+    root = index or output or new_folder(spark, "index")
+    kinds = {"words": (WordIndex, F.sum(F.size("words"))), "trigrams": (GramIndex, F.count("text"))}
+    opened = {name: SegmentedIndex(spark, f"{root}/{name}", kinds[name][0]) for name in kinds}
+    existing = [name for name, own in opened.items() if own.segments]
+    if index and not existing:
+        raise InputError(f"{index} holds no index")
+    lines, load = Corpus(spark, folder).lines(), uuid4().hex if load is None else str(load)
+    gone = spark.createDataFrame(pa.table({"book_id": pa.array(removed, pa.int64())}))
+
+    def update(name: str) -> DataFrame:
+        opened[name].apply(load, lines, gone)
+        if compact:
+            opened[name].compact()
+        books = opened[name].current().content.rows.groupBy(F.lit(name).alias("kind"), "book_id")
+        return books.agg(kinds[name][1].alias("entries"))
+
+    return reduce(DataFrame.union, side_by_side(spark, update, existing if index else kinds))
+
+
 def phrase_concordance(
     spark: SparkSession,
     folder: Folder,

@@ -11,6 +11,13 @@ running AS (
     FROM tokens
 )"""
 
+UPDATE_BOOK_INDEXES = f"""
+WITH {TOKENS}
+SELECT 'words' AS kind, book_id, count(*) AS entries FROM tokens GROUP BY ALL
+UNION ALL
+SELECT 'trigrams', book_id, count(*) FROM book_lines WHERE text IS NOT NULL GROUP BY ALL
+"""
+
 PHRASE_CONCORDANCE = f"""
 WITH {_RUNNING_WORDS},
 phrases AS (SELECT phrase, split(phrase, ' ') AS wanted FROM unnest({list(PHRASES)}) t(phrase)),

@@ -64,15 +64,21 @@ class GramIndex:
         shards: int | None = None,
     ) -> "GramIndex":
         """Index the ``text`` of some lines; null ones match nothing. ``by`` must not be null."""
-        shards, block = shards or shards_for(lines), [*by, "block"]
-        place = F.row_number().over(Window.partitionBy(*block).orderBy(position)) - 1
+        place = F.row_number().over(Window.partitionBy(*by, "block").orderBy(position)) - 1
         paged = (
             lines.filter(F.isnotnull("text"))
             .select(*by, position, "text", block_of(position).alias("block"))
             .withColumns({"page": (place / PAGE_LINES).cast("int"), "bit": place % PAGE_LINES})
         )
-        stored = ShardedTable.write(paged, f"{folder}/lines", block, shards, [position])
+        return cls.from_content(paged, folder, by, shards or shards_for(lines))
 
+    @classmethod
+    def from_content(
+        cls, paged: DataFrame, folder: str, by: Sequence[str], shards: int
+    ) -> "GramIndex":
+        """Store some lines that have their page and bit, and derive the other two tables."""
+        block = [*by, "block"]
+        stored = ShardedTable.write(paged, f"{folder}/lines", block, shards, ["page", "bit"])
         own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
         masks = (
             stored.rows.withColumn("gram", F.explode(_grams("text")))
@@ -91,6 +97,11 @@ class GramIndex:
         names = ("lines", "postings", "grams")
         return cls(*[ShardedTable.open(spark, f"{folder}/{name}") for name in names])
 
+    @property
+    def content(self) -> ShardedTable:
+        """The table from which the others follow."""
+        return self.lines
+
     def candidates(self, patterns: Sequence[str]) -> DataFrame:
         """Each ``pattern_id`` with the lines that the index cannot rule out.
 

@@ -8,6 +8,7 @@ breaks and wordless lines, but never across works. The index has three tables:
 - ``passages``: the words in reading order, sharded by long stretches of a work.
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -64,10 +65,16 @@ class WordIndex:
         opens = is_heading(heading).cast("int").alias("opens")
         tokenized = lines.select(*by, position, opens, words("text").alias("words"))
         with staged_briefly(tokenized, "line-words") as stored:
-            shards = shards or shards_for(stored)
-            pieces, key = _cut_passages(stored, by, position), [*by, "stretch"]
-            passages = ShardedTable.write(pieces, f"{folder}/passages", key, shards, ["first"])
+            pieces = _cut_passages(stored, by, position)
+            return cls.from_content(pieces, folder, by, shards or shards_for(stored))
 
+    @classmethod
+    def from_content(
+        cls, pieces: DataFrame, folder: str, by: Sequence[str], shards: int
+    ) -> "WordIndex":
+        """Store some rows of passages, and derive the other two tables from them."""
+        key = [*by, "stretch"]
+        passages = ShardedTable.write(pieces, f"{folder}/passages", key, shards, ["first"])
         placed = (
             passages.rows.select("*", F.posexplode("words").alias("step", "word"))
             .withColumn("word_pos", F.col("first") + F.col("step"))
@@ -85,6 +92,11 @@ class WordIndex:
         names = ("passages", "postings", "vocabulary")
         return cls(*[ShardedTable.open(spark, f"{folder}/{name}") for name in names])
 
+    @property
+    def content(self) -> ShardedTable:
+        """The table from which the others follow."""
+        return self.passages
+
     @property
     def by(self) -> Sequence[str]:
         """The columns that name a work."""
@@ -146,10 +158,12 @@ class WordIndex:
     def _candidates(self, phrases: Mapping[str, Sequence[str]]) -> DataFrame:
         """The ``word_pos`` at which all probed words of a ``phrase`` stand in their places."""
         asked = {word for wanted in phrases.values() for word in wanted}
-        counts = dict(self.vocabulary.with_values(asked).collect())
+        counts = Counter()
+        for word, n in self.vocabulary.with_values(asked).collect():
+            counts[word] += n
         probes = []
         for phrase, wanted in phrases.items():
-            steps = _probed_steps([counts.get(word, 0) for word in wanted])
+            steps = _probed_steps([counts[word] for word in wanted])
             probes += [(phrase, wanted[step], step, len(steps)) for step in steps]
         listed = pa.Table.from_pylist([dict(zip(PROBES.names, row)) for row in probes], PROBES)
         places = self.places(set(listed["word"].to_pylist()))
