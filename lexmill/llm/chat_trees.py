@@ -6,7 +6,7 @@ sees every conversation exactly as it would see it alone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,9 +20,9 @@ from lexmill.llm.chat_template import ChatTemplate
 from lexmill.llm.columns import as_text
 from lexmill.llm.tasks import Batches, in_batches, map_batches, map_groups
 from lexmill.llm.tokenizer import Tokenizer
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, broadcast_if_small
 from lexmill.operators.ordering import number_rows
-from lexmill.sources.workspace import new_folder, staged_briefly, write_table
+from lexmill.sources.workspace import Store, new_folder, scratch, write_table
 
 TREE_TOKENS = 32_768
 FAMILY_CONVERSATIONS = 256
@@ -96,32 +96,25 @@ class ChatForest:
         conversations share, and the next repeats the turns that it needs. The trunk is free, since
         closing could not shorten it. A conversation of any length is never cut.
 
+        All this is planned on digests. A text is shuffled once to join its conversation, and once
+        more only if it must meet others with the same first turn.
+
         Null roles and texts are empty. Every row is a turn, repeated ones too. Equal turn numbers
         go by role and text, and null ones come last. Rows without a key form one conversation. No
         other column is read, whatever its name, and an empty table gives no trees.
         """
         output = output or new_folder(turns.sparkSession, "chat-trees")
         said = F.struct(as_text("role").alias("role"), as_text("text").alias("text")).alias("said")
-        ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
-        steps = F.transform("turns", lambda turn: F.sha2(F.to_json(turn), 256).substr(1, 32))
-        conversations = (
-            turns.groupBy(F.col(key).alias("key"))
-            .agg(ordered.alias("turns"))
-            .withColumn("path", F.concat_ws("/", steps))
-            .withColumn("path_id", F.sha2("path", 256).substr(1, 32))
-        )
-        with staged_briefly(conversations, "conversations") as stored:
-            paths = stored.groupBy("path", "path_id").agg(
-                F.count("*").alias("weight"), F.min("key").alias("key")
-            )
-            rooted = paths.withColumn("root", F.substring_index("path", "/", 1))
-            ranked = number_rows(rooted, ["path"], "rank", ["root"]).drop("path")
-            dealt = ranked.withColumn("part", F.floor((F.col("rank") - 1) / family_conversations))
-            families = attach(dealt, stored.select("key", "turns"), ["key"]).drop("key")
+        number = F.struct(F.isnull("turn").alias("missing"), "turn").alias("number")
+        rows = turns.select(F.col(key).alias("key"), number, said)
+        with scratch(turns.sparkSession, "paths") as store:
+            paths = _trace_paths(rows, store)
+            placed = _gather_turns(rows, _deal_paths(paths, family_conversations, store))
             build = partial(_build_trees, tokenizer, template, tree_tokens)
-            grown = map_groups(families, ["root", "part"], "rank", build, TREES)
-            trees = write_table(grown, f"{output}/trees")
-            members = stored.select(F.col("key").alias(key), "path_id")
+            alone = map_batches(placed.filter("rank IS NULL"), partial(_one_by_one, build), TREES)
+            related = map_groups(placed.filter("rank > 0"), ["root", "part"], "rank", build, TREES)
+            trees = write_table(alone.union(related), f"{output}/trees")
+            members = paths.select(F.col("key").alias(key), "path_id")
             return cls(trees, write_table(members, f"{output}/members"), tokenizer, template)
 
     def paths(self) -> DataFrame:
@@ -139,6 +132,56 @@ class ChatForest:
         return attach(self.members, described, ["path_id"])
 
 
+def _trace_paths(rows: DataFrame, store: Store) -> DataFrame:
+    """Each ``key`` with its ``path`` of turn digests, the first as ``root``, and a ``path_id``."""
+
+    def traced(turns: DataFrame, *order: str) -> DataFrame:
+        step = F.sha2(F.to_json("said"), 256).substr(1, 32).alias("step")
+        steps = F.sort_array(F.collect_list(F.struct(*order, step)))
+        path = F.concat_ws("/", steps["step"]).alias("path")
+        tied = F.size(F.array_distinct(steps["number"]["turn"])) < F.count("*")
+        return store(turns.groupBy("key").agg(path, tied.alias("tied")))
+
+    paths = traced(rows, "number")
+    tied = paths.filter("tied").select("key", "tied")
+    if not tied.isEmpty():
+        # Only the texts can put turns with equal numbers in order.
+        undecided = attach(rows, broadcast_if_small(store(tied)), ["key"]).filter("tied")
+        paths = paths.filter("NOT tied").union(traced(undecided, "number", "said"))
+    root, path_id = F.substring_index("path", "/", 1), F.sha2("path", 256).substr(1, 32)
+    return paths.select("key", "path", root.alias("root"), path_id.alias("path_id"))
+
+
+def _deal_paths(paths: DataFrame, family_conversations: int, store: Store) -> DataFrame:
+    """One ``key`` for each distinct path, with its ``place``.
+
+    That holds ``path_id`` and ``weight`` and, unless no other conversation has its first turn, the
+    ``root``, the path's ``rank`` there, and the ``part`` of that family which it falls in.
+    """
+    shared = store(paths.groupBy("root").count().filter("count > 1"))
+    marked = attach(paths, broadcast_if_small(shared), ["root"])
+    equal = marked.filter("count > 1").groupBy("root", "path", "path_id")
+    distinct = equal.agg(F.count("*").alias("weight"), F.min("key").alias("key"))
+    ranked = number_rows(distinct, ["path"], "rank", ["root"])
+    alone = marked.filter("count IS NULL").select("key", "path_id", F.lit(1).alias("weight"))
+    part = F.floor((F.col("rank") - 1) / family_conversations).alias("part")
+    place = F.struct("path_id", "weight", "root", "rank", part).alias("place")
+    return ranked.unionByName(alone, allowMissingColumns=True).select("key", place)
+
+
+def _gather_turns(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The fields of each place with the ``turns`` of its key. Both tables share one shuffle."""
+    spoken = F.when(F.isnull("place"), F.struct("number", "said"))
+    turns = F.sort_array(F.collect_list(spoken))["said"].alias("turns")
+    both = rows.unionByName(places, allowMissingColumns=True)
+    gathered = both.groupBy("key").agg(F.any_value("place", True).alias("place"), turns)
+    return gathered.filter(F.isnotnull("place")).select("place.*", "turns")
+
+
+def _one_by_one(build: Callable[..., Batches], batches: Batches) -> Batches:
+    return (trees for batch in batches for trees in build(batch, np.arange(len(batch) + 1)))
+
+
 class _Tree:
     """A tree that takes its conversations in sorted order, so that it only grows at its end."""
 

@@ -6,10 +6,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lexmill.llm import chat_trees
 from lexmill.llm.chat_template import ChatTemplate
 from lexmill.llm.chat_trees import ChatForest
 from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import table
+from tests.test_physical_plans import executed_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -90,3 +92,23 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, tokenizer):
     (row,) = ChatForest.grow(given_rows, tokenizer).conversations().collect()
     assert (row.conv_id, [turn.text for turn in row.turns]) == (None, ["a", "b", "b", "last"])
     assert ChatForest.grow(given_rows.limit(0), tokenizer).conversations().count() == 0
+
+
+def test_equal_conversations_are_one_path_however_their_turns_are_numbered(spark, tokenizer):
+    numbers = {1: range(6), 2: [7] * 6, 3: [0, 0, 0, None, None, None], 4: range(6, 0, -1)}
+    rows = [(key, n, "user", t) for key, own in numbers.items() for n, t in zip(own, "abcdef")]
+    found = ChatForest.grow(table(spark, TURNS, rows), tokenizer).conversations()
+    said = {row.conv_id: (row.path_id, [t.text for t in row.turns]) for row in found.collect()}
+    assert said[1] == said[2] == said[3] and said[1][1] == said[4][1][::-1] == list("abcdef")
+
+
+def test_lone_and_related_conversations_share_one_shuffle(spark, tokenizer, tmp_path, monkeypatch):
+    def recording(rows, path):
+        plans.append(executed_plan(rows))
+        return write_table(rows, path)
+
+    plans, write_table = [], chat_trees.write_table
+    turns = write_table(turn_table(spark, [*FAMILY, [HELLO]]), f"{tmp_path}/turns")
+    monkeypatch.setattr(chat_trees, "write_table", recording)
+    assert ChatForest.grow(turns, tokenizer).trees.count() == 2
+    assert "".join(plans).count("text:string") == 1
