@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import attach
+from lexmill.operators.distribution import attach, full_width
+
+FAN_OUT = 256
 
 
 def as_text(name: str) -> Column:
@@ -21,6 +23,21 @@ def each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
+def copied(rows: DataFrame, name: str, count: int, fan_out: int = FAN_OUT) -> DataFrame:
+    """Every row once for each of the numbers below ``count``, which the column ``name`` holds.
+
+    A task makes at most ``fan_out`` copies of a row. More are made in tiers with a shuffle between
+    them, so that a few rows which must reach very many shards are not all sent by one task.
+    """
+    if count <= fan_out:
+        return rows.withColumn(name, each_of(count))
+    senders = copied(rows, name, -(-count // fan_out), fan_out)
+    dealt = senders.repartition(full_width(rows.sparkSession), F.xxhash64(*senders.columns))
+    first = F.col(name) * fan_out
+    last = F.least(first + fan_out, F.lit(count)) - 1
+    return dealt.withColumn(name, F.explode(F.sequence(first, last)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """Lengthen a lower-case name until no column's name contains it."""
     while any(name in column.lower() for column in rows.columns):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.llm.columns import each_of, floor_divide
+from lexmill.llm.columns import copied, floor_divide
 from lexmill.llm.four_russians import PlaneLayout, SubsetSums
 from lexmill.llm.tasks import list_function, map_group_pairs
 from lexmill.sources.workspace import scratch, staged
@@ -137,12 +137,12 @@ class _Tiling:
 
         An anchor's bands run from its ``lows`` to its ``highs``, and are numbered from 0.
         """
-        requests = anchors.select("anchor", "label", "planes", "lows", "highs").withColumns(
-            {"block": F.pmod(F.xxhash64("anchor"), self.blocks), "shard": each_of(self.shards)}
-        )
-        offers = rows.select("serial", "key", "label", "planes").withColumns(
-            {"shard": F.pmod(F.xxhash64("serial"), self.shards), "block": each_of(self.blocks)}
-        )
+        block = F.pmod(F.xxhash64("anchor"), self.blocks).alias("block")
+        shard = F.pmod(F.xxhash64("serial"), self.shards).alias("shard")
+        asking = anchors.select("anchor", "label", "planes", "lows", "highs", block)
+        offered = rows.select("serial", "key", "label", "planes", shard)
+        requests = copied(asking, "shard", self.shards)
+        offers = copied(offered, "block", self.blocks)
         schema = StructType.fromDDL("anchor bigint, band int, score bigint").add(rows.schema["key"])
         search = partial(_search_tile, self.layout, k, same_label)
         found = map_group_pairs(requests, offers, ["block", "shard"], search, schema)

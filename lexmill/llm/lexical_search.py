@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from lexmill.functions.conditions import MAX_PARTS, any_of
-from lexmill.llm.columns import as_text, each_of, floor_divide
+from lexmill.llm.columns import as_text, copied, floor_divide
 from lexmill.llm.strata import ROSTER, invert, search_shard
 from lexmill.llm.tasks import map_group_pairs, map_groups, text_function
 from lexmill.llm.words import AT_PUNCTUATION, Words
@@ -139,11 +139,8 @@ class StratifiedIndex:
             runs = store(self.runs_of(wanted))
             weights = store(self._weights(runs.filter(F.col("term") != ROSTER)))
             known = store(asked.join(weights, "term"))
-            requests = (
-                known.groupBy("block", "query")
-                .agg(F.collect_list("term_id").alias("term_ids"))
-                .withColumn("shard", each_of(shards))
-            )
+            term_ids = F.sort_array(F.collect_list("term_id")).alias("term_ids")
+            requests = copied(known.groupBy("block", "query").agg(term_ids), "shard", shards)
             by_block = store(known.drop("query").distinct())
             offers = _offers(runs, by_block, blocks, shards, saturation)
 
@@ -196,7 +193,7 @@ def _offers(
     tf = F.col("tf")
     impact = F.col("weight") * floor_divide(10**9 * tf, 1000 * tf + saturation * F.col("m"))
     weighed = runs.join(broadcast_if_small(terms), "term").withColumn("impact", impact)
-    rosters = runs.filter(F.col("term") == ROSTER).withColumn("block", each_of(blocks))
+    rosters = copied(runs.filter(F.col("term") == ROSTER), "block", blocks)
     return (
         weighed.unionByName(rosters, allowMissingColumns=True)
         .withColumn("shard", F.pmod(F.xxhash64("m", "part"), shards))

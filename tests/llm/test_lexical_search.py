@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexmill.llm.columns import copied
 from lexmill.llm.lexical_search import StratifiedIndex
 from lexmill.llm.strata import ROSTER, Shard
 from tests.llm.texts import ODD_TEXTS, prose
@@ -80,6 +81,12 @@ def test_results_equal_scoring_every_document(spark, index, small_arrow_batches,
     assert bag(found) == plain_search(DOCUMENTS, QUERIES, k)
 
 
+def test_queries_that_reach_the_shards_in_tiers_find_the_same(spark, index, monkeypatch):
+    monkeypatch.setattr("lexmill.llm.lexical_search.copied", lambda *own: copied(*own, fan_out=2))
+    found = index.search(table(spark, "item_id bigint, text string", QUERIES), block_terms=2000)
+    assert bag(found) == plain_search(DOCUMENTS, QUERIES, 10)
+
+
 def test_strata_are_skipped_only_if_their_bound_cannot_tie():
     impacts = [9, 9, 9, *[4] * 60]
     rosters = [dict(m=m, members=[], keys=[-m], term_id=None, impact=None) for m in range(63)]
