@@ -1,15 +1,16 @@
 """Counts that follow edits equal encoding the edited text from scratch."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexmill.llm.token_counts import CountedText, apply_edits, index_tokens
+from lexmill.llm.token_counts import CountedText, apply_edits, index_tokens, store_index
 from lexmill.sources.workspace import staged
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
-from tests.support import bag, table
+from tests.support import bag, configured, table
 
 EDITS = "doc_id bigint, sequence int, start bigint, removed bigint, inserted string"
 PARTS = [" ", " ", "\n", " ", "\x1c", "the", "re", "s", "ll", "'", ".", "7", "é", "漢", "。", "🙂"]
@@ -92,3 +93,33 @@ def test_only_edited_documents_are_opened(spark, tokenizer):
 def test_a_tree_of_another_text_is_refused(tokenizer):
     with pytest.raises(ValueError, match="index it again"):
         CountedText.restore("longer", CountedText.build("text", tokenizer, 8).tree, tokenizer, 8)
+
+
+def shuffles_text(rows, capsys):
+    with configured(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows.select("*").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    return any("text#" in columns or "token_tree#" in columns for columns in shuffled)
+
+
+def test_only_a_large_log_moves_the_texts_and_the_result_is_the_same(spark, tokenizer, capsys):
+    indexed = staged(index_tokens(documents(spark, ODD_TEXTS), tokenizer), "indexed")
+    edits = table(spark, EDITS, [(doc_id, 1, 2, 1, " and ") for doc_id in range(5)])
+    small, large = (apply_edits(indexed, edits, tokenizer, broadcast_bytes=n) for n in (999, 99))
+    assert not shuffles_text(small, capsys) and shuffles_text(large, capsys)
+    assert in_order(small) == in_order(large)
+
+
+def test_a_bucketed_index_takes_logs_of_any_size_in_place(spark, tokenizer, tmp_path, capsys):
+    spark.sql(f"CREATE DATABASE token_indexes LOCATION '{tmp_path}'")
+    texts = [prose(seed, 50) for seed in range(20)]
+    stored = store_index(index_tokens(documents(spark, texts), tokenizer), "token_indexes.v0", 4)
+    for version in (1, 2):
+        edits = table(spark, EDITS, [(doc_id, 1, 0, 0, "So ") for doc_id in range(0, 20, version)])
+        edited = apply_edits(stored, edits, tokenizer, broadcast_bytes=0)
+        assert not shuffles_text(edited, capsys)
+        stored = store_index(edited, f"token_indexes.v{version}", 4, in_place=True)
+        assert len(stored.inputFiles()) == 4
+        texts = ["So " * (doc_id % version == 0) + text for doc_id, text in enumerate(texts)]
+    expected = [(text, len(tokenizer.encode(text))) for text in texts]
+    assert [(row.text, row.n_tokens) for row in in_order(stored)] == expected
