@@ -126,7 +126,7 @@ class DailyPositivity(ArticleCounts):
 
     def count(self, revisions: DataFrame) -> DataFrame:
         """The change in each company's daily counts; undated versions belong to no day."""
-        dated = revisions.dropna(subset="published_at").withColumn("day", utc_day("published_at"))
+        dated = revisions.dropna(subset="day")
         matched = match_lexicon(tokenize(dated), self._lexicon)
         polar = matched.select(*self.KEYS, "sign", F.col("sentiment").alias("counter"))
         articles = dated.select(*self.KEYS, "sign", F.lit("articles").alias("counter"))
