@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkConf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,10 @@ from lexmill.llm.wu_manber import WuManber
 from lexmill.sources.workspace import staged
 
 WINDOW = 10
-BLOCK_BYTES = 8 * 2**20
+MIN_BLOCK_BYTES = 8 * 2**20
+MAX_BLOCK_BYTES = 256 * 2**20
+# A Python process needs up to this many times a block's size to build or use its search tables.
+MEMORY_PER_BYTE = 64
 
 PASSAGE = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 FINDING = pa.struct(
@@ -43,7 +46,7 @@ def find_contamination(
     benchmark: DataFrame,
     text: str = "text",
     window: int = WINDOW,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Add to each document what it shares with a benchmark of ``item_id`` and ``text``.
 
@@ -51,8 +54,9 @@ def find_contamination(
     items with an occurring window, as sorted strings. ``passages`` are the runs of hit words, from
     ``first_word`` up to ``end_word`` and from code point ``start`` up to ``end``, counted from 0.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each for one pass over the
-    documents. With one block nothing is shuffled; the hits of further blocks are joined in.
+    The benchmark is broadcast in blocks of about ``block_bytes``, by default ``block_size``, each
+    for one pass over the documents. With one block nothing is shuffled; the hits of further blocks
+    are joined in.
 
     Null and empty texts have no words, on either side. Items that share an id are listed once, and
     an item without one marks words but is not listed. An empty benchmark hits nothing. A text of
@@ -63,7 +67,7 @@ def find_contamination(
         raise ValueError("a window has at least one word")
     context, content = documents.sparkSession.sparkContext, as_text(text)
     digest = F.sha2(content, 256)
-    blocks = _blocks(benchmark, block_bytes)
+    blocks = _blocks(benchmark, block_bytes or block_size(context.getConf()))
     index, earlier = context.broadcast(BenchmarkIndex(next(blocks), window)), []
     for block in blocks:
         found = documents.select(digest.alias("digest"), content.alias("text"))
@@ -89,6 +93,23 @@ def drop_contaminated(
     return found.filter(F.col("n_hit") == 0).select("row.*")
 
 
+def block_size(settings: SparkConf) -> int:
+    """The bytes of benchmark that fit into the memory beside the heap, of driver and task alike.
+
+    Raising ``spark.driver.memoryOverhead`` and the executors' ``memoryOverhead`` or
+    ``pyspark.memory`` thus saves passes over the documents.
+    """
+
+    def beside_heap(name: str) -> int:
+        return settings._jconf.getSizeAsMb(f"spark.{name}", "0") * 2**20
+
+    cores = int(settings.get("spark.executor.cores", "1"))
+    tasks = max(cores // int(settings.get("spark.task.cpus", "1")), 1)
+    executor = beside_heap("executor.pyspark.memory") or beside_heap("executor.memoryOverhead")
+    memory = min(executor // tasks, beside_heap("driver.memoryOverhead"))
+    return min(max(memory // MEMORY_PER_BYTE, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
     block, size = [], 0
     items = benchmark.select(F.col("item_id").cast("string"), as_text("text"))

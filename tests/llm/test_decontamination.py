@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkConf
 
+from lexmill.llm import decontamination
 from lexmill.llm.decontamination import drop_contaminated, find_contamination
 from lexmill.llm.wu_manber import WuManber
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
@@ -108,3 +110,14 @@ def test_dropping_keeps_repeated_rows_and_clashing_columns(spark, benchmark_item
 def test_empty_tables(spark, benchmark_items):
     assert find_contamination(documents(spark, []), benchmark_items).count() == 0
     assert drop_contaminated(documents(spark, ["zebra"]), benchmark_items.limit(0)).count() == 1
+
+
+@pytest.mark.parametrize(
+    "driver, executor, megabytes",
+    [("0", "0", 8), ("8g", "16384", 64), ("1g", "16g", 16), ("1t", "1t", 256)],
+)
+def test_blocks_grow_with_the_memory_beside_the_heap(spark, driver, executor, megabytes):
+    settings = SparkConf().set("spark.executor.cores", "4")
+    settings.set("spark.driver.memoryOverhead", driver)
+    settings.set("spark.executor.memoryOverhead", executor)
+    assert decontamination.block_size(settings) == megabytes * 2**20
