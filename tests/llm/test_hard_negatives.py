@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexmill.llm import hard_negatives
+from lexmill.llm.columns import copied
 from lexmill.llm.four_russians import PlaneLayout, SubsetSums
 from lexmill.llm.hard_negatives import mine_hard_negatives
 from tests.support import bag, table
@@ -83,6 +84,13 @@ def test_triples_equal_a_plain_search(spark, small_arrow_batches, options):
     assert mined(spark, rows, 4, **options) == expected
 
 
+def test_rows_that_reach_their_tiles_in_tiers_give_the_same_triples(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "copied", lambda *own: copied(*own, fan_out=3))
+    draw = random.Random(4)
+    rows = [(n, [draw.uniform(-1, 1) for _ in range(9)], n % 3) for n in range(120)]
+    assert mined(spark, rows, 2, tile_rows=12) == plain_triples(rows, 2)
+
+
 def test_both_ends_of_the_band_count_and_components_round_down(spark):
     scores = {2: 96, 3: 95.9, 4: 50, 5: 49.9}
     rows = [(0, [1 / 256], 0), (1, [100 / 256], 0), *[(n, [x / 256], 1) for n, x in scores.items()]]
