@@ -20,10 +20,6 @@ from lexmill.sources.workspace import staged
 
 LEAF_CHARS = 256
 EDITS_PER_PASS = 100_000
-# A log up to this size is broadcast. Beyond its key and inserted text, an edit takes at most
-# EDIT_BYTES, which it does when it is the only one of its document.
-BROADCAST_LOG_BYTES = 64 * 2**20
-EDIT_BYTES = 104
 
 TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 INDEXED = pa.struct({"n_tokens": pa.int64(), "token_tree": TREE})
@@ -67,7 +63,6 @@ def apply_edits(
     text: str = "text",
     leaf_chars: int = LEAF_CHARS,
     edits_per_pass: int = EDITS_PER_PASS,
-    broadcast_bytes: int = BROADCAST_LOG_BYTES,
 ) -> DataFrame:
     """Apply a log of edits to the rows of ``index_tokens``, updating text, tree and ``n_tokens``.
 
@@ -77,8 +72,8 @@ def apply_edits(
     ``edits_per_pass`` edits at once, and a document with more takes further passes. A row without
     edits keeps its tree and count, and its text never leaves the JVM.
 
-    Only the edits move if the log is within ``broadcast_bytes`` or, for the first pass, if the rows
-    come from ``store_index``. Otherwise texts and edits meet in a shuffle, with the same result.
+    Only the edits move if they are within Spark's broadcast threshold or, for the first pass, if
+    the rows come from ``store_index``. Otherwise texts and edits meet in a shuffle.
 
     Ranges are clipped to the text. Null text, ``removed`` and ``inserted`` are empty. An edit
     without a key, a start or a document is ignored, and a repeated one is applied once. Null
@@ -94,22 +89,20 @@ def apply_edits(
         as_text("inserted").alias("inserted"),
     ).dropna(subset=["key", "start"])
     log = number_rows(log.distinct(), ["sequence", *change], "place", ["key"])
-    size = F.octet_length(F.col("key").cast("string")) + F.octet_length("inserted") + EDIT_BYTES
-    most, log_bytes = log.agg(F.max("place"), F.zeroifnull(F.sum(size))).first()
+    most = log.agg(F.max("place")).first()[0] or 1
 
     kind = pa.struct([pa.field(text, pa.string()), *INDEXED, *EFFORT])
     edit = text_function(partial(_edit_texts, tokenizer, leaf_chars, kind), kind)
     rows = indexed.withColumns({field.name: F.lit(0) for field in EFFORT})
     unchanged = F.struct(as_text(text).alias(text), *INDEXED.names, *EFFORT.names)
     owner, own = unused_name(rows, "_key"), unused_name(rows, "_edits")
-    for done in range(0, most or 1, edits_per_pass):
+    for done in range(0, most, edits_per_pass):
         due = log.filter(F.col("place").between(done + 1, done + edits_per_pass))
         lists = due.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", *change))))
-        # Stored lists get a shuffle of their own, so adaptive execution can split a hot key.
-        small = log_bytes <= broadcast_bytes
-        lists = F.broadcast(lists) if small else staged(lists.toDF("key", "edits"), "edit-lists")
+        # Once stored, the lists have a known size, and adaptive execution can split a hot key.
+        lists = staged(lists.toDF(owner, own), "edit-lists")
         rows = staged(rows, "edited") if done else rows
-        joined = rows.join(lists.toDF(owner, own), F.col(key) == F.col(owner), "left").drop(owner)
+        joined = rows.join(lists, F.col(key) == F.col(owner), "left").drop(owner)
         content = F.when(F.isnotnull(own), as_text(text)).otherwise("")
         tree = [F.when(F.isnotnull(own), F.col("token_tree")[name]) for name in TREE.names]
         edited = edit(content, *tree, own, *EFFORT.names)

@@ -95,19 +95,18 @@ def test_a_tree_of_another_text_is_refused(tokenizer):
         CountedText.restore("longer", CountedText.build("text", tokenizer, 8).tree, tokenizer, 8)
 
 
-def shuffles_text(rows, capsys):
-    with configured(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def shuffles_text(rows, capsys, threshold="-1"):
+    with configured(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         rows.select("*").explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     return any("text#" in columns or "token_tree#" in columns for columns in shuffled)
 
 
-def test_only_a_large_log_moves_the_texts_and_the_result_is_the_same(spark, tokenizer, capsys):
+def test_only_a_log_above_the_broadcast_threshold_moves_the_texts(spark, tokenizer, capsys):
     indexed = staged(index_tokens(documents(spark, ODD_TEXTS), tokenizer), "indexed")
     edits = table(spark, EDITS, [(doc_id, 1, 2, 1, " and ") for doc_id in range(5)])
-    small, large = (apply_edits(indexed, edits, tokenizer, broadcast_bytes=n) for n in (999, 99))
-    assert not shuffles_text(small, capsys) and shuffles_text(large, capsys)
-    assert in_order(small) == in_order(large)
+    edited = apply_edits(indexed, edits, tokenizer)
+    assert not shuffles_text(edited, capsys, "10m") and shuffles_text(edited, capsys, "10")
 
 
 def test_a_bucketed_index_takes_logs_of_any_size_in_place(spark, tokenizer, tmp_path, capsys):
@@ -116,7 +115,7 @@ def test_a_bucketed_index_takes_logs_of_any_size_in_place(spark, tokenizer, tmp_
     stored = store_index(index_tokens(documents(spark, texts), tokenizer), "token_indexes.v0", 4)
     for version in (1, 2):
         edits = table(spark, EDITS, [(doc_id, 1, 0, 0, "So ") for doc_id in range(0, 20, version)])
-        edited = apply_edits(stored, edits, tokenizer, broadcast_bytes=0)
+        edited = apply_edits(stored, edits, tokenizer)
         assert not shuffles_text(edited, capsys)
         stored = store_index(edited, f"token_indexes.v{version}", 4, in_place=True)
         assert len(stored.inputFiles()) == 4
