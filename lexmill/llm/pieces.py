@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from lexmill.functions.arrays import edges_of, portions, ranges
 from lexmill.llm.columns import as_text, with_fields
 from lexmill.llm.pair_agenda import PairAgenda
+from lexmill.llm.piece_file import PieceFile
 from lexmill.llm.tasks import PORTION_ELEMENTS, list_function, struct_array, text_function
 from lexmill.llm.tokenizer import read_vocabulary
 from lexmill.llm.words import string_bytes
@@ -26,6 +27,8 @@ from lexmill.llm.words import string_bytes
 DEFAULT_FILE = "piece_bpe_32k.model"
 # What normalising makes of a space.
 SPACE = "▁"
+# What stands for a user-defined symbol on the agenda. No text holds it, and it merges with nothing.
+FROZEN = "\ud800"
 # The more text a batch has, the smaller the share of its words that are distinct.
 ENCODE_BYTES = 8 * 2**20
 CHECKED_WORDS = 1024
@@ -35,12 +38,15 @@ ROUND_TRIP = pa.struct({"token_ids": IDS, "decoded": pa.string()})
 
 
 class LibraryMismatch(ValueError):
-    """The library gives another result, as it does for a model of another type."""
+    """The library gives another result, as it may for a model with pieces marked as unused."""
 
 
 class PieceModel:
     """A model file's vocabulary, in a form that travels to the executors.
 
+    User-defined symbols, such as a chat template's tags, are found leftmost and longest first, and
+    stay whole. A model of another type than merging raises a ``ValueError`` before any work.
+
     With ``check``, the ids of every distinct word of a batch, and every decoded text, are compared
     with the library's, and a difference raises a ``LibraryMismatch``.
     """
@@ -48,11 +54,17 @@ class PieceModel:
     def __init__(self, model: bytes, check: bool = True):
         self._model, self._check = model, check
         self._library = library = SentencePieceProcessor(model_proto=model, num_threads=1)
+        described = PieceFile.read(model)
+        if not described.merges:
+            raise ValueError("expected a SentencePiece model of the merge (BPE) type")
         self.size = library.get_piece_size()
         pieces = library.id_to_piece(list(range(self.size)))
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         ordinary = {piece: n for n, piece in enumerate(pieces) if not any(f(n) for f in special)}
         self._agenda = PairAgenda(ordinary, library.get_score(list(range(self.size))))
+        self._user_ids = {pieces[n]: n for n in described.user_ids}
+        longest_first = sorted(self._user_ids, key=len, reverse=True)
+        self._user_symbol = re.compile("|".join(map(re.escape, longest_first)))
         self._added_spaces = library.normalize("a").index("a")
         self._spans_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in ordinary)
 
@@ -156,10 +168,23 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         return _strings(data, cuts), np.searchsorted(cuts, edges)
 
+    def _merge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' final symbols, and how many each has. User-defined ones pass through whole."""
+        if self._user_ids:
+            spelled, symbol = words.to_pylist(), self._user_symbol
+            frozen = [self._user_ids[found] for word in spelled for found in symbol.findall(word)]
+            spelled = [symbol.sub(FROZEN, word) for word in spelled]
+            text, lengths = "".join(spelled), np.fromiter(map(len, spelled), np.int64)
+        else:
+            (data, edges), frozen = string_bytes(words), []
+            text, lengths = str(data[: edges[-1]], "utf-8"), pc.utf8_length(words).to_numpy()
+        code_points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        symbols, counts = self._agenda.merge(code_points, lengths)
+        symbols[symbols == self.size + ord(FROZEN)] = frozen
+        return symbols, counts
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        data, edges = string_bytes(words)
-        code_points = np.frombuffer(str(data[: edges[-1]], "utf-8").encode("utf-32-le"), "<u4")
-        symbols, counts = self._agenda.merge(code_points, pc.utf8_length(words).to_numpy())
+        symbols, counts = self._merge_words(words)
 
         # A character that is no piece falls back on its bytes, or joins a run of unknown ones.
         foreign, sizes = symbols >= self.size, np.ones(len(symbols), np.int64)

@@ -19,6 +19,8 @@ from tests.support import bag, table
 
 FRAGMENTS = [*"aaeeinst  ▁\n\t1é漢🙂́�", "the", " " * 9, "<s>", "<0x41>", "ation" * 11]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
+# Symbols made up for the test: tags, one that begins another, two that overlap, and plain letters.
+USER_SYMBOLS = ["<turn>", "<turn>user", "[x.]", "tiona", "onat", "▁<b>", "𓀀", "\n\n"]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,12 @@ def model(request):
     return PieceModel.load(check=request.param)
 
 
+def with_user_symbols(library, symbols):
+    """The model's file with a record appended for each symbol: its text, then its type."""
+    records = [b"\x0a%c%b\x18\x04" % (len(own.encode()), own.encode()) for own in symbols]
+    return library.serialized_model_proto() + b"".join(b"\x0a%c%b" % (len(r), r) for r in records)
+
+
 def plainly_merged(word, scores):
     symbols = list(word)
     while True:
@@ -87,6 +95,25 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, library, small_arrow
     assert in_order(model.round_trip(documents(spark, texts))) == rows
 
 
+@pytest.mark.parametrize("check", [False, True])
+@pytest.mark.parametrize("symbols", [USER_SYMBOLS, ["the▁the", "the▁t"]], ids=["tags", "phrases"])
+def test_user_defined_symbols_stay_whole_as_in_the_library(spark, library, symbols, check):
+    rng, extended = random.Random(4), with_user_symbols(library, symbols)
+    fragments = [*FRAGMENTS, *[own.replace("▁", " ") for own in symbols], "<turn", "[xy]"]
+    texts = ["".join(rng.choices(fragments, k=length % 40)) for length in range(300)]
+    rows = in_order(PieceModel(extended, check).round_trip(documents(spark, texts)))
+    exact = SentencePieceProcessor(model_proto=extended)
+    assert [row.token_ids for row in rows] == exact.encode(texts)
+    assert [row.decoded for row in rows] == [exact.decode(row.token_ids) for row in rows]
+    assert {n for row in rows for n in row.token_ids} >= set(exact.piece_to_id(symbols))
+
+
+def test_a_model_of_another_type_is_refused_even_unchecked(library):
+    # The appended settings, made up for the test, declare a unigram model.
+    with pytest.raises(ValueError, match="merge"):
+        PieceModel(library.serialized_model_proto() + b"\x12\x02\x18\x01", check=False)
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark, library):
     model, columns = PieceModel.load(), "doc_id int, text string, token_ids string, `a.b` int"
     encoded = model.encode(table(spark, columns, [(None, "Hi", "old", 1)] * 2))
