@@ -21,6 +21,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(edges[-1]) + np.repeat(starts - edges[:-1], lengths)
 
 
+def run_edges(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins in some columns, followed by their length."""
+    begins = np.ones(len(columns[0]) + 1, bool)
+    begins[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(begins)
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into runs that, but for their last element, are smaller than ``limit``."""
     changes = np.flatnonzero(np.diff(edges_of(sizes)[:-1] // limit)) + 1

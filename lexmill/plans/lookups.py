@@ -54,7 +54,7 @@ def _gram_index(corpus: Corpus, index: str | None, output: str | None) -> GramIn
     if index:
         return SegmentedIndex(corpus.spark, f"{index}/trigrams", GramIndex).current()
     output = output or new_folder(corpus.spark, "index")
-    return GramIndex.build(corpus.table("book_lines"), f"{output}/trigrams")
+    return GramIndex.build(corpus.lines(), f"{output}/trigrams")
 
 
 def update_book_indexes(

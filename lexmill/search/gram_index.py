@@ -1,17 +1,16 @@
 """An index of the character trigrams of raw lines, for searching them with regular expressions.
 
-Up to 64 neighbouring lines of a work form a ``page``, on which each line has a bit. The index has
-three tables:
+Lines are numbered where they are read, so their text is never shuffled. Those of one task form a
+``volume``, and 64 of them a ``page``, on which each line has a bit. The index has three tables:
 
-- ``postings``: for every ``gram`` and page, the ``mask`` of the lines that hold it;
+- ``postings``: for every ``gram``, compressed lists of the lines that hold it;
 - ``grams``: how many lines hold each gram, which tells a search what is worth looking up;
-- ``lines``: the texts, sharded by blocks of a work.
+- ``lines``: the texts, sharded by volume.
 
 A gram starts at every character, so text shorter than a gram is looked up as a prefix. What a
-pattern demands becomes bit arithmetic on the masks, and the pattern itself runs on the lines left.
+pattern demands becomes bit arithmetic on the pages, and the pattern itself runs on the lines left.
 """
 
-import string
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from lexmill.functions.conditions import MAX_PARTS, any_of
 from lexmill.functions.text import matches
 from lexmill.operators.distribution import broadcast_if_small
-from lexmill.operators.ordering import block_of
 from lexmill.operators.structure import BOOK, OFFSET
+from lexmill.search.gram_lists import PAGE_LINES, list_holders, page_masks
 from lexmill.search.patterns import (
     GRAM,
     NOTHING,
@@ -39,7 +38,9 @@ from lexmill.search.patterns import (
 from lexmill.search.shards import ShardedTable, shards_for
 from lexmill.sources.workspace import staged
 
-PAGE_LINES = 64
+VOLUME = ("volume",)
+# A task that reads over 2^22 lines begins another volume.
+VOLUME_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -64,30 +65,31 @@ class GramIndex:
         shards: int | None = None,
     ) -> "GramIndex":
         """Index the ``text`` of some lines; null ones match nothing. ``by`` must not be null."""
-        place = F.row_number().over(Window.partitionBy(*by, "block").orderBy(position)) - 1
-        paged = (
-            lines.filter(F.isnotnull("text"))
-            .select(*by, position, "text", block_of(position).alias("block"))
-            .withColumns({"page": (place / PAGE_LINES).cast("int"), "bit": place % PAGE_LINES})
-        )
-        return cls.from_content(paged, folder, by, shards or shards_for(lines))
+        texts = lines.filter(F.isnotnull("text")).select(*by, position, "text")
+        return cls.from_content(texts, folder, VOLUME, shards or shards_for(lines))
 
     @classmethod
     def from_content(
-        cls, paged: DataFrame, folder: str, by: Sequence[str], shards: int
+        cls, texts: DataFrame, folder: str, key: Sequence[str], shards: int
     ) -> "GramIndex":
-        """Store some lines that have their page and bit, and derive the other two tables."""
-        block = [*by, "block"]
-        stored = ShardedTable.write(paged, f"{folder}/lines", block, shards, ["page", "bit"])
-        own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
-        masks = (
-            stored.rows.withColumn("gram", F.explode(_grams("text")))
-            .groupBy("gram", *block, "page")
-            .agg(F.bit_or(own_bit).alias("mask"))
-        )
-        order = [*block, "page"]
-        postings = ShardedTable.write(masks, f"{folder}/postings", ["gram"], shards, order)
-        counts = postings.rows.groupBy("gram").agg(F.sum(F.bit_count("mask")).alias("n"))
+        """Number some lines anew and store them under ``key``, then derive the other two tables.
+
+        Those are made from the stored numbers, so a task that is run again cannot upset them.
+        """
+        serial = F.col("_serial")
+        numbers = {
+            # The folder keeps the volumes of several indexes apart when they are searched as one.
+            # Should two still get the same name, that only adds candidates.
+            "volume": F.xxhash64(F.lit(folder), F.shiftright(serial, VOLUME_BITS)),
+            "page": (serial % 2**VOLUME_BITS / PAGE_LINES).cast("int"),
+            "bit": (serial % PAGE_LINES).cast("int"),
+        }
+        paged = texts.withColumn("_serial", F.monotonically_increasing_id()).withColumns(numbers)
+        path, order = f"{folder}/lines", ["page", "bit"]
+        stored = ShardedTable.write(paged.drop("_serial"), path, key, shards, order, in_place=True)
+        lists = list_holders(stored.rows)
+        postings = ShardedTable.write(lists, f"{folder}/postings", ["gram"], shards, key)
+        counts = postings.rows.groupBy("gram").agg(F.sum("n").alias("n"))
         grams = ShardedTable.write(counts, f"{folder}/grams", ["gram"], shards)
         return cls(stored, postings, grams)
 
@@ -114,10 +116,10 @@ class GramIndex:
         found = everywhere.withColumn("pattern_id", F.explode(F.lit(open_ended).cast("array<int>")))
         if narrow:
             pages = staged(self._pages(narrow), "pattern-candidates")
-            page = [*self.lines.key, "page"]
-            fetched = self.lines.around(pages).join(broadcast_if_small(pages), page)
+            near = self.lines.around(pages, ["page"])
+            fetched = near.join(broadcast_if_small(pages), [*VOLUME, "page"])
             found = found.unionByName(fetched.filter(F.getbit("mask", "bit") == 1).drop("mask"))
-        return found.drop("block", "page", "bit")
+        return found.drop(*VOLUME, "page", "bit")
 
     def matching_lines(self, patterns: Sequence[str]) -> DataFrame:
         """Each line once for every ``pattern_id`` that matches it."""
@@ -154,14 +156,13 @@ class GramIndex:
             F.struct(F.lit(number).alias("pattern_id"), _mask(plan).alias("mask"))
             for number, plan in plans.items()
         ]
-        page = [*self.lines.key, "page"]
+        page = [*VOLUME, "page"]
         if len(stems) <= MAX_PARTS:
             wanted = any_of([F.col("gram").startswith(stem) for stem in sorted(stems)])
         else:
             wanted = _begins_with(stems)
         return (
-            self.postings.in_shards(shards)
-            .filter(wanted)
+            page_masks(self.postings.in_shards(shards).filter(wanted))
             .groupBy(*page)
             .agg(F.array(*masks).alias("_masks"))
             .select(*page, F.inline("_masks"))
@@ -180,13 +181,6 @@ class GramIndex:
         return {row.stem: row for row in found.collect()}
 
 
-def _grams(text: str) -> Column:
-    """The gram at every character of a text, with A-Z lower-cased and spaces after the end."""
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    padded = F.concat(folded, F.lit(" " * (GRAM - 1)))
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=({'.' * GRAM}))."), 1)
-
-
 def _stems_of(demands: Mapping[int, Demand]) -> set[str]:
     leaves = stems_in(AllOf(tuple(demands.values())))
     return {stem for leaf in leaves for stem in leaf.choices}

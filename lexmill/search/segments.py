@@ -34,8 +34,8 @@ Index = TypeVar("Index", WordIndex, GramIndex)
 class LayeredTable:
     """One table of several segments, read like a ``ShardedTable``.
 
-    Each layer comes with the works that are ``hidden`` in it, if any. A table of counts names no
-    works and hides none: its rows add up to upper bounds, which is all that a search needs.
+    Each layer comes with the works that are ``hidden`` in it, if any. A table that names no works
+    hides none: its counts are upper bounds and its lists candidates, and a search needs no more.
     """
 
     layers: Sequence[ShardedTable]
@@ -59,9 +59,9 @@ class LayeredTable:
         """The visible rows whose key has one of some values."""
         return self._visible(lambda layer: layer.with_values(values))
 
-    def around(self, keys: DataFrame) -> DataFrame:
+    def around(self, keys: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """At least the visible rows with the keys of a stored table."""
-        return self._visible(lambda layer: layer.around(keys))
+        return self._visible(lambda layer: layer.around(keys, order))
 
     def _visible(self, read: Callable[[ShardedTable], DataFrame]) -> DataFrame:
         def without(rows: DataFrame, works: DataFrame | None) -> DataFrame:
@@ -132,8 +132,8 @@ class SegmentedIndex(Generic[Index]):
             return
         merged, content = self._log.new_part(), self._layered(newer).content
         shards = shards_for(reduce(DataFrame.unionByName, [own.rows for own in content.layers]))
-        by = content.key[:-1]
-        self._kind.from_content(content.rows.drop("shard"), self._log.path(merged), by, shards)
+        visible = content.rows.drop("shard")
+        self._kind.from_content(visible, self._log.path(merged), content.key, shards)
         if older:
             self._write_overrides(self._overrides(newer), merged)
         self._log.commit(f"merge into {merged}", [*older, merged])

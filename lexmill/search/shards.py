@@ -1,7 +1,7 @@
 """Parquet tables partitioned by the hash of a key, so that a look-up opens few of their files."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,8 +19,9 @@ SHARD_BYTES = 64 * 2**20
 MIN_SHARDS = 16
 MAX_SHARDS = 2**16
 
-# The second version of Parquet's pages stores ascending numbers as their differences.
-DELTA_PAGES = {"parquet.writer.version": "v2"}
+# The second version of Parquet's pages stores ascending numbers as their differences. A page is
+# the least that a look-up can read, so it gets a tenth of the usual number of rows.
+PAGES = {"parquet.writer.version": "v2", "parquet.page.row.count.limit": "2000"}
 
 
 def shards_for(rows: DataFrame) -> int:
@@ -38,16 +39,26 @@ class ShardedTable:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, path: str, key: Sequence[str], shards: int, order: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        path: str,
+        key: Sequence[str],
+        shards: int,
+        order: Sequence[str] = (),
+        in_place: bool = False,
+        unpacked: Mapping[str, Column] | None = None,
     ) -> "ShardedTable":
         """Store rows in one shuffle. Each file is sorted by ``key`` and ``order``.
 
-        The shuffle is a rebalance, which deals the shard of a hot key to many tasks and files.
+        The shuffle is a rebalance, which deals the shard of a hot key to many tasks and files. If
+        each task holds few keys anyway, ``in_place`` leaves it out. The columns of ``unpacked`` are
+        computed after it, so that rows can travel in a smaller form than they are stored in.
         """
         spark, placed = rows.sparkSession, rows.withColumn("shard", _shard_of(key, shards))
-        in_order = placed.hint("rebalance", "shard").sortWithinPartitions("shard", *key, *order)
-        in_order.write.options(**DELTA_PAGES).partitionBy("shard").parquet(path)
-        layout = {"key": list(key), "shards": shards, "schema": placed.schema.jsonValue()}
+        dealt = placed if in_place else placed.hint("rebalance", "shard")
+        in_order = dealt.sortWithinPartitions("shard", *key, *order).withColumns(unpacked or {})
+        in_order.write.options(**PAGES).partitionBy("shard").parquet(path)
+        layout = {"key": list(key), "shards": shards, "schema": in_order.schema.jsonValue()}
         (Location(spark, path) / "_layout.json").write_json(layout)
         return cls.open(spark, path)
 
@@ -72,17 +83,19 @@ class ShardedTable:
         few = len(values) <= MAX_PARTS
         return rows.filter(any_of([key == value for value in values]) if few else key.isin(*values))
 
-    def around(self, keys: DataFrame) -> DataFrame:
+    def around(self, keys: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """At least the rows with the keys of a stored table, ready to be joined with it.
 
         Only their shards are opened and, if the keys are few, only their pages of those are read.
+        ``order`` names further columns that must agree, by which the files are sorted.
         """
-        placed = keys.select(_shard_of(self.key, self.shards).alias("shard"), *self.key).distinct()
+        names = [*self.key, *order]
+        placed = keys.select(_shard_of(self.key, self.shards).alias("shard"), *names).distinct()
         listed = placed.take(MAX_PARTS + 1)
         if len(listed) > MAX_PARTS:
             shards = placed.select("shard").distinct().collect()
             return self.in_shards([row.shard for row in shards])
-        same = [reduce(and_, [F.col(name) == row[name] for name in self.key]) for row in listed]
+        same = [reduce(and_, [F.col(name) == row[name] for name in names]) for row in listed]
         return self.in_shards({row.shard for row in listed}).filter(any_of(same))
 
 

@@ -66,14 +66,14 @@ class WordIndex:
         tokenized = lines.select(*by, position, opens, words("text").alias("words"))
         with staged_briefly(tokenized, "line-words") as stored:
             pieces = _cut_passages(stored, by, position)
-            return cls.from_content(pieces, folder, by, shards or shards_for(stored))
+            return cls.from_content(pieces, folder, [*by, "stretch"], shards or shards_for(stored))
 
     @classmethod
     def from_content(
-        cls, pieces: DataFrame, folder: str, by: Sequence[str], shards: int
+        cls, pieces: DataFrame, folder: str, key: Sequence[str], shards: int
     ) -> "WordIndex":
         """Store some rows of passages, and derive the other two tables from them."""
-        key = [*by, "stretch"]
+        by = key[:-1]
         passages = ShardedTable.write(pieces, f"{folder}/passages", key, shards, ["first"])
         placed = (
             passages.rows.select("*", F.posexplode("words").alias("step", "word"))

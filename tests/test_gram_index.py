@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.text import matches
 from lexmill.plans import books, lookups
+from lexmill.search import gram_index
 from lexmill.search.gram_index import GramIndex
 from lexmill.search.patterns import NOTHING, AllOf, Stems, cheapest, demand_of
 from tests.support import bag, scan_metric, table
@@ -138,6 +139,20 @@ def test_a_very_long_line_gives_all_its_matches(spark, tmp_path):
     assert bag(index.all_matches(["b"]), "match_start") == Counter(zip(range(2, 300_000, 3)))
 
 
+def test_one_task_may_fill_many_volumes(spark, rows, index, tmp_path, monkeypatch):
+    monkeypatch.setattr(gram_index, "VOLUME_BITS", 7)
+    small = GramIndex.build(table(spark, LINES, rows).coalesce(1), str(tmp_path), shards=2)
+    assert sorted(bag(small.lines.rows, "volume").values()) == [119, 128, 128, 128]
+    assert bag(small.all_matches(["abc", "山"])) == bag(index.all_matches(["abc", "山"]))
+
+
+def test_a_line_of_broken_bytes_is_still_searched(spark, tmp_path):
+    # The text is corrupted on purpose for the test: two stray bytes, then "abc".
+    lines = spark.sql("SELECT 1L book_id, 0L byte_offset, CAST(x'FFC3616263' AS STRING) text")
+    found = GramIndex.build(lines, str(tmp_path)).matching_lines(["abc", "abd"])
+    assert bag(found, "pattern_id") == {(1,): 1}
+
+
 def test_no_pattern_and_no_line_give_no_match(spark, index, tmp_path):
     assert index.all_matches([]).collect() == index.all_matches(["zzz"]).collect() == []
     empty = GramIndex.build(table(spark, LINES, []), str(tmp_path))
