@@ -64,7 +64,9 @@ class WordIndex:
         """
         opens = is_heading(heading).cast("int").alias("opens")
         tokenized = lines.select(*by, position, opens, words("text").alias("words"))
-        with staged_briefly(tokenized, "line-words") as stored:
+        size = F.zeroifnull(F.array_size("words")).alias("size")
+        measured = tokenized.select("*", size).withColumns(_packed())
+        with staged_briefly(measured, "line-words") as stored:
             pieces = _cut_passages(stored, by, position)
             return cls.from_content(pieces, folder, [*by, "stretch"], shards or shards_for(stored))
 
@@ -72,9 +74,9 @@ class WordIndex:
     def from_content(
         cls, pieces: DataFrame, folder: str, key: Sequence[str], shards: int
     ) -> "WordIndex":
-        """Store some rows of passages, and derive the other two tables from them."""
-        by = key[:-1]
-        passages = ShardedTable.write(pieces, f"{folder}/passages", key, shards, ["first"])
+        """Store some rows of passages by work and stretch, and derive the other two tables."""
+        by, packed, path = key[:-1], pieces.withColumns(_packed()), f"{folder}/passages"
+        passages = ShardedTable.write(packed, path, key, shards, ["first"], unpacked=_unpacked())
         placed = (
             passages.rows.select("*", F.posexplode("words").alias("step", "word"))
             .withColumn("word_pos", F.col("first") + F.col("step"))
@@ -200,9 +202,18 @@ def _probed_steps(counts: Sequence[int]) -> list[int]:
     return [step for step, n in enumerate(counts) if 0 < n <= PROBE_RATIO * min(counts)]
 
 
+def _packed() -> dict[str, Column]:
+    """Words for a shuffle: as one string, they take half the room of an array."""
+    return {"words": F.array_join("words", " ")}
+
+
+def _unpacked() -> dict[str, Column]:
+    return {"words": F.split("words", " ")}
+
+
 def _cut_passages(lines: DataFrame, by: Sequence[str], position: str) -> DataFrame:
     """The ``words`` of each line within each passage, and the number of the ``first`` of them."""
-    size = F.zeroifnull(F.array_size("words"))
+    size = F.col("size")
     amounts = {"linenumber": F.lit(1), "chapter": F.col("opens"), "last": size}
     numbered = running_totals(lines, by, position, amounts).filter(size > 0)
     start, end = F.col("last") - size + 1, F.col("last")
@@ -210,7 +221,7 @@ def _cut_passages(lines: DataFrame, by: Sequence[str], position: str) -> DataFra
     high = F.least(end, F.shiftleft(F.col("passage") + 1, PASSAGE_BITS) - 1)
     cut = [low.alias("first"), _words_between(start, low, high).alias("words")]
     located = [*by, "stretch", "passage", "linenumber", "chapter"]
-    return _in_passages(numbered, start, end).select(*located, *cut)
+    return _in_passages(numbered.withColumns(_unpacked()), start, end).select(*located, *cut)
 
 
 def _in_passages(rows: DataFrame, low: Column, high: Column) -> DataFrame:
