@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lexmill.functions.arrays import edges_of, owners_of, ranges
+from lexmill.functions.arrays import edges_of, owners_of, ranges, run_edges
 from lexmill.llm.words import AT_PUNCTUATION, Words
 
 ROSTER = ""
@@ -28,7 +28,7 @@ def invert(schema: pa.Schema, rows: pa.RecordBatch, edges: np.ndarray) -> Iterat
         terms, members = np.divmod(codes, len(stratum))
         runs = terms * tf.max() - tf
         order = np.argsort(runs, kind="stable")
-        starts = _group_edges(runs[order])
+        starts = run_edges(runs[order])
         firsts = order[starts[:-1]]
 
         names = pa.concat_arrays([encoded.dictionary, pa.array([ROSTER], pa.large_string())])
@@ -71,7 +71,7 @@ class Shard:
         self._run_edges = edges_of(self._run_sizes)
         members = runs["members"].flatten().to_numpy()
         self._documents = members + self._origins[strata].repeat(self._run_sizes)
-        self._cell_edges = _group_edges(terms, strata)
+        self._cell_edges = run_edges(terms, strata)
         firsts = self._cell_edges[:-1]
         self._cell_terms, self._cell_strata = terms[firsts], strata[firsts]
         self._cell_bounds = self._impacts[firsts]
@@ -123,10 +123,3 @@ def search_shard(k: int, queries: pa.RecordBatch, rows: pa.RecordBatch) -> list:
     documents, scores = map(np.concatenate, zip(*results))
     owners = queries["query"].to_numpy().repeat([len(found) for found, _ in results])
     return [owners, scores, shard.keys.take(documents)]
-
-
-def _group_edges(*keys: np.ndarray) -> np.ndarray:
-    """Where each group of equal rows begins in sorted columns, followed by their length."""
-    begins = np.ones(len(keys[0]) + 1, bool)
-    begins[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-    return np.flatnonzero(begins)
