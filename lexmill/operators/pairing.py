@@ -1,22 +1,28 @@
-"""Two ways to find the items that share groups, neither of which joins a group with itself.
+"""Three ways to find the items that share groups, none of which joins a group with itself.
 
-``tiled_pairs`` serves results that list every pair. ``frequent_partners`` serves thresholds.
+``tiled_pairs`` lists every meeting, ``shared_groups`` counts those of every pair, and
+``frequent_partners`` serves thresholds.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lexmill.functions.arrays import edges_of, portions, ranges
+from lexmill.functions.arrays import edges_of, portions, ranges, run_edges
 from lexmill.operators.distribution import attach, full_width, ship_library
 
 TILE_ITEMS = 256
 # A task adds up this many meetings at a time, and a shard is a range of this many partner ids.
 COMBINED_MEETINGS = 2_000_000
 SHARD_IDS = 2**16
+# A work's items are cut into so many tiles that one tile meets another about this often.
+TILE_MEETINGS = 2_000_000
+PAIRS_PER_BATCH = 2**16
 
 
 def pair_order(item: str) -> Column:
@@ -67,6 +73,96 @@ def tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def shared_groups(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every two items of a work that meet, in both directions, with the groups ``n`` they share.
+
+    ``groups`` is a stored table with one row per group: its work and its distinct ``items``.
+
+    No pair is ever shuffled. A work's items are dealt to tiles by hash, and a group sends its items
+    of each two tiles to one place, where all their meetings are counted. A larger work has more
+    tiles, which bounds the pairs that a task holds; most works need only one.
+    """
+    combined, batch_rows = COMBINED_MEETINGS, PAIRS_PER_BATCH
+    tiles = F.ceil(F.sqrt(F.sum(F.size("items") ** 2) / TILE_MEETINGS))
+    sizes = groups.groupBy(*by).agg(tiles.alias("_tiles")).filter(F.col("_tiles") > 1)
+
+    def tile_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), F.coalesce("_tiles", F.lit(1)))
+
+    def part(tile: Column) -> Column:
+        held = F.filter("items", lambda item: tile_of(item) == tile)
+        return F.struct(tile.alias("tile"), held.alias("items"))
+
+    parts = F.transform(F.sort_array(F.array_distinct(F.transform("items", tile_of))), part)
+    onward = F.slice("_parts", F.col("_place") + 1, F.size("_parts"))
+    apart = F.col("_own.tile") != F.col("_other.tile")
+    meetings = (
+        attach(groups.filter(F.size("items") > 1), sizes, by)
+        .select(*by, parts.alias("_parts"))
+        .select("*", F.posexplode("_parts").alias("_place", "_own"))
+        .select(*by, "_own", F.explode(onward).alias("_other"))
+        .select(
+            *by,
+            F.col("_own.tile").alias("_tile1"),
+            F.col("_other.tile").alias("_tile2"),
+            F.col("_own.items").alias("_items1"),
+            F.when(apart, F.col("_other.items")).alias("_items2"),
+        )
+    )
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *work, tile1, tile2 = key
+        items, codes, n = _count_meetings(batches, tile1 == tile2, combined)
+        for start in range(0, len(n), batch_rows):
+            own, counts = codes[start : start + batch_rows], n[start : start + batch_rows]
+            columns = [pa.repeat(value, len(own)) for value in work]
+            columns += [items.take(own >> 32), items.take(own & 0xFFFFFFFF), counts]
+            yield pa.record_batch(columns, [*by, "item1", "item2", "n"])
+
+    ship_library(groups.sparkSession)
+    item, keys = groups.schema["items"].dataType.elementType, [*by, "_tile1", "_tile2"]
+    schema = StructType([groups.schema[name] for name in by])
+    schema = schema.add("item1", item).add("item2", item).add("n", "long")
+    placed = meetings.repartition(full_width(groups.sparkSession), *keys)
+    return placed.groupBy(*keys).applyInArrow(count, schema)
+
+
+def _count_meetings(
+    batches: Iterator[pa.RecordBatch], one_tile: bool, combined: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The items of two tiles, the sorted codes of their pairs, and how often each pair meets.
+
+    A code holds the places of two items in its upper and lower 32 bits.
+    """
+    items, codes, n = None, np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        lists = [batch["_items1"]] if one_tile else [batch["_items1"], batch["_items2"]]
+        flat = [side.flatten() for side in lists]
+        items = pc.unique(pa.concat_arrays(flat if items is None else [items, *flat]))
+        ids = [pc.index_in(side, items).to_numpy().astype(np.int64) for side in flat]
+        lengths = [side.value_lengths().to_numpy().astype(np.int64) for side in lists]
+        starts = np.repeat(edges_of(lengths[-1])[:-1], lengths[0])
+        partners = np.repeat(lengths[-1], lengths[0])
+        for places in portions(partners, combined):
+            left = np.repeat(ids[0][places], partners[places])
+            right = ids[-1][ranges(starts[places], partners[places])]
+            met = left << 32 | right
+            met = met[left != right] if one_tile else np.concatenate([met, right << 32 | left])
+            codes, n = _added(codes, n, *np.unique(met, return_counts=True))
+    return items, codes, n
+
+
+def _added(
+    codes: np.ndarray, n: np.ndarray, more_codes: np.ndarray, more_n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    if not len(codes):
+        return more_codes, more_n
+    codes, n = np.concatenate([codes, more_codes]), np.concatenate([n, more_n])
+    order = np.argsort(codes, kind="stable")
+    starts = run_edges(codes[order])[:-1]
+    return codes[order[starts]], np.add.reduceat(n[order], starts)
+
+
 def frequent_partners(groups: DataFrame, share: float, ratio: float) -> DataFrame:
     """The pairs ``id1`` < ``id2`` that share over ``share`` of the groups of ``id1``, with ``n``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import comparable, phi
 from lexmill.operators.distribution import attach, full_width
 from lexmill.operators.ordering import number_rows
-from lexmill.operators.pairing import frequent_partners, pair_order, tiled_pairs
+from lexmill.operators.pairing import frequent_partners, pair_order, shared_groups, tiled_pairs
 from lexmill.operators.reshape import complete
 from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed
@@ -21,9 +21,7 @@ from lexmill.sources.workspace import checkpointed
 
 def pairwise_count(tokens: DataFrame, unit: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """For every two words that meet, ``item1`` and ``item2``, the units ``n`` that they share."""
-    units = checkpointed(tokens.groupBy(*by, *unit).agg(F.collect_set("word").alias("items")))
-    members = units.select(*by, *unit, F.explode("items").alias("item"))
-    return _both_ways(_count_tiled(members, unit, by), by, "n")
+    return _count_shared(tokens, "word", unit, by)
 
 
 def partner_count(tokens: DataFrame, unit: Sequence[str], chosen: Sequence[str]) -> DataFrame:
@@ -46,11 +44,11 @@ def pairwise_correlation(
     units = _unit_words(tokens, [*by, *unit])
     common = checkpointed(_common_words(units, by, min_count))
     members = checkpointed(_members(units, common, unit, by))
-    met = _count_tiled(members.drop("units"), unit, by)
+    in_order = pair_order("item1") < pair_order("item2")
+    met = _count_shared(members, "item", unit, by).filter(in_order)
     firsts = attach(_as_side(common, 1, by), _count_units(members, unit, by), by)
     grid = complete(met, firsts, _as_side(common, 2, by), "n", by)
-    triangle = grid.filter(pair_order("item1") < pair_order("item2"))
-    scored = triangle.withColumn("correlation", _phi(F.zeroifnull("n")))
+    scored = grid.filter(in_order).withColumn("correlation", _phi(F.zeroifnull("n")))
     return _both_ways(scored, by, "correlation")
 
 
@@ -129,8 +127,9 @@ def cosine_similarity(weights: DataFrame, item: str, feature: str, weight: str)
     return _both_ways(summed, (), "similarity")
 
 
-def _count_tiled(members: DataFrame, unit: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return count_by(tiled_pairs(members, [*by, *unit]), [*by, "item1", "item2"])
+def _count_shared(rows: DataFrame, item: str, unit: Sequence[str], by: Sequence[str]) -> DataFrame:
+    units = rows.groupBy(*by, *unit).agg(F.collect_set(item).alias("items"))
+    return shared_groups(checkpointed(units.drop(*unit)), by)
 
 
 def _as_side(items: DataFrame, side: int, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Pair counts, correlations and similarities, against dense matrices."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -18,6 +19,8 @@ def limits(request, monkeypatch):
     """Run once as usual, and once with limits so low that most groups have to be split."""
     if request.param == "split groups":
         monkeypatch.setattr(pairing, "TILE_ITEMS", 3)
+        monkeypatch.setattr(pairing, "TILE_MEETINGS", 200)
+        monkeypatch.setattr(pairing, "PAIRS_PER_BATCH", 7)
         monkeypatch.setattr(pairing, "SHARD_IDS", 4)
         monkeypatch.setattr(pairing, "COMBINED_MEETINGS", 30)
         monkeypatch.setattr(reshape, "PAGE_COLUMNS", 3)
@@ -79,6 +82,17 @@ def test_pairwise_count(tokens, occurrences, limits):
     assert values(pairs.pairwise_count(tokens, ["section"], ["book"])) == expected
 
 
+def test_pairs_are_counted_without_being_shuffled(tokens, limits, capsys):
+    pairs.pairwise_count(tokens, ["section"], ["book"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("item2#" in columns for columns in shuffled)
+
+
+def test_pair_counts_add_up_over_batches(tokens, occurrences, limits, small_arrow_batches):
+    expected = {pair: n for pair, n in per_book(occurrences, 1, shared).items() if n}
+    assert values(pairs.pairwise_count(tokens, ["section"], ["book"])) == expected
+
+
 def test_pairwise_count_over_all_works(tokens, occurrences, limits):
     expected = {pair: n for pair, n in dense_pairs(occurrences, 1, shared).items() if n}
     assert values(pairs.pairwise_count(tokens, ["book", "section"])) == expected
