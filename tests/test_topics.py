@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lexmill.operators import lda, topics
+from lexmill.operators import distribution, lda, topics
 from tests.support import bag, configured, table
 
 COUNTS = "doc string, word string, n long"
@@ -126,6 +126,28 @@ def test_words_go_to_the_likeliest_topic(spark):
     }
 
 
+@pytest.mark.parametrize("share", [0, 0.3, 2])
+def test_common_and_rare_words_are_assigned_alike(spark, monkeypatch, share):
+    monkeypatch.setattr(distribution, "COMMON_SHARE", share)
+    arrays = {"common": [0.9, 0.5], "rare": [0.0, 0.2], None: [0.1, 0.3]}
+    beta = long_table(spark, "word", "beta", arrays)
+    gamma = long_table(spark, "doc", "gamma", {"d": [0.5, 0.5]})
+    cells = table(spark, COUNTS, [("d", word, 1) for word in [*arrays, "unknown"]])
+    expected = [("common", 1, 0.9), ("rare", 2, 0.2), (None, 2, 0.3), ("unknown", None, None)]
+    assigned = topics.assign_words(cells, beta, gamma, ["doc"])
+    assert bag(assigned, "word", "topic", "beta") == Counter(expected)
+
+
+def test_the_cells_of_common_words_are_assigned_without_a_shuffle(spark):
+    beta = long_table(spark, "word", "beta", {"common": [0.9, 0.5]})
+    gamma = long_table(spark, "doc", "gamma", {"d": [0.5, 0.5]})
+    cells = table(spark, COUNTS, [("d", "common", 1)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = topics.assign_words(cells, beta, gamma, ["doc"])._jdf.queryExecution().sparkPlan()
+    # The one join by shuffle is that of the rare words.
+    assert plan.toString().count("SortMergeJoin") == 1
+
+
 def test_the_least_of_equally_typical_documents_is_the_exemplar(spark):
     gamma = long_table(spark, "doc", "gamma", {"a": [0.5, 0.5], "b": [0.9, 0.1], "c": [0.9, 0.1]})
     assert set(bag(topics.exemplars(gamma, ["doc"]))) == {(1, "b", 0.9), (2, "a", 0.5)}
