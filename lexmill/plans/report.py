@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.numeric import balance, comparable
+from lexmill.functions.numeric import balance, bucket, comparable
 from lexmill.operators.distribution import side_by_side, spread
 from lexmill.operators.frequency import tf_idf
 from lexmill.operators.ordering import number_rows
@@ -27,6 +27,7 @@ from lexmill.sources.workspace import new_folder, write_table
 WORD_LISTS = ("stop_words", "sentiment_lexicon")
 INPUTS = ("book_lines", *WORD_LISTS)
 NEWS_INPUTS = ("company_articles", "companies", *WORD_LISTS)
+PIECE_LINES = 4096
 
 
 def library_report(spark: SparkSession, folder: Folder, *, output: str | None = None) -> DataFrame:
@@ -64,7 +65,10 @@ def analyse_books(
     output = output or new_folder(spark, "book-analysis")
     inputs = replace(Inputs.of(folder), books=output)
     check_tables(spark, inputs.folder, WORD_LISTS)
-    write_book_lines(read_book_files(spark, files, id_pattern), output)
+    # A long book is dealt to many files, or each analysis would wait for the task that reads it.
+    lines = read_book_files(spark, files, id_pattern)
+    pieces = lines.withColumn("_piece", bucket(F.col("linenumber"), PIECE_LINES))
+    write_book_lines(pieces.hint("rebalance", "book_id", "_piece").drop("_piece"), output)
 
     corpus = Corpus(spark, inputs)
     write_table(corpus.content_counts(corpus.lines(), BOOK), f"{output}/word_counts")

@@ -163,3 +163,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_long_book_is_stored_in_several_files(spark, awkward_folder, tmp_path, many_partitions):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "8.txt").write_text("day\n" * 30_000)
+    report.analyse_books(spark, awkward_folder, files=f"{tmp_path}/files", output=f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/book_lines.parquet")
+    sizes = bag(stored.select("_metadata.file_path")).values()
+    assert sum(sizes) == 30_000 and max(sizes) < 20_000
