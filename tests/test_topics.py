@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lexmill.operators import distribution, lda, topics
+from lexmill.sources.workspace import write_table
 from tests.support import bag, configured, table
 
 COUNTS = "doc string, word string, n long"
@@ -93,6 +94,16 @@ def test_a_seed_repeats_a_fit_on_any_cluster(spark, monkeypatch):
     np.testing.assert_allclose(gamma(rows, 2), gamma(rows[::-1], 19), atol=1e-9)
 
 
+@pytest.mark.parametrize("share", [0, 0.005, 2])
+def test_stored_counts_give_the_same_vectors_without_a_copy(spark, tmp_path, monkeypatch, share):
+    counts = write_table(table(spark, COUNTS, planted_counts(1, 3)), f"{tmp_path}/counts")
+    expected = lda.TrainingSet(counts, ["doc"]).vectors.collect()
+    monkeypatch.setattr(distribution, "COMMON_SHARE", share)
+    training = lda.TrainingSet(counts, ["doc"], stored=True)
+    assert training.vectors.collect() == expected
+    assert training.fit(2, iterations=1).cells.inputFiles() == counts.inputFiles()
+
+
 def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lda, "MAX_MATRIX_BYTES", 1000)
     with pytest.raises(ValueError, match="4 topics over 121 words"):
