@@ -1,7 +1,7 @@
 """Parquet tables partitioned by the hash of a key, so that a look-up opens few of their files."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -47,15 +47,18 @@ class ShardedTable:
         order: Sequence[str] = (),
         in_place: bool = False,
         unpacked: Mapping[str, Column] | None = None,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "ShardedTable":
         """Store rows in one shuffle. Each file is sorted by ``key`` and ``order``.
 
         The shuffle is a rebalance, which deals the shard of a hot key to many tasks and files. If
         each task holds few keys anyway, ``in_place`` leaves it out. The columns of ``unpacked`` are
-        computed after it, so that rows can travel in a smaller form than they are stored in.
+        computed after it, so that rows can travel in a smaller form than they are stored in. Rows
+        of one key can also travel as one, which ``expand`` takes apart before the sort.
         """
         spark, placed = rows.sparkSession, rows.withColumn("shard", _shard_of(key, shards))
         dealt = placed if in_place else placed.hint("rebalance", "shard")
+        dealt = expand(dealt) if expand else dealt
         in_order = dealt.sortWithinPartitions("shard", *key, *order).withColumns(unpacked or {})
         in_order.write.options(**PAGES).partitionBy("shard").parquet(path)
         layout = {"key": list(key), "shards": shards, "schema": in_order.schema.jsonValue()}

@@ -9,15 +9,19 @@ breaks and wordless lines, but never across works. The index has three tables:
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from lexmill.functions.arrays import edges_of, owners_of, ranges
 from lexmill.functions.text import words
-from lexmill.operators.distribution import broadcast_if_small
+from lexmill.operators.distribution import broadcast_if_small, ship_library
 from lexmill.operators.ordering import running_totals
 from lexmill.operators.structure import ANY_HEADING, BOOK, OFFSET, is_heading
 from lexmill.operators.tokens import count_by
@@ -33,6 +37,8 @@ CONTEXT_WORDS = 5
 # The postings of a word that is this many times as common as its phrase's rarest are left unread:
 # checking the passages of the candidates costs less.
 PROBE_RATIO = 32
+# A task gathers each word's places in this many Arrow batches of passages at a time.
+GATHERED_BATCHES = 16
 
 PLACE = ("word_pos", "linenumber", "chapter")
 PROBES = pa.schema(
@@ -77,13 +83,13 @@ class WordIndex:
         """Store some rows of passages by work and stretch, and derive the other two tables."""
         by, packed, path = key[:-1], pieces.withColumns(_packed()), f"{folder}/passages"
         passages = ShardedTable.write(packed, path, key, shards, ["first"], unpacked=_unpacked())
-        placed = (
-            passages.rows.select("*", F.posexplode("words").alias("step", "word"))
-            .withColumn("word_pos", F.col("first") + F.col("step"))
-            .select("word", *by, *PLACE)
-        )
+
+        def one_per_place(lists: DataFrame) -> DataFrame:
+            return lists.select("word", F.inline(F.arrays_zip(*by, *PLACE)), "shard")
+
+        lists, path = _place_lists(passages.rows, by), f"{folder}/postings"
         order = [*by, "word_pos"]
-        postings = ShardedTable.write(placed, f"{folder}/postings", ["word"], shards, order)
+        postings = ShardedTable.write(lists, path, ["word"], shards, order, expand=one_per_place)
         counts = count_by(postings.rows, ["word"])
         vocabulary = ShardedTable.write(counts, f"{folder}/vocabulary", ["word"], shards)
         return cls(passages, postings, vocabulary)
@@ -202,6 +208,31 @@ def _probed_steps(counts: Sequence[int]) -> list[int]:
     return [step for step, n in enumerate(counts) if 0 < n <= PROBE_RATIO * min(counts)]
 
 
+def _place_lists(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``word`` of some passages with its works and places as lists, which shuffle smaller."""
+    names, gathered = [*by, *PLACE], GATHERED_BATCHES
+    pieces = pieces.withColumnRenamed("first", "word_pos").select("words", *names)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        while held := list(islice(batches, gathered)):
+            batch = pa.concat_batches(held)
+            lengths = batch["words"].value_lengths().to_numpy()
+            coded = batch["words"].flatten().dictionary_encode()
+            order = np.argsort(coded.indices.to_numpy(), kind="stable")
+            owners, edges = owners_of(lengths)[order], edges_of(np.bincount(coded.indices))
+            values = {name: batch[name].take(owners) for name in names if name != "word_pos"}
+            values["word_pos"] = ranges(batch["word_pos"].to_numpy(), lengths)[order]
+            lists = [pa.ListArray.from_arrays(edges, values[name]) for name in names]
+            yield pa.record_batch([coded.dictionary, *lists], ["word", *names])
+
+    ship_library(pieces.sparkSession)
+    schema = StructType().add("word", "string")
+    for name in names:
+        schema.add(name, ArrayType(pieces.schema[name].dataType))
+    return pieces.mapInArrow(gather, schema)
+
+
 def _packed() -> dict[str, Column]:
     """Words for a shuffle: as one string, they take half the room of an array."""
     return {"words": F.array_join("words", " ")}

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from lexmill.plans import books, lookups
+from lexmill.search.shards import ShardedTable
 from lexmill.search.word_index import WordIndex
 from lexmill.sources.tables import InputError
 from tests.support import bag, configured, scan_metric, table
@@ -131,3 +132,18 @@ def test_jobs_answer_from_a_stored_index_without_the_books(spark, awkward_folder
     for word in ("rock'n'roll", "the", "chapter"):
         found = lookups.indexed_word_occurrences(spark, awkward_folder, words=[word], index=output)
         assert bag(found) == bag(books.word_occurrences(spark, awkward_folder, word=word))
+
+
+def test_the_places_of_a_word_are_shuffled_together(spark, tmp_path, monkeypatch):
+    write, sent = ShardedTable.write, {}
+
+    def recording(rows, path, *arguments, **options):
+        sent[Path(path).name] = rows.count()
+        return write(rows, path, *arguments, **options)
+
+    monkeypatch.setattr(ShardedTable, "write", recording)
+    lines = table(spark, LINES, [(1, at, "the king") for at in range(500)])
+    index = WordIndex.build(lines, str(tmp_path))
+    assert sent["postings"] == 2
+    expected = {(2 * line, line) for line in range(1, 501)}
+    assert bag(index.places(["king"]), "word_pos", "linenumber") == Counter(expected)
