@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from lexmill.operators import distribution, lda, topics
+from lexmill.operators import distribution, lda, sharded_lda, topics
 from lexmill.sources.workspace import write_table
 from tests.support import bag, configured, table
 
@@ -104,6 +105,34 @@ def test_stored_counts_give_the_same_vectors_without_a_copy(spark, tmp_path, mon
     assert training.fit(2, iterations=1).cells.inputFiles() == counts.inputFiles()
 
 
+def test_a_large_fit_keeps_its_model_on_the_executors_and_finds_the_same_topics(
+    spark, monkeypatch, tmp_path
+):
+    counts = table(spark, COUNTS, planted_counts(1, 4) + [("isolated", "unique", 70_000)])
+    expected = lda.TrainingSet(counts, ["doc"]).fit(3, iterations=4)
+
+    iterations_in_driver, fit = [], lda.LDA._fit
+    monkeypatch.setattr(
+        lda.LDA,
+        "_fit",
+        lambda self, rows: iterations_in_driver.append(self.getMaxIter()) or fit(self, rows),
+    )
+    monkeypatch.setattr(lda, "SMALL_CELLS", 0)
+    monkeypatch.setattr(sharded_lda, "BLOCK_TERMS", 50)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = lda.TrainingSet(counts, ["doc"]).fit(3, iterations=4)
+    assert iterations_in_driver == [0]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    weights = [own.model.fitted.topicsMatrix().toArray() for own in (found, expected)]
+    np.testing.assert_allclose(*weights, rtol=1e-8)
+    found.model.save(str(tmp_path))
+    reloaded = lda.TopicModel.load(spark, str(tmp_path)).infer(counts, ["doc"])
+    gammas = [own.gamma().orderBy("doc", "topic").toPandas() for own in (expected, found, reloaded)]
+    for gamma in gammas[1:]:
+        np.testing.assert_allclose(gamma.gamma, gammas[0].gamma, rtol=1e-8)
+
+
 def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lda, "MAX_MATRIX_BYTES", 1000)
     with pytest.raises(ValueError, match="4 topics over 121 words"):
