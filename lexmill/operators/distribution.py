@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 from urllib.parse import unquote
 from zipfile import ZipFile
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ ROWS_PER_PARTITION = 2_000_000
 COMMON_SHARE = 2**-20
 CONCURRENT_CALLS = 4
 CODE_ARCHIVE = "lexmill-code.zip"
+_SHIPPING = Lock()
 
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
@@ -108,7 +110,12 @@ def side_by_side(
 
 def ship_library(spark: SparkSession) -> None:
     """Have Spark hand this library's code to every executor, including those that join later."""
-    context = spark.sparkContext
+    # Calls that run side by side must not write the archive at the same time.
+    with _SHIPPING:
+        _ship_once(spark.sparkContext)
+
+
+def _ship_once(context: SparkContext) -> None:
     if any(name.endswith(CODE_ARCHIVE) for name in context.listFiles):
         return
     package = Path(__file__).parents[1]

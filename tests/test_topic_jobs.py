@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from lexmill.functions.assignment import best_pairing
+from lexmill.operators import lda
 from lexmill.operators.lda import TrainingSet
 from lexmill.plans import chapter_topics, news_topics
 from lexmill.plans.shared_sql import ARCHIVE_COUNTS, CHAPTER_COUNTS, WORDS
@@ -222,6 +223,22 @@ def test_restarts_follow_from_their_stored_fits(spark, sample_folder, tmp_path):
     assert_rows(kept, stored_model(tmp_path / f"fits/seed={best}")[1])
 
 
+def test_large_restarts_run_side_by_side_on_the_executors(spark, small_folder, monkeypatch):
+    def restarts():
+        return chapter_topics.chapter_topic_restarts(spark, small_folder, iterations=2)
+
+    expected, fit_in_shards, seeds = restarts().toPandas(), lda.fit_in_shards, []
+
+    def noted(estimator, vectors):
+        seeds.append(estimator.getSeed())
+        return fit_in_shards(estimator, vectors)
+
+    monkeypatch.setattr(lda, "SMALL_CELLS", 0)
+    monkeypatch.setattr(lda, "fit_in_shards", noted)
+    assert_rows(restarts(), expected)
+    assert sorted(seeds) == list(chapter_topics.SEEDS)
+
+
 def test_a_job_with_several_starts_recovers_four_planted_themes(spark, tmp_path):
     rng, shelves = random.Random(1), ["sea", "farm", "court", "stars"]
 
