@@ -39,6 +39,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if planned_bytes(rows) <= BROADCAST_BYTES else rows
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of one row per key to be looked up, so the other side is never sorted."""
+    return rows.hint("broadcast" if planned_bytes(rows) <= BROADCAST_BYTES else "shuffle_hash")
+
+
 def full_width(spark: SparkSession) -> int:
     """The partition count for a step whose work is far larger than its input suggests."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

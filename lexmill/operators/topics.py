@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.assignment import best_pairing
-from lexmill.operators.distribution import attach, broadcast_if_small, common_and_rare
+from lexmill.operators.distribution import attach, broadcast_if_small, common_and_rare, hashed
 from lexmill.operators.frequency import group_share
 from lexmill.operators.ranking import bottom_overall, top_overall, top_per_group
 from lexmill.operators.reshape import widen
@@ -73,21 +73,19 @@ def assign_words(
     """
 
     def in_topic_order(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-        values = F.sort_array(F.collect_list(F.struct("topic", value)))
-        grouped = rows.groupBy(*keys).agg(values.alias(f"_{value}s"), F.avg(value).alias("_mean"))
-        return staged(grouped, f"{value}s")
+        pairs = F.sort_array(F.collect_list(F.struct("topic", value)))
+        arrays = pairs["topic"].alias("_topics"), pairs[value].alias(f"_{value}s")
+        return staged(rows.groupBy(*keys).agg(*arrays, F.avg(value).alias("_mean")), f"{value}s")
 
     betas = in_topic_order(beta, ["word"], "beta")
-    gammas = in_topic_order(gamma, document, "gamma").drop("_mean")
+    gammas = in_topic_order(gamma, document, "gamma").drop("_topics", "_mean")
     common, rare = (
-        attach(attach(cells, broadcast_if_small(gammas), document), terms, ["word"])
+        attach(attach(cells, hashed(gammas), document), terms, ["word"])
         for cells, terms in common_and_rare(counts, betas, "word", F.col("_mean"))
     )
     # Spark compiles a product for each topic, while it would interpret a lambda for every cell.
     places = range(gammas.agg(F.max(F.size("_gammas"))).first()[0] or 1)
-    products = F.array(
-        *[F.get("_gammas", at)["gamma"] * F.get("_betas", at)["beta"] for at in places]
-    )
+    products = F.array(*[F.get("_gammas", at) * F.get("_betas", at) for at in places])
     best = F.array_position("_products", F.array_max("_products")) - 1
     return (
         common.unionByName(rare)
@@ -95,9 +93,7 @@ def assign_words(
         .withColumn("_best", best)
         .select(
             *counts.columns,
-            F.get("_betas", "_best")["topic"].alias("topic"),
-            F.get("_gammas", "_best")["gamma"].alias("gamma"),
-            F.get("_betas", "_best")["beta"].alias("beta"),
+            *[F.get(f"_{name}s", "_best").alias(name) for name in ("topic", "gamma", "beta")],
         )
     )
 

@@ -188,6 +188,17 @@ def test_the_cells_of_common_words_are_assigned_without_a_shuffle(spark):
     assert plan.toString().count("SortMergeJoin") == 1
 
 
+def test_cells_are_not_sorted_to_meet_mixtures_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)
+    beta = long_table(spark, "word", "beta", {"common": [0.9, 0.5]})
+    gamma = long_table(spark, "doc", "gamma", {"d": [0.5, 0.5], "e": [0.1, 0.9]})
+    cells = table(spark, COUNTS, [(doc, "common", 1) for doc in ("d", "e", None)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assigned = topics.assign_words(cells, beta, gamma, ["doc"])
+        assert assigned._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+        assert bag(assigned, "doc", "topic") == Counter([("d", 1), ("e", 2), (None, None)])
+
+
 def test_the_least_of_equally_typical_documents_is_the_exemplar(spark):
     gamma = long_table(spark, "doc", "gamma", {"a": [0.5, 0.5], "b": [0.9, 0.1], "c": [0.9, 0.1]})
     assert set(bag(topics.exemplars(gamma, ["doc"]))) == {(1, "b", 0.9), (2, "a", 0.5)}
