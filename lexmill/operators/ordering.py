@@ -123,16 +123,21 @@ def number_rows(
 def number_runs(rows: DataFrame, by: Sequence[str], run: str, serial: str, name: str) -> DataFrame:
     """Replace ``run`` and ``serial`` by one number that counts from 1 through each group.
 
-    A run is the work of one task. Within a group's run, ``serial`` counts up without gaps.
+    A run is the work of one task. Within a group's run, ``serial`` counts up without gaps. The rows
+    must be stored. They are never sorted, and those of a long run stay where they are.
     """
     runs = rows.groupBy(*by, run).agg(F.max(serial).alias("_last"), F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
-    shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    shifts = checkpointed(shifts)
-    if shifts.count() <= BROADCAST_SHIFTS:
-        shifts = F.broadcast(shifts)
-    return (
-        attach(rows, shifts, [*by, run])
-        .withColumn(name, F.col(serial) + F.col("_shift"))
-        .drop(run, serial, "_shift")
-    )
+    keys, shift = [*by, run], (rows_so_far - F.col("_last")).alias("_shift")
+    shifts = checkpointed(runs.select(*keys, "_rows", shift))
+    count, total = shifts.agg(F.count("*"), F.sum("_rows")).first()
+    if count <= BROADCAST_SHIFTS:
+        shifted = attach(rows, F.broadcast(shifts), keys)
+    else:
+        is_long = F.col("_rows") * BROADCAST_SHIFTS >= total
+        tried = attach(rows, F.broadcast(shifts.filter(is_long)), keys)
+        others = tried.filter(F.isnull("_shift")).drop("_rows", "_shift")
+        short = attach(others, shifts.filter(~is_long).hint("shuffle_hash"), keys)
+        shifted = tried.filter(F.isnotnull("_shift")).unionByName(short)
+    numbered = shifted.withColumn(name, F.col(serial) + F.col("_shift"))
+    return numbered.drop(run, serial, "_rows", "_shift")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexmill.operators import ordering
 from lexmill.operators.structure import collapse_passages, collapse_text
 from lexmill.operators.tokens import count_words
-from tests.support import bag, table
+from tests.support import bag, configured, table
 
 
 @pytest.mark.parametrize("single_level_bytes", [0, 2**64], ids=["two levels", "one level"])
@@ -70,3 +70,18 @@ def test_a_huge_chapter_is_rebuilt_and_counted_in_bounded_passages(spark):
     assert collapse_text(tokens, ["chapter"]).first().text == whole
     assert max(passage.words for passage in in_order) <= 2**16 / 9 + 1
     assert dict(count_words(passages).collect()) == Counter(whole.split())
+
+
+def test_many_runs_are_numbered_without_sorting_rows_or_moving_a_long_run(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BROADCAST_SHIFTS", 4)
+    runs = [(1, "a", 3), (1, "b", 200), (1, "c", 2), (None, "d", 2), (2, "e", 1), (3, "f", 4)]
+    keyed = [(book, run) for book, run, length in runs for _ in range(length)]
+    rows = [(book, run, 1000 + at, at) for at, (book, run) in enumerate(keyed)]
+    lines = table(spark, "book long, run string, serial long, at long", rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = ordering.number_runs(lines, ["book"], "run", "serial", "number")
+        plan = numbered._jdf.queryExecution().sparkPlan().toString()
+        found = bag(numbered)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    books = [book for book, _ in keyed]
+    assert found == Counter((own, at, books[: at + 1].count(own)) for at, own in enumerate(books))
