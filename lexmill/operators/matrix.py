@@ -97,7 +97,9 @@ def count_vectors(
         entries["index"].alias("indices"),
         entries["value"].alias("values"),
     )
-    rows = cells.groupBy(*document).agg(F.sum("n").alias("words"), sparse.alias("features"))
+    # Lists gathered before the shuffle would be as many as the cells, and be sorted on both sides.
+    together = cells.select(*document, "term_id", "n").repartition(partitions, *document)
+    rows = together.groupBy(*document).agg(F.sum("n").alias("words"), sparse.alias("features"))
     schema = StructType([*rows.drop("features").schema, StructField("features", VectorUDT())])
     with scratch_folder(cells.sparkSession, "vectors") as folder:
         rows.write.parquet(f"{folder}/rows")

@@ -139,6 +139,20 @@ def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
         lda.TrainingSet(table(spark, COUNTS, planted_counts(1, 10)), ["doc"]).fit(4)
 
 
+def test_cells_are_gathered_into_vectors_only_after_their_shuffle(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    counts = table(spark, COUNTS, planted_counts(1, 1))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert lda.TrainingSet(counts, ["doc"]).vectors.count() == 4
+    (plan,) = [own for own in plans if "collect_list" in own]
+    assert plan.index("partial_collect_list") < plan.index("Exchange")
+
+
 def test_an_empty_corpus_gives_an_empty_model(spark, tmp_path):
     empty = lda.TrainingSet(table(spark, COUNTS, []), ["doc"]).fit(2)
     assert empty.gamma().isEmpty()
