@@ -199,7 +199,7 @@ def fit_toxicity_model(
     labels = input_table(spark, folder, "labels").filter(~_held_out(3))
     documents = input_table(spark, folder, "documents")
     bounds = {"max_examples": max_examples, "max_bytes": max_bytes}
-    return toxicity.ToxicityModel.fit(toxicity.sample_examples(documents, labels, **bounds))
+    return toxicity.ToxicityModel.train(toxicity.draw_examples(documents, labels, **bounds))
 
 
 def toxicity_scores(

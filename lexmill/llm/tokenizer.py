@@ -2,7 +2,8 @@
 
 import base64
 import os
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import regex
@@ -26,17 +27,28 @@ class Tokenizer:
     """Encodes text as ordinary tokens; no string in a text ever becomes a special token.
 
     ``vocabulary`` is the content of a rank file. Ids from ``size`` on are free for special tokens.
+    The merge tables are built on first use, so a process that only hands it on never holds them.
     """
 
     def __init__(self, vocabulary: bytes):
-        entries = map(bytes.split, vocabulary.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self.size = max(ranks.values()) + 1
         self._vocabulary = vocabulary
-        self._text, self._space = (
-            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            for pattern in (PRE_TOKEN, r"\s+")
-        )
+        self.size = max(rank for _, rank in self._ranks()) + 1
+
+    def _ranks(self) -> Iterator[tuple[bytes, int]]:
+        entries = map(bytes.split, self._vocabulary.splitlines())
+        return ((base64.b64decode(token), int(rank)) for token, rank in entries)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = dict(self._ranks())
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _text(self) -> tiktoken.Encoding:
+        return self._encoding(PRE_TOKEN)
+
+    @cached_property
+    def _space(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
 
     def __reduce__(self):
         return _shared_tokenizer, (self._vocabulary,)

@@ -17,8 +17,8 @@ from lexmill.functions.arrays import edges_of, owners_of, ranges
 from lexmill.llm import gru
 from lexmill.llm.arrays import hash_rows, stretches
 from lexmill.llm.columns import as_text, with_fields
-from lexmill.llm.tasks import struct_array, text_function, text_portions
-from lexmill.llm.weights import read_arrays, write_arrays
+from lexmill.llm.tasks import Batches, map_batches, struct_array, text_function, text_portions
+from lexmill.llm.weights import ARRAYS, arrays_from_rows, arrays_to_table, read_arrays, write_arrays
 from lexmill.llm.words import AT_PUNCTUATION, Words
 
 THRESHOLD = 0.7
@@ -49,7 +49,7 @@ CAUTION = 1.5
 SCORES = pa.struct({"score": pa.float64(), "n_windows": pa.int64(), "worst_word": pa.int64()})
 
 
-def sample_examples(
+def draw_examples(
     documents: DataFrame,
     labels: DataFrame,
     key: str = "doc_id",
@@ -57,7 +57,7 @@ def sample_examples(
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_EXAMPLE_BYTES,
-) -> pa.Table:
+) -> DataFrame:
     """Whole labelled texts to train on: of each label at most ``max_examples`` and ``max_bytes``.
 
     They are drawn by a hash of the key, whatever the partitioning. Labels that are null or have no
@@ -78,7 +78,15 @@ def sample_examples(
     fetched = texts.join(F.broadcast(drawn[0].union(drawn[1])), "key").filter(size <= max_bytes)
     distinct = fetched.groupBy("toxic", "text").agg(F.min(F.xxhash64("key")).alias("draw"))
     filled = distinct.withColumn("filled", F.sum(size).over(by_label.orderBy("draw", "text")))
-    sample = filled.filter(F.col("filled") <= max_bytes).toArrow()
+    return filled.filter(F.col("filled") <= max_bytes)
+
+
+def sample_examples(documents: DataFrame, labels: DataFrame, *args, **options) -> pa.Table:
+    """The ``text`` and ``toxic`` of ``draw_examples``, gathered in the order of their draws."""
+    return _in_order(draw_examples(documents, labels, *args, **options).toArrow())
+
+
+def _in_order(sample: pa.Table) -> pa.Table:
     order = [(name, "ascending") for name in ("draw", "toxic", "filled")]
     return sample.sort_by(order).select(["text", "toxic"])
 
@@ -131,6 +139,22 @@ class ToxicityModel:
                 optimizer.step(gradient)
         return model
 
+    @classmethod
+    def train(cls, examples: DataFrame, **options) -> "ToxicityModel":
+        """``fit`` the bounded sample of ``draw_examples`` in a task; only the network comes back.
+
+        Training takes many times the sample's size, which a process keeps long afterwards.
+        """
+
+        def fit(batches: Batches) -> Batches:
+            if batches := list(batches):
+                model = cls.fit(_in_order(pa.Table.from_batches(batches)), **options)
+                yield from arrays_to_table(model.parameters).to_batches()
+
+        if rows := map_batches(examples.repartition(1), fit, ARRAYS).collect():
+            return cls(arrays_from_rows(rows))
+        return cls.fit(_in_order(examples.toArrow()), **options)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the network at a path that is still free."""
         write_arrays(spark, self.parameters, path)

@@ -1,26 +1,35 @@
 """The arrays of a trained model, whose size is fixed, as a Parquet table of one row each."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 ARRAYS = pa.schema(
     {"name": pa.string(), "kind": pa.string(), "shape": pa.list_(pa.int64()), "data": pa.binary()}
 )
 
 
-def write_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str) -> None:
-    """Store named arrays at a path that is still free."""
+def arrays_to_table(arrays: Mapping[str, np.ndarray]) -> pa.Table:
+    """Named arrays as a table of ``ARRAYS``."""
     rows = [
         {"name": name, "kind": array.dtype.str, "shape": array.shape, "data": array.tobytes()}
         for name, array in arrays.items()
     ]
-    spark.createDataFrame(pa.Table.from_pylist(rows, ARRAYS)).write.parquet(path)
+    return pa.Table.from_pylist(rows, ARRAYS)
+
+
+def arrays_from_rows(rows: Iterable[Row]) -> dict[str, np.ndarray]:
+    """The arrays in the rows of such a table, bit for bit."""
+    return {row.name: np.frombuffer(row.data, row.kind).reshape(row.shape) for row in rows}
+
+
+def write_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str) -> None:
+    """Store named arrays at a path that is still free."""
+    spark.createDataFrame(arrays_to_table(arrays)).write.parquet(path)
 
 
 def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """The arrays of ``write_arrays``, bit for bit."""
-    rows = spark.read.parquet(path).collect()
-    return {row.name: np.frombuffer(row.data, row.kind).reshape(row.shape) for row in rows}
+    return arrays_from_rows(spark.read.parquet(path).collect())

@@ -1,13 +1,16 @@
 """Bucket boundaries are optimal, and batches keep their budget and lose no token."""
 
+import pickle
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lexmill.llm.packing import assign_batches, cut_sequences, optimal_boundaries, stack_batches
+from lexmill.llm.tokenizer import Tokenizer
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import bag, table
 
@@ -70,3 +73,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert assign_batches(table(spark, SEQUENCES, [])).count() == 0
     with pytest.raises(ValueError, match="exceeds the budget"):
         assign_batches(table(spark, SEQUENCES, [(1, 0, 11)]), token_budget=10)
+
+
+def test_a_tokenizer_builds_its_tables_only_where_it_encodes(monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(tiktoken, "Encoding", None)
+        tokenizer = Tokenizer(b"YQ== 0\nYg== 1\nYWI= 2\n")
+        assert tokenizer.size == 3 and pickle.dumps(tokenizer)
+    assert tokenizer.encode("aba") == [2, 0]

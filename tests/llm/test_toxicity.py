@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lexmill.llm import gru
-from lexmill.llm.toxicity import ToxicityModel, sample_examples
+from lexmill.llm.toxicity import ToxicityModel, draw_examples, sample_examples
 from tests.llm.texts import documents, in_order, prose
 from tests.support import bag, table
 
@@ -154,6 +154,17 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert model.score(texts).first().score == 0.5
 
 
+def test_training_in_a_task_gives_the_same_network_and_gathers_no_text(spark, monkeypatch):
+    texts, toxic = zip(*map(example, range(40)))
+    given = documents(spark, texts), table(spark, LABELS, list(enumerate(map(int, toxic))))
+    expected = ToxicityModel.fit(sample_examples(*given), epochs=1).parameters
+    examples = draw_examples(*given)
+    untrained = ToxicityModel.train(examples.limit(0))
+    assert untrained.score_texts(pa.array(["some words"])).field("score").to_pylist() == [0.5]
+    monkeypatch.setattr(type(examples), "toArrow", None)
+    np.testing.assert_equal(ToxicityModel.train(examples, epochs=1).parameters, expected)
+
+
 def test_a_stored_network_scores_as_before(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/network")
     texts = documents(spark, [None, *[example(seed)[0] for seed in range(500, 508)]])
