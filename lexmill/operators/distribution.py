@@ -86,22 +86,25 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     return rows.join(summary.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def common_and_rare(
-    rows: DataFrame, summary: DataFrame, key: str, share: Column
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Cut stored rows in two, each part with the rows of a stored summary to ``attach`` to it.
+def attach_common_and_rare(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    share: Column,
+    first: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``attach`` a stored summary to stored rows, shuffling only the rows of its rare keys.
 
     ``share`` is each key's part of a whole, such as a word's of a text. The common keys hold most
-    rows and are few, however large the summary is, so they are marked for broadcast.
+    rows and are few, however large the summary is, so they are broadcast. ``first`` is a step that
+    adds columns to the rows while they are still narrow.
     """
     is_common = F.coalesce((share >= COMMON_SHARE) & F.isnotnull(key), F.lit(False))
-    common, rare = summary.filter(is_common), summary.filter(~is_common)
-    listed = F.broadcast(common.select(F.col(key).alias("_common")))
+    common = summary.filter(is_common).withColumnRenamed(key, "_common")
     found = F.col(key) == F.col("_common")
-    return [
-        (rows.join(listed, found, "left_semi"), F.broadcast(common)),
-        (rows.join(listed, found, "left_anti"), rare),
-    ]
+    matched = first(rows).join(F.broadcast(common), found).drop("_common")
+    others = rows.join(F.broadcast(common.select("_common")), found, "left_anti")
+    return matched.unionByName(attach(first(others), summary.filter(~is_common), [key]))
 
 
 def side_by_side(

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import ROWS_PER_PARTITION, attach, common_and_rare
+from lexmill.operators.distribution import ROWS_PER_PARTITION, attach, attach_common_and_rare
 from lexmill.operators.matrix import build_vocabulary, count_vectors
 from lexmill.operators.sharded_lda import fit_in_shards
 from lexmill.operators.topics import perplexities
@@ -160,9 +160,8 @@ class TrainingSet:
         self._small = cells <= SMALL_CELLS
         self._terms = vocabulary.drop("documents").toDF("word", "term_id", "corpus_n")
         ids = vocabulary.select(F.col("term").alias("word"), "term_id", "documents")
-        parts = common_and_rare(self._cells, ids, "word", F.col("documents") / max(cells, 1))
-        common, rare = (attach(rows, terms, ["word"]) for rows, terms in parts)
-        numbered = common.unionByName(rare)
+        share = F.col("documents") / max(cells, 1)
+        numbered = attach_common_and_rare(self._cells, ids, "word", share)
         self.vectors = count_vectors(numbered, document, self._width, _partitions(cells))
 
     def fit(

@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.assignment import best_pairing
-from lexmill.operators.distribution import attach, broadcast_if_small, common_and_rare, hashed
+from lexmill.operators.distribution import (
+    attach,
+    attach_common_and_rare,
+    broadcast_if_small,
+    hashed,
+)
 from lexmill.operators.frequency import group_share
 from lexmill.operators.ranking import bottom_overall, top_overall, top_per_group
 from lexmill.operators.reshape import widen
@@ -79,17 +84,15 @@ def assign_words(
 
     betas = in_topic_order(beta, ["word"], "beta")
     gammas = in_topic_order(gamma, document, "gamma").drop("_topics", "_mean")
-    common, rare = (
-        attach(attach(cells, hashed(gammas), document), terms, ["word"])
-        for cells, terms in common_and_rare(counts, betas, "word", F.col("_mean"))
+    cells = attach_common_and_rare(
+        counts, betas, "word", F.col("_mean"), lambda rows: attach(rows, hashed(gammas), document)
     )
     # Spark compiles a product for each topic, while it would interpret a lambda for every cell.
     places = range(gammas.agg(F.max(F.size("_gammas"))).first()[0] or 1)
     products = F.array(*[F.get("_gammas", at) * F.get("_betas", at) for at in places])
     best = F.array_position("_products", F.array_max("_products")) - 1
     return (
-        common.unionByName(rare)
-        .withColumn("_products", products)
+        cells.withColumn("_products", products)
         .withColumn("_best", best)
         .select(
             *counts.columns,
@@ -105,7 +108,11 @@ def confusion(assignments: DataFrame, consensus: DataFrame, label: str) -> DataF
 
 def misassigned(assignments: DataFrame, consensus: DataFrame, label: str) -> DataFrame:
     """Per label, other claimant and word, the number ``n`` of occurrences that went astray."""
-    claimed = _claimed(assignments, consensus, [label, "word"])
+    claims = broadcast_if_small(consensus.select("consensus", F.col("topic").alias("_claimed")))
+    by_another = (F.col("topic") == F.col("_claimed")) & (F.col(label) != F.col("consensus"))
+    # Most words stay at home, and need not be counted by word.
+    astray = assignments.join(claims, by_another, "left_semi")
+    claimed = _claimed(astray, consensus, [label, "word"])
     return claimed.filter(F.col(label) != F.col("consensus"))
 
 

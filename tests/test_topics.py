@@ -202,6 +202,28 @@ def test_the_cells_of_common_words_are_assigned_without_a_shuffle(spark):
     assert plan.toString().count("SortMergeJoin") == 1
 
 
+def test_a_common_word_is_looked_up_once_to_be_assigned(spark):
+    beta = long_table(spark, "word", "beta", {"common": [0.9, 0.5]})
+    gamma = long_table(spark, "doc", "gamma", {"d": [0.5, 0.5]})
+    assigned = topics.assign_words(table(spark, COUNTS, [("d", "common", 1)]), beta, gamma, ["doc"])
+    assert "LeftSemi" not in assigned._jdf.queryExecution().sparkPlan().toString()
+    assert bag(assigned, "word", "topic") == Counter([("common", 1)])
+
+
+def test_words_at_home_are_not_counted_by_word(spark, monkeypatch):
+    counted, count_by = [], topics.count_by
+    monkeypatch.setattr(
+        topics, "count_by", lambda rows, *rest: counted.append(rows) or count_by(rows, *rest)
+    )
+    consensus = table(spark, "consensus string, topic int", [("x", 1), ("y", 2), ("z", 2)])
+    cells = [("x", "home", 5, 1), ("x", "away", 2, 2), ("y", "both", 3, 2), ("y", "lost", 1, 3)]
+    assigned = table(spark, "shelf string, word string, n long, topic int", cells)
+    wrong = topics.misassigned(assigned, consensus, "shelf")
+    expected = [("away", "y", 2), ("away", "z", 2), ("both", "z", 3)]
+    assert bag(wrong, "word", "consensus", "n") == Counter(expected)
+    assert set(bag(counted[0], "word")) == {("away",), ("both",)}
+
+
 def test_cells_are_not_sorted_to_meet_mixtures_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)
     beta = long_table(spark, "word", "beta", {"common": [0.9, 0.5]})
