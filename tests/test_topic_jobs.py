@@ -185,6 +185,20 @@ def test_a_study_stores_every_answer(run, study, counts, shelved_gamma, consensu
         assert_rows(run(job), pd.read_parquet(tmp_path / name))
 
 
+def test_a_study_sums_its_words_by_shelf_and_topic_once(run, monkeypatch):
+    given, confusion = [], chapter_topics.confusion
+
+    def noted(rows, *rest):
+        given.append(rows)
+        return confusion(rows, *rest)
+
+    monkeypatch.setattr(chapter_topics, "confusion", noted)
+    shelves = run(chapter_topics.chapter_topic_study).toPandas()
+    (sums,) = [rows.toPandas() for rows in given]
+    assert list(sums) == ["shelf", "topic", "n"] and len(sums) <= 4 * len(shelves)
+    assert sums.groupby("shelf").n.sum().to_dict() == dict(zip(shelves.shelf, shelves.words))
+
+
 def test_a_study_must_be_finished_and_is_not_fitted_again(spark, awkward_folder, tmp_path):
     with pytest.raises(InputError, match="no finished study"):
         chapter_topics.topic_confusion(spark, awkward_folder, study=str(tmp_path))
