@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lexmill.functions.arrays import edges_of, ranges
+from lexmill.functions.arrays import edges_of, portions, ranges
 
 # A mixture has settled once a step moves its topics by no more than this, on average.
 TOLERANCE = 1e-3
@@ -35,6 +35,23 @@ class Documents(NamedTuple):
         edges = edges_of(np.array([len(own) for own in ids]))
         return cls(terms, edges, places.astype(np.int32), np.concatenate(counts))
 
+    def mixtures(
+        self, by_term: np.ndarray, chosen: np.ndarray, start: np.ndarray, prior: float
+    ) -> np.ndarray:
+        """The ``gamma`` that each chosen document settles on from ``start``, unscaled.
+
+        ``by_term`` has a row for each of ``terms`` and a column per topic.
+        """
+        lengths = np.diff(self.edges)
+        gamma = np.tile(start, (len(lengths), 1))
+        pending = chosen[np.argsort(-lengths[chosen], kind="stable")]
+        steps = FIRST_STEPS
+        while len(pending):
+            batches = _batches(pending, lengths, BATCH_VALUES // len(start))
+            unsettled = [self._refine(own, by_term, gamma, prior, steps) for own in batches]
+            pending, steps = np.concatenate(unsettled), steps + MORE_STEPS
+        return gamma[chosen]
+
     def expected_counts(
         self, beta: np.ndarray, times: np.ndarray, start: np.ndarray, prior: float
     ) -> np.ndarray:
@@ -43,40 +60,39 @@ class Documents(NamedTuple):
         ``beta`` has a row per topic and a column for each of ``terms``. Every document counts as
         many ``times`` as given, with the mixture that it settles on from ``start``.
         """
-        lengths, drawn = np.diff(self.edges), np.flatnonzero(times)
-        gamma = np.tile(start, (len(times), 1))
-        pending = drawn[np.argsort(-lengths[drawn], kind="stable")]
-        steps = FIRST_STEPS
-        while len(pending):
-            batches = _batches(pending, lengths, BATCH_VALUES // len(beta))
-            unsettled = [self._refine(own, beta, gamma, prior, steps) for own in batches]
-            pending, steps = np.concatenate(unsettled), steps + MORE_STEPS
-
-        cells = ranges(self.edges[drawn], lengths[drawn])
-        places, theta = self.places[cells].astype(np.intp), np.exp(digamma(gamma[drawn])).T
-        mixed = sum(own.repeat(lengths[drawn]) * row[places] for own, row in zip(theta, beta))
-        shares = self.counts[cells] / (mixed + TINY)
-        parts = (own.repeat(lengths[drawn]) * shares for own in theta * times[drawn])
-        return beta * [np.bincount(places, part, len(self.terms)) for part in parts]
+        drawn, by_term = np.flatnonzero(times), np.ascontiguousarray(beta.T)
+        theta = np.exp(digamma(self.mixtures(by_term, drawn, start, prior)))
+        lengths, totals = np.diff(self.edges)[drawn], np.zeros(beta.shape)
+        for part in portions(lengths, BATCH_VALUES // len(beta)):
+            own, sizes = drawn[part], lengths[part]
+            cells = ranges(self.edges[own], sizes)
+            places, thetas = self.places[cells].astype(np.intp), theta[part].repeat(sizes, axis=0)
+            mixed = np.einsum("ck,ck->c", thetas, by_term.take(places, axis=0))
+            shares = self.counts[cells] / (mixed + TINY) * times[own].repeat(sizes)
+            # Only a newly made array is sure to take NumPy's quick path; an unpickled one is not.
+            parts = np.multiply(thetas.T, shares, out=np.empty((len(beta), len(cells))))
+            for total, own_parts in zip(totals, parts):
+                np.add.at(total, places, own_parts)
+        return beta * totals
 
     def _refine(
-        self, batch: np.ndarray, beta: np.ndarray, gamma: np.ndarray, prior: float, steps: int
+        self, batch: np.ndarray, by_term: np.ndarray, gamma: np.ndarray, prior: float, steps: int
     ) -> np.ndarray:
         """Move the ``gamma`` of some documents, longest first, and return those not yet settled."""
         firsts, ends = self.edges[batch, None], self.edges[batch + 1, None]
         cells = firsts + np.arange(ends[0, 0] - firsts[0, 0])
         counts = np.where(cells < ends, self.counts.take(cells, mode="clip"), np.float64(0))
-        weights = beta.take(self.places.take(cells, mode="clip"), axis=1).swapaxes(0, 1)
+        weights = by_term.take(self.places.take(cells, mode="clip"), axis=0).swapaxes(1, 2).copy()
         own, moving = gamma[batch], np.ones(len(batch), bool)
         for _ in range(steps):
             theta = np.exp(digamma(own))
             shares = (theta[:, None] @ weights)[:, 0]
             shares += TINY
             np.divide(counts, shares, out=shares)
-            moved = theta * (weights @ shares[..., None])[..., 0] + prior
+            moved = theta * np.vecdot(weights, shares[:, None]) + prior
             change = np.abs(moved - own).sum(axis=1)
             np.copyto(own, moved, where=moving[:, None])
-            moving &= change > TOLERANCE * len(beta)
+            moving &= change > TOLERANCE * own.shape[1]
             if not moving.any():
                 break
         gamma[batch] = own

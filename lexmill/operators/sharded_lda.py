@@ -177,7 +177,7 @@ def _expect(step: int, starts: np.ndarray, records: Iterable[tuple]) -> Iterator
     """Send each block the expected counts of its terms in a shard's drawn documents."""
     for number, shard, lent in _opened(records, Shard):
         unscaled, sums = zip(*lent.values())
-        beta = np.ascontiguousarray(np.hstack(unscaled) / np.exp(digamma(sum(sums)))[:, None])
+        beta = np.hstack(unscaled) / np.exp(digamma(sum(sums)))[:, None]
         times, prior = shard.times[step], 1 / len(beta)
         counts = shard.documents.expected_counts(beta, times, starts[number], prior)
         for block, own in enumerate(np.hsplit(counts, shard.block_edges[1:-1])):
