@@ -1,6 +1,6 @@
 """The expectation step of latent Dirichlet allocation, for the documents of one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +29,12 @@ class Documents(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, ids: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> "Documents":
-        """Pack each document's term ids and their counts."""
-        terms, places = np.unique(np.concatenate(ids), return_inverse=True)
-        edges = edges_of(np.array([len(own) for own in ids]))
-        return cls(terms, edges, places.astype(np.int32), np.concatenate(counts))
+    def of(cls, lengths: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> "Documents":
+        """Pack documents of these lengths, whose term ids and counts lie end to end."""
+        used = np.zeros(ids.max() + 1, bool)
+        used[ids] = True
+        places = np.cumsum(used, dtype=np.int32)[ids] - 1
+        return cls(np.flatnonzero(used).astype(np.int32), edges_of(lengths), places, counts)
 
     def mixtures(
         self, by_term: np.ndarray, chosen: np.ndarray, start: np.ndarray, prior: float

@@ -6,11 +6,14 @@ sends each shard the weights of the terms that it uses, and gets their expected
 start, the draws of documents and the updates are MLlib's, so a seed gives the same topics.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.mllib.common import _py2java
@@ -52,7 +55,8 @@ def fit_in_shards(lda: LDA, vectors: DataFrame) -> LocalLDAModel:
     ``lda`` must have the online optimizer, a subsampling rate of 1 and fixed default priors.
     """
     spark, topics, iterations = vectors.sparkSession, lda.getK(), lda.getMaxIter()
-    unfitted = lda.copy({lda.maxIter: 0}).fit(vectors)
+    # The starting weights depend on the seed and the vectors' width, which any one of them has.
+    unfitted = lda.copy({lda.maxIter: 0}).fit(vectors.limit(1))
     if not iterations:
         return unfitted
     ship_library(spark)
@@ -100,15 +104,29 @@ def _opened(records: Iterable[tuple], kind: type) -> Iterator[tuple]:
             yield key, value, dict(sorted(messages.items()))
 
 
+def _with_cells(vectors: DataFrame, *kept: str) -> DataFrame:
+    """The vectors as plain arrays, ``_ids`` and ``_counts``, which Arrow hands over in bulk."""
+    cells = F.unwrap_udt("features")
+    return vectors.select(*kept, cells["indices"].alias("_ids"), cells["values"].alias("_counts"))
+
+
+def _documents(rows: pa.Table | pa.RecordBatch) -> Documents:
+    """Pack the rows of ``_with_cells``."""
+    ids, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("_ids", "_counts"))
+    counts = counts.astype(np.min_scalar_type(int(counts.max())))
+    return Documents.of(pc.list_value_length(rows["_ids"]).to_numpy(), ids, counts)
+
+
 def _shards(vectors: DataFrame, seeds: Sequence[int], cuts: np.ndarray) -> RDD:
     """Each partition that has documents as a ``Shard``, keyed by its number."""
 
-    def pack(number: int, rows: Iterable) -> Iterator[tuple]:
-        cells = [(np.array(ids, np.int32), np.array(counts, np.int64)) for ids, counts in rows]
-        if cells:
-            documents = Documents.of(*zip(*cells))
-            counts = documents.counts.astype(np.min_scalar_type(documents.counts.max()))
-            yield number, documents._replace(counts=counts)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            documents = _documents(pa.Table.from_batches(batches))
+            yield pa.record_batch({"documents": [pickle.dumps(documents)]})
+
+    def numbered(number: int, rows: Iterable) -> Iterator[tuple]:
+        return ((number, pickle.loads(row.documents)) for row in rows)
 
     def with_draws(records: Iterable[tuple]) -> Iterator[tuple]:
         for number, documents, draws in _opened(records, Documents):
@@ -118,8 +136,8 @@ def _shards(vectors: DataFrame, seeds: Sequence[int], cuts: np.ndarray) -> RDD:
             edges = np.r_[0, np.searchsorted(documents.terms, cuts), len(documents.terms)]
             yield number, Shard(documents, times, edges)
 
-    cells = vectors.select(F.unwrap_udt("features").alias("cells"))
-    packed = cells.select("cells.indices", "cells.values").rdd.mapPartitionsWithIndex(pack)
+    rows = _with_cells(vectors).mapInArrow(pack, "documents binary")
+    packed = rows.rdd.mapPartitionsWithIndex(numbered)
     width, serial = packed.getNumPartitions(), F.col("serial")
     serials = checkpointed(vectors.select(F.monotonically_increasing_id().alias("serial")))
     samples = [

@@ -133,6 +133,18 @@ def test_a_large_fit_keeps_its_model_on_the_executors_and_finds_the_same_topics(
         np.testing.assert_allclose(gamma.gamma, gammas[0].gamma, rtol=1e-8)
 
 
+def test_a_large_fit_hands_no_documents_over_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lda, "SMALL_CELLS", 0)
+    training = lda.TrainingSet(table(spark, COUNTS, planted_counts(1, 10)), ["doc"])
+    handed, fit, frame = [], lda.LDA._fit, type(training.vectors)
+    as_rows = frame.rdd.func
+    monkeypatch.setattr(lda.LDA, "_fit", lambda self, rows: handed.append(rows) or fit(self, rows))
+    monkeypatch.setattr(frame, "rdd", property(lambda rows: handed.append(rows) or as_rows(rows)))
+    assert training.fit(2, iterations=1).model.fitted.vocabSize() == 121
+    assert handed[0].count() == 1
+    assert max(rows.count() for rows in handed) <= lda.MIN_PARTITIONS
+
+
 def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lda, "MAX_MATRIX_BYTES", 1000)
     with pytest.raises(ValueError, match="4 topics over 121 words"):
