@@ -15,6 +15,8 @@ from lexmill.operators.tokens import count_by
 from lexmill.sources.workspace import checkpointed, scratch_folder, write_table
 
 PART_TERMS = 2**20
+# No array has this many elements.
+PLACES = 2**31
 
 
 def build_vocabulary(counts: DataFrame, term: str = "word") -> DataFrame:
@@ -87,19 +89,23 @@ def count_vectors(
     written in their Parquet layout and read back as vectors, so no row passes through Python.
     They are checkpointed in a partitioning and an order that depend on the documents alone.
     """
-    entry = F.struct(F.col("term_id").cast("int"), F.col("n").cast("double")).cast(
-        "struct<index: int, value: double>"
+    # Lists gathered before the shuffle would be as many as the cells, and be sorted on both sides.
+    together = cells.select(*document, "term_id", "n").repartition(partitions, *document)
+    gathered = together.groupBy(*document).agg(
+        F.sum("n").alias("words"),
+        F.collect_list(F.col("term_id").cast("int")).alias("_ids"),
+        F.collect_list(F.zeroifnull("n").cast("double")).alias("_counts"),
     )
-    entries = F.sort_array(F.collect_list(entry))
+    # Plain numbers sort far quicker than structs, so a key holds an id above its place in the list.
+    keys = F.transform("_ids", lambda term_id, place: term_id * F.lit(PLACES) + place)
+    counts = F.transform(F.sort_array(keys), lambda key: F.get("_counts", key % PLACES))
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(width).alias("size"),
-        entries["index"].alias("indices"),
-        entries["value"].alias("values"),
+        F.sort_array("_ids").alias("indices"),
+        counts.alias("values"),
     )
-    # Lists gathered before the shuffle would be as many as the cells, and be sorted on both sides.
-    together = cells.select(*document, "term_id", "n").repartition(partitions, *document)
-    rows = together.groupBy(*document).agg(F.sum("n").alias("words"), sparse.alias("features"))
+    rows = gathered.select(*document, "words", sparse.alias("features"))
     schema = StructType([*rows.drop("features").schema, StructField("features", VectorUDT())])
     with scratch_folder(cells.sparkSession, "vectors") as folder:
         rows.write.parquet(f"{folder}/rows")

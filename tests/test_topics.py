@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lexmill.operators import distribution, lda, sharded_lda, topics
+from lexmill.operators.matrix import count_vectors
 from lexmill.sources.workspace import write_table
 from tests.support import bag, configured, table
 
@@ -165,6 +166,25 @@ def test_cells_are_gathered_into_vectors_only_after_their_shuffle(spark, monkeyp
     assert plan.index("partial_collect_list") < plan.index("Exchange")
 
 
+def test_vectors_are_put_in_order_without_a_struct_for_each_cell(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    widest = 2**31 - 1
+    rows = [("a", widest - 1, 2.0**40), ("a", 0, 0.5), (None, 3, 1.0), ("a", 7, 3.0)]
+    cells = table(spark, "doc string, term_id long, n double", rows)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    found = {row.doc: row.features for row in count_vectors(cells, ["doc"], widest, 2).collect()}
+    assert {doc: list(zip(own.indices, own.values)) for doc, own in found.items()} == {
+        "a": [(0, 0.5), (7, 3), (widest - 1, 2**40)],
+        None: [(3, 1)],
+    }
+    assert "collect_list(struct" not in plans[0] and "collect_list(named_struct" not in plans[0]
+
+
 def test_an_empty_corpus_gives_an_empty_model(spark, tmp_path):
     empty = lda.TrainingSet(table(spark, COUNTS, []), ["doc"]).fit(2)
     assert empty.gamma().isEmpty()
