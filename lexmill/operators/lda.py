@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.distribution import ROWS_PER_PARTITION, attach, attach_common_and_rare
 from lexmill.operators.matrix import build_vocabulary, count_vectors
-from lexmill.operators.sharded_lda import fit_in_shards
+from lexmill.operators.sharded_lda import fit_in_shards, infer_in_batches
 from lexmill.operators.topics import perplexities
 from lexmill.sources.filesystem import Location
 from lexmill.sources.workspace import checkpointed, write_table
@@ -197,7 +197,11 @@ class TrainingSet:
         beta = pa.ListArray.from_arrays(offsets, (weights / weights.sum(axis=0)).ravel())
         by_id = spark.createDataFrame(pa.table({"term_id": np.arange(self._width), "beta": beta}))
         model = TopicModel(topics, self._terms.join(by_id, "term_id"), fitted)
-        return DocumentTopics(model, self._document, self._cells, model.mixtures(self.vectors))
+        if self._small:
+            mixtures = model.mixtures(self.vectors)
+        else:
+            mixtures = infer_in_batches(fitted, weights, self.vectors)
+        return DocumentTopics(model, self._document, self._cells, mixtures)
 
 
 def _separation(fitted: LocalLDAModel) -> float:

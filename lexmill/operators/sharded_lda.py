@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
 from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.mllib.common import _py2java
@@ -90,6 +91,30 @@ def fit_in_shards(lda: LDA, vectors: DataFrame) -> LocalLDAModel:
     return _as_model(spark, lda, weights)
 
 
+def infer_in_batches(fitted: LocalLDAModel, weights: np.ndarray, vectors: DataFrame) -> DataFrame:
+    """Replace ``features`` by ``gamma``: what ``fitted.transform`` finds one document at a time.
+
+    ``weights`` is the model's ``topicsMatrix``. Model and vectors are as for ``fit_in_shards``.
+    """
+    spark, topics, kept = vectors.sparkSession, weights.shape[1], vectors.drop("features")
+    names = kept.columns
+    ship_library(spark)
+    (start,) = _starts(spark, fitted._java_obj.oldLocalModel().seed(), 1, topics)
+    shared, scale = spark.sparkContext.broadcast(weights), digamma(weights.sum(axis=0))
+
+    def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = _documents(batch)
+            by_term = np.exp(digamma(shared.value[documents.terms]) - scale)
+            gamma = documents.mixtures(by_term, np.arange(len(batch)), start, 1 / topics)
+            shares = (gamma / gamma.sum(axis=1, keepdims=True)).ravel()
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * topics, shares)
+            yield batch.select(names).append_column("gamma", lists)
+
+    schema = kept.withColumn("gamma", F.lit(None).cast("array<double>")).schema
+    return _with_cells(vectors, *names).mapInArrow(infer, schema)
+
+
 def _beside(placed: RDD, messages: RDD) -> RDD:
     """Bring keyed messages to the partitions of their keys, whose own records do not move."""
     return placed.union(messages.partitionBy(placed.getNumPartitions()))
@@ -173,16 +198,23 @@ def _blocks(shards: RDD, weights: Sequence[np.ndarray], cuts: np.ndarray) -> RDD
 
 def _starts(spark: SparkSession, seed: int, shards: int, topics: int) -> np.ndarray:
     """For each shard, the mixture that its documents start from in one iteration."""
-    seeded = spark._jvm.org.apache.commons.math3.random.MersenneTwister
     distributions = spark._jvm.breeze.stats.distributions
     gamma, basis = distributions.Gamma, distributions.RandBasis
     draws = (
-        gamma(START_SHAPE, 1 / START_SHAPE, basis(seeded(seed + number))).draw
+        gamma(START_SHAPE, 1 / START_SHAPE, basis(_generator(spark, seed + number))).draw
         for number in range(shards)
     )
     return np.array([[draw() for _ in range(topics)] for draw in draws])
 
 
+def _generator(spark: SparkSession, seed: int) -> JavaObject:
+    """MLlib's random numbers for a 64-bit seed."""
+    # Passed as one number, a small seed would be taken for an int, which starts another sequence.
+    halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+    halves[0], halves[1] = np.frombuffer((seed % 2**64).to_bytes(8), ">i4").tolist()
+    return spark._jvm.org.apache.commons.math3.random.MersenneTwister(halves)
+
+
 def _lend(record: tuple[int, Block]) -> Iterator[tuple]:
     """Send each shard its terms' unscaled probabilities, and this block's part of the scale."""
     number, block = record

@@ -146,6 +146,20 @@ def test_a_large_fit_hands_no_documents_over_one_by_one(spark, monkeypatch):
     assert max(rows.count() for rows in handed) <= lda.MIN_PARTITIONS
 
 
+def test_a_large_fit_infers_its_mixtures_in_batches(spark, monkeypatch, small_arrow_batches):
+    monkeypatch.setattr(lda, "SMALL_CELLS", 0)
+    rows = planted_counts(1, 150) + [(None, "shared", 2)]
+    training = lda.TrainingSet(table(spark, COUNTS, rows), ["doc"])
+    fit = training.fit(3, seed=5, iterations=2)
+    assert "MapInArrow" in fit.mixtures._jdf.queryExecution().sparkPlan().toString()
+    found, expected = (
+        own.orderBy("doc").collect() for own in (fit.mixtures, fit.model.mixtures(training.vectors))
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    gammas = [[row.gamma for row in own] for own in (found, expected)]
+    np.testing.assert_allclose(*gammas, rtol=1e-8)
+
+
 def test_a_model_too_large_for_memory_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lda, "MAX_MATRIX_BYTES", 1000)
     with pytest.raises(ValueError, match="4 topics over 121 words"):
