@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lexmill.functions.arrays import edges_of, portions, ranges, run_edges
 from lexmill.operators.distribution import attach, full_width, ship_library
+from lexmill.sources.workspace import checkpointed
 
 TILE_ITEMS = 256
 # A task adds up this many meetings at a time, and a shard is a range of this many partner ids.
@@ -22,6 +23,8 @@ COMBINED_MEETINGS = 2_000_000
 SHARD_IDS = 2**16
 # A work's items are cut into so many tiles that one tile meets another about this often.
 TILE_MEETINGS = 2_000_000
+# The list of works with several tiles is broadcast up to this length, and shuffled beyond it.
+BROADCAST_WORKS = 50_000
 PAIRS_PER_BATCH = 2**16
 
 
@@ -84,7 +87,10 @@ def shared_groups(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     combined, batch_rows = COMBINED_MEETINGS, PAIRS_PER_BATCH
     tiles = F.ceil(F.sqrt(F.sum(F.size("items") ** 2) / TILE_MEETINGS))
-    sizes = groups.groupBy(*by).agg(tiles.alias("_tiles")).filter(F.col("_tiles") > 1)
+    sizes = checkpointed(groups.groupBy(*by).agg(tiles.alias("_tiles")).filter(F.col("_tiles") > 1))
+    # Left to itself, Spark shuffles all groups before it sees how few the large works are.
+    if by and sizes.count() <= BROADCAST_WORKS:
+        sizes = F.broadcast(sizes)
 
     def tile_of(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.coalesce("_tiles", F.lit(1)))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lexmill.operators import pairing, pairs, reshape
-from tests.support import bag, table
+from tests.support import bag, configured, table
 
 MIN_COUNT = 4
 
@@ -88,6 +88,33 @@ def test_pairs_are_counted_without_being_shuffled(tokens, limits, capsys):
     assert shuffled and not any("item2#" in columns for columns in shuffled)
 
 
+def test_word_sets_are_shuffled_only_to_their_tiles(spark, tokens, limits, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs.pairwise_count(tokens, ["section"], ["book"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "_tile1#" in shuffled[0]
+
+
+def test_a_long_list_of_large_works_is_not_broadcast(spark, tokens, occurrences, monkeypatch):
+    monkeypatch.setattr(pairing, "TILE_MEETINGS", 200)
+    monkeypatch.setattr(pairing, "BROADCAST_WORKS", 1)
+    expected = {pair: n for pair, n in per_book(occurrences, 1, shared).items() if n}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = pairs.pairwise_count(tokens, ["section"], ["book"])
+        assert values(counted) == expected
+        assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("tile_meetings", [1, pairing.TILE_MEETINGS])
+def test_pair_counts_of_null_repeated_and_no_rows(spark, monkeypatch, tile_meetings):
+    monkeypatch.setattr(pairing, "TILE_MEETINGS", tile_meetings)
+    rows = [(None, section, word) for section in (None, 1) for word in ("a", "a", "", None)]
+    tokens = table(spark, "book long, section long, word string", [*rows, (1, 1, None)])
+    counted = pairs.pairwise_count(tokens, ["section"], ["book"])
+    assert values(counted) == {(None, "a", ""): 2, (None, "", "a"): 2}
+    assert pairs.pairwise_count(tokens.limit(0), ["section"], ["book"]).isEmpty()
+
+
 def test_pair_counts_add_up_over_batches(tokens, occurrences, limits, small_arrow_batches):
     expected = {pair: n for pair, n in per_book(occurrences, 1, shared).items() if n}
     assert values(pairs.pairwise_count(tokens, ["section"], ["book"])) == expected
