Fill each task with many small files in load_book_files

Symptom: load_book_files took 7.1 CPU seconds on 7 MB of input and 59.6 on 48 MB, with half the cores idle.
Evidence: Spark counts 4 MB for opening a file, so 7,360 books made 1,841 near-empty tasks in each of three stages.
Fix: Count 128 KB a file while the books are scanned, unless the session sets its own cost. The setting is put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 776 -> 448 s, shuffle 2.10 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2859 -> 1627 s, shuffle 14.75 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 12.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 764 -> 451 s, shuffle 2.10 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,7 @@
 """Getting works as lines: from a catalogued line table, from text files or from whole documents."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from lexmill.sources.workspace import checkpointed, write_table
 
 # The book's id is the last number in the file's name, as in 1342.txt or book-1342.txt.
 ID_IN_FILE_NAME = r"([0-9]+)[^/0-9]*$"
+# By default Spark counts 4 MB for opening a file, several times a book, and tasks stay near empty.
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+OPEN_COST_BYTES = 2**17
 
 Works = str | Column | Collection[int]
 
@@ -55,10 +59,25 @@ def read_book_files(
         F.monotonically_increasing_id().alias("_serial"),
         F.col("value").alias("text"),
     )
-    numbered = number_runs(checkpointed(lines), ["book_id"], "_split", "_serial", "linenumber")
+    with _many_files_per_task(spark):
+        lines = checkpointed(lines)
+    numbered = number_runs(lines, ["book_id"], "_split", "_serial", "linenumber")
     return numbered.select("book_id", "linenumber", "text")
 
 
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Lower the cost of opening a file for the scans in a block, unless the session sets one."""
+    if spark.conf.get(OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_COST_SETTING, OPEN_COST_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_COST_SETTING)
+
+
 def write_book_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store numbered lines as a folder's ``book_lines``, and return the stored rows.
 

@@ -63,6 +63,23 @@ def test_chosen_works_are_analysed_as_a_corpus_of_their_own(spark, awkward_folde
     assert bag(keywords.book_tf_idf(spark, Inputs(awkward_folder, works))) == bag(alone)
 
 
+@pytest.mark.parametrize("own_cost", [None, "4m"])
+def test_small_book_files_share_tasks_unless_the_session_objects(spark, tmp_path, own_cost):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
+    ids = range(8 * cores)
+    for book in ids:
+        (tmp_path / f"{book}.txt").write_text("again\n\nagain" if book else "")
+
+    own = {setting: own_cost} if own_cost else {}
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8m", **own}):
+        lines = read_book_files(spark, str(tmp_path))
+        assert spark.conf.get(setting, None) == own_cost
+
+    assert (lines.rdd.getNumPartitions() <= 3 * cores) == (own_cost is None)
+    texts = list(enumerate(["again", "", "again"], start=1))
+    assert bag(lines) == Counter((book, *line) for book in ids[1:] for line in texts)
+
+
 def test_a_file_without_an_id_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("text")
     with pytest.raises(PySparkException, match="no book id"):
