Number a small book's lines where it is read in load_book_files

Symptom: The table that numbers the lines had a row per file. Its broadcast grew with the library, and past 50,000 files the lines were shuffled to meet it.
Evidence: The largest broadcast was 2.1 MB for 736 books and 4.5 MB for 7,360, though a book in one small file needs no such row.
Fix: Read uncompressed files of up to 1 MB whole and number their lines by position. Larger, compressed and several-file books are numbered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 776 -> 448 s, shuffle 2.10 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2859 -> 1627 s, shuffle 14.75 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 12.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 764 -> 451 s, shuffle 2.10 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.sources.filesystem import Location
+from lexmill.sources.workspace import checkpointed
 
 BROADCAST_BYTES = 8 * 2**20
+BROADCAST_KEYS = 50_000
 # By default, Spark cuts a file into splits no smaller than this.
 MIN_SPLIT_BYTES = 4 * 2**20
 ROWS_PER_PARTITION = 2_000_000
@@ -107,6 +109,22 @@ def attach_common_and_rare(
     return matched.unionByName(attach(first(others), summary.filter(~is_common), [key]))
 
 
+def split_off_unique(
+    rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Part stored rows into those whose key is known to occur once, and the rest.
+
+    Keys are counted in ``among``, or else in the rows, and null is a key like any other. Only keys
+    are shuffled. The repeated ones are broadcast; if there are too many, all rows go to the rest.
+    """
+    copies = (rows if among is None else among).groupBy(*keys).agg(F.count("*").alias("_copies"))
+    repeated = checkpointed(copies.filter(F.col("_copies") > 1))
+    if repeated.count() > BROADCAST_KEYS:
+        return rows.limit(0), rows
+    marked, once = attach(rows, F.broadcast(repeated), keys), F.isnull("_copies")
+    return marked.filter(once).drop("_copies"), marked.filter(~once).drop("_copies")
+
+
 def side_by_side(
     spark: SparkSession, function: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.distribution import broadcast_if_small
+from lexmill.operators.distribution import broadcast_if_small, split_off_unique
 from lexmill.operators.ordering import number_runs, running_totals
 from lexmill.sources.tables import table_path
 from lexmill.sources.workspace import checkpointed, write_table
@@ -16,6 +16,9 @@ ID_IN_FILE_NAME = r"([0-9]+)[^/0-9]*$"
 # By default Spark counts 4 MB for opening a file, several times a book, and tasks stay near empty.
 OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 OPEN_COST_BYTES = 2**17
+# A file up to this size is read as one row, unless it is compressed and may hold far more.
+WHOLE_FILE_BYTES = 2**20
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 
 Works = str | Column | Collection[int]
 
@@ -46,23 +49,41 @@ def read_book_files(
 
     The first group of ``id_pattern`` finds the id in a file's path; a book in several files is read
     in the order of their paths. Line ends, and a byte-order mark opening a file, are dropped. A
-    large file is read in splits like any other, and its lines are numbered across them.
+    large file is read in splits like any other, and its lines are numbered across them. A book in
+    one small file is numbered where it is read, so no number of such books causes a shuffle.
     """
     path = F.col("_metadata.file_path")
     book_id = F.coalesce(
         F.regexp_extract(F.url_decode(path), id_pattern, 1).try_cast("bigint"),
         F.raise_error(F.concat(F.lit("no book id in the path "), path)),
     )
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        book_id.alias("book_id"),
-        F.struct(path, F.col("_metadata.file_block_start")).alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-        F.col("value").alias("text"),
-    )
+    split = F.struct(path, F.col("_metadata.file_block_start"))
+    columns = [book_id.alias("book_id"), split.alias("_split"), F.col("value").alias("text")]
+    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~path.rlike(COMPRESSED_NAME)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).filter(is_small)
+    lines = spark.read.text(folder, recursiveFileLookup=True).filter(~is_small)
+    serial = F.monotonically_increasing_id().alias("_serial")
     with _many_files_per_task(spark):
-        lines = checkpointed(lines)
-    numbered = number_runs(lines, ["book_id"], "_split", "_serial", "linenumber")
-    return numbered.select("book_id", "linenumber", "text")
+        # A file with only a byte-order mark has no lines, and so needs no id.
+        files = checkpointed(files.filter(F.col("value") != "\ufeff").select(*columns))
+        lines = checkpointed(lines.select(*columns, serial))
+
+    pieces = files.select("book_id").union(lines.select("book_id"))
+    whole_books, parts = split_off_unique(files, ["book_id"], among=pieces)
+    whole = _lines_of(whole_books).withColumn("linenumber", F.col("_serial") + 1)
+    runs = lines.unionByName(checkpointed(_lines_of(parts)))
+    numbered = number_runs(runs, ["book_id"], "_split", "_serial", "linenumber")
+    names = ["book_id", "linenumber", "text"]
+    return whole.select(*names).union(numbered.select(*names))
+
+
+def _lines_of(files: DataFrame) -> DataFrame:
+    """Cut each file's ``text`` into lines as Spark's line reader does, with ``_serial`` from 0."""
+    # Read as Latin-1, every byte is one character, so bytes that are not UTF-8 come back unchanged.
+    raw = F.decode(F.col("text").cast("binary"), "ISO-8859-1")
+    texts = F.regexp_extract_all(raw, F.lit(r"(?:\A\xEF\xBB\xBF)?+(?!\z)([^\r\n]*+)\r?\n?"))
+    lines = files.select("book_id", "_split", F.posexplode(texts).alias("_serial", "text"))
+    return lines.withColumn("text", F.encode("text", "ISO-8859-1").cast("string"))
 
 
 @contextmanager

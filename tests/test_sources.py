@@ -1,5 +1,7 @@
 """Reading files and tables, and the shared workspace. The file contents are made up."""
 
+import gzip
+from codecs import BOM_UTF8
 from collections import Counter
 from types import SimpleNamespace
 
@@ -80,6 +82,45 @@ def test_small_book_files_share_tasks_unless_the_session_objects(spark, tmp_path
     assert bag(lines) == Counter((book, *line) for book in ids[1:] for line in texts)
 
 
+def test_any_number_of_small_book_files_is_numbered_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lexmill.operators.ordering.BROADCAST_SHIFTS", 2)
+    for book in range(5):
+        (tmp_path / f"{book}.txt").write_text("1\n2\n")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = read_book_files(spark, str(tmp_path))
+        assert bag(lines) == Counter((book, at, str(at)) for book in range(5) for at in (1, 2))
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("whole_bytes, keys", [(0, 9), (10, 9), (10, 0), (1000, 9)])
+def test_odd_book_files_read_alike_whole_or_split(spark, tmp_path, monkeypatch, whole_bytes, keys):
+    monkeypatch.setattr("lexmill.sources.books.WHOLE_FILE_BYTES", whole_bytes)
+    monkeypatch.setattr("lexmill.operators.distribution.BROADCAST_KEYS", keys)
+    # These files, with their stray marks and broken UTF-8, are made up for the test.
+    contents = {
+        "1-a.txt": b"a\r\r\nb\n\r",
+        "1-b.txt": b"a longer middle part\n\n",
+        "1-c.txt": BOM_UTF8 + b"end",
+        "2.txt": b"caf\xe9\x85\n\xff\x00",
+        "3.txt": BOM_UTF8 + b"\n" + BOM_UTF8,
+        "4.txt": "é\u2028\x85\x0b".encode(),
+        "5.txt.gz": b"packed\nlines",
+        "6.txt": BOM_UTF8 * 2,
+        "empty.txt": b"",
+        "mark.txt": BOM_UTF8,
+    }
+    seen, expected = Counter(), Counter()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        for line in content.removeprefix(BOM_UTF8).splitlines():
+            seen[name[0]] += 1
+            expected[int(name[0]), seen[name[0]], line.hex().upper()] += 1
+
+    lines = read_book_files(spark, str(tmp_path))
+    assert lines.dtypes == [("book_id", "bigint"), ("linenumber", "bigint"), ("text", "string")]
+    assert bag(lines, "book_id", "linenumber", F.hex("text")) == expected
+
+
 def test_a_file_without_an_id_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("text")
     with pytest.raises(PySparkException, match="no book id"):
