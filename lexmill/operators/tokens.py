Count each document's words within its row in document_vocabulary

Symptom: A task of document_vocabulary held 336 MB for a 16 MB split, and that grows in step with the split.
Evidence: It kept a counter for every document and word; on 0.51 GB, 79 million of them were shuffled and then held a second time.
Fix: A document whose id occurs once is counted within its row, so a task holds one counter per term. Repeated ids are grouped as before; their list is broadcast only up to 50,000 ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 424 s, shuffle 2.87 -> 0.24 GB, spill 2.03 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 839 -> 101 MB; at 6 GB of input CPU 3489 -> 1672 s, shuffle 17.13 -> 1.14 GB, spill 12.35 -> 0.00 GB, read 6.50 -> 6.51 GB, longest task 59 -> 33 s, peak JVM execution memory of a task 839 -> 134 MB; with hot keys, at 1 GB of input CPU 240 -> 208 s, shuffle 0.66 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 377 -> 42 MB.

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import words
-from lexmill.operators.distribution import broadcast_if_small
+from lexmill.operators.distribution import broadcast_if_small, split_off_unique
 
 
 def tokenize(
@@ -30,13 +30,42 @@ def count_by(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
 
 
 def count_words(
-    rows: DataFrame, by: Sequence[str] = (), text: str = "text", punctuation: bool = False
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    text: str = "text",
+    punctuation: bool = False,
+    whole_documents: bool = False,
 ) -> DataFrame:
-    """How often each word occurs in each group's texts: ``by``, ``word`` and ``n``."""
+    """How often each word occurs in each group's texts: ``by``, ``word`` and ``n``.
+
+    ``whole_documents`` suits a stored table in which most groups are one row, and changes no
+    result. Such a group is counted within its row, so its counts are neither held nor shuffled.
+    """
+    if whole_documents:
+        single, rest = split_off_unique(rows.select(*by, text), by)
+        counted = _count_within_rows(single, by, words(text, punctuation))
+        return counted.unionByName(count_words(rest, by, text, punctuation))
     tokens = tokenize(rows.select(*by, text), text, punctuation=punctuation)
     return count_by(tokens, [*by, "word"])
 
 
+def _count_within_rows(rows: DataFrame, by: Sequence[str], tokens: Column) -> DataFrame:
+    """Sort each row's words; a word's count is then the length of its run."""
+
+    def is_edge(place: Column) -> Column:
+        return ~F.get("_words", place - 1).eqNullSafe(F.get("_words", place))
+
+    edges = F.filter(F.sequence(F.lit(0), F.array_size("_words")), is_edge)
+    ends, start = F.slice("_edges", 2, F.array_size("_edges")), F.get("_edges", F.col("_run"))
+    n = (F.col("_end") - start).cast("bigint")
+    return (
+        rows.select(*by, F.sort_array(tokens).alias("_words"))
+        .withColumn("_edges", edges)
+        .select("*", F.posexplode(ends).alias("_run", "_end"))
+        .select(*by, F.get("_words", start).alias("word"), n.alias("n"))
+    )
+
+
 def without_words(
     rows: DataFrame, word_list: DataFrame, columns: Sequence[str] = ("word",)
 ) -> DataFrame:

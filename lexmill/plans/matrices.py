@@ -53,7 +53,8 @@ def news_matrix_to_table(
 
 def document_vocabulary(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the documents' terms with dense ids, as the columns of their matrix."""
-    return build_vocabulary(count_words(Corpus(spark, folder).documents(), ["doc_id"]))
+    counts = count_words(Corpus(spark, folder).documents(), ["doc_id"], whole_documents=True)
+    return build_vocabulary(counts)
 
 
 def matrix_summary(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.ml.linalg import SparseVector
 from lexmill.operators.matrix import PART_TERMS, TermMatrix, count_vectors
 from lexmill.plans.companies import company_corpora
 from lexmill.plans.companies_sql import COMPANY_CORPORA
-from lexmill.plans.matrices import book_term_matrix
+from lexmill.plans.matrices import book_term_matrix, document_vocabulary
 from lexmill.plans.matrices_sql import BOOK_TERM_MATRIX
+from tests.awkward import write_tables
 from tests.support import assert_same_table, bag, run_sql, table
 
 
@@ -49,6 +50,18 @@ def test_nested_corpora_are_keyed_by_page(spark, awkward_folder, tmp_path, page_
     assert stored == Counter([*with_articles, ("DDD", 0)])
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10], ids=["many repeats", "few repeats"])
+@pytest.mark.parametrize("null_ids", [1, 2])
+def test_a_vocabulary_counts_each_id_once(spark, tmp_path, monkeypatch, broadcast_keys, null_ids):
+    monkeypatch.setattr("lexmill.operators.distribution.BROADCAST_KEYS", broadcast_keys)
+    texts = [(1, "b a B, é b é"), (2, "a c"), (2, "a c"), (2, "c b"), (2, None), (3, "a")]
+    texts += [(4, None), (5, ""), (6, "?!"), *[(None, "c c")] * null_ids]
+    documents = [(doc, text, "en", "web", 0) for doc, text in texts]
+    terms = document_vocabulary(spark, write_tables(tmp_path, {"documents": documents}))
+    expected = [("a", 0, 4, 3), ("b", 1, 4, 2), ("c", 2, 3 + 2 * null_ids, 2), ("é", 3, 2, 1)]
+    assert bag(terms) == Counter(expected)
+
+
 def test_count_vectors(spark):
     cells = table(spark, "doc long, term_id long, n long", [(1, 4, 2), (1, 0, 7), (2, 3, 1)])
     rows = sorted(map(tuple, count_vectors(cells, ["doc"], width=5, partitions=2).collect()))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.operators import distribution, pairs
+from lexmill.operators import distribution, ordering, pairs
 from lexmill.operators.frequency import term_frequency
 from lexmill.operators.structure import number_lines
 from lexmill.plans import (
@@ -108,6 +108,21 @@ def test_the_text_of_the_books_is_read_once(spark, small_folder, monkeypatch, jo
     assert "".join(plans).count("text:string") == 1
 
 
+def test_a_vocabulary_holds_no_counter_per_document_and_word(spark, small_folder, monkeypatch):
+    plans, stored = [], ordering.checkpointed
+
+    def recording(rows):
+        plans.append(executed_plan(rows))
+        return stored(rows)
+
+    monkeypatch.setattr(ordering, "checkpointed", recording)
+    matrices.document_vocabulary(spark, small_folder)
+    assert plans[0].count("regexp_extract_all") == 1
+    assert not re.search(r"keys=\[doc_id#\w+, word#", plans[0])
+    # Outside generated code, a document's words would be copied for each of its distinct words.
+    assert re.search(r"\*\(\d+\) Generate posexplode", plans[0])
+
+
 def test_a_hot_key_is_split_when_its_total_is_attached(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc")
     counts = spark.range(60_000, numPartitions=8).select(key, F.col("id").alias("n"))
